@@ -108,7 +108,7 @@ def rebuild_table_from_topic(
 def load_strict_with_dead_letters(
     spark: SparkSession, data_dir: str, max_messages: int | None = None, output: str | None = None
 ) -> DataFrame:
-    """Load only real item documents into a new table and divert the rest as dead letters.
+    """Load only real item documents into a table and divert the rest as dead letters.
 
     Returns every message's ``verdict``, and whether the plain load job would have taken its value.
     """
@@ -116,7 +116,7 @@ def load_strict_with_dead_letters(
     verdicts = Journal(spark, f"{output}/verdicts")
     start_strict_loader(
         item_topic(spark, data_dir),
-        DocumentTable.create(spark, f"{output}/table"),
+        DocumentTable.open_or_create(spark, f"{output}/table"),
         Subscription(f"{output}/checkpoint", max_messages),
         Journal(spark, f"{output}/dead_letters"),
         verdicts=verdicts,

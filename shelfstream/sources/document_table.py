@@ -68,6 +68,19 @@ class DocumentTable:
         Journal(spark, path).append(_versions(documents, "base", parsed_as), "base")
         return cls(spark, path)
 
+    @classmethod
+    def open_or_create(
+        cls,
+        spark: SparkSession,
+        path: str,
+        documents: DataFrame | None = None,
+        parsed_as: StructType | None = None,
+    ) -> DocumentTable:
+        """Open the table if it exists; otherwise :meth:`create` it."""
+        if cls.exists(spark, path):
+            return cls(spark, path)
+        return cls.create(spark, path, documents, parsed_as)
+
     def scan(self) -> DataFrame:
         """Every stored document.
 
@@ -144,8 +157,7 @@ def save_documents(
 ) -> DocumentTable:
     """Save rows to the table at ``path``, which must exist unless ``create`` is set."""
     spark = rows.sparkSession
-    missing = create and not DocumentTable.exists(spark, path)
-    table = DocumentTable.create(spark, path) if missing else DocumentTable(spark, path)
+    table = DocumentTable.open_or_create(spark, path) if create else DocumentTable(spark, path)
     table.save(rows, id_column)
     return table
 

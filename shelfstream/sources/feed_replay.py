@@ -53,7 +53,7 @@ class FeedReplay:
         self._lines = lines
         self._files = materialize(_plan_files(lines, deliveries, lines_per_part))
 
-    def deliver(self, which: Column | None = None) -> DataFrame:
+    def deliver(self, which: Column | str | None = None) -> DataFrame:
         """Play the deliveries that satisfy ``which``, by default all of them.
 
         A name that this replay has delivered before is rewritten; within one call the highest

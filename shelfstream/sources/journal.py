@@ -13,14 +13,14 @@ import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfstream.sources.files import Folder
 
 _LABEL = r"[\w-]+"
-_COMMIT_NAME = re.compile(rf"(\d{{12}})-(\d{{12}})-({_LABEL})")
+_COMMIT_NAME = re.compile(rf"(\d{{12}})-(\d{{12}})-({_LABEL})(?:\.(-?\d+))?")
 
 
 class Commit(NamedTuple):
@@ -29,10 +29,12 @@ class Commit(NamedTuple):
     first: int
     last: int
     label: str
+    mark: int | None = None
 
     @property
     def name(self) -> str:
-        return f"{self.first:012d}-{self.last:012d}-{self.label}"
+        name = f"{self.first:012d}-{self.last:012d}-{self.label}"
+        return name if self.mark is None else f"{name}.{self.mark}"
 
 
 class Journal:
@@ -46,28 +48,37 @@ class Journal:
     def commits(self) -> list[Commit]:
         """Every finished commit, by first write."""
         matches = filter(None, map(_COMMIT_NAME.fullmatch, self.folder.names()))
-        return [Commit(int(match[1]), int(match[2]), match[3]) for match in matches]
+        return [Commit(int(m[1]), int(m[2]), m[3], m[4] and int(m[4])) for m in matches]
 
     def has(self, label: str | None) -> bool:
         """Whether a write with this label has been committed."""
         return any(commit.label == label for commit in self.commits())
 
     def append(
-        self, df: DataFrame, label: str | None = None, rows_per_file: int | None = None
+        self,
+        df: DataFrame,
+        label: str | None = None,
+        rows_per_file: int | None = None,
+        mark: Column | None = None,
     ) -> None:
         """Add the rows, unless a write with this label has been committed.
 
         With ``rows_per_file`` no file holds more rows than that, and a stream receives the files
-        in the order of ``df``.
+        in the order of ``df``. ``mark`` is an integer aggregate of the rows to keep in the commit's
+        name, where it outlives the files.
         """
         label = label or uuid.uuid4().hex
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"A label holds only letters, digits, '_' and '-', not {label!r}.")
         if self.has(label):
             return
+        observation = Observation()
+        if mark is not None:
+            df = df.observe(observation, mark.alias("mark"))
         staged = self._stage(df, rows_per_file)
+        marked = None if mark is None else observation.get["mark"]
         number = max((commit.last for commit in self.commits()), default=-1) + 1
-        self.folder.rename(staged, Commit(number, number, label).name)
+        self.folder.rename(staged, Commit(number, number, label, marked).name)
 
     def supersede(self, commits: Sequence[Commit], df: DataFrame) -> None:
         """Commit ``df`` as a stand-in for several consecutive commits, which stay on disk."""

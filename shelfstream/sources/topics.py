@@ -170,15 +170,13 @@ class FolderTopic:
             "CAST(value AS binary)",
             "CAST(source AS string)",
         )
-        self._journal.append(self._in_segment_order(stored), label, self.segment_messages)
+        end = F.expr("max(offset_no) + 1")
+        self._journal.append(self._in_segment_order(stored), label, self.segment_messages, end)
 
     def end_offset(self) -> int:
-        """The offset after the last message published."""
-        for commit in reversed(self._journal.commits()):
-            highest = self._journal.read([commit]).agg(F.max("offset_no")).first()[0]
-            if highest is not None:
-                return highest + 1
-        return 0
+        """The offset after the highest one published, even if those messages have expired."""
+        marks = [commit.mark for commit in self._journal.commits() if commit.mark is not None]
+        return max(marks, default=0)
 
     def _in_segment_order(self, messages: DataFrame) -> DataFrame:
         """Sort into tasks of four or more segments each, so that few segments are partly empty."""
