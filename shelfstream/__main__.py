@@ -9,6 +9,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from shelfstream.sources.csv_files import tuned_for_small_files
 from shelfstream.streaming.ingest import JOBS, IngestSettings, start_job
 
 
@@ -17,13 +18,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="shelfstream", description="Run a catalog ingest job.")
     parser.add_argument("job", choices=JOBS, help="pro: CSV folder to topic; con: topic to table")
     parser.add_argument("settings", type=Path, help="JSON file with the fields of IngestSettings")
+    parser.add_argument("--ui", action="store_true", help="serve Spark's web page while running")
     chosen = parser.parse_args(arguments)
     try:
         settings = IngestSettings(**json.loads(chosen.settings.read_text(encoding="utf-8")))
     except (OSError, TypeError, ValueError) as error:
         parser.error(f"cannot use {chosen.settings}: {error}")
-    spark = SparkSession.builder.appName(f"shelfstream-{chosen.job}").getOrCreate()
-    start_job(spark, chosen.job, settings).awaitTermination()
+    builder = SparkSession.builder.appName(f"shelfstream-{chosen.job}")
+    spark = builder.config("spark.ui.enabled", chosen.ui).getOrCreate()
+    with tuned_for_small_files(spark):
+        start_job(spark, chosen.job, settings).awaitTermination()
 
 
 if __name__ == "__main__":

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -14,18 +14,26 @@ from shelfstream.catalog.schema import (
     FEED_FIELDS,
     KEPT_FIELDS,
 )
-from shelfstream.functions.text import utf8
-from shelfstream.operators.messages import containing, parse_payload, to_messages
+from shelfstream.operators.messages import decode, parse_payload, to_messages
 from shelfstream.operators.reshape import flatten, nest
 
 ITEM_MARK = "_id"
 """The load job takes any value that holds this text, anywhere, for an item."""
 
 
+def has_item_mark() -> Column:
+    """Whether ``value`` holds the item mark, which is ASCII and so can be sought undecoded."""
+    return F.expr(f"contains(string(value), '{ITEM_MARK}')")
+
+
+def item_documents(items: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Each flat item in the nested shape that is published, after the columns in ``keep``."""
+    return nest(items.selectExpr(*keep, *KEPT_FIELDS), DOCUMENT_GROUPS)
+
+
 def item_messages(items: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each flat item as ``key`` (its id) and ``value`` (its nested document), beside ``keep``."""
-    documents = nest(items.selectExpr(*keep, *KEPT_FIELDS), DOCUMENT_GROUPS)
-    return to_messages(documents, "_id", keep)
+    return to_messages(item_documents(items, keep), "_id", keep)
 
 
 def parse_items(documents: DataFrame, fields: Sequence[str] = tuple(FEED_FIELDS)) -> DataFrame:
@@ -37,9 +45,7 @@ def parse_items(documents: DataFrame, fields: Sequence[str] = tuple(FEED_FIELDS)
 
 def accepted(messages: DataFrame) -> DataFrame:
     """The messages that the load job stores, decoded: with a key, and with the item mark."""
-    # The mark is ASCII, so it can be sought before invalid bytes are replaced.
-    keyed = messages.where("key IS NOT NULL").withColumn("value", F.col("value").cast("string"))
-    return containing(keyed, ITEM_MARK).withColumns({"key": utf8("key"), "value": utf8("value")})
+    return decode(messages.where("key IS NOT NULL").where(has_item_mark()))
 
 
 def _pruned(schema: StructType, leaves: Sequence[str]) -> StructType:

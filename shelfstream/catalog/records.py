@@ -2,26 +2,57 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfstream.catalog.schema import FEED_FIELDS, FEED_SCHEMA, NUMBER_FIELDS
-from shelfstream.functions.csv_text import field_count, is_blank, text_fields
+from shelfstream.catalog.schema import FEED_FIELDS, FEED_SCHEMA, HEADER_KEYS, NUMBER_FIELDS
+from shelfstream.functions.csv_text import (
+    field_count,
+    is_blank,
+    label_keys,
+    raw_fields,
+    text_fields,
+)
 from shelfstream.functions.numbers import typed_sql
+from shelfstream.functions.text import text_array
+from shelfstream.operators.latest import earliest
 from shelfstream.operators.reshape import fields_once, once
 from shelfstream.operators.skew import broadcast_if_small
 
 
+def text_lines(lines: DataFrame) -> DataFrame:
+    """The lines (``file_id``, ``line_no``, ``line``) that are not blank."""
+    return lines.where(~is_blank(F.col("line")))
+
+
 def record_lines(lines: DataFrame) -> DataFrame:
-    """The lines (``file_id``, ``line_no``, ``line``) that are neither blank nor a header.
+    """The lines that are neither blank nor their file's header, its first line with text.
 
     Headers are removed by their exact position, so one very long file overloads no task.
     """
-    text = lines.where(~is_blank(F.col("line")))
+    text = text_lines(lines)
     headers = text.groupBy("file_id").agg(F.min("line_no").alias("line_no"))
     return text.join(broadcast_if_small(headers), ["file_id", "line_no"], "left_anti")
 
 
+def header_labels(lines: DataFrame) -> DataFrame:
+    """Each file's header: ``file_id``, ``line_no`` and its ``labels``, reduced for matching."""
+    headers = earliest(text_lines(lines), ["file_id"], ["line_no"])
+    labels = label_keys(raw_fields(F.col("line")))
+    return headers.select("file_id", "line_no", once(labels).alias("labels"))
+
+
+def field_columns(labels: Column) -> Column:
+    """For each feed field, the index of the leftmost reduced label that names it, or -1."""
+    columns = F.transform(text_array(HEADER_KEYS), lambda key: F.array_position(labels, key) - 1)
+    return columns.cast("array<int>")
+
+
+def with_id(records: DataFrame) -> DataFrame:
+    """Add only the ``_id`` of ``line``, for picking records before they are typed."""
+    return records.select("*", fields_once(text_fields(F.col("line"), ["_id"])))
+
+
 def with_texts(records: DataFrame) -> DataFrame:
     """Add the 51 feed fields of ``line``, unquoted but all still text."""
     return records.select("*", fields_once(text_fields(F.col("line"), FEED_FIELDS)))

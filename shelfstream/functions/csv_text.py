@@ -33,6 +33,7 @@ _READER_MAX_FIELDS = 20480
 
 _FEED_OPEN_QUOTE = r'[ \t]*+"[^"\\]*+(?:\\.[^"\\]*+)*+'
 _FEED_FIELD = rf"(?:{_FEED_OPEN_QUOTE})?+[^,]*+"
+_FEED_CUT_IN_QUOTE = rf"(?s)\A((?:{_FEED_FIELD},)*+{_FEED_OPEN_QUOTE})(\\?)\z"
 _SPREADSHEET_RECORD = r'(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))++'
 _SPREADSHEET_FIELD = r',("[^"]*+(?:""[^"]*+)*+|[^,]*+)[^,]*+'
 
@@ -58,13 +59,25 @@ def field_count(line: Column) -> Column:
     return F.size(F.split(without_quoted, ",")) - 1
 
 
+def ends_in_quote(line: Column) -> Column:
+    """Whether the last field of a feed line opens a quote and does not close it."""
+    return line.rlike(_FEED_CUT_IN_QUOTE)
+
+
+def close_quote(line: Column) -> Column:
+    """The feed line with the same fields, and a closing quote if it lacks one."""
+    return F.regexp_replace(line, _FEED_CUT_IN_QUOTE, '$1$2$2"')
+
+
 def text_fields(line: Column, names: Sequence[str]) -> Column:
     """A feed line as a struct of unquoted texts, bound to ``names`` by position.
 
     Empty and missing fields are null and surplus ones are cut off. No line raises an error.
     """
     schema = ", ".join(f"{quoted(name)} string" for name in names)
-    line = _close_open_quote(_cut_surplus(line, len(names)))
+    line = _cut_surplus(line, len(names))
+    # Spark misreads a line that is cut right after an opening quote or a backslash.
+    line = F.when(line.endswith('"') | line.endswith("\\"), close_quote(line)).otherwise(line)
     # The leading space is trimmed again; it keeps the reader from eating a leading U+FEFF.
     return F.from_csv(F.concat(F.lit(" "), line), schema, FEED_DIALECT)
 
@@ -76,13 +89,6 @@ def _cut_surplus(line: Column, width: int) -> Column:
     return F.when(may_overflow, F.regexp_extract(line, wanted, 0)).otherwise(line)
 
 
-def _close_open_quote(line: Column) -> Column:
-    """Finish a line cut right after an opening quote or a backslash, which Spark misreads."""
-    cut = rf"(?s)\A((?:{_FEED_FIELD},)*+{_FEED_OPEN_QUOTE})(\\?)\z"
-    may_be_cut = line.endswith('"') | line.endswith("\\")
-    return F.when(may_be_cut, F.regexp_replace(line, cut, '$1$2$2"')).otherwise(line)
-
-
 def spreadsheet_records(content: Column) -> Column:
     """The records of a whole spreadsheet file, without its byte order mark and empty lines."""
     body = F.regexp_replace(content, r"\A\x{FEFF}", "")

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
-_FAULT = "_shelfstream_fault"
+_FAULT = StructField("_shelfstream_fault", StringType())
 _STRICT = {
     "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "true",
-    "columnNameOfCorruptRecord": _FAULT,
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _FAULT.name,
 }
 
 
@@ -25,15 +27,29 @@ def as_object(text: Column) -> Column:
     return F.when(opens_object, F.try_parse_json(text))
 
 
-def is_object(text: Column) -> Column:
-    """Whether the text is a valid JSON object; false for null."""
-    return as_object(text).isNotNull()
+def skim(text: Column, names: Sequence[str] = ()) -> Column:
+    """Read through a text, for :func:`found_object` and :func:`string_member` to look at.
+
+    Only the top-level members in ``names`` are kept, which is twice as fast as :func:`as_object`.
+    """
+    members = [StructField(name, VariantType()) for name in names]
+    return F.from_json(text, StructType([*members, _FAULT]), _STRICT)
+
 
+def found_object(skimmed: Column) -> Column:
+    """Whether a skimmed text was a valid JSON object; false for null."""
+    return F.exists(F.array(skimmed), lambda row: row.isNotNull() & row[_FAULT.name].isNull())
 
-def string_member(document: Column, name: str) -> Column:
-    """A top-level member of a variant if it is a JSON string, else null."""
-    member = F.try_variant_get(document, f"$['{name}']", "variant")
-    return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
+
+def string_member(skimmed: Column, name: str) -> Column:
+    """A member of a skimmed text if that was a valid object and the member is a JSON string."""
+    is_string = F.schema_of_variant(skimmed[name]) == "STRING"
+    return F.when(skimmed[_FAULT.name].isNull() & is_string, skimmed[name].cast("string"))
+
+
+def is_object(text: Column) -> Column:
+    """Whether the text is a valid JSON object; false for null."""
+    return found_object(skim(text))
 
 
 def parse_object(text: Column, schema: StructType) -> Column:
@@ -43,9 +59,12 @@ def parse_object(text: Column, schema: StructType) -> Column:
     ``from_json`` also salvages the start of some broken texts, so texts that it finds fault with
     are checked for validity. Sound documents are parsed only once.
     """
-    flagged = StructType([*schema.fields, StructField(_FAULT, StringType())])
+    # NaN and the infinities are read back the way that ``encode`` writes them.
+    options = {**_STRICT, "allowNonNumericNumbers": "true"}
+    parsed = F.from_json(text, StructType([*schema.fields, _FAULT]), options)
 
     def checked(row: Column) -> Column:
-        return F.when(row[_FAULT].isNull() | is_object(text), row.dropFields(_FAULT))
+        valid = row[_FAULT.name].isNull() | as_object(text).isNotNull()
+        return F.when(valid, row.dropFields(_FAULT.name))
 
-    return F.transform(F.array(F.from_json(text, flagged, _STRICT)), checked)[0]
+    return F.transform(F.array(parsed), checked)[0]

@@ -12,8 +12,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfstream.operators.skew import Salt, grid_join, lookup_join
-from shelfstream.workspace import materialize, materialize_measured
+from shelfstream.operators.skew import Salt, grid_join, lookup_join, tasks_for
+from shelfstream.workspace import cached, materialize, materialize_measured
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -47,27 +47,43 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 def nearest_goals(edges: DataFrame, goals: DataFrame) -> DataFrame:
     """For each ``node`` that is no goal but reaches one: the nearest ``goal`` and its ``hops``.
 
-    ``goals`` has the column ``node``. Ties go to the smallest goal. The search runs backwards
-    from all goals at once, and a node's edges are retired as soon as it is settled.
+    ``goals`` has the column ``node``. Ties go to the smallest goal. In each step every edge learns
+    the best goal known at its target. It also skips past a target that has only one way out, which
+    halves every chain, so a chain of any length takes few steps.
     """
-    reached = goals.selectExpr("node AS target", "node AS goal")
-    pending = lookup_join(edges, goals.selectExpr("node AS source"), ["source"], "left_anti")
-    pending, measured = materialize_measured(pending)
-    settled = None
-    for hops in count(1):
-        marked, measured = materialize_measured(
-            lookup_join(pending, reached, ["target"], "left", measured["rows"]),
-            hits=F.expr("count(goal)"),
+    edges, measured = materialize_measured(edges)
+    size = measured["rows"]
+    leaving = lookup_join(edges, goals.selectExpr("node AS source"), ["source"], "left_anti", size)
+    routes = leaving.selectExpr("source", "target", "1L AS length", "NULL AS found")
+    nodes = goals.selectExpr(
+        "node AS target",
+        "struct(0L AS hops, node AS goal) AS best",
+        "struct(node AS target, 0L AS length) AS only_exit",
+    )
+    offered = "IF(best IS NULL, NULL, struct(length + best.hops AS hops, best.goal))"
+    while True:
+        routes, measured = materialize_measured(
+            lookup_join(routes, nodes, ["target"], "left", measured["rows"]).selectExpr(
+                "source",
+                "coalesce(only_exit.target, target) AS target",
+                # Only a route that goes round a circle without a way out can outgrow the graph.
+                f"least(length + coalesce(only_exit.length, 0), {size}L) AS length",
+                f"least(found, {offered}) AS found",
+                f"NOT found <=> least(found, {offered}) AS improved",
+            ),
+            improved=F.expr("count_if(improved)"),
+        )
+        nodes = (
+            routes.groupBy("source")
+            .agg(
+                F.expr("min(found) AS best"),
+                F.expr("IF(count(*) = 1, min(struct(target, length)), NULL) AS only_exit"),
+            )
+            .withColumnRenamed("source", "target")
         )
-        level = marked.where("goal IS NOT NULL").groupBy("source").agg(F.expr("min(goal) AS goal"))
-        found = level.selectExpr("source AS node", "goal", f"{hops} AS hops")
-        settled = found if settled is None else settled.union(found)
-        if measured["hits"] in (0, measured["rows"]):
-            return settled
-        if hops % 32 == 0:
-            settled = materialize(settled)
-        pending = lookup_join(marked.drop("goal"), level, ["source"], "left_anti", measured["rows"])
-        reached = level.selectExpr("source AS target", "goal")
+        if not measured["improved"]:
+            reaching = nodes.where("best IS NOT NULL")
+            return reaching.selectExpr("target AS node", "best.goal", "int(best.hops) AS hops")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -83,7 +99,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for step in count():
         size = measured["rows"]
         lowest = ", ".join(
-            f"struct(xxhash64({end}, {step}) AS draw, {end} AS node)" for end in ("source", "target")
+            f"struct(xxhash64({end}, {step}) AS draw, {end} AS node)"
+            for end in ("source", "target")
         )
         merged = materialize(
             edges.groupBy(F.expr("source AS node")).agg(
@@ -122,16 +139,19 @@ def page_rank(
 
     floor = 1 / node_count
     arrived = edges.selectExpr("target AS source", "0D AS inflow", "0L AS in_links").limit(0)
-    for _ in range(iterations):
-        share = f"({floor!r}D + {damping!r}D * coalesce(inflow, 0)) / out_links"
-        arrived, measured = materialize_measured(
-            shares.join(salt.copy(arrived), on, "left")
-            .groupBy("target")
-            .agg(F.expr(f"sum({share}) AS inflow"), F.expr("count(*) AS in_links"))
-            .withColumnRenamed("target", "source"),
-            passed=F.expr("coalesce(sum(inflow), 0)"),
-        )
-        floor = (1 - damping * measured["passed"]) / node_count
+    # Edges that are kept in the join's own order are neither shuffled nor sorted again.
+    tasks = tasks_for(edges.sparkSession, measured["rows"])
+    with cached(shares.repartition(tasks, *on).sortWithinPartitions(*on)) as shares:
+        for _ in range(iterations):
+            share = f"({floor!r}D + {damping!r}D * coalesce(inflow, 0)) / out_links"
+            arrived, measured = materialize_measured(
+                shares.join(salt.copy(arrived), on, "left")
+                .groupBy("target")
+                .agg(F.expr(f"sum({share}) AS inflow"), F.expr("count(*) AS in_links"))
+                .withColumnRenamed("target", "source"),
+                passed=F.expr("coalesce(sum(inflow), 0)"),
+            )
+            floor = (1 - damping * measured["passed"]) / node_count
 
     return (
         nodes.selectExpr("node AS source")

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfstream.operators.ordered import Scan, Timeline
+from shelfstream.operators.ordered import Scan, Timeline, previous
 from shelfstream.workspace import materialize_measured
 
 # A split is joined back by its file name and offset, a few hundred bytes at most.
@@ -15,34 +15,31 @@ _MAX_BROADCAST_SPLITS = 500_000
 
 
 def number_rows(
-    rows: DataFrame, file: Sequence[str] = (), split: str | None = None, skip_header: bool = False
+    rows: DataFrame, file: Sequence[str], split: str, skip_header: bool = False
 ) -> DataFrame:
     """Add ``sequence_no``, which counts from 0 without gaps, and leave the rows where they are.
 
     The columns in ``file`` name and order the files, and ``split`` orders the pieces that one
-    file is read in. Without them rows are numbered task by task. ``skip_header`` drops the first
-    row of every file.
+    file is read in. ``skip_header`` drops the first row of every file.
 
     One pass counts the rows of each split and a second adds to each row the rows before its
-    split. Both passes must see the same rows in the same tasks, which holds for a micro-batch
-    read from files and for a checkpointed DataFrame.
+    split. Both passes must see the same rows in the same tasks, which holds for rows read
+    from files.
     """
-    placed = rows.withColumns(
-        {
-            "_row": F.monotonically_increasing_id(),
-            "_split": F.col(split) if split else F.spark_partition_id(),
-        }
-    )
-    place = [*file, "_split"]
+    placed = rows.withColumn("_row", F.monotonically_increasing_id())
+    place = [*file, split]
     splits, measured = materialize_measured(
         placed.groupBy(*place).agg(F.min("_row").alias("_first"), F.count("*").alias("_size"))
     )
+    timeline = Timeline(splits, [], place, measured["rows"])
     if skip_header:
-        header = (F.col("_split") == F.min("_split").over(Window.partitionBy(*file))).cast("int")
-        splits = splits.withColumns(
-            {"_first": F.col("_first") + header, "_size": F.col("_size") - header}
+        splits = timeline.scan(splits, _previous=previous(*file))
+        header = (~F.col("_previous").eqNullSafe(F.struct(*file))).cast("int")
+        splits = splits.select(
+            *place,
+            (F.col("_first") + header).alias("_first"),
+            (F.col("_size") - header).alias("_size"),
         )
-    timeline = Timeline(splits, [], place, measured["rows"])
     starts = timeline.scan(splits, _before=Scan(F.col("_size"), F.sum))
     if measured["rows"] <= _MAX_BROADCAST_SPLITS:
         starts = F.broadcast(starts)
@@ -50,5 +47,5 @@ def number_rows(
         placed.join(starts, place)
         .where("_row >= _first")
         .withColumn("sequence_no", F.expr("coalesce(_before, 0) + _row - _first"))
-        .drop("_row", "_split", "_first", "_size", "_before")
+        .drop("_row", "_first", "_size", "_before")
     )

@@ -78,22 +78,43 @@ class Timeline:
         self, df: DataFrame, keys: Sequence[str], order: Sequence[str], size: int | None = None
     ):
         self.keys, self.order = list(keys), list(order)
-        self._slice = _slice_number(df, self.keys, self.order, size)
+        key_hash = key_hash_sql(df, keys)
+        self._position = f"struct({key_hash} AS key_hash, {', '.join(map(quoted, order))})"
+        hot = sample_hot_keys(df, self._position, size)
+        self._is_hot = f"{key_hash} IN ({', '.join(f'{key}L' for key in hot)})"
+        self._cuts = [
+            pick for picks in hot.values() for pick in picks[PICKS_PER_SLICE::PICKS_PER_SLICE]
+        ]
 
     def scan(self, df: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan to ``df``: the sampled rows, or rows derived from them."""
-        rows = df.withColumns({name: scan.value for name, scan in scans.items()})
-        if self._slice is None:
-            return _windowed(rows, scans, self.keys, self.order)
-        rows = rows.withColumns({"_slice": self._slice, "_place": F.lit(0)})
+        values = {name: scan.value for name, scan in scans.items()}
+        if not self._cuts:
+            return _windowed(df.withColumns(values), scans, self.keys, self.order)
+        rows = self._with_slice(df).withColumns({**values, "_place": F.lit(0)})
         seeded = rows.unionByName(self._seeds(rows, scans), allowMissingColumns=True)
         scanned = _windowed(seeded, scans, [*self.keys, "_slice"], ["_place", *self.order])
         return scanned.where("_place = 0").drop("_slice", "_place")
 
+    def _with_slice(self, df: DataFrame) -> DataFrame:
+        """Add ``_slice``, the number of cuts up to the row. Only along a hot key does it change.
+
+        The binary search takes one projection per step, because Spark compiles those and would
+        interpret a loop in a lambda.
+        """
+        rows = df.selectExpr("*", f"{self._position} AS _position", "0 AS _slice")
+        cut_type = ArrayType(rows.schema["_position"].dataType)
+        rows = rows.withColumn("_cuts", F.from_json(F.lit(json.dumps(self._cuts)), cut_type))
+        for bit in reversed(range(len(self._cuts).bit_length())):
+            step = 1 << bit
+            passed = f"get(_cuts, _slice + {step - 1}) <= _position"
+            rows = rows.withColumn("_slice", F.expr(f"_slice + IF({passed}, {step}, 0)"))
+        return rows.drop("_position", "_cuts")
+
     def _seeds(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         """Rows to stand before (place -1) and after (place 1) each slice of a hot key."""
         summaries = (
-            rows.where("_slice IS NOT NULL")
+            rows.where(self._is_hot)
             .groupBy(*self.keys, "_slice")
             .agg(*(scan.summary(name, self.order).alias(name) for name, scan in scans.items()))
         )
@@ -115,26 +136,3 @@ def _windowed(
     return rows.withColumns(
         {name: scan.over(name, keys, order, scan.inclusive) for name, scan in scans.items()}
     )
-
-
-def _slice_number(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], size: int | None
-) -> Column | None:
-    """A number that never falls along a hot key and is null elsewhere; None if no key is hot."""
-    key_hash = key_hash_sql(df, keys)
-    position_sql = f"struct({key_hash} AS key_hash, {', '.join(map(quoted, order))})"
-    hot = sample_hot_keys(df, position_sql, size)
-    if not hot:
-        return None
-    cuts = [pick for picks in hot.values() for pick in picks[PICKS_PER_SLICE::PICKS_PER_SLICE]]
-    position = F.expr(position_sql)
-    cut_type = ArrayType(df.select(position).schema[0].dataType)
-    cut_list = F.from_json(F.lit(json.dumps(cuts)), cut_type)
-
-    def advance(passed: Column, step: Column) -> Column:
-        beyond = F.get(cut_list, passed + step - 1) <= position
-        return F.when(beyond, passed + step).otherwise(passed)
-
-    halving_steps = [1 << bit for bit in reversed(range(len(cuts).bit_length()))]
-    cuts_passed = F.aggregate(F.lit(halving_steps), F.lit(0), advance)
-    return F.when(F.expr(f"{key_hash} IN ({', '.join(f'{key}L' for key in hot)})"), cuts_passed)

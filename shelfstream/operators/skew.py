@@ -38,15 +38,18 @@ def slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_ROWS_SETTING, str(default)))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks to divide a known number of rows among."""
+    return min(rows // slice_rows(spark) + 1, shuffle_partitions(spark))
+
+
 def key_hash_sql(df: DataFrame, keys: Sequence[str]) -> str:
     """SQL for a 64-bit hash of ``keys``, taken as the types that they have in ``df``."""
     typed = [f"CAST({quoted(key)} AS {df.schema[key].dataType.simpleString()})" for key in keys]
     return f"xxhash64({', '.join(typed)})" if keys else "0L"
 
 
-def sample_hot_keys(
-    df: DataFrame, pick_sql: str, size: int | None = None
-) -> dict[int, list[dict]]:
+def sample_hot_keys(df: DataFrame, pick_sql: str, size: int | None = None) -> dict[int, list[dict]]:
     """Sampled rows of each hot key, in order, under the key's hash.
 
     ``pick_sql`` is the struct to take from a row; its first field is ``key_hash``. Every
@@ -139,6 +142,19 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(table) if small else table
 
 
+def summary_join(
+    many: DataFrame, summary: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A :func:`lookup_join` that broadcasts ``summary`` if it proves small, as it usually does.
+
+    ``many`` is then read only once and is not shuffled.
+    """
+    table, small = measure_for_broadcast(summary)
+    if small:
+        return many.join(F.broadcast(table), list(on), how)
+    return lookup_join(many, table, on, how)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has few splits, ahead of costly per-row work."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -5,6 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfstream.operators.skew import broadcast_if_small, shuffle_partitions
+
+# A pattern is a word with one letter left out: the ``blank`` where it stood, and the ``rest``.
+_WHOLE_WORD = -1
+_WITHOUT_LETTER = "concat(substr(text, 1, blank), substr(text, blank + 2))"
+
 
 def closest_words(unknown: DataFrame, known: DataFrame) -> DataFrame:
     """Each distinct ``word`` of ``unknown`` that is close to one of ``known``, with that ``match``.
@@ -12,29 +18,41 @@ def closest_words(unknown: DataFrame, known: DataFrame) -> DataFrame:
     ``edits`` is 0 or 1: the code points to insert, delete or replace once both are lower-cased.
     The fewest edits win, then the smallest match.
 
-    A *pattern* is a word with one blank, either in place of a letter or between two. Words are at
-    most one edit apart exactly if they share a pattern. Each pattern keeps only its smallest known
-    word, so the join never multiplies rows.
+    An unknown word asks for every pattern that a word one edit away would have. Each pattern that
+    is asked for keeps only its smallest known word, so the join never multiplies rows.
     """
-    asked = _patterns(unknown.select("word").distinct())
-    best = _patterns(known).groupBy("blank", "rest").agg(F.min("word").alias("match"))
+    wrong_letter = f"struct(blank, {_WITHOUT_LETTER} AS rest)"
+    missing_letter = "struct(blank, text AS rest)"
+    surplus_letter = f"struct({_WHOLE_WORD} AS blank, {_WITHOUT_LETTER} AS rest)"
+    asked = _with_blanks(unknown, last="length(text)").selectExpr(
+        "word", f"inline(array({wrong_letter}, {missing_letter}, {surplus_letter}))"
+    )
+    wanted = broadcast_if_small(asked.selectExpr("xxhash64(blank, rest) AS hash").distinct())
+    best = (
+        _with_blanks(known, last="length(text) - 1")
+        .selectExpr("word", "blank", f"{_WITHOUT_LETTER} AS rest")
+        .withColumn("hash", F.xxhash64("blank", "rest"))
+        .join(wanted, "hash", "left_semi")
+        .groupBy("blank", "rest")
+        .agg(F.min("word").alias("match"))
+    )
     edits = "int(lower(word) != lower(match)) AS edits"
     return (
-        asked.join(best, ["blank", "rest"])
+        asked.join(broadcast_if_small(best), ["blank", "rest"])
         .groupBy("word")
         .agg(F.expr(f"min(struct({edits}, match)) AS closest"))
         .select("word", "closest.match", "closest.edits")
     )
 
 
-def _patterns(words: DataFrame) -> DataFrame:
-    """Every pattern of each word, as the position of the ``blank`` and the ``rest`` of the text.
-
-    Position -1 is the word without a blank, which only an equal word shares.
-    """
-    without_letter = "concat(substr(text, 1, blank), substr(text, blank + 2))"
+def _with_blanks(words: DataFrame, last: str) -> DataFrame:
+    """Each distinct word, as lower-cased ``text``, whole and with every blank up to ``last``."""
+    # A fixed number of tasks, because few words grow into many rows.
+    tasks = shuffle_partitions(words.sparkSession)
     return (
-        words.selectExpr("word", "lower(word) AS text")
-        .selectExpr("word", "text", "explode(sequence(-1, length(text))) AS blank")
-        .selectExpr("word", "blank", f"explode(array(text, {without_letter})) AS rest")
+        words.select("word")
+        .distinct()
+        .repartition(tasks, F.xxhash64("word"))
+        .selectExpr("word", "lower(word) AS text")
+        .selectExpr("*", f"explode(sequence({_WHOLE_WORD}, {last})) AS blank")
     )

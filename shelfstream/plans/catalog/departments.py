@@ -13,64 +13,89 @@ from pyspark.sql import functions as F
 
 from shelfstream.catalog.items import current_items
 from shelfstream.sources.datasets import read_table
-from shelfstream.workspace import materialize_measured
+from shelfstream.workspace import materialize_measured, new_workspace, write_table
 
 logger = logging.getLogger(__name__)
 
 _TEXT_FIELDS = ["name", "ShortDescription", "Description"]
-_FEATURES = 1 << 15
+
+# Every task gets a copy of the model, which has one weight per department and word bucket.
+_MAX_WEIGHTS = 1 << 24
+_MIN_BUCKETS, _MAX_BUCKETS = 1 << 6, 1 << 15
+
+# Most buckets stay empty, so heavier smoothing would drown the words of small departments.
+_SMOOTHING = 0.01
 
 
 def labeled_texts(item_rows: DataFrame) -> DataFrame:
     """Each current item without a parent, with its ``words``, ``department`` and ``role``.
 
-    Items without a department are ``unlabeled``. Of the others, a fifth is the ``holdout`` that
-    the model is measured on, and the rest ``train`` it.
+    A word counts once per field, so a long description does not outweigh the name. Items without
+    a department are ``unlabeled``. Of the others, a fifth is the ``holdout`` that the model is
+    measured on, and the rest ``train`` it.
     """
     department = "nullif(trim(regexp_extract(Categories, '^[^>,]*', 0)), '')"
     role = "IF(department IS NULL, 'unlabeled', IF(row_id % 5 = 0, 'holdout', 'train'))"
-    text = f"lower(concat_ws(' ', {', '.join(_TEXT_FIELDS)}))"
-    words = rf"regexp_extract_all({text}, r'[\p{{L}}\p{{M}}]+', 0)"
+    texts = (F.lower(F.coalesce(name, F.lit(""))) for name in _TEXT_FIELDS)
+    words = [F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]+"), 0) for text in texts]
     return (
         current_items(item_rows, ["Parent", "Categories", *_TEXT_FIELDS])
         .where("Parent IS NULL")
-        .selectExpr("*", f"{department} AS department")
-        .selectExpr("_id", f"{role} AS role", "department", f"array_distinct({words}) AS words")
+        .withColumn("department", F.expr(department))
+        .select(
+            "_id",
+            F.expr(role).alias("role"),
+            "department",
+            F.concat(*map(F.array_distinct, words)).alias("words"),
+        )
     )
 
 
-def predicted_departments(item_rows: DataFrame) -> tuple[DataFrame, float | None]:
-    """Each item's ``predicted`` department and ``confidence``, and the accuracy on the holdout.
+def predicted_departments(item_rows: DataFrame) -> DataFrame:
+    """Each item's ``predicted`` department and ``confidence``; null if nothing can be learned.
 
     The model is naive Bayes over hashed words, trained in one pass.
     """
     items, measured = materialize_measured(
-        labeled_texts(item_rows), training=F.expr("count_if(role = 'train')")
+        labeled_texts(item_rows),
+        departments=F.expr("approx_count_distinct(IF(role = 'train', department, NULL))"),
     )
     known = ["_id", "role", "department"]
-    if not measured["training"]:
-        nothing = ["string(NULL) AS predicted", "double(NULL) AS confidence"]
-        return items.selectExpr(*known, *nothing), None
+    if not measured["departments"]:
+        return items.selectExpr(*known, "string(NULL) AS predicted", "double(NULL) AS confidence")
+    buckets = min(_MAX_WEIGHTS // measured["departments"], _MAX_BUCKETS)
+    if buckets < _MIN_BUCKETS:
+        raise ValueError(f"About {measured['departments']} departments are too many to learn.")
 
     training = items.where("role = 'train'")
     labels = StringIndexer(inputCol="department", outputCol="label").fit(training)
     model = Pipeline(
         stages=[
-            HashingTF(inputCol="words", outputCol="features", numFeatures=_FEATURES, binary=True),
-            NaiveBayes(smoothing=0.1),
+            HashingTF(inputCol="words", outputCol="features", numFeatures=buckets),
+            NaiveBayes(smoothing=_SMOOTHING),
             IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels),
         ]
     ).fit(labels.transform(training))
     confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
-    predictions, measured = materialize_measured(
-        model.transform(items).select(*known, "predicted", confidence),
-        accuracy=F.expr("avg(IF(role = 'holdout', int(predicted = department), NULL))"),
-    )
-    return predictions, measured["accuracy"]
+    return model.transform(items).select(*known, "predicted", confidence)
+
 
+def holdout_accuracy(predictions: DataFrame) -> DataFrame:
+    """One row: the holdout's ``items``, and the share of them predicted right as ``accuracy``."""
+    holdout = predictions.where("role = 'holdout'")
+    return holdout.selectExpr("count(*) AS items", "avg(int(predicted = department)) AS accuracy")
 
-def predict_item_department(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose a department for every product, and log how often that is right on the holdout."""
-    predictions, accuracy = predicted_departments(read_table(spark, data_dir, "item_rows"))
-    logger.info("Holdout accuracy of the department model: %s", accuracy)
+
+def predict_item_department(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Propose a department for every product and write the proposals to a table.
+
+    The accuracy on the holdout is logged and written beside them.
+    """
+    output = output or new_workspace(spark, "departments")
+    proposals = predicted_departments(read_table(spark, data_dir, "item_rows"))
+    predictions = write_table(proposals, f"{output}/predictions")
+    items, accuracy = write_table(holdout_accuracy(predictions), f"{output}/accuracy").first()
+    logger.info("Department accuracy on %d holdout items: %s", items, accuracy)
     return predictions

@@ -5,19 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstream.catalog.records import record_lines
+from shelfstream.catalog.records import header_labels, record_lines, text_lines, with_id
 from shelfstream.catalog.schema import FEED_FIELDS, HEADER_KEYS
-from shelfstream.functions.csv_text import (
-    field_count,
-    is_blank,
-    label_keys,
-    raw_fields,
-    text_fields,
-)
+from shelfstream.functions.csv_text import field_count
 from shelfstream.functions.text import digest, text_array
-from shelfstream.operators.latest import earliest
 from shelfstream.operators.ordered import row_number, running
-from shelfstream.operators.reshape import once
 from shelfstream.operators.skew import lookup_join
 from shelfstream.sources.datasets import read_table
 from shelfstream.workspace import materialize_measured
@@ -31,24 +23,16 @@ def audit_deliveries(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
     ``header_status`` is ``ok``, ``reordered``, ``different`` or, without a header, ``empty``.
     ``misshapen`` records have too few or too many fields.
     """
-    line, expected = F.col("line"), text_array(HEADER_KEYS)
+    expected = text_array(HEADER_KEYS)
     status = (
         F.when(F.col("labels") == expected, "ok")
         .when(F.sort_array("labels") == F.sort_array(expected), "reordered")
         .otherwise("different")
     )
-    headers = (
-        earliest(lines.where(~is_blank(line)), ["file_id"], ["line_no"])
-        .select("file_id", once(label_keys(raw_fields(line))).alias("labels"))
-        .select("file_id", status.alias("header_status"))
-    )
+    headers = header_labels(lines).select("file_id", status.alias("header_status"))
     counts = (
-        record_lines(lines)
-        .select(
-            "file_id",
-            text_fields(line, ["_id"])["_id"].alias("_id"),
-            (field_count(line) != len(FEED_FIELDS)).alias("is_misshapen"),
-        )
+        with_id(record_lines(lines))
+        .withColumn("is_misshapen", field_count(F.col("line")) != len(FEED_FIELDS))
         .groupBy("file_id")
         .agg(
             F.expr("count(*) AS records"),
@@ -84,8 +68,7 @@ def content_fingerprints(lines: DataFrame) -> DataFrame:
     Lines are hashed, then blocks of line hashes, then a file's block hashes, so no step holds
     more than a small part of a large file.
     """
-    line = F.col("line")
-    hashed = lines.where(~is_blank(line)).select("file_id", "line_no", digest(line).alias("hash"))
+    hashed = text_lines(lines).select("file_id", "line_no", digest("line").alias("hash"))
     records = running(hashed, ["file_id"], ["line_no"], place=row_number()).where("place > 1")
     in_order = "array_join(sort_array(collect_list(struct(place, hex(hash) AS hash))).hash, '')"
     combined = digest(F.expr(in_order))
@@ -98,17 +81,20 @@ def content_fingerprints(lines: DataFrame) -> DataFrame:
     )
 
 
-def find_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files whose records repeat an earlier file's, and would overwrite newer data with old.
+def redelivered_files(lines: DataFrame) -> DataFrame:
+    """The files whose records repeat an earlier file's, with the first file that had them.
 
     Headers and blank lines do not matter; the order of the records and their padding do.
     """
-    files, measured = materialize_measured(
-        content_fingerprints(read_table(spark, data_dir, "feed_lines"))
-    )
+    files, measured = materialize_measured(content_fingerprints(lines))
     originals = files.groupBy("fingerprint").agg(F.min("file_id").alias("original_file_id"))
     return (
         lookup_join(files, originals, ["fingerprint"], size=measured["rows"])
         .where("file_id != original_file_id")
         .select("file_id", "original_file_id", "records")
     )
+
+
+def find_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files in ``feed_lines`` that repeat a delivery and would overwrite new data with old."""
+    return redelivered_files(read_table(spark, data_dir, "feed_lines"))

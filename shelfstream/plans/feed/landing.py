@@ -5,17 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstream.catalog.records import checked_records, record_lines, typed_records, with_numbers
-from shelfstream.catalog.schema import FEED_FIELDS, HEADER_KEYS
+from shelfstream.catalog.records import (
+    checked_records,
+    field_columns,
+    record_lines,
+    typed_records,
+    with_numbers,
+)
+from shelfstream.catalog.schema import FEED_FIELDS
 from shelfstream.functions.csv_text import label_keys, spreadsheet_fields, spreadsheet_records
-from shelfstream.functions.text import text_array
 from shelfstream.operators.reshape import once
 from shelfstream.sources.datasets import read_table
 from shelfstream.workspace import new_workspace, write_table
 
 
 def land_item_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write every record of ``feed_lines`` to a table of the 51 typed fields, with file and line."""
+    """Write each record of ``feed_lines`` to a table: its file, its line and 51 typed fields."""
     records = typed_records(record_lines(read_table(spark, data_dir, "feed_lines")))
     return write_table(records, output or new_workspace(spark, "landed"))
 
@@ -47,12 +52,11 @@ def spreadsheet_items(exports: DataFrame) -> DataFrame:
     A field takes the leftmost column whose header label names it, and is null if there is none.
     Records are dealt out again before they are split, so a large file is shared among tasks.
     """
-    files = exports.select("export_id", once(spreadsheet_records(F.col("content"))).alias("records"))
     labels = label_keys(spreadsheet_fields(F.get("records", 0)))
-    columns = F.transform(text_array(HEADER_KEYS), lambda key: F.array_position("labels", key) - 1)
     records = (
-        files.select("*", once(labels).alias("labels"))
-        .select("export_id", "records", once(columns.cast("array<int>")).alias("columns"))
+        exports.select("export_id", once(spreadsheet_records(F.col("content"))).alias("records"))
+        .select("*", once(labels).alias("labels"))
+        .select("export_id", "records", once(field_columns(F.col("labels"))).alias("columns"))
         .selectExpr("export_id", "columns", "posexplode(records) AS (record_no, record)")
         .where("record_no > 0")
         .repartition("export_id", "record_no")

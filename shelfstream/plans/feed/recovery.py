@@ -1,4 +1,4 @@
-"""Recover the items that are lost where a missing line end fused records."""
+"""Recover the items that a faulty delivery lost or spoiled, as messages ready to be published."""
 
 from __future__ import annotations
 
@@ -6,13 +6,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstream.catalog.documents import item_messages
-from shelfstream.catalog.records import record_lines, typed_records
+from shelfstream.catalog.records import (
+    field_columns,
+    header_labels,
+    record_lines,
+    text_lines,
+    typed_records,
+    with_id,
+)
 from shelfstream.catalog.schema import FEED_FIELDS
-from shelfstream.functions.csv_text import comma_count, raw_fields
+from shelfstream.functions.csv_text import (
+    close_quote,
+    comma_count,
+    ends_in_quote,
+    field_count,
+    raw_fields,
+)
+from shelfstream.operators.ordered import following, running
 from shelfstream.operators.reshape import once
+from shelfstream.operators.skew import summary_join
+from shelfstream.plans.feed.deliveries import redelivered_files
 from shelfstream.sources.datasets import read_table
+from shelfstream.workspace import materialize
 
-_STRIDE = len(FEED_FIELDS) - 1
+_WIDTH = len(FEED_FIELDS)
+_STRIDE = _WIDTH - 1
+_PLACE = ["file_id", "line_no"]
 
 
 def unfused_records(records: DataFrame) -> DataFrame:
@@ -29,7 +48,7 @@ def unfused_records(records: DataFrame) -> DataFrame:
         .where(f"pieces >= 2 AND size(fields) = pieces * {_STRIDE} + 1")
         .withColumn("piece_no", F.expr("explode(sequence(1, pieces))"))
     )
-    own_fields = f"slice(fields, (piece_no - 1) * {_STRIDE} + 1, {_STRIDE + 1})"
+    own_fields = f"slice(fields, (piece_no - 1) * {_STRIDE} + 1, {_WIDTH})"
     lines = pieces.withColumn("line", F.expr(f"array_join({own_fields}, ',')")).drop("fields")
 
     def before_digits(name: str) -> str:
@@ -44,6 +63,87 @@ def unfused_records(records: DataFrame) -> DataFrame:
 
 
 def recover_fused_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A message, ready to publish, for each piece of the fused records in ``feed_lines``."""
+    """A message for each piece of the records in ``feed_lines`` that a lost line end fused."""
     pieces = unfused_records(record_lines(read_table(spark, data_dir, "feed_lines")))
-    return item_messages(pieces, keep=["file_id", "line_no", "piece_no"])
+    return item_messages(pieces, keep=[*_PLACE, "piece_no"])
+
+
+def rejoined_lines(records: DataFrame) -> DataFrame:
+    """The records that a line break inside quotes cut in two, each as one ``line`` again.
+
+    Two neighbors are joined if the first ends inside quotes, neither has the right number of
+    fields, and together they have. Of sound records only the position is shuffled.
+    """
+    line = F.col("line")
+    fragments = materialize(records.withColumn("line", F.when(field_count(line) != _WIDTH, line)))
+    paired = running(fragments, ["file_id"], ["line_no"], tail=following("line_no", "line"))
+    whole = F.concat(line, F.lit("\n"), "tail.line")
+    return (
+        paired.where(ends_in_quote(line))
+        .select(*_PLACE, F.col("tail.line_no").alias("last_line_no"), whole.alias("line"))
+        .where((field_count(line) == _WIDTH) & ~ends_in_quote(line))
+    )
+
+
+def rejoin_broken_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A message for each record in ``feed_lines`` that is broken over two lines."""
+    lines = rejoined_lines(record_lines(read_table(spark, data_dir, "feed_lines")))
+    return item_messages(typed_records(lines), keep=[*_PLACE, "last_line_no"])
+
+
+def realigned_lines(lines: DataFrame) -> DataFrame:
+    """The records that reading by position gets wrong, each as a ``line`` in feed order.
+
+    A file's first line is a header if it names most fields. Where its labels stand in other places
+    than the feed's, all the file's records are rebound by label, with the ``fault``
+    ``moved_columns``. A first line that is no header was skipped for one: ``taken_for_header``.
+    """
+    named = "size(array_remove(columns, -1))"
+    moved = "size(filter(columns, (found, expected) -> found NOT IN (-1, expected)))"
+    fault = f"""CASE
+        WHEN 2 * {named} < {_WIDTH} THEN 'taken_for_header'
+        WHEN {moved} > 0 THEN 'moved_columns'
+    END AS fault"""
+    faulty_files = (
+        header_labels(lines)
+        .select("*", once(field_columns(F.col("labels"))).alias("columns"))
+        .selectExpr("file_id", "line_no AS first_line_no", "columns", fault)
+        .where("fault IS NOT NULL")
+    )
+    rebound = "array_join(transform(columns, column -> get(fields, column)), ',', '')"
+    return (
+        summary_join(text_lines(lines), faulty_files, ["file_id"])
+        .where("(fault = 'taken_for_header') = (line_no = first_line_no)")
+        .select("*", once(raw_fields(close_quote(F.col("line")))).alias("fields"))
+        .selectExpr(*_PLACE, "fault", f"IF(fault = 'moved_columns', {rebound}, line) AS line")
+    )
+
+
+def realign_misread_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A message for each record in ``feed_lines`` that moved columns or a missing header spoil."""
+    lines = realigned_lines(read_table(spark, data_dir, "feed_lines"))
+    return item_messages(typed_records(lines), keep=[*_PLACE, "fault"])
+
+
+def records_to_restore(records: DataFrame, bad_files: DataFrame) -> DataFrame:
+    """For each id that one of ``bad_files`` overwrote, its last record from any other file.
+
+    ``overwritten_by`` is that bad file. An id that occurs only in bad files has nothing to return
+    to, and one whose two records are the same line needs no repair.
+    """
+    flags = bad_files.selectExpr("file_id", "true AS is_bad")
+    marked = summary_join(with_id(records).where("_id IS NOT NULL"), flags, ["file_id"], "left")
+    record = "struct(file_id, line_no, line)"
+    return (
+        marked.groupBy("_id")
+        .agg(F.expr(f"max({record}) AS last"), F.expr(f"max(IF(is_bad, NULL, {record})) AS good"))
+        .where("last.line != good.line")
+        .selectExpr("last.file_id AS overwritten_by", "good.*")
+    )
+
+
+def revert_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages that undo what repeated deliveries in ``feed_lines`` did to newer item data."""
+    lines = read_table(spark, data_dir, "feed_lines")
+    restored = records_to_restore(record_lines(lines), redelivered_files(lines))
+    return item_messages(typed_records(restored), keep=["overwritten_by", *_PLACE])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shelfstream.catalog.documents import parse_items
 from shelfstream.catalog.schema import KEPT_FIELDS
 from shelfstream.operators.sequences import as_of_join
+from shelfstream.sources.csv_files import tuned_for_small_files
 from shelfstream.sources.datasets import read_table
 from shelfstream.sources.document_table import DocumentTable
 from shelfstream.sources.feed_replay import FeedReplay
@@ -32,8 +33,9 @@ def ingest_catalog_end_to_end(
     feed.deliver()
     settings = _settings(feed, output or new_workspace(spark, "ingest"), AVAILABLE_NOW)
     table = DocumentTable.create(spark, settings.table)
-    for job in ("pro", "con"):
-        start_job(spark, job, settings).awaitTermination()
+    with tuned_for_small_files(spark):
+        for job in ("pro", "con"):
+            start_job(spark, job, settings).awaitTermination()
     return parse_items(table.scan().select("value"), KEPT_FIELDS)
 
 
@@ -60,7 +62,7 @@ def measure_live_freshness(
     settings = _settings(feed, output, trigger, progress=f"{output}/progress")
     DocumentTable.create(spark, settings.table)
 
-    with ExitStack() as running:
+    with tuned_for_small_files(spark), ExitStack() as running:
         jobs = []
         for job in ("pro", "con"):
             jobs.append(start_job(spark, job, settings))
@@ -80,7 +82,7 @@ def measure_live_freshness(
 def file_freshness(
     deliveries: DataFrame, receipts: DataFrame, messages: DataFrame, progress: DataFrame
 ) -> DataFrame:
-    """Time each delivery. A file is visible with the first load batch that passes its last offset."""
+    """Time each delivery, until the first load batch that passes its last offset."""
     published = messages.groupBy("topic", "partition_no", "source").agg(
         F.count("*").alias("records"),
         F.expr("max(offset_no) + 1 AS end_offset"),
@@ -131,7 +133,8 @@ def _in_waves(deliveries: DataFrame, waves: int) -> DataFrame:
     """Add ``wave``: which equal part of the deliveries' time span each one landed in."""
     landed = "bigint(landed_at - TIMESTAMP_NTZ '1970-01-01')"
     first, last = deliveries.selectExpr(f"min({landed})", f"max({landed})").fillna(0).first()
-    return deliveries.selectExpr("*", f"({landed} - {first}) * {waves} DIV {last - first + 1} AS wave")
+    wave = f"({landed} - {first}) * {waves} DIV {last - first + 1}"
+    return deliveries.withColumn("wave", F.expr(wave))
 
 
 def _settings(feed: FeedReplay, output: str, trigger: str, **more: str) -> IngestSettings:

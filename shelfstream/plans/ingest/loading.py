@@ -12,8 +12,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstream.catalog.schema import ITEM_TOPIC
-from shelfstream.functions.text import utf8
+from shelfstream.catalog.schema import DOCUMENT_SCHEMA, ITEM_TOPIC
+from shelfstream.operators.messages import decode
 from shelfstream.plans.inputs import item_topic, stored_table
 from shelfstream.sources.datasets import read_table
 from shelfstream.sources.document_table import DocumentTable
@@ -41,6 +41,24 @@ def load_item_topic(
     return table.scan().select("key", "value")
 
 
+def load_parsed_documents(
+    spark: SparkSession, data_dir: str, max_messages: int | None = None, output: str | None = None
+) -> DataFrame:
+    """Load the item messages into a table of typed documents, whose readers need not parse JSON.
+
+    Returns ``key`` and the 41 declared fields, with ``dimension`` and ``options`` still nested.
+    """
+    output = output or new_workspace(spark, "load")
+    table = DocumentTable.open_or_create(spark, f"{output}/table", parsed_as=DOCUMENT_SCHEMA)
+    start_loader(
+        item_topic(spark, data_dir),
+        table,
+        Subscription(f"{output}/checkpoint", max_messages),
+        trigger=AVAILABLE_NOW,
+    ).awaitTermination()
+    return table.scan().select("key", "value.*")
+
+
 def load_resume_from_checkpoint(
     spark: SparkSession, data_dir: str, max_messages: int | None = None, output: str | None = None
 ) -> DataFrame:
@@ -82,6 +100,25 @@ def load_with_deletes(
     return table.scan().join(before, "key", "left").selectExpr("key", "value", origin)
 
 
+def capture_table_changes(
+    spark: SparkSession, data_dir: str, max_messages: int | None = None, output: str | None = None
+) -> DataFrame:
+    """Load the topic, deletes included, and return what that changed in ``stored_documents``.
+
+    Caches and search indexes can apply these rows instead of reading the whole table again.
+    """
+    output = output or new_workspace(spark, "load")
+    table = stored_table(spark, data_dir, f"{output}/table")
+    start_loader(
+        item_topic(spark, data_dir),
+        table,
+        Subscription(f"{output}/checkpoint", max_messages),
+        trigger=AVAILABLE_NOW,
+        deletes=True,
+    ).awaitTermination()
+    return table.changes_since(version=0)
+
+
 def rebuild_table_from_topic(
     spark: SparkSession,
     data_dir: str,
@@ -143,6 +180,6 @@ def drain_topic_in_capped_batches(
     def handle(batch: Batch) -> None:
         drained.append(batch.rows.withColumn("batch_no", F.expr(f"{batch.number}L")), batch.label)
 
-    keys = topic.subscribe(subscription).select("partition_no", "offset_no", utf8("key").alias("key"))
+    keys = decode(topic.subscribe(subscription)).select("partition_no", "offset_no", "key")
     start_batches(keys, handle, subscription.checkpoint, AVAILABLE_NOW).awaitTermination()
     return drained.read()

@@ -12,7 +12,9 @@ from shelfstream.catalog.items import current_items
 from shelfstream.catalog.schema import ITEM_TOPIC, KEPT_FIELDS
 from shelfstream.functions.clock import moment
 from shelfstream.operators.messages import containing
+from shelfstream.operators.reshape import once
 from shelfstream.operators.skew import spread
+from shelfstream.sources.csv_files import tuned_for_small_files
 from shelfstream.sources.datasets import read_table, stream_table
 from shelfstream.sources.feed_replay import FeedReplay
 from shelfstream.sources.topics import FolderTopic
@@ -70,7 +72,8 @@ def publish_product_updates(
     output = output or new_workspace(spark, "publish")
     topic = FolderTopic(spark, f"{output}/topic", "productUpdates")
     updates = stream_table(spark, data_dir, "product_updates")
-    start_row_publisher(updates, key, topic, f"{output}/checkpoint", AVAILABLE_NOW).awaitTermination()
+    job = start_row_publisher(updates, key, topic, f"{output}/checkpoint", AVAILABLE_NOW)
+    job.awaitTermination()
     return _as_text(topic.read())
 
 
@@ -127,16 +130,18 @@ def round_trip_item_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     The dropped fields come back null, and most rows without an id fall to the load job's filter.
     """
     messages = item_messages(spread(read_table(spark, data_dir, "item_rows")), keep=["row_id"])
-    sent = messages.selectExpr("row_id", "explode(array(value)) AS value")
+    sent = messages.select("row_id", once(F.col("value")).alias("value"))
     return parse_items(containing(sent, ITEM_MARK))
 
 
 def _publish_waiting_files(
     spark: SparkSession, feed: FeedReplay, topic: FolderTopic, output: str
 ) -> None:
-    start_feed_publisher(
-        spark, feed.folder, topic, f"{output}/checkpoint", trigger=AVAILABLE_NOW, file_order="name"
-    ).awaitTermination()
+    checkpoint = f"{output}/checkpoint"
+    with tuned_for_small_files(spark):
+        start_feed_publisher(
+            spark, feed.folder, topic, checkpoint, trigger=AVAILABLE_NOW, file_order="name"
+        ).awaitTermination()
 
 
 def _as_text(messages: DataFrame, *leading: str) -> DataFrame:

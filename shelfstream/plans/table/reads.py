@@ -7,15 +7,13 @@ from pyspark.sql import functions as F
 
 from shelfstream.catalog.documents import parse_items
 from shelfstream.catalog.schema import ATTRIBUTES
-from shelfstream.functions.json_text import as_object, string_member
-from shelfstream.functions.text import digest, entries, folded
+from shelfstream.functions.json_text import found_object, skim, string_member
+from shelfstream.functions.text import entries, folded
 from shelfstream.operators.reshape import once
-from shelfstream.operators.skew import lookup_join
-from shelfstream.plans.inputs import accepted_messages
+from shelfstream.operators.skew import lookup_join, summary_join
 from shelfstream.sources.csv_files import export_csv
 from shelfstream.sources.datasets import read_table, stream_table
 from shelfstream.sources.journal import Journal
-from shelfstream.sources.topics import LOG_ORDER
 from shelfstream.streaming.batches import AVAILABLE_NOW
 from shelfstream.streaming.warehouse import start_update_enrichment
 from shelfstream.workspace import new_workspace
@@ -26,18 +24,16 @@ def with_shapes(documents: DataFrame) -> DataFrame:
 
     A shape is an object's sorted member names. All other values count as one shape.
     """
-    document = F.col("document")
-    names = "sort_array(map_keys(CAST(document AS map<string,variant>)))"
-    described = documents.select("*", once(as_object(F.col("value"))).alias("document")).select(
-        "key",
-        "value",
-        document.isNotNull().alias("is_object"),
-        string_member(document, "_id").alias("doc_id"),
-        F.expr(f"coalesce(array_join({names}, ','), '') AS members"),
+    skimmed = F.col("skimmed")
+    names = "array_join(sort_array(array_distinct(json_object_keys(value))), ',')"
+    described = (
+        documents.select("key", "value", once(skim(F.col("value"), ["_id"])).alias("skimmed"))
+        .withColumns({"is_object": found_object(skimmed), "doc_id": string_member(skimmed, "_id")})
+        .selectExpr("* EXCEPT (skimmed)", f"IF(is_object, {names}, '') AS members")
     )
     shape = ["is_object", "members"]
     counts = described.groupBy(*shape).agg(F.count("*").alias("same_shape"))
-    return lookup_join(described, counts, shape, "left").selectExpr(
+    return summary_join(described, counts, shape, "left").selectExpr(
         "key", "value", "is_object", "doc_id", "IF(is_object, members, NULL) AS shape", "same_shape"
     )
 
@@ -107,41 +103,3 @@ def attribute_facets(documents: DataFrame) -> DataFrame:
 def count_attribute_facets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the stored items per attribute and value, as filters for a storefront."""
     return attribute_facets(read_table(spark, data_dir, "stored_documents"))
-
-
-def reconcile(documents: DataFrame, messages: DataFrame) -> DataFrame:
-    """Every key of either side with its ``status``, its messages and the last one's position.
-
-    A key is ``missing`` from the table, ``table_only``, ``in_sync`` with its last message,
-    ``stale`` if it holds an earlier message, or ``diverged`` if it holds none of them. Both sides
-    meet in one aggregation over value digests, so nothing is joined and no value is shuffled.
-    """
-    hashed = digest("value").alias("digest")
-    sent = messages.select("key", hashed, F.struct(*LOG_ORDER).alias("position"))
-    stored = documents.select("key", hashed, F.lit(True).alias("is_stored"))
-    status = """CASE
-        WHEN is_stored IS NULL THEN 'missing'
-        WHEN messages = 0 THEN 'table_only'
-        WHEN stored_position = position THEN 'in_sync'
-        WHEN stored_position IS NOT NULL THEN 'stale'
-        ELSE 'diverged'
-    END AS status"""
-    both = [F.max("is_stored").alias("is_stored"), F.max("position").alias("position")]
-    return (
-        sent.unionByName(stored, allowMissingColumns=True)
-        .groupBy("key", "digest")
-        .agg(*both, F.expr("count(position) AS messages"))
-        .groupBy("key")
-        .agg(
-            *both,
-            F.expr("sum(messages) AS messages"),
-            F.expr("max(IF(is_stored, position, NULL)) AS stored_position"),
-        )
-        .selectExpr("key", status, "messages", "position.partition_no", "position.offset_no")
-    )
-
-
-def reconcile_table_with_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check ``stored_documents`` against the item topic, key by key."""
-    documents = read_table(spark, data_dir, "stored_documents")
-    return reconcile(documents, accepted_messages(spark, data_dir))

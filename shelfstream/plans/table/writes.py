@@ -3,19 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shelfstream.catalog.documents import item_messages
-from shelfstream.catalog.records import record_lines, typed_records
-from shelfstream.functions.csv_text import text_fields
+from shelfstream.catalog.documents import item_documents, item_messages
+from shelfstream.catalog.records import record_lines, typed_records, with_id
 from shelfstream.operators.inference import to_typed_table
 from shelfstream.operators.latest import latest
-from shelfstream.operators.reshape import fields_once
 from shelfstream.plans.inputs import accepted_messages, stored_table
-from shelfstream.sources.datasets import read_table
+from shelfstream.sources.datasets import read_table, stream_table
 from shelfstream.sources.document_table import DocumentTable
 from shelfstream.sources.journal import Journal
-from shelfstream.streaming.load import store_messages
+from shelfstream.streaming.batches import AVAILABLE_NOW
+from shelfstream.streaming.load import start_document_sink, store_messages
 from shelfstream.workspace import materialize, new_workspace, write_table
 
 
@@ -31,12 +29,47 @@ def insert_documents(spark: SparkSession, data_dir: str, output: str | None = No
     return table.scan().selectExpr("key", "value", "sequence_no AS insert_id")
 
 
+def save_item_rows(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Save the last of each id's ``item_rows`` as a nested document, and return the table.
+
+    This is the bulk way to fill a new table: one batch, and no topic. Rows without an id are
+    rejected.
+    """
+    output = output or new_workspace(spark, "save")
+    table = DocumentTable.open_or_create(spark, f"{output}/table")
+    documents = item_documents(read_table(spark, data_dir, "item_rows"), keep=["row_id"])
+    rejects = Journal(spark, f"{output}/rejects")
+    table.save(documents, "_id", order=["row_id"], rejects=rejects, omit=["row_id"])
+    return table.scan().select("key", "value")
+
+
+def stream_updates_to_table(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Keep the last of each product's ``product_updates`` as a document; return the table.
+
+    Updates arrive in ``update_id`` order. Those without a product are rejected.
+    """
+    output = output or new_workspace(spark, "updates")
+    table = DocumentTable.open_or_create(spark, f"{output}/table")
+    start_document_sink(
+        stream_table(spark, data_dir, "product_updates"),
+        table,
+        f"{output}/checkpoint",
+        id_column="PRODUCTID",
+        order=("update_id",),
+        rejects=Journal(spark, f"{output}/rejects"),
+        trigger=AVAILABLE_NOW,
+    ).awaitTermination()
+    return table.scan().select("key", "value")
+
+
 def backfill(table: DocumentTable, lines: DataFrame, rejects: Journal) -> None:
     """Add each id's last feed record to the table unless it has that key; reject those without id.
 
     Only the records that win are typed and encoded.
     """
-    records = record_lines(lines).select("*", fields_once(text_fields(F.col("line"), ["_id"])))
+    records = with_id(record_lines(lines))
     rejects.append(records.where("_id IS NULL").drop("_id"))
     last = latest(records.where("_id IS NOT NULL"), ["_id"], ["file_id", "line_no"])
     table.add_missing(item_messages(typed_records(last.select("line"))))
@@ -45,7 +78,7 @@ def backfill(table: DocumentTable, lines: DataFrame, rejects: Journal) -> None:
 def backfill_table_from_feed(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Fill the holes in ``stored_documents`` from ``feed_lines``; return the table with ``added``."""
+    """Fill holes in ``stored_documents`` from ``feed_lines``; return the table, with ``added``."""
     output = output or new_workspace(spark, "backfill")
     table = stored_table(spark, data_dir, f"{output}/table")
     backfill(table, read_table(spark, data_dir, "feed_lines"), Journal(spark, f"{output}/rejects"))

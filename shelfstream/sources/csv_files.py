@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfstream.functions.csv_text import FEED_DIALECT, SPREADSHEET_DIALECT, is_blank
-
-# By default a file stream forgets names after a week and skips files that look older than that.
-_REMEMBER_EVERY_FILE = {"maxFileAge": "36500d"}
+from shelfstream.sources.datasets import REMEMBER_EVERY_FILE
 
 # A fixed line end keeps the reader and writer from normalizing line breaks inside quotes.
 _LOSSLESS = {**SPREADSHEET_DIALECT, "header": "true", "lineSep": "\n"}
@@ -28,7 +29,7 @@ def read_csv(spark: SparkSession, folder: str, schema: StructType, **options: ob
 
 def watch_csv(spark: SparkSession, folder: str, schema: StructType, **options: object) -> DataFrame:
     """Like :func:`read_csv`, as a stream that reads each new file once."""
-    reader = spark.readStream.options(**_reader_options({**_REMEMBER_EVERY_FILE, **options}))
+    reader = spark.readStream.options(**_reader_options({**REMEMBER_EVERY_FILE, **options}))
     return reader.schema(schema).csv(folder)
 
 
@@ -38,7 +39,7 @@ def watch_lines(spark: SparkSession, folder: str, max_files: int | None = None)
     Columns: ``line``, the file's name as ``source``, its ``landed_at``, and ``split_start``, the
     byte offset of the piece of the file that the line was read from.
     """
-    reader = spark.readStream.options(**_REMEMBER_EVERY_FILE)
+    reader = spark.readStream.options(**REMEMBER_EVERY_FILE)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     lines = reader.text(folder).selectExpr(
@@ -50,6 +51,28 @@ def watch_lines(spark: SparkSession, folder: str, max_files: int | None = None)
     return lines.where(~is_blank(F.col("line")))
 
 
+@contextmanager
+def tuned_for_small_files(spark: SparkSession) -> Iterator[None]:
+    """Suit the session to a feed of many small files for a while; explicit settings are kept.
+
+    By default Spark starts one task per file only to look up its size, and then reads no more
+    than 32 files in a task. For files of a few kilobytes that takes longer than the work itself.
+    """
+    listing_tasks = 2 * spark.sparkContext.defaultParallelism
+    wanted = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
+        "spark.sql.files.openCostInBytes": "256k",
+    }
+    changed = [name for name in wanted if spark.conf.get(name, None) is None]
+    for name in changed:
+        spark.conf.set(name, wanted[name])
+    try:
+        yield
+    finally:
+        for name in changed:
+            spark.conf.unset(name)
+
+
 def export_csv(df: DataFrame, folder: str, rows_per_file: int = 500_000) -> DataFrame:
     """Write a new folder of CSV files with headers and read it back.
 

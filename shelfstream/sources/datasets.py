@@ -1,4 +1,4 @@
-"""Read the Parquet tables of a data folder, in batch or as a stream."""
+"""The Parquet tables of a data folder, read in batch or as a stream."""
 
 from __future__ import annotations
 
@@ -6,8 +6,47 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfstream.catalog.schema import FEED_SCHEMA
 from shelfstream.sources.files import Folder
 
+_FEED_COLUMNS = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in FEED_SCHEMA)
+
+TABLE_SCHEMAS = {
+    # Deliveries to the watched folder; a higher id arrived later.
+    "feed_files": "file_id bigint, file_name string, landed_at timestamp_ntz",
+    # The text of those CSV files, line by line.
+    "feed_lines": "file_id bigint, line_no bigint, line string",
+    # Whole CSV files as a spreadsheet writes them.
+    "shop_exports": "export_id bigint, landed_at timestamp_ntz, content string",
+    # Items that were handed over already typed; a higher id arrived later.
+    "item_rows": f"row_id bigint, exported_at timestamp_ntz, {_FEED_COLUMNS}",
+    # The message log of all topics, as a subscriber gets it.
+    "topic_messages": (
+        "topic string, partition_no bigint, offset_no bigint, sent_at timestamp_ntz,"
+        " timestamp_type int, key binary, value binary"
+    ),
+    # The offsets that each load batch reached; without a time, the batch never finished.
+    "load_checkpoints": (
+        "batch_id bigint, topic string, partition_no bigint, next_offset bigint,"
+        " committed_at timestamp_ntz"
+    ),
+    # A snapshot of the document table.
+    "stored_documents": "key string, value string",
+    # Documents of any shape, submitted by id.
+    "document_inserts": "insert_id bigint, doc_id string, body string, inserted_at timestamp_ntz",
+    # The ids that readers asked for; a request can be logged twice.
+    "lookup_requests": "request_id bigint, doc_id string, requested_at timestamp_ntz",
+    # Warehouse rows; one can be delivered twice.
+    "product_updates": (
+        "update_id bigint, PRODUCTID bigint, changed_at timestamp_ntz, depot string, quantity int,"
+        " unit_cost decimal(10,2), is_active boolean, marks array<string>,"
+        " slot struct<aisle:string,shelf:int>, remark string"
+    ),
+}
+
+REMEMBER_EVERY_FILE = {"maxFileAge": "36500d"}
+"""By default a file stream forgets names after a week and skips files that look older."""
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the table ``name``: one Parquet file or a folder of them."""
@@ -16,18 +55,17 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the data folder as a stream: what is there now, then any files added later."""
-    return stream_parquet(spark, table_path(data_dir, name))
+    return stream_parquet(spark, table_path(data_dir, name), TABLE_SCHEMAS[name])
 
 
-def stream_parquet(spark: SparkSession, path: str, **options: object) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, schema: str, **options: object) -> DataFrame:
     """A Parquet file or folder as a stream."""
-    reader = spark.readStream.schema(spark.read.parquet(path).schema).options(**options)
     if Folder(spark, path).is_file():
         # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
         path = re.sub(r"[^/]+$", r"{\g<0>}", path)
-    return reader.parquet(path)
+    return spark.readStream.schema(schema).options(**REMEMBER_EVERY_FILE, **options).parquet(path)

@@ -32,13 +32,13 @@ _VERSION_TYPES = {"sequence_no": "bigint", "partition_no": "bigint", "written_at
 class DocumentTable:
     """An existing document table. Opening one that is not there is an error."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._rows = KeyedTable(spark, path, ["key"], _surviving_versions)
+    def __init__(self, spark: SparkSession, path: str, _schema: StructType | None = None):
+        self._rows = KeyedTable(spark, path, ["key"], _surviving_versions, _schema)
         journal = self._rows.journal
         commits = journal.live()
         if not commits:
             raise FileNotFoundError(f"There is no document table at {path}.")
-        journal.schema = journal.read(commits[-1:]).schema
+        journal.schema = _schema or journal.read(commits[-1:]).schema
         value_type = journal.schema["value"].dataType
         self._parsed_as = value_type if isinstance(value_type, StructType) else None
         self.path = path
@@ -65,8 +65,9 @@ class DocumentTable:
             raise FileExistsError(f"There is already a document table at {path}.")
         if documents is None:
             documents = spark.sql("SELECT '' AS key, '' AS value WHERE false")
-        Journal(spark, path).append(_versions(documents, "base", parsed_as), "base")
-        return cls(spark, path)
+        rows = _versions(documents, "base", parsed_as)
+        Journal(spark, path).append(rows, "base")
+        return cls(spark, path, rows.schema)
 
     @classmethod
     def open_or_create(
@@ -81,13 +82,37 @@ class DocumentTable:
             return cls(spark, path)
         return cls.create(spark, path, documents, parsed_as)
 
-    def scan(self) -> DataFrame:
-        """Every stored document.
+    def version(self) -> int:
+        """A number for the table's present state: 0 when created, and one more with each write."""
+        return self._rows.journal.version()
+
+    def scan(self, version: int | None = None) -> DataFrame:
+        """Every stored document, now or at an earlier ``version`` whose folders are still there.
 
         Columns: ``key``, ``value``, the winning write's ``origin``, ``sequence_no``,
         ``partition_no`` and ``written_at``, and ``writes``, the number of writes to the key.
         """
-        return self._rows.scan().where("value IS NOT NULL")
+        return self._rows.scan(version=version).where("value IS NOT NULL")
+
+    def changes_since(self, version: int) -> DataFrame:
+        """Each ``key`` whose document is not what it was, with ``old_value`` and ``new_value``.
+
+        ``change`` is ``added``, ``replaced`` or ``deleted``. Only keys that were written since
+        ``version`` are compared.
+        """
+        written = self._rows.keys_since(version)
+        before = self._rows.lookup(written, version=version).selectExpr("key", "value AS old_value")
+        now = self._rows.lookup(written).selectExpr("key", "value AS new_value")
+        change = """CASE
+            WHEN old_value IS NULL THEN 'added'
+            WHEN new_value IS NULL THEN 'deleted'
+            ELSE 'replaced'
+        END AS change"""
+        return (
+            now.join(before, "key", "left")
+            .where("NOT old_value <=> new_value")
+            .selectExpr("key", change, "old_value", "new_value")
+        )
 
     def lookup(self, ids: Sequence[str] | DataFrame) -> DataFrame:
         """The documents with the given ids: a short list, or a DataFrame with a ``key`` column."""
@@ -109,15 +134,18 @@ class DocumentTable:
         order: Sequence[str] = (),
         rejects: Journal | None = None,
         label: str | None = None,
+        omit: Sequence[str] = (),
     ) -> None:
         """Store each row as a JSON document under its id, replacing what the table holds.
 
         Of several rows with one id the last by ``order`` is stored; without an order, any one of
-        them. Rows without an id go to ``rejects``.
+        them. The columns in ``omit`` stay out of the document. Rows without an id go to
+        ``rejects``.
         """
         if rejects is not None:
             rejects.append(rows.where(F.col(id_column).isNull()), label)
-        documents = to_messages(latest(rows, [id_column], order) if order else rows, id_column)
+        last = latest(rows, [id_column], order) if order else rows
+        documents = to_messages(last.drop(*omit), id_column)
         version = {"sequence_no": F.lit(time.time_ns()), "written_at": moment(utc_now())}
         self.upsert(documents.withColumns(version), "save", label)
 
@@ -134,7 +162,10 @@ class DocumentTable:
         if rejects is not None:
             rejects.append(checked.where("reason IS NOT NULL"))
         valid = checked.where("reason IS NULL").selectExpr(
-            "doc_id AS key", "body AS value", "insert_id AS sequence_no", "inserted_at AS written_at"
+            "doc_id AS key",
+            "body AS value",
+            "insert_id AS sequence_no",
+            "inserted_at AS written_at",
         )
         self.upsert(valid, "insert")
 
@@ -177,7 +208,8 @@ def _versions(documents: DataFrame, origin: str, parsed_as: StructType | None) -
         return rows
     text = F.col("value")
     parsed = F.coalesce(parse_object(text, parsed_as), F.from_json(F.lit("{}"), parsed_as))
-    return rows.withColumn("value", F.when(text.isNotNull(), parsed))
+    # Only the versions that will be stored are parsed.
+    return _surviving_versions(rows).withColumn("value", F.when(text.isNotNull(), parsed))
 
 
 def _surviving_versions(rows: DataFrame) -> DataFrame:
@@ -188,9 +220,10 @@ def _surviving_versions(rows: DataFrame) -> DataFrame:
         f"IF(`{name}` IS NULL, NULL, struct(`{name}`.written_at, {rank} AS rank, `{name}` AS row))"
         for rank, name in enumerate(ORIGINS)
     ]
+    stored = ["value", "origin", *_VERSION_TYPES]
     return (
         rows.groupBy("key")
         .agg(*map(F.expr, candidates), F.sum("writes").alias("writes"))
         .selectExpr("key", f"greatest({', '.join(ranked)}).row AS row", "writes")
-        .selectExpr("key", "row.value", "row.origin", *(f"row.{n}" for n in _VERSION_TYPES), "writes")
+        .selectExpr("key", *(f"row.{name}" for name in stored), "writes")
     )

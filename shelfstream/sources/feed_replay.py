@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 
 from shelfstream.functions.csv_text import is_blank
 from shelfstream.operators.latest import latest
-from shelfstream.operators.skew import lookup_join
+from shelfstream.operators.skew import lookup_join, measure_for_broadcast
 from shelfstream.sources.files import Folder
 from shelfstream.workspace import materialize, new_workspace
 
-LINES_PER_PART = 250_000
+LINES_PER_PART = 50_000
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -51,7 +51,8 @@ class FeedReplay:
         folder.create()
         self.folder = folder.path
         self._lines = lines
-        self._files = materialize(_plan_files(lines, deliveries, lines_per_part))
+        files = _plan_files(lines, deliveries, lines_per_part)
+        self._files, self._few_files = measure_for_broadcast(files)
 
     def deliver(self, which: Column | str | None = None) -> DataFrame:
         """Play the deliveries that satisfy ``which``, by default all of them.
@@ -60,22 +61,23 @@ class FeedReplay:
         ``file_id`` of a name stays. Returns ``file_id``, ``source`` (the name in the folder) and
         ``delivered_at`` for every file written.
         """
-        chosen = self._files if which is None else self._files.where(which)
-        files = latest(chosen, ["stem"], ["file_id"])
+        files = self._files if which is None else self._files.where(which)
+        if "file_name" in files.columns:
+            files = latest(files, ["stem"], ["file_id"])
+        if self._few_files:
+            lines = self._lines.join(F.broadcast(files), "file_id")
+        else:
+            lines = lookup_join(self._lines, files, ["file_id"])
         headers = files.selectExpr(
             "file_id", "stem", "explode(sequence(0, parts - 1)) AS part", "header.*"
         )
         share = "(double(line_no) - header.line_no) / (double(last_line_no) - header.line_no + 1)"
-        others = (
-            lookup_join(self._lines, files, ["file_id"])
-            .where("line_no != header.line_no")
-            .selectExpr(
-                "file_id",
-                "stem",
-                f"int(least(greatest({share}, 0) * parts, parts - 1)) AS part",
-                "line_no",
-                "line",
-            )
+        others = lines.where("line_no != header.line_no").selectExpr(
+            "file_id",
+            "stem",
+            f"int(least(greatest({share}, 0) * parts, parts - 1)) AS part",
+            "line_no",
+            "line",
         )
         in_file_order = (
             headers.unionByName(others)
@@ -116,6 +118,7 @@ def _file_writer(folder: str) -> Callable[[Batches], Batches]:
 
     It refers to nothing else in this package, so executors need not have the package installed.
     """
+    uri = folder.removeprefix("file:").replace("s3a://", "s3://", 1)
 
     def stretches(batches: Batches) -> Iterator[tuple[tuple[int, str], bytes]]:
         for batch in batches:
@@ -126,7 +129,7 @@ def _file_writer(folder: str) -> Callable[[Batches], Batches]:
                 start = end
 
     def write(batches: Batches) -> Batches:
-        file_system, root = FileSystem.from_uri(folder.removeprefix("file:"))
+        file_system, root = FileSystem.from_uri(uri)
         for (file_id, name), texts in groupby(stretches(batches), key=itemgetter(0)):
             hidden = f"{root}/.{uuid.uuid4().hex}"
             with file_system.open_output_stream(hidden) as out:

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A path on the file system that the session is configured for. It deletes nothing."""
+    """A path on the file system that the session is configured for."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark.sparkContext._jvm
@@ -21,6 +21,10 @@ class Folder:
         """Make the folder and its parents unless they exist."""
         self._fs.mkdirs(self._location)
 
+    def remove(self) -> None:
+        """Delete the folder. Meant only for scratch folders that the caller has just written."""
+        self._fs.delete(self._location, True)
+
     def is_file(self) -> bool:
         """Whether the path names a single file instead of a folder."""
         return self._fs.isFile(self._location)

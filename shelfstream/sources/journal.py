@@ -20,20 +20,21 @@ from pyspark.sql.types import StructType
 from shelfstream.sources.files import Folder
 
 _LABEL = r"[\w-]+"
-_COMMIT_NAME = re.compile(rf"(\d{{12}})-(\d{{12}})-({_LABEL})(?:\.(-?\d+))?")
+_COMMIT_NAME = re.compile(rf"(\d{{12}})-(\d{{12}})-({_LABEL})\.(\d+)(?:\.(-?\d+))?")
 
 
 class Commit(NamedTuple):
-    """A finished folder that holds the writes numbered ``first`` to ``last``."""
+    """A finished folder with the ``rows`` of the writes numbered ``first`` to ``last``."""
 
     first: int
     last: int
     label: str
+    rows: int
     mark: int | None = None
 
     @property
     def name(self) -> str:
-        name = f"{self.first:012d}-{self.last:012d}-{self.label}"
+        name = f"{self.first:012d}-{self.last:012d}-{self.label}.{self.rows}"
         return name if self.mark is None else f"{name}.{self.mark}"
 
 
@@ -48,7 +49,11 @@ class Journal:
     def commits(self) -> list[Commit]:
         """Every finished commit, by first write."""
         matches = filter(None, map(_COMMIT_NAME.fullmatch, self.folder.names()))
-        return [Commit(int(m[1]), int(m[2]), m[3], m[4] and int(m[4])) for m in matches]
+        return [Commit(int(m[1]), int(m[2]), m[3], int(m[4]), m[5] and int(m[5])) for m in matches]
+
+    def version(self) -> int:
+        """The number of the last write; they count from 0."""
+        return max((commit.last for commit in self.commits()), default=-1)
 
     def has(self, label: str | None) -> bool:
         """Whether a write with this label has been committed."""
@@ -64,33 +69,30 @@ class Journal:
         """Add the rows, unless a write with this label has been committed.
 
         With ``rows_per_file`` no file holds more rows than that, and a stream receives the files
-        in the order of ``df``. ``mark`` is an integer aggregate of the rows to keep in the commit's
-        name, where it outlives the files.
+        in the order of ``df``. ``mark`` is an integer aggregate of the rows to keep in the
+        commit's name, where it outlives the files.
         """
         label = label or uuid.uuid4().hex
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"A label holds only letters, digits, '_' and '-', not {label!r}.")
-        if self.has(label):
-            return
-        observation = Observation()
-        if mark is not None:
-            df = df.observe(observation, mark.alias("mark"))
-        staged = self._stage(df, rows_per_file)
-        marked = None if mark is None else observation.get["mark"]
-        number = max((commit.last for commit in self.commits()), default=-1) + 1
-        self.folder.rename(staged, Commit(number, number, label, marked).name)
+        if not self.has(label):
+            number = self.version() + 1
+            self._commit(df, number, number, label, rows_per_file, mark)
 
     def supersede(self, commits: Sequence[Commit], df: DataFrame) -> None:
         """Commit ``df`` as a stand-in for several consecutive commits, which stay on disk."""
-        snapshot = Commit(commits[0].first, commits[-1].last, "snapshot")
-        self.folder.rename(self._stage(df), snapshot.name)
+        self._commit(df, commits[0].first, commits[-1].last, "snapshot")
 
-    def live(self) -> list[Commit]:
-        """The commits that no other stands in for, oldest first."""
+    def live(self, version: int | None = None) -> list[Commit]:
+        """The commits that no other stands in for, oldest first: now, or at an earlier version."""
         live: list[Commit] = []
         for commit in sorted(self.commits(), key=lambda commit: (commit.first, -commit.last)):
+            if version is not None and commit.last > version:
+                continue
             if not live or commit.last > live[-1].last or commit[:2] == live[-1][:2]:
                 live.append(commit)
+        if version is not None and sum(c.last - c.first + 1 for c in live) <= version:
+            raise LookupError(f"{self.folder.path} does not hold all writes up to {version}.")
         return live
 
     def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
@@ -110,11 +112,22 @@ class Journal:
         reader = self.spark.readStream.schema(self.schema or self.read().schema)
         return reader.options(recursiveFileLookup=True, **options).parquet(self.folder.path)
 
-    def _stage(self, df: DataFrame, rows_per_file: int | None = None) -> str:
-        name = f"_staged-{uuid.uuid4().hex}"
-        path = f"{self.folder.path}/{name}"
-        df.write.option("maxRecordsPerFile", rows_per_file or 0).parquet(path)
+    def _commit(
+        self,
+        df: DataFrame,
+        first: int,
+        last: int,
+        label: str,
+        rows_per_file: int | None = None,
+        mark: Column | None = None,
+    ) -> None:
+        staged = f"_staged-{uuid.uuid4().hex}"
+        path = f"{self.folder.path}/{staged}"
+        observation = Observation()
+        marks = [] if mark is None else [mark.alias("mark")]
+        observed = df.observe(observation, F.expr("count(*) AS rows"), *marks)
+        observed.write.option("maxRecordsPerFile", rows_per_file or 0).parquet(path)
         if rows_per_file:
             Folder(self.spark, path).stamp_in_name_order()
         self.schema = self.schema or df.schema
-        return name
+        self.folder.rename(staged, Commit(first, last, label, **observation.get).name)

@@ -47,19 +47,29 @@ class KeyedTable:
         self._fold_recent()
         self.journal.append(self._merge(df), label)
 
-    def scan(self, without: str | None = None) -> DataFrame:
-        """One row per key. A redone batch passes its label as ``without`` to see the past."""
-        return self._merged(self._commits(without))
-
-    def lookup(self, wanted: DataFrame, without: str | None = None) -> DataFrame:
-        """The rows for the keys that occur in ``wanted``; other rows are not merged."""
-        commits = self._commits(without)
+    def scan(self, without: str | None = None, version: int | None = None) -> DataFrame:
+        """One row per key, now or at an earlier ``version`` of the journal.
+
+        A redone batch passes its label as ``without`` to see the table as it first found it.
+        """
+        return self._merged(self._commits(without, version))
+
+    def lookup(
+        self, wanted: DataFrame, without: str | None = None, version: int | None = None
+    ) -> DataFrame:
+        """Like :meth:`scan` for the keys that occur in ``wanted``; other rows are not merged."""
+        commits = self._commits(without, version)
         rows = self.journal.read(commits)
         if not commits:
             return rows
         keys = broadcast_if_small(wanted.select(*self.keys).distinct())
         return self._merge(match_keys(rows, keys, "left_semi"))
 
+    def keys_since(self, version: int) -> DataFrame:
+        """The keys that were saved after ``version``, and any that were folded in with them."""
+        later = [commit for commit in self.journal.live() if commit.last > version]
+        return self.journal.read(later).select(*self.keys)
+
     def compact(self) -> None:
         """Write the whole table as one snapshot, which later reads need not merge."""
         self._fold(self.journal.live())
@@ -69,15 +79,18 @@ class KeyedTable:
         unused = sorted(set(self.journal.commits()) - set(self.journal.live()))
         return [f"{self.journal.folder.path}/{commit.name}" for commit in unused]
 
-    def _commits(self, without: str | None) -> list[Commit]:
-        return [commit for commit in self.journal.live() if commit.label != without]
+    def _commits(self, without: str | None, version: int | None) -> list[Commit]:
+        return [commit for commit in self.journal.live(version) if commit.label != without]
 
     def _merged(self, commits: Sequence[Commit]) -> DataFrame:
         """Merge commits. If few keys changed since a large one, the rest skip the shuffle."""
+        commits = [commit for commit in commits if commit.rows] or commits[-1:]
         if len(commits) < 2:
             return self.journal.read(commits)
-        if self.journal.folder.size(commits[0].name) >= LARGE_COMMIT_BYTES:
-            base, changes = self.journal.read(commits[:1]), self.journal.read(commits[1:])
+        oldest, *later = commits
+        outweighs = oldest.rows >= sum(commit.rows for commit in later)
+        if outweighs and self.journal.folder.size(oldest.name) >= LARGE_COMMIT_BYTES:
+            base, changes = self.journal.read([oldest]), self.journal.read(later)
             changed, few = measure_for_broadcast(changes.select(*self.keys).distinct())
             if few:
                 touched = match_keys(base, F.broadcast(changed), "left_semi")
@@ -90,9 +103,8 @@ class KeyedTable:
         older = self.journal.live()
         if len(older) < MAX_LIVE_COMMITS:
             return
-        sizes = {commit: self.journal.folder.size(commit.name) for commit in older}
         recent = [older.pop() for _ in range(max(2, MAX_LIVE_COMMITS // 2))]
-        while older and sizes[older[-1]] <= sum(sizes[commit] for commit in recent):
+        while older and older[-1].rows <= sum(commit.rows for commit in recent):
             recent.append(older.pop())
         self._fold(sorted(recent))
 

@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstream.functions.clock import moment, utc_now
-from shelfstream.operators.numbering import number_rows
 from shelfstream.operators.skew import shuffle_partitions
 from shelfstream.sources.datasets import stream_parquet
 from shelfstream.sources.journal import Journal
+from shelfstream.workspace import materialize
 
 MESSAGE_SCHEMA = (
     "topic string, partition_no bigint, offset_no bigint, sent_at timestamp_ntz,"
@@ -29,6 +29,8 @@ LOG_ORDER = ["offset_no", "partition_no"]
 """The order of a key's messages, also when the key occurs in several partitions."""
 
 _MAX_SEGMENT_MESSAGES = 250_000
+# The lower 33 bits of this id count the rows of a task.
+_ROW_IN_TASK = f"monotonically_increasing_id() % {1 << 33}L"
 
 
 @dataclass(frozen=True)
@@ -143,7 +145,7 @@ class FolderTopic:
         cap = subscription.max_messages
         if cap is not None:
             if self.segment_messages is None or self.segment_messages > cap:
-                raise ValueError(f"A cap of {cap} needs a topic with segments of at most that size.")
+                raise ValueError(f"A cap of {cap} needs segments of at most that size.")
             options["maxFilesPerTrigger"] = cap // self.segment_messages
         return _from_offsets(self._journal.stream(**options), subscription.start)
 
@@ -151,17 +153,33 @@ class FolderTopic:
         """Append a batch of messages.
 
         They keep any ``partition_no``, ``offset_no``, ``sent_at`` and ``source`` (the file that
-        they came from) they have. Otherwise they continue partition 0, in the order of their
-        ``sequence_no`` or else as :func:`number_rows` finds them.
+        they came from) they have. Otherwise they follow all earlier batches: by their
+        ``sequence_no`` in partition 0 or, lacking that too, in one partition per task.
         """
         if self._journal.has(label):
             return
-        if "offset_no" not in messages.columns:
-            numbered = messages if "sequence_no" in messages.columns else number_rows(messages)
-            messages = numbered.withColumn("offset_no", F.col("sequence_no") + self.end_offset())
+        stored = self._with_metadata(messages)
+        if self.segment_messages is not None:
+            # Sorting reads its input three times, and new offsets must be given out only once.
+            settled = stored if "offset_no" in messages.columns else materialize(stored)
+            stored = self._in_segment_order(settled)
+        self._journal.append(stored, label, self.segment_messages, F.expr("max(offset_no) + 1"))
+
+    def end_offset(self) -> int:
+        """The offset after the highest one published, even if those messages have expired."""
+        marks = [commit.mark for commit in self._journal.commits() if commit.mark is not None]
+        return max(marks, default=0)
+
+    def _with_metadata(self, messages: DataFrame) -> DataFrame:
+        """The messages in the columns that the folder stores."""
         defaults = {"partition_no": F.lit(0), "sent_at": moment(utc_now()), "source": F.lit(None)}
+        if "sequence_no" in messages.columns:
+            defaults["offset_no"] = F.expr(f"{self.end_offset()}L + sequence_no")
+        elif "offset_no" not in messages.columns:
+            defaults["partition_no"] = F.spark_partition_id()
+            defaults["offset_no"] = F.expr(f"{self.end_offset()}L + {_ROW_IN_TASK}")
         missing = {name: value for name, value in defaults.items() if name not in messages.columns}
-        stored = messages.withColumns({**missing, "topic": F.lit(self.name)}).selectExpr(
+        return messages.withColumns({**missing, "topic": F.lit(self.name)}).selectExpr(
             "topic",
             "CAST(partition_no AS bigint)",
             "CAST(offset_no AS bigint)",
@@ -170,18 +188,9 @@ class FolderTopic:
             "CAST(value AS binary)",
             "CAST(source AS string)",
         )
-        end = F.expr("max(offset_no) + 1")
-        self._journal.append(self._in_segment_order(stored), label, self.segment_messages, end)
-
-    def end_offset(self) -> int:
-        """The offset after the highest one published, even if those messages have expired."""
-        marks = [commit.mark for commit in self._journal.commits() if commit.mark is not None]
-        return max(marks, default=0)
 
     def _in_segment_order(self, messages: DataFrame) -> DataFrame:
         """Sort into tasks of four or more segments each, so that few segments are partly empty."""
-        if self.segment_messages is None:
-            return messages
         wanted = messages.count() // (4 * self.segment_messages)
         tasks = min(max(wanted, 1), shuffle_partitions(messages.sparkSession))
         return messages.repartitionByRange(tasks, *LOG_ORDER).sortWithinPartitions(*LOG_ORDER)
@@ -201,11 +210,12 @@ class ArchivedTopic:
     name: str
 
     def read(self) -> DataFrame:
-        return self._own(self.spark.read.parquet(self.path))
+        return self._own(self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.path))
 
     def stream(self) -> DataFrame:
         """All messages as a stream whose batches take whatever is waiting."""
-        return self._own(stream_parquet(self.spark, self.path, ignoreMissingFiles=True))
+        messages = stream_parquet(self.spark, self.path, MESSAGE_SCHEMA, ignoreMissingFiles=True)
+        return self._own(messages)
 
     def subscribe(self, subscription: Subscription) -> DataFrame:
         """Under a cap, the archive is first copied into segments beside the checkpoint, once."""
@@ -225,4 +235,5 @@ def _from_offsets(messages: DataFrame, start: Mapping[int, int]) -> DataFrame:
     if not start:
         return messages
     pairs = ", ".join(f"{partition:d}L, {offset:d}L" for partition, offset in start.items())
-    return messages.where(f"coalesce(offset_no >= try_element_at(map({pairs}), partition_no), true)")
+    first = f"try_element_at(map({pairs}), partition_no)"
+    return messages.where(f"coalesce(offset_no >= {first}, true)")

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfstream.workspace import temporary_steps
+
 BACK_TO_BACK = "0 seconds"
 """Trigger: start each batch as soon as the one before has ended, until the job is stopped."""
 
@@ -35,12 +36,14 @@ def start_batches(
 
     ``trigger`` is an interval such as ``"30 seconds"``, ``BACK_TO_BACK`` or ``AVAILABLE_NOW``.
     After a failure the unfinished batch is handed over again, with the same rows and label.
+    What ``handle`` materializes lasts only until it returns.
     """
 
     def labelled(rows: DataFrame, number: int) -> None:
         # The query id is stored in the checkpoint, so it survives restarts.
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(Batch(rows, number, f"{query_id}-{number}"))
+        with temporary_steps():
+            handle(Batch(rows, number, f"{query_id}-{number}"))
 
     when = {"availableNow": True} if trigger == AVAILABLE_NOW else {"processingTime": trigger}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
@@ -54,13 +57,3 @@ def state_path(checkpoint: str, name: str) -> str:
     state in a keyed table instead and process each batch with operators that split hot keys.
     """
     return f"{checkpoint}/tables/{name}"
-
-
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows at hand while a batch writes several outputs. Lost blocks are recomputed."""
-    df.persist()
-    try:
-        yield df
-    finally:
-        df.unpersist()

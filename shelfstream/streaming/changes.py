@@ -23,7 +23,8 @@ from shelfstream.operators.skew import broadcast_if_small
 from shelfstream.sources.journal import Journal
 from shelfstream.sources.keyed_table import KeyedTable
 from shelfstream.sources.topics import LOG_ORDER, Topic
-from shelfstream.streaming.batches import BACK_TO_BACK, Batch, cached, start_batches, state_path
+from shelfstream.streaming.batches import BACK_TO_BACK, Batch, start_batches, state_path
+from shelfstream.workspace import cached
 
 
 def start_price_alerts(

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from shelfstream.operators.latest import earliest
 from shelfstream.sources.keyed_table import KeyedTable, match_keys
-from shelfstream.streaming.batches import Batch, cached, state_path
+from shelfstream.streaming.batches import Batch, state_path
+from shelfstream.workspace import cached
 
 
 def first_arrivals_only(

@@ -12,7 +12,8 @@ from shelfstream.operators.latest import latest
 from shelfstream.operators.skew import lookup_join
 from shelfstream.sources.journal import Journal
 from shelfstream.sources.keyed_table import KeyedTable
-from shelfstream.streaming.batches import BACK_TO_BACK, Batch, cached, start_batches, state_path
+from shelfstream.streaming.batches import BACK_TO_BACK, Batch, start_batches, state_path
+from shelfstream.workspace import cached
 
 _VARIATION = ["row_id", "_id", "Parent"]
 _SCHEMA = "row_id bigint, _id string, Parent string, parent_row_id bigint, status string"

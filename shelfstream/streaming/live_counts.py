@@ -11,7 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfstream.functions.numbers import positive
 from shelfstream.operators.latest import latest
 from shelfstream.sources.keyed_table import KeyedTable
-from shelfstream.streaming.batches import BACK_TO_BACK, Batch, cached, start_batches, state_path
+from shelfstream.streaming.batches import BACK_TO_BACK, Batch, start_batches, state_path
+from shelfstream.workspace import cached
 
 _GROUP = ["type", "exponent"]
 _COUNTS = ["item_count", "published_count", "in_stock_count", "priced_count"]

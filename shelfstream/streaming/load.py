@@ -8,17 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfstream.catalog.documents import ITEM_MARK
+from shelfstream.catalog.documents import has_item_mark
 from shelfstream.functions.clock import moment
-from shelfstream.functions.json_text import as_object, string_member
+from shelfstream.functions.json_text import found_object, skim, string_member
 from shelfstream.functions.text import utf8
 from shelfstream.operators.messages import decode
 from shelfstream.operators.reshape import once
 from shelfstream.sources.document_table import DocumentTable
 from shelfstream.sources.journal import Journal
 from shelfstream.sources.topics import MESSAGE_COLUMNS, ReadableTopic, Subscription
-from shelfstream.streaming.batches import BACK_TO_BACK, Batch, cached, start_batches
+from shelfstream.streaming.batches import BACK_TO_BACK, Batch, start_batches
 from shelfstream.streaming.progress import batch_progress
+from shelfstream.workspace import cached
 
 
 def start_loader(
@@ -39,10 +40,9 @@ def start_loader(
     leaves out messages sent at or after that time. Messages that lack only a key go to
     ``rejects``, and ``progress`` records the offsets that each batch reached.
     """
-    value = F.col("value").cast("string")
-    wanted = value.contains(ITEM_MARK)
+    wanted = has_item_mark()
     if deletes:
-        wanted |= value.isNull()
+        wanted |= F.col("value").isNull()
     if sent_before is not None:
         wanted &= F.col("sent_at") < moment(sent_before)
 
@@ -108,25 +108,32 @@ def store_messages(messages: DataFrame, table: DocumentTable, label: str | None
 
 
 def with_verdict(messages: DataFrame) -> DataFrame:
-    """Add ``verdict``, and ``passes_substring``: whether the plain load job takes the value.
+    """Add ``verdict``, ``item_id`` and ``passes_substring``.
 
-    The verdict is ``loaded`` for a JSON object whose ``_id`` is a string equal to the key and
-    whose ``type`` is a string. Otherwise it names the first thing that is wrong.
+    An item document is a JSON object whose ``_id`` and ``type`` are strings; ``item_id`` is null
+    for other values. The verdict is ``loaded`` if it equals the key, and otherwise names the first
+    thing that is wrong. ``passes_substring`` tells whether the plain load job takes the value.
     """
-    document = F.col("_document")
+    skimmed = F.col("_skimmed")
+    found = {
+        "_key": utf8("key"),
+        "_is_object": found_object(skimmed),
+        "_id": string_member(skimmed, "_id"),
+        "_type": string_member(skimmed, "type"),
+        "passes_substring": has_item_mark().eqNullSafe(True),
+    }
     verdict = """CASE
         WHEN key IS NULL THEN 'null_key'
         WHEN value IS NULL THEN 'null_value'
-        WHEN _document IS NULL THEN 'not_object'
+        WHEN NOT _is_object THEN 'not_object'
         WHEN _id IS NULL THEN 'no_id'
         WHEN _id != _key THEN 'key_mismatch'
         WHEN _type IS NULL THEN 'no_type'
         ELSE 'loaded'
     END AS verdict"""
-    passes = f"coalesce(contains(string(value), '{ITEM_MARK}'), false) AS passes_substring"
-    members = {"_id": string_member(document, "_id"), "_type": string_member(document, "type")}
+    item_id = "IF(_type IS NULL, NULL, _id) AS item_id"
     return (
-        messages.select("*", once(as_object(utf8("value"))).alias("_document"))
-        .withColumns({"_key": utf8("key"), **members})
-        .selectExpr(*messages.columns, verdict, passes)
+        messages.select("*", once(skim(utf8("value"), ["_id", "type"])).alias("_skimmed"))
+        .withColumns(found)
+        .selectExpr(*messages.columns, verdict, item_id, "passes_substring")
     )

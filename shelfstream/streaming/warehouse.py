@@ -13,9 +13,9 @@ from shelfstream.operators.sequences import as_of_join
 from shelfstream.operators.skew import lookup_join
 from shelfstream.sources.journal import Journal
 from shelfstream.sources.keyed_table import KeyedTable
-from shelfstream.streaming.batches import BACK_TO_BACK, Batch, cached, start_batches, state_path
+from shelfstream.streaming.batches import BACK_TO_BACK, Batch, start_batches, state_path
 from shelfstream.streaming.first_arrivals import first_arrivals_only
-from shelfstream.workspace import materialize
+from shelfstream.workspace import cached, materialize
 
 _UPDATE = ["update_id", "PRODUCTID", "depot", "quantity", "unit_cost"]
 _FROM_CATALOG = ["SKU", "name", "RegularPrice"]

@@ -1,7 +1,8 @@
 """Intermediate results, kept in the folder that the whole cluster shares.
 
-Everything is written below ``spark.checkpoint.dir``, so losing an executor loses no data.
-Nothing here deletes: results are read lazily, and the folder's retention policy clears it.
+Everything is written below ``spark.checkpoint.dir``, so losing an executor loses no data. A job's
+result is read lazily from there, so clearing the folder is left to its retention policy. Only
+streams, which would fill it without end, remove the steps of each batch themselves.
 """
 
 from __future__ import annotations
@@ -9,13 +10,20 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from shelfstream.sources.files import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_own_steps: ContextVar[list[Folder] | None] = ContextVar("own_steps", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared scratch folder. Only a local session may go without naming one."""
@@ -41,12 +49,16 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and cut its lineage.
+    """Compute ``df`` once, as a *step* in the shared folder, and cut its lineage.
 
     Unlike ``DataFrame.checkpoint``, a written table tells the planner its true size and lets
     each reader prune columns.
     """
-    return write_table(df, new_workspace(df.sparkSession, "step"))
+    path = new_workspace(df.sparkSession, "step")
+    table = write_table(df, path)
+    if (steps := _own_steps.get()) is not None:
+        steps.append(Folder(df.sparkSession, path))
+    return table
 
 
 def materialize_measured(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -55,3 +67,26 @@ def materialize_measured(df: DataFrame, **metrics: Column) -> tuple[DataFrame, d
     named = [metric.alias(name) for name, metric in metrics.items()]
     table = materialize(df.observe(observation, F.expr("count(*) AS rows"), *named))
     return table, observation.get
+
+
+@contextmanager
+def temporary_steps() -> Iterator[None]:
+    """On leaving, remove the steps that this thread materialized inside, and nothing else."""
+    steps: list[Folder] = []
+    token = _own_steps.set(steps)
+    try:
+        yield
+    finally:
+        _own_steps.reset(token)
+        for step in steps:
+            step.remove()
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows at hand while several actions use them. Lost blocks are recomputed."""
+    df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()

@@ -205,10 +205,10 @@ def test_every_product_gets_a_role_and_a_department_seen_in_training(spark, data
         assert row["predicted"] in trained and 0 <= row["confidence"] <= 1
 
 
-@pytest.mark.parametrize("scale, required", [("sf0.01", 0.75), ("sf0.1", 0.9)])
-def test_departments_are_right_on_the_holdout(spark, data_root, scale, required):
-    rows = read_table(spark, str(data_root / scale), "item_rows")
-    predictions, accuracy = departments.predicted_departments(rows)
+@pytest.mark.parametrize("scale, required", [("sf0.01", 0.88), ("sf0.1", 0.94)])
+def test_departments_are_right_on_the_holdout(spark, data_root, tmp_path, scale, required):
+    predictions = departments.predict_item_department(spark, str(data_root / scale), str(tmp_path))
+    accuracy = spark.read.parquet(f"{tmp_path}/accuracy").first().accuracy
     holdout = rows_of(predictions.where("role = 'holdout'"))
     assert accuracy == pytest.approx(np.mean([r["predicted"] == r["department"] for r in holdout]))
     assert accuracy >= required
@@ -218,7 +218,7 @@ def test_holdout_departments_do_not_reach_the_model(spark, shop):
     rows = read_table(spark, shop.path, "item_rows")
     relabeled = rows.withColumn("Categories", F.expr("IF(row_id % 5 = 0, 'Other', Categories)"))
     before, after = (
-        departments.predicted_departments(df)[0].select("_id", "predicted", "confidence")
+        departments.predicted_departments(df).select("_id", "predicted", "confidence")
         for df in (rows, relabeled)
     )
     assert_same_rows(after, rows_of(before))

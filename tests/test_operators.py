@@ -158,7 +158,8 @@ def test_runs_treat_null_as_a_value(spark, as_if_large):
 
 def test_rows_are_numbered_without_gaps_across_tasks(spark):
     rows = spark.range(0, 100, numPartitions=7).where("id % 3 = 0 AND id NOT BETWEEN 20 AND 50")
-    numbered = sorted(number_rows(rows).collect())
+    in_splits = rows.withColumn("task", F.spark_partition_id())
+    numbered = sorted(number_rows(in_splits, [], "task").collect())
     assert [row.sequence_no for row in numbered] == list(range(rows.count()))
 
 

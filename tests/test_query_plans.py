@@ -8,7 +8,7 @@ from shelfstream.catalog.documents import item_messages
 from shelfstream.catalog.records import checked_records, record_lines, typed_records
 from shelfstream.plans.catalog import quality, storefront
 from shelfstream.plans.ingest import publishing
-from shelfstream.plans.table import reads
+from shelfstream.plans.table import checks
 from shelfstream.plans.topic import estimates, inspection
 from shelfstream.sources.datasets import read_table
 from tests.support import plan_of, settings
@@ -56,4 +56,4 @@ def test_the_topic_filter_reaches_the_files(spark, shop):
 
 
 def test_reconciling_joins_nothing(spark, shop):
-    assert "Join" not in plan_of(reads.reconcile_table_with_topic(spark, shop.path))
+    assert "Join" not in plan_of(checks.reconcile_table_with_topic(spark, shop.path))

@@ -14,7 +14,7 @@ from pyspark.errors import StreamingQueryException
 from shelfstream.plans import equivalent_sql
 from shelfstream.plans.catalog import changes, variations
 from shelfstream.plans.ingest import loading, publishing
-from shelfstream.plans.table import reads
+from shelfstream.plans.table import reads, writes
 from shelfstream.plans.topic import monitors
 from shelfstream.sources import keyed_table
 from shelfstream.sources.document_table import DocumentTable
@@ -39,6 +39,8 @@ JOBS = {
     loading.load_item_topic: SHUFFLED_MESSAGES,
     loading.load_resume_from_checkpoint: SHUFFLED_MESSAGES,
     loading.load_with_deletes: SHUFFLED_MESSAGES,
+    loading.load_parsed_documents: SHUFFLED_MESSAGES,
+    loading.capture_table_changes: SHUFFLED_MESSAGES,
     loading.load_strict_with_dead_letters: SHUFFLED_MESSAGES,
     publishing.publish_first_arrivals: IN_ROW_ORDER,
     publishing.publish_product_updates: SHUFFLED_UPDATES,
@@ -49,6 +51,7 @@ JOBS = {
     monitors.detect_update_bursts: SHUFFLED_MESSAGES,
     monitors.match_updates_to_messages: SHUFFLED_MESSAGES | SHUFFLED_UPDATES,
     reads.enrich_product_updates: SHUFFLED_UPDATES,
+    writes.stream_updates_to_table: {"product_updates": ["update_id"]},
     changes.merge_partial_updates: SHUFFLED_ROWS,
     changes.maintain_live_catalog_counts: SHUFFLED_ROWS,
     variations.hold_variations_for_parent: IN_ROW_ORDER,

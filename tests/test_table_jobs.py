@@ -7,7 +7,9 @@ import re
 from decimal import Decimal
 
 from shelfstream.operators.inference import to_typed_table
+from shelfstream.operators.reshape import flatten
 from shelfstream.plans import equivalent_sql
+from shelfstream.plans.ingest import loading
 from shelfstream.plans.table import reads, writes
 from shelfstream.sources.journal import Journal
 from tests import models
@@ -120,3 +122,30 @@ def test_members_beyond_the_column_limit_are_kept_as_json(spark):
             for n in range(3)
         ],
     )
+
+
+def test_saved_item_rows_become_nested_documents(spark, data, tmp_path):
+    rows = data.rows("item_rows")
+    saved = writes.save_item_rows(spark, data.path, str(tmp_path))
+    assert_same_rows(with_members(saved), map(models.message, models.current_items(rows).values()))
+    rejected = Journal(spark, f"{tmp_path}/rejects").read().select("row_id")
+    assert_same_rows(rejected, [{"row_id": row["row_id"]} for row in rows if row["_id"] is None])
+
+
+def test_each_product_keeps_its_last_update(spark, data):
+    updates = models.grouped(data.rows("product_updates"), "PRODUCTID")
+    updates.pop(None, None)
+    expected = {str(key): max(row["update_id"] for row in rows) for key, rows in updates.items()}
+    stored = with_members(writes.stream_updates_to_table(spark, data.path))
+    assert {row["key"]: row["value"]["update_id"] for row in stored} == expected
+
+
+def test_parsed_documents_hold_the_fields_of_each_keys_last_message(spark, data):
+    messages = models.item_topic(data.rows("topic_messages"))
+    messages.sort(key=lambda message: (message["offset_no"], message["partition_no"]))
+    last = {m["key"]: m["value"] for m in messages if "_id" in (m["value"] or "")}
+    last.pop(None, None)
+    parsed = loading.load_parsed_documents(spark, data.path)
+    assert len(parsed.columns) == 42 and parsed.columns[-2:] == ["dimension", "options"]
+    expected = [{"key": key, **models.parsed_item(value)} for key, value in last.items()]
+    assert_same_rows(flatten(parsed).select("key", *models.NAMES), expected)

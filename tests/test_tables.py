@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from shelfstream.sources.document_table import DocumentTable, save_documents
 from shelfstream.sources.files import Folder
 from shelfstream.sources.journal import Journal
 from shelfstream.sources.keyed_table import KeyedTable
-from shelfstream.workspace import shared_folder, write_table
+from shelfstream.workspace import materialize, shared_folder, temporary_steps, write_table
 from tests.support import plan_of
 
 VERSIONED = "key string, value string, sequence_no long, written_at timestamp_ntz"
@@ -62,6 +64,18 @@ def test_an_existing_folder_is_never_overwritten(spark, tmp_path):
     assert (tmp_path / "precious").read_text() == "keep"
 
 
+def test_only_the_steps_made_inside_a_scope_are_removed_with_it(spark, tmp_path):
+    def on_disk(df) -> bool:
+        return all(Path(urlparse(file).path).exists() for file in df.inputFiles())
+
+    before = materialize(spark.range(3))
+    with temporary_steps():
+        step = materialize(before)
+        output = write_table(step, str(tmp_path / "output"))
+    after = materialize(output)
+    assert [on_disk(df) for df in (before, step, output, after)] == [True, False, True, True]
+
+
 def test_a_journal_skips_repeated_labels_and_hides_failed_writes(spark, tmp_path):
     journal = Journal(spark, str(tmp_path / "journal"), "id long")
     assert journal.read().collect() == []
@@ -146,6 +160,38 @@ def test_a_snapshot_is_read_alone_and_only_when_finished(spark, table, monkeypat
     assert contents(table) == {"a": "new a", "b": "old b"}
 
 
+def test_earlier_versions_and_the_changes_since_survive_compaction(spark, table):
+    first = [("a", "new a", 1, NOON), ("c", "c", 1, NOON), ("d", "d", 1, NOON)]
+    second = [("a", "new a", 2, NOON), ("b", None, 2, NOON), ("d", None, 2, NOON)]
+    for rows in (first, second):
+        table.upsert(spark.createDataFrame(rows, VERSIONED), "topic")
+    table.compact()
+    assert table.version() == 2
+    assert {row.value for row in table.scan(version=1).collect()} == {"new a", "old b", "c", "d"}
+    assert sorted(table.changes_since(0).collect()) == [
+        ("a", "replaced", "old a", "new a"),
+        ("b", "deleted", "old b", None),
+        ("c", "added", None, "c"),
+    ]
+    assert {row.key for row in table.changes_since(1).collect()} == {"b", "d"}
+    assert table.changes_since(2).isEmpty()
+
+
+def test_a_version_that_is_not_whole_is_refused(spark, table):
+    table.upsert(spark.createDataFrame([("a", "new a", 1, NOON)], VERSIONED), "topic")
+    table.compact()
+    shutil.rmtree(table.superseded_paths()[0].removeprefix("file:"))
+    for version in (0, 2):
+        with pytest.raises(LookupError):
+            table.scan(version)
+
+
+def test_one_load_into_a_new_table_is_read_without_a_shuffle(spark, tmp_path):
+    table = DocumentTable.create(spark, str(tmp_path))
+    table.upsert(spark.createDataFrame([("a", "new a", 1, NOON)], VERSIONED), "topic")
+    assert "Exchange" not in plan_of(table.scan())
+
+
 def test_lookups_are_exact_and_reach_the_files(spark, table):
     table.upsert(spark.createDataFrame([("a", "new a", 1, NOON)], VERSIONED), "topic")
     ids = ["a", "B", "b "]
