@@ -50,7 +50,9 @@ ATTRIBUTES = ["attribute1", "attribute2"]
 
 DOCUMENT_GROUPS = {
     "dimension": MEASURES,
-    "options": {slot: [name for name in FEED_FIELDS if name.startswith(slot)] for slot in ATTRIBUTES},
+    "options": {
+        slot: [name for name in FEED_FIELDS if name.startswith(slot)] for slot in ATTRIBUTES
+    },
 }
 """The objects that a document nests feed fields in."""
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,3 +18,9 @@ def moment(time: datetime) -> Column:
     if time.tzinfo is not None:
         time = time.astimezone(timezone.utc).replace(tzinfo=None)
     return F.lit(time.isoformat()).cast("timestamp_ntz")
+
+
+def period_number(name: str, length: timedelta) -> Column:
+    """How many whole periods of this length lie between 1970 and the time in a column."""
+    elapsed = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', {name})"
+    return F.expr(f"{elapsed} DIV {max(length // timedelta(microseconds=1), 1)}")

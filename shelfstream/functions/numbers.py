@@ -15,11 +15,6 @@ _SPELLINGS = {
 }
 
 
-def is_finite(name: str) -> Column:
-    """False for NaN and both infinities; null for null."""
-    return F.abs(name) < math.inf
-
-
 def positive(name: str) -> Column:
     """The number if it is positive and finite, else null."""
     number = F.col(name)

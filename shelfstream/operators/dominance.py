@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfstream.operators.ordered import Scan, running
+from shelfstream.operators.ordered import Scan, Timeline, running
 from shelfstream.workspace import materialize_measured
 
 _DIGIT_BITS = 5
@@ -20,36 +20,25 @@ def quadrant_counts(points: DataFrame, corners: DataFrame, keys: Sequence[str])
     distinct. A corner's quadrant holds the points of its key with ``x`` at least and ``y`` at most
     its own.
 
-    A first pass, from high ``x`` to low, ranks every row by the corners before it; the condition
-    on ``x`` then means "rank below r". Written in base 32, that range splits into a few aligned
-    blocks of ranks, and within a block one running count along ``y`` serves all corners. Work
-    grows with the rows times the digits of the highest rank.
+    Every row is ranked by the corners with a higher ``x``, so the condition on ``x`` means "rank
+    below r". Written in base 32, that range splits into a few aligned blocks of ranks, and within
+    a block one running count along ``y`` serves all corners.
     """
-    rows = points.select(*keys, "x", "y", F.lit(0).alias("_is_corner")).unionByName(
-        corners.select(*keys, "x", "y", F.lit(1).alias("_is_corner"), F.struct("*").alias("_corner")),
-        allowMissingColumns=True,
+    cells, measured = materialize_measured(
+        _ranked_cells(points, corners, keys), top=F.expr("coalesce(max(_rank), 0)")
     )
-    ranked = running(
-        rows.withColumn("x", F.bitwise_not("x")),
-        keys,
-        ["x", "_is_corner", "y"],
-        _rank=Scan(F.col("_is_corner"), F.sum, inclusive=True),
-        min_y=Scan(F.expr("IF(_is_corner = 0, y, NULL)"), F.min),
-    )
-    ranked, measured = materialize_measured(ranked, top=F.expr("coalesce(max(_rank), 0)"))
-
     shifts = list(range(0, max(measured["top"].bit_length(), 1), _DIGIT_BITS))
     own_block = "shiftright(_rank, _shift)"
     first_sibling = f"{own_block} & -{1 << _DIGIT_BITS}"
     blocks_below = f"array_remove(sequence({first_sibling}, {own_block}), {own_block})"
-    in_blocks = ranked.withColumn("_shift", F.explode(F.lit(shifts))).withColumn(
+    in_blocks = cells.withColumn("_shift", F.explode(F.lit(shifts))).withColumn(
         "_block", F.expr(f"explode(IF(_is_corner = 1, {blocks_below}, array({own_block})))")
     )
     counted = running(
         in_blocks,
         [*keys, "_shift", "_block"],
-        ["y", "_is_corner", "x"],
-        points=Scan(F.expr("1 - _is_corner"), F.sum, inclusive=True),
+        ["y", "_is_corner", "_rank"],
+        points=Scan(F.col("points"), F.sum, inclusive=True),
     )
     return (
         counted.where("_is_corner = 1")
@@ -57,3 +46,28 @@ def quadrant_counts(points: DataFrame, corners: DataFrame, keys: Sequence[str])
         .agg(F.sum("points").alias("points"))
         .selectExpr("_corner.*", "points", "IF(points > 0, min_y, NULL) AS min_y")
     )
+
+
+def _ranked_cells(points: DataFrame, corners: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The corners, and one row for all ``points`` that no corner's ``x`` or ``y`` tells apart.
+
+    Every row has its ``_rank``, and a corner has ``min_y``, the lowest point from its ``x`` on.
+    """
+    place = [*keys, "~x AS x", "y"]
+    rows = points.selectExpr(*place, "0 AS _is_corner").unionByName(
+        corners.selectExpr(*place, "1 AS _is_corner", "struct(*) AS _corner"), True
+    )
+    along_x = Timeline(rows, keys, ["x", "_is_corner", "y"])
+    along_y = Timeline(rows, keys, ["y", "_is_corner", "x"])
+    ranked = along_x.scan(
+        rows,
+        _rank=Scan(F.col("_is_corner"), F.sum, inclusive=True),
+        min_y=Scan(F.expr("IF(_is_corner = 0, y, NULL)"), F.min),
+    )
+    next_corner = Scan(F.expr("IF(_is_corner = 1, y, NULL)"), F.min, inclusive=True, ahead=True)
+    return (
+        along_y.scan(ranked, _corner_y=next_corner)
+        .where("_corner_y IS NOT NULL")
+        .groupBy(*keys, "_rank", F.col("_corner_y").alias("y"), "_is_corner", "_corner")
+        .agg(F.expr("sum(1 - _is_corner) AS points"), F.expr("min(min_y) AS min_y"))
+    )

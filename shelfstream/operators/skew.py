@@ -53,8 +53,9 @@ def sample_hot_keys(df: DataFrame, pick_sql: str, size: int | None = None) -> di
     """Sampled rows of each hot key, in order, under the key's hash.
 
     ``pick_sql`` is the struct to take from a row; its first field is ``key_hash``. Every
-    ``PICKS_PER_SLICE`` picks stand for one slice of rows, and a key is hot from two slices on.
-    At most 65,536 picks are fetched, and none if ``size`` says that ``df`` is small.
+    ``PICKS_PER_SLICE`` picks stand for one slice of rows. A key is hot if it has two slices and
+    one and a half times the rows of an average task. At most 65,536 picks are fetched, and none if
+    ``size`` says that ``df`` is small.
     """
     spark = df.sparkSession
     rows = slice_rows(spark)
@@ -71,7 +72,9 @@ def sample_hot_keys(df: DataFrame, pick_sql: str, size: int | None = None) -> di
     by_key = defaultdict(list)
     for pick in json.loads(sample.first()[0]):
         by_key[pick["key_hash"]].append(pick)
-    return {key: picks for key, picks in by_key.items() if len(picks) >= 2 * PICKS_PER_SLICE}
+    per_task = sum(map(len, by_key.values())) / shuffle_partitions(spark)
+    hot_from = max(2 * PICKS_PER_SLICE, 1.5 * per_task)
+    return {key: picks for key, picks in by_key.items() if len(picks) >= hot_from}
 
 
 class Salt:

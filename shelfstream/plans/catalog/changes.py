@@ -59,7 +59,8 @@ def capture_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_outs(item_rows: DataFrame) -> DataFrame:
     """Each spell in which an item was out of stock, by export time; an open one has no end."""
     order = ["exported_at", "row_id"]
-    observed = item_rows.where("_id IS NOT NULL AND InStock IN (0, 1)").select("_id", "InStock", *order)
+    flags = item_rows.select("_id", "InStock", *order)
+    observed = flags.where("_id IS NOT NULL AND InStock IN (0, 1)")
     spells = runs(observed, ["_id"], order, "InStock").where("InStock = 0")
     # Runs in stock and out of stock alternate, so every other run is a spell.
     return spells.selectExpr(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstream.catalog.items import current_items
@@ -25,35 +25,14 @@ def measured_packages(item_rows: DataFrame) -> DataFrame:
 
 
 def shipping_weights(item_rows: DataFrame) -> DataFrame:
-    """Each package with the weight that its sides predict, which stands in for a missing one.
-
-    Log weight is fitted to the log sides by least squares. One aggregation gives the means and
-    covariances that determine the fit.
-    """
+    """Each package with the weight that its sides predict, which stands in for a missing one."""
     packages = materialize(measured_packages(item_rows))
-    logs = [f"ln({name})" for name in MEASURES]
-    means, covariances = (
-        packages.where("weightInLbs IS NOT NULL")
-        .selectExpr(
-            f"array({', '.join(f'avg({log})' for log in logs)})",
-            f"array({', '.join(f'covar_pop({side}, {log})' for side in logs[1:] for log in logs)})",
-        )
-        .first()
-    )
-    predicted = "double(NULL)"
-    if means[0] is not None:
-        by_side = np.reshape(covariances, (len(SIDES), len(MEASURES)))
-        slopes = np.linalg.lstsq(by_side[:, 1:], by_side[:, 0], rcond=None)[0]
-        terms = [
-            f"{slope:.17e}D * ({side} - {mean:.17e}D)"
-            for slope, side, mean in zip(slopes, logs[1:], means[1:])
-        ]
-        predicted = f"exp({means[0]:.17e}D + {' + '.join(terms)})"
-    return packages.selectExpr(
+    predicted = _fitted_weight(packages.where("weightInLbs IS NOT NULL"))
+    return packages.select(
         "_id",
-        "weightInLbs IS NULL AS imputed",
-        f"{predicted} AS predicted_lbs",
-        f"coalesce(weightInLbs, {predicted}) AS shipping_lbs",
+        F.isnull("weightInLbs").alias("imputed"),
+        predicted.alias("predicted_lbs"),
+        F.coalesce("weightInLbs", predicted).alias("shipping_lbs"),
     )
 
 
@@ -68,33 +47,57 @@ def size_classes(item_rows: DataFrame, classes: int = 8, seed: int = 1) -> DataF
     K-means runs on the logarithms of the sides, so that ratios count and not inches, with each
     distinct size as one weighted point. Classes are numbered by rising volume.
     """
-    sides = f"sort_array(array({', '.join(SIDES)}), false) AS sides"
-    packages = materialize(measured_packages(item_rows).selectExpr("_id", sides))
-    point = "array(ln(sides[0]), ln(sides[1]), ln(sides[2]))"
-    points, measured = materialize_measured(packages.groupBy(F.expr(f"{point} AS features")).count())
-    if measured["rows"] <= classes:
-        centers = [row.features for row in points.head(classes)] or [[0.0] * len(SIDES)]
-    else:
-        vectors = points.withColumn("features", array_to_vector(F.col("features")))
-        model = KMeans(k=classes, weightCol="count", seed=seed, tol=0.01).fit(vectors)
-        centers = model.clusterCenters()
-
-    choices = []
-    for number, center in enumerate(sorted(centers, key=sum)):
-        coordinates = [f"{coordinate:.17e}D" for coordinate in center]
-        distance = " + ".join(f"pow(point[{n}] - {c}, 2)" for n, c in enumerate(coordinates))
-        named = ", ".join(f"{c} AS center_{side}" for side, c in zip(_SORTED_SIDES, coordinates))
-        choices.append(f"struct({distance} AS distance, {number} AS size_class, {named})")
+    sides = F.sort_array(F.array(*SIDES), asc=False).alias("sides")
+    packages = materialize(measured_packages(item_rows).select("_id", sides))
+    points = packages.withColumn("point", F.expr("array(ln(sides[0]), ln(sides[1]), ln(sides[2]))"))
+    centers = F.lit(sorted(_learned_centers(points, classes, seed), key=sum))
+    squares = " + ".join(f"pow(point[{n}] - center[{n}], 2)" for n in range(len(SIDES)))
     return (
-        packages.selectExpr("*", f"{point} AS point")
-        .selectExpr("_id", "sides", f"array_min(array({', '.join(choices)})) AS nearest")
+        points.withColumn("centers", centers.cast("array<array<double>>"))
+        .withColumn("distances", F.expr(f"transform(centers, center -> {squares})"))
+        .selectExpr("*", "int(array_position(distances, array_min(distances))) - 1 AS size_class")
         .selectExpr(
-            "_id", *(f"sides[{n}] AS {side}_side" for n, side in enumerate(_SORTED_SIDES)), "nearest.*"
+            "_id",
+            *(f"sides[{n}] AS {side}_side" for n, side in enumerate(_SORTED_SIDES)),
+            "size_class",
+            *(f"centers[size_class][{n}] AS center_{side}" for n, side in enumerate(_SORTED_SIDES)),
         )
-        .drop("distance")
     )
 
 
 def cluster_package_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the current items into eight package size classes learned from their dimensions."""
     return size_classes(read_table(spark, data_dir, "item_rows"))
+
+
+def _fitted_weight(weighed: DataFrame) -> Column:
+    """Weight as a function of the sides: least squares on the logarithms; null without rows.
+
+    One aggregation gives the means and covariances that determine the fit.
+    """
+    weight, *sides = logs = [F.ln(name) for name in MEASURES]
+    means, among_sides, with_weight = weighed.select(
+        F.array(*map(F.avg, logs)),
+        F.array(*(F.array(*(F.covar_pop(side, other) for other in sides)) for side in sides)),
+        F.array(*(F.covar_pop(side, weight) for side in sides)),
+    ).first()
+    mean_weight, *mean_sides = means
+    if mean_weight is None:
+        return F.lit(None).cast("double")
+    slopes = np.linalg.lstsq(among_sides, with_weight, rcond=None)[0].tolist()
+    terms = (slope * (side - mean) for slope, side, mean in zip(slopes, sides, mean_sides))
+    return F.exp(sum(terms, mean_weight))
+
+
+def _learned_centers(points: DataFrame, classes: int, seed: int) -> list[list[float]]:
+    """As many centers as ``classes``, or as there are distinct points if those are fewer."""
+    distinct, measured = materialize_measured(points.groupBy("point").count())
+    if measured["rows"] <= classes:
+        return [row.point for row in distinct.head(classes)]
+    vectors = distinct.withColumn("features", array_to_vector(F.col("point")))
+    kmeans = KMeans(k=classes, weightCol="count", seed=seed, tol=0.01)
+    centers = kmeans.fit(vectors).clusterCenters()
+    if len(centers) < classes:
+        # The default start draws too few centers if a few points lie far from all others.
+        centers = kmeans.setInitMode("random").fit(vectors).clusterCenters()
+    return [center.tolist() for center in centers]

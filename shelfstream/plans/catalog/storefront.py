@@ -12,6 +12,8 @@ from shelfstream.functions.numbers import positive
 from shelfstream.functions.text import entries
 from shelfstream.sources.datasets import read_table
 
+_SALE_DATES = ["DateSalePriceStarts", "DateSalePriceEnds"]
+
 
 def category_tree(item_rows: DataFrame) -> DataFrame:
     """One row per category node, with the count and prices of the current items at or below it."""
@@ -23,7 +25,8 @@ def category_tree(item_rows: DataFrame) -> DataFrame:
     nodes = F.array_distinct(F.flatten(F.transform(paths, nodes_on)))
     return (
         current_items(item_rows, ["Categories", "InStock", "RegularPrice"])
-        .select(F.explode(nodes).alias("levels"), "InStock", positive("RegularPrice").alias("price"))
+        .withColumn("price", positive("RegularPrice"))
+        .withColumn("levels", F.explode(nodes))
         .groupBy("levels")
         .agg(
             F.expr("count(*) AS item_count"),
@@ -73,29 +76,22 @@ def price_list(item_rows: DataFrame, day: date) -> DataFrame:
     ``sale_status`` is ``none``, ``invalid``, ``upcoming``, ``ended`` or ``active``. A sale date
     may be empty, for no bound; otherwise it must begin with a real date as YYYY-MM-DD.
     """
-    dates = {"starts": "DateSalePriceStarts", "ends": "DateSalePriceEnds"}
-    bounds = [
-        f"try_cast(regexp_substr(trim({field}), '^(?!0000)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AS date)"
-        f" AS {bound}"
-        for bound, field in dates.items()
-    ]
-    unreadable = " OR ".join(f"(trim({f}) != '' AND {bound} IS NULL)" for bound, f in dates.items())
-    status = f"""CASE
-        WHEN SalePrice IS NULL THEN 'none'
-        WHEN SalePrice < 0 OR SalePrice >= RegularPrice OR {unreadable} OR starts > ends
-            THEN 'invalid'
-        WHEN starts > DATE '{day.isoformat()}' THEN 'upcoming'
-        WHEN ends < DATE '{day.isoformat()}' THEN 'ended'
-        ELSE 'active'
-    END AS sale_status"""
+    regular, sale = F.col("RegularPrice"), F.col("SalePrice")
+    starts, ends = map(_sale_date, _SALE_DATES)
+    bad_start, bad_end = ((F.trim(name) != "") & _sale_date(name).isNull() for name in _SALE_DATES)
+    status = (
+        F.when(sale.isNull(), "none")
+        .when((sale < 0) | (sale >= regular) | bad_start | bad_end | (starts > ends), "invalid")
+        .when(starts > F.lit(day), "upcoming")
+        .when(ends < F.lit(day), "ended")
+        .otherwise("active")
+    )
+    price = F.when(F.col("sale_status") == "active", sale).otherwise(regular)
     return (
-        current_items(item_rows, ["SKU", "isPublished", "RegularPrice", "SalePrice", *dates.values()])
+        current_items(item_rows, ["SKU", "isPublished", "RegularPrice", "SalePrice", *_SALE_DATES])
         .where((F.col("isPublished") == 1) & positive("RegularPrice").isNotNull())
-        .selectExpr("*", *bounds)
-        .selectExpr("_id", "SKU", "RegularPrice", "SalePrice", status)
-        .selectExpr(
-            "* EXCEPT (SalePrice)", "IF(sale_status = 'active', SalePrice, RegularPrice) AS price"
-        )
+        .withColumn("sale_status", status)
+        .select("_id", "SKU", "RegularPrice", "sale_status", price.alias("price"))
     )
 
 
@@ -104,3 +100,9 @@ def build_price_list(
 ) -> DataFrame:
     """What each published item sells for on ``day``, from its prices and free-text sale dates."""
     return price_list(read_table(spark, data_dir, "item_rows"), day)
+
+
+def _sale_date(name: str) -> Column:
+    """The date that a text field begins with, or null."""
+    digits = F.regexp_substr(F.trim(name), F.lit("^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"))
+    return digits.try_cast("date")

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from shelfstream.sources.journal import Journal
 from shelfstream.sources.topics import Subscription
 from shelfstream.streaming.batches import AVAILABLE_NOW, Batch, start_batches
 from shelfstream.streaming.load import start_loader, start_strict_loader
-from shelfstream.streaming.progress import start_offsets
+from shelfstream.streaming.progress import resume_points
 from shelfstream.workspace import new_workspace
 
 
@@ -31,13 +32,8 @@ def load_item_topic(
     """Upsert the item messages into the table of ``stored_documents`` and return the table."""
     output = output or new_workspace(spark, "load")
     table = stored_table(spark, data_dir, f"{output}/table")
-    start_loader(
-        item_topic(spark, data_dir),
-        table,
-        Subscription(f"{output}/checkpoint", max_messages),
-        trigger=AVAILABLE_NOW,
-        rejects=Journal(spark, f"{output}/rejects"),
-    ).awaitTermination()
+    rejects = Journal(spark, f"{output}/rejects")
+    _load_backlog(spark, data_dir, table, output, max_messages, rejects=rejects)
     return table.scan().select("key", "value")
 
 
@@ -50,12 +46,7 @@ def load_parsed_documents(
     """
     output = output or new_workspace(spark, "load")
     table = DocumentTable.open_or_create(spark, f"{output}/table", parsed_as=DOCUMENT_SCHEMA)
-    start_loader(
-        item_topic(spark, data_dir),
-        table,
-        Subscription(f"{output}/checkpoint", max_messages),
-        trigger=AVAILABLE_NOW,
-    ).awaitTermination()
+    _load_backlog(spark, data_dir, table, output, max_messages)
     return table.scan().select("key", "value.*")
 
 
@@ -68,14 +59,10 @@ def load_resume_from_checkpoint(
     """
     output = output or new_workspace(spark, "load")
     table = stored_table(spark, data_dir, f"{output}/table")
-    start = start_offsets(read_table(spark, data_dir, "load_checkpoints"), ITEM_TOPIC)
-    start_loader(
-        item_topic(spark, data_dir),
-        table,
-        Subscription(f"{output}/checkpoint", max_messages, start),
-        trigger=AVAILABLE_NOW,
-        progress=Journal(spark, f"{output}/progress"),
-    ).awaitTermination()
+    progress = read_table(spark, data_dir, "load_checkpoints")
+    start = resume_points(progress.where(F.col("topic") == ITEM_TOPIC))
+    new_progress = Journal(spark, f"{output}/progress")
+    _load_backlog(spark, data_dir, table, output, max_messages, start, progress=new_progress)
     return table.scan().selectExpr("key", "value", "partition_no", "sequence_no AS offset_no")
 
 
@@ -88,13 +75,7 @@ def load_with_deletes(
     """
     output = output or new_workspace(spark, "load")
     table = stored_table(spark, data_dir, f"{output}/table")
-    start_loader(
-        item_topic(spark, data_dir),
-        table,
-        Subscription(f"{output}/checkpoint", max_messages),
-        trigger=AVAILABLE_NOW,
-        deletes=True,
-    ).awaitTermination()
+    _load_backlog(spark, data_dir, table, output, max_messages, deletes=True)
     before = read_table(spark, data_dir, "stored_documents").selectExpr("key", "true AS was_stored")
     origin = "IF(origin != 'topic', 'stored', IF(was_stored, 'replaced', 'added')) AS origin"
     return table.scan().join(before, "key", "left").selectExpr("key", "value", origin)
@@ -109,13 +90,7 @@ def capture_table_changes(
     """
     output = output or new_workspace(spark, "load")
     table = stored_table(spark, data_dir, f"{output}/table")
-    start_loader(
-        item_topic(spark, data_dir),
-        table,
-        Subscription(f"{output}/checkpoint", max_messages),
-        trigger=AVAILABLE_NOW,
-        deletes=True,
-    ).awaitTermination()
+    _load_backlog(spark, data_dir, table, output, max_messages, deletes=True)
     return table.changes_since(version=0)
 
 
@@ -132,13 +107,7 @@ def rebuild_table_from_topic(
     """
     output = output or new_workspace(spark, "rebuild")
     table = DocumentTable.create(spark, f"{output}/table")
-    start_loader(
-        item_topic(spark, data_dir),
-        table,
-        Subscription(f"{output}/checkpoint", max_messages),
-        trigger=AVAILABLE_NOW,
-        sent_before=restore_time,
-    ).awaitTermination()
+    _load_backlog(spark, data_dir, table, output, max_messages, sent_before=restore_time)
     return table.scan().selectExpr("key", "value", "written_at AS sent_at", "writes")
 
 
@@ -183,3 +152,18 @@ def drain_topic_in_capped_batches(
     keys = decode(topic.subscribe(subscription)).select("partition_no", "offset_no", "key")
     start_batches(keys, handle, subscription.checkpoint, AVAILABLE_NOW).awaitTermination()
     return drained.read()
+
+
+def _load_backlog(
+    spark: SparkSession,
+    data_dir: str,
+    table: DocumentTable,
+    output: str,
+    max_messages: int | None,
+    start: DataFrame | None = None,
+    **options: Any,
+) -> None:
+    """Run the load job, with the options of :func:`start_loader`, until no message is waiting."""
+    topic = item_topic(spark, data_dir)
+    subscription = Subscription(f"{output}/checkpoint", max_messages, start)
+    start_loader(topic, table, subscription, trigger=AVAILABLE_NOW, **options).awaitTermination()

@@ -28,4 +28,5 @@ def accepted_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_table(spark: SparkSession, data_dir: str, path: str) -> DocumentTable:
     """The document table at ``path``, first filled from ``stored_documents`` if it is new."""
-    return DocumentTable.open_or_create(spark, path, read_table(spark, data_dir, "stored_documents"))
+    documents = read_table(spark, data_dir, "stored_documents")
+    return DocumentTable.open_or_create(spark, path, documents)

@@ -1,4 +1,4 @@
-"""Read the stored documents: all of them, by id, as CSV, or against the topic."""
+"""Read the stored documents: all of them, by id, as CSV or as facets."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from shelfstream.catalog.schema import ATTRIBUTES
 from shelfstream.functions.json_text import found_object, skim, string_member
 from shelfstream.functions.text import entries, folded
 from shelfstream.operators.reshape import once
-from shelfstream.operators.skew import lookup_join, summary_join
+from shelfstream.operators.skew import Salt, summary_join
 from shelfstream.sources.csv_files import export_csv
 from shelfstream.sources.datasets import read_table, stream_table
 from shelfstream.sources.journal import Journal
@@ -45,9 +45,10 @@ def scan_document_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_requests(requests: DataFrame, documents: DataFrame) -> DataFrame:
     """Each distinct request with the document whose key is exactly its ``doc_id``, if ``found``."""
-    distinct = requests.select("request_id", "doc_id").distinct()
-    stored = documents.selectExpr("key AS doc_id", "value")
-    return lookup_join(distinct, stored, ["doc_id"], "left").selectExpr(
+    salt = Salt(requests, ["doc_id"])
+    distinct = salt.split(requests.select("request_id", "doc_id").distinct())
+    stored = salt.copy(documents.selectExpr("key AS doc_id", "value"))
+    return distinct.join(stored, ["doc_id", *salt.columns], "left").selectExpr(
         "request_id", "doc_id", "value IS NOT NULL AS found", "value"
     )
 

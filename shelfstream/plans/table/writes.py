@@ -98,7 +98,8 @@ def compact_document_table(
     store_messages(accepted_messages(spark, data_dir), table)
     table.insert(read_table(spark, data_dir, "document_inserts"))
     table.compact()
-    return table.scan().selectExpr("key", "value", "origin", "written_at", "writes - 1 AS superseded")
+    snapshot = table.scan()
+    return snapshot.selectExpr("key", "value", "origin", "written_at", "writes - 1 AS superseded")
 
 
 def migrate_to_inferred_schema(

@@ -4,20 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfstream.functions.text import digest
 from shelfstream.operators.sequences import as_of_join, runs
+from shelfstream.operators.skew import broadcast_if_small
 from shelfstream.plans.inputs import accepted_messages
 from shelfstream.sources.datasets import read_table
 from shelfstream.sources.topics import LOG_ORDER
-from shelfstream.workspace import new_workspace, write_table
+from shelfstream.workspace import materialize, new_workspace, write_table
 
 
 def document_versions(messages: DataFrame) -> DataFrame:
     """Each key's versions in time: runs of messages with one value, valid until the next begins.
 
-    Late messages take their place by ``sent_at``. The last version has no ``valid_to``.
+    Late messages take their place by ``sent_at``. The last version has no ``valid_to``. Runs are
+    found among digests, and each then fetches the value at its first message's position.
     """
     order = ["sent_at", *LOG_ORDER]
-    return runs(messages.select("key", "value", *order), ["key"], order, "value").selectExpr(
+    digests = materialize(messages.select("key", *order, digest("value").alias("digest")))
+    starts = broadcast_if_small(runs(digests, ["key"], order, "digest").drop("digest"))
+    versions = messages.select(*LOG_ORDER, "value").join(starts, LOG_ORDER)
+    return versions.selectExpr(
         "key",
         "run_no AS version_no",
         "value",

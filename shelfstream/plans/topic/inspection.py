@@ -56,6 +56,7 @@ def schema_drift(messages: DataFrame, schema: StructType) -> DataFrame:
         f"struct('{scope}' AS scope, '{_json_path(scope)}' AS path)"
         for scope in dict.fromkeys(scope for scope, _ in declared)
     )
+    in_scope = "try_variant_get(document, path, 'map<string,variant>')"
     member_text = "from_json(get_json_object(text, path), 'map<string,string>')[field]"
     json_type = f"""CASE
         WHEN kind = 'VOID' THEN 'null'
@@ -72,9 +73,7 @@ def schema_drift(messages: DataFrame, schema: StructType) -> DataFrame:
         _one_per_layout(messages)
         .selectExpr("*", "explode(array(parse_json(text))) AS document")
         .selectExpr("*", f"inline(array({scopes}))")
-        .selectExpr(
-            "*", "explode(try_variant_get(document, path, 'map<string,variant>')) AS (field, member)"
-        )
+        .selectExpr("*", f"explode({in_scope}) AS (field, member)")
         .selectExpr("*", "coalesce(schema_of_variant(member), 'VOID') AS kind")
         .groupBy("scope", "field", F.expr(json_type))
         .agg(

@@ -16,7 +16,7 @@ _PARTITION = ["topic", "partition_no"]
 
 
 def offset_stretches(messages: DataFrame) -> DataFrame:
-    """Stretches of consecutive offsets, ``first`` to ``last``, that cover each partition's messages.
+    """Each partition's messages as stretches of consecutive offsets, ``first`` to ``last``.
 
     Offsets are gathered into 64-bit words before the shuffle, so a stretch ends with its word.
     """

@@ -57,11 +57,13 @@ def tuned_for_small_files(spark: SparkSession) -> Iterator[None]:
 
     By default Spark starts one task per file only to look up its size, and then reads no more
     than 32 files in a task. For files of a few kilobytes that takes longer than the work itself.
+    Smaller splits keep the few large files from ending up in one task.
     """
     listing_tasks = 2 * spark.sparkContext.defaultParallelism
     wanted = {
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
-        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.files.openCostInBytes": "128k",
+        "spark.sql.files.maxPartitionBytes": "32m",
     }
     changed = [name for name in wanted if spark.conf.get(name, None) is None]
     for name in changed:

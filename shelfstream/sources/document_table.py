@@ -8,7 +8,6 @@ without a value deletes it.
 
 from __future__ import annotations
 
-import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,15 +29,18 @@ _VERSION_TYPES = {"sequence_no": "bigint", "partition_no": "bigint", "written_at
 
 
 class DocumentTable:
-    """An existing document table. Opening one that is not there is an error."""
+    """An existing document table. Opening one that is not there is an error.
 
-    def __init__(self, spark: SparkSession, path: str, _schema: StructType | None = None):
-        self._rows = KeyedTable(spark, path, ["key"], _surviving_versions, _schema)
+    The columns are read from the table's files unless ``schema`` states them.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
+        self._rows = KeyedTable(spark, path, ["key"], _surviving_versions)
         journal = self._rows.journal
         commits = journal.live()
         if not commits:
             raise FileNotFoundError(f"There is no document table at {path}.")
-        journal.schema = _schema or journal.read(commits[-1:]).schema
+        journal.schema = schema or journal.read(commits[-1:]).schema
         value_type = journal.schema["value"].dataType
         self._parsed_as = value_type if isinstance(value_type, StructType) else None
         self.path = path
@@ -146,7 +148,7 @@ class DocumentTable:
             rejects.append(rows.where(F.col(id_column).isNull()), label)
         last = latest(rows, [id_column], order) if order else rows
         documents = to_messages(last.drop(*omit), id_column)
-        version = {"sequence_no": F.lit(time.time_ns()), "written_at": moment(utc_now())}
+        version = {"sequence_no": F.lit(self.version() + 1), "written_at": moment(utc_now())}
         self.upsert(documents.withColumns(version), "save", label)
 
     def insert(self, submissions: DataFrame, rejects: Journal | None = None) -> None:

@@ -51,10 +51,11 @@ class Folder:
 
     def stamp_in_name_order(self) -> None:
         """Make modification times rise with the names; a file stream reads oldest first."""
-        names = self.names()
-        first = int(time.time() * 1000) - len(names)
-        for stamp, name in enumerate(names, first):
+        stamp = now = int(time.time() * 1000)
+        for stamp, name in enumerate(self.names(), now):
             self._fs.setTimes(self._child(name), stamp, -1)
+        # The stamps can run ahead of the clock, and the next folder must look newer.
+        time.sleep(max(stamp / 1000 - time.time(), 0))
 
     def _child(self, name: str):
         return self._location.suffix(f"/{name}")

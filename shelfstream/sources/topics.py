@@ -7,14 +7,14 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstream.functions.clock import moment, utc_now
-from shelfstream.operators.skew import shuffle_partitions
+from shelfstream.operators.skew import broadcast_if_small, shuffle_partitions
 from shelfstream.sources.datasets import stream_parquet
 from shelfstream.sources.journal import Journal
 from shelfstream.workspace import materialize
@@ -28,6 +28,7 @@ MESSAGE_COLUMNS = [column.split()[0] for column in MESSAGE_SCHEMA.split(",")]
 LOG_ORDER = ["offset_no", "partition_no"]
 """The order of a key's messages, also when the key occurs in several partitions."""
 
+_KAFKA_EARLIEST = -2
 _MAX_SEGMENT_MESSAGES = 250_000
 # The lower 33 bits of this id count the rows of a task.
 _ROW_IN_TASK = f"monotonically_increasing_id() % {1 << 33}L"
@@ -37,13 +38,14 @@ _ROW_IN_TASK = f"monotonically_increasing_id() % {1 << 33}L"
 class Subscription:
     """How a job follows a topic. Messages that were lost in the meantime never stop it.
 
-    A new ``checkpoint`` starts each partition at its offset in ``start``, or else at its earliest
-    message. No batch holds more than ``max_messages``; None takes all that is waiting.
+    A new ``checkpoint`` starts each partition at its earliest message, unless ``start`` has a row
+    with its ``partition_no`` and an offset to ``resume_at``. No batch holds more than
+    ``max_messages``; None takes all that is waiting.
     """
 
     checkpoint: str
     max_messages: int | None = 1000
-    start: Mapping[int, int] = field(default_factory=dict)
+    start: DataFrame | None = None
 
     def __post_init__(self) -> None:
         if self.max_messages is not None and self.max_messages < 1:
@@ -71,9 +73,8 @@ class Topic(ReadableTopic, Protocol):
 class KafkaTopic:
     """A topic on Kafka brokers. Needs Spark's Kafka connector on the class path.
 
-    Publishing is at least once, and within one batch the order of a key's messages is open.
-    ``options`` are passed on to the connector. Stating the number of ``partitions`` lets a
-    subscription seek to its start offsets instead of reading up to them.
+    Publishing is at least once. ``options`` are passed on to the connector. Stating the number of
+    ``partitions`` lets a subscription seek to its start offsets instead of reading up to them.
     """
 
     spark: SparkSession
@@ -91,17 +92,29 @@ class KafkaTopic:
         return _from_offsets(from_kafka_columns(reader.load()), subscription.start)
 
     def publish(self, messages: DataFrame, label: str | None = None) -> None:
-        writer = messages.select("key", "value").write.format("kafka").mode("append")
-        writer.options(**self.writer_options()).save()
+        """Send a batch. If it has a ``sequence_no``, each key's last message arrives last.
+
+        Tasks send side by side, so those messages wait until all others are through. Keeping the
+        whole order would mean sending all messages of a key from one task.
+        """
+        if "sequence_no" not in messages.columns:
+            self._send(messages)
+            return
+        messages = materialize(messages.select("key", "value", "sequence_no"))
+        last = messages.groupBy("key").agg(F.max("sequence_no").alias("sequence_no"))
+        last = broadcast_if_small(last.drop("key"))
+        self._send(messages.join(last, "sequence_no", "left_anti"))
+        self._send(messages.join(last, "sequence_no", "left_semi"))
 
     def reader_options(self, subscription: Subscription | None = None) -> dict[str, str]:
         """The connector options for a subscription, or for a bounded read without one."""
         options = {"subscribe": self.name, "startingOffsets": "earliest", "failOnDataLoss": "false"}
         if subscription and subscription.max_messages:
             options["maxOffsetsPerTrigger"] = str(subscription.max_messages)
-        if subscription and subscription.start and self.partitions:
-            earliest = -2
-            offsets = {n: subscription.start.get(n, earliest) for n in range(self.partitions)}
+        if subscription and subscription.start is not None and self.partitions:
+            offsets = dict.fromkeys(range(self.partitions), _KAFKA_EARLIEST)
+            own = subscription.start.where(F.col("partition_no").between(0, self.partitions - 1))
+            offsets.update(own.select("partition_no", "resume_at").head(self.partitions))
             options["startingOffsets"] = json.dumps({self.name: offsets})
         return {"kafka.bootstrap.servers": self.servers, **options, **self.options}
 
@@ -109,6 +122,10 @@ class KafkaTopic:
         """The connector options for publishing."""
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
 
+    def _send(self, messages: DataFrame) -> None:
+        writer = messages.select("key", "value").write.format("kafka").mode("append")
+        writer.options(**self.writer_options()).save()
+
 
 def from_kafka_columns(records: DataFrame) -> DataFrame:
     """Rename and convert the columns of Spark's Kafka source to ``MESSAGE_SCHEMA``."""
@@ -224,16 +241,16 @@ class ArchivedTopic:
         size = segment_size(subscription.max_messages)
         copy = FolderTopic(self.spark, f"{subscription.checkpoint}/segments", self.name, size)
         copy.publish(_from_offsets(self.read(), subscription.start), "archive")
-        return copy.subscribe(subscription).select(*MESSAGE_COLUMNS)
+        return copy.subscribe(replace(subscription, start=None)).select(*MESSAGE_COLUMNS)
 
     def _own(self, messages: DataFrame) -> DataFrame:
         return messages.where(F.col("topic") == self.name).select(*MESSAGE_COLUMNS)
 
 
-def _from_offsets(messages: DataFrame, start: Mapping[int, int]) -> DataFrame:
+def _from_offsets(messages: DataFrame, start: DataFrame | None) -> DataFrame:
     """Leave out the messages below their partition's start offset."""
-    if not start:
+    if start is None:
         return messages
-    pairs = ", ".join(f"{partition:d}L, {offset:d}L" for partition, offset in start.items())
-    first = f"try_element_at(map({pairs}), partition_no)"
-    return messages.where(f"coalesce(offset_no >= {first}, true)")
+    points = broadcast_if_small(start.selectExpr("partition_no AS resumed", "resume_at"))
+    passed = F.expr("partition_no = resumed AND offset_no < resume_at")
+    return messages.join(points, passed, "left_anti")

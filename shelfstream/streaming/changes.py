@@ -48,7 +48,8 @@ def start_price_alerts(
             alerts.append(rows, batch.label)
 
         parsed = parse_items(accepted(batch.rows), ["RegularPrice"])
-        prices = parsed.select("key", *LOG_ORDER, "sent_at", positive("RegularPrice").alias("price"))
+        price = positive("RegularPrice").alias("price")
+        prices = parsed.select("key", *LOG_ORDER, "sent_at", price)
         _compare(prices.where("price IS NOT NULL"), alert, checkpoint, batch.label)
 
     return start_batches(messages, handle, checkpoint, trigger)

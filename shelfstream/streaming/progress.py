@@ -11,7 +11,6 @@ PROGRESS_SCHEMA = (
     "batch_id bigint, topic string, partition_no bigint, next_offset bigint,"
     " committed_at timestamp_ntz"
 )
-MAX_PARTITIONS = 100_000
 
 
 def batch_progress(messages: DataFrame, batch_id: int) -> DataFrame:
@@ -30,11 +29,3 @@ def resume_points(progress: DataFrame) -> DataFrame:
         .groupBy("topic", "partition_no")
         .agg(F.max_by("next_offset", "batch_id").alias("resume_at"))
     )
-
-
-def start_offsets(progress: DataFrame, topic: str) -> dict[int, int]:
-    """One topic's resume points, one number per partition, as a subscription takes them."""
-    points = resume_points(progress.where(F.col("topic") == topic)).head(MAX_PARTITIONS + 1)
-    if len(points) > MAX_PARTITIONS:
-        raise ValueError(f"Topic {topic} has more than {MAX_PARTITIONS} partitions.")
-    return {point.partition_no: point.resume_at for point in points}

@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfstream.catalog.documents import accepted, parse_items
+from shelfstream.functions.clock import period_number
 from shelfstream.operators.sequences import as_of_join
-from shelfstream.operators.skew import lookup_join
+from shelfstream.operators.skew import lookup_join, summary_join
 from shelfstream.sources.journal import Journal
 from shelfstream.sources.keyed_table import KeyedTable
 from shelfstream.streaming.batches import BACK_TO_BACK, Batch, start_batches, state_path
 from shelfstream.streaming.first_arrivals import first_arrivals_only
-from shelfstream.workspace import cached, materialize
+from shelfstream.workspace import materialize, materialize_measured
 
+_ITEM_KEY = "string(PRODUCTID) AS key"
 _UPDATE = ["update_id", "PRODUCTID", "depot", "quantity", "unit_cost"]
 _FROM_CATALOG = ["SKU", "name", "RegularPrice"]
 _CHANGE = ["update_id", "PRODUCTID", "changed_at"]
@@ -40,8 +42,8 @@ def start_update_enrichment(
     catalog = materialize(items.withColumn("found", F.lit(True)))
 
     def enrich(batch: Batch) -> None:
-        keyed = batch.rows.withColumn("key", F.col("PRODUCTID").cast("string"))
-        enriched = lookup_join(keyed, catalog, ["key"], "left").selectExpr(
+        keyed, measured = materialize_measured(batch.rows.selectExpr("*", _ITEM_KEY))
+        enriched = lookup_join(keyed, catalog, ["key"], "left", measured["rows"]).selectExpr(
             *_UPDATE, "coalesce(found, false) AS found", *_FROM_CATALOG
         )
         output.append(enriched, batch.label)
@@ -61,7 +63,9 @@ class UpdateMatcher:
     def __init__(self, spark: SparkSession, path: str, within: timedelta = timedelta(hours=1)):
         self._checkpoint = f"{path}/checkpoint"
         self._within = within
-        self._matches = KeyedTable(spark, f"{path}/matches", _CHANGE, _earliest_match, _MATCH_SCHEMA)
+        self._matches = KeyedTable(
+            spark, f"{path}/matches", _CHANGE, _earliest_match, _MATCH_SCHEMA
+        )
         self._sent = KeyedTable(
             spark,
             state_path(self._checkpoint, "sent"),
@@ -74,7 +78,7 @@ class UpdateMatcher:
         self, updates: DataFrame, messages: DataFrame, trigger: str = BACK_TO_BACK
     ) -> StreamingQuery:
         """Follow both streams with one query and one checkpoint."""
-        changes = updates.selectExpr(*_CHANGE, "string(PRODUCTID) AS key")
+        changes = updates.selectExpr(*_CHANGE, _ITEM_KEY)
         both = changes.unionByName(accepted(messages).select("key", "sent_at"), True)
         return start_batches(both, self._handle, self._checkpoint, trigger)
 
@@ -91,25 +95,27 @@ class UpdateMatcher:
         return self._matches.scan().selectExpr("*", status)
 
     def _handle(self, batch: Batch) -> None:
-        with cached(batch.rows) as rows:
-            new_changes = rows.where("sent_at IS NULL").select(*_CHANGE, "key")
-            new_times = rows.where("sent_at IS NOT NULL").select("key", "sent_at")
-            changes, times = new_changes, new_times
-            if batch.number > 0:
-                earlier = self._matches.scan().selectExpr(*_CHANGE, "string(PRODUCTID) AS key")
-                changes = changes.union(_for_keys_of(earlier, new_times))
-                times = times.union(_for_keys_of(self._sent.scan(), new_changes))
-            following = as_of_join(changes, times, ["key"], "changed_at", "sent_at", ahead=True)
-            in_time = F.col("sent_at") - F.col("changed_at") <= F.lit(self._within)
-            published_at = F.when(in_time, F.col("sent_at")).alias("published_at")
-            self._matches.save(following.select(*_CHANGE, published_at), batch.label)
-            self._sent.save(new_times, batch.label)
-
-
-def _for_keys_of(past: DataFrame, new: DataFrame) -> DataFrame:
-    """The rows of the past that concern a product which has new rows."""
-    concerned = lookup_join(past, new.select("key").distinct(), ["key"], "left_semi")
-    return materialize(concerned.select(*past.columns))
+        rows = materialize(batch.rows.distinct())
+        new_changes = rows.where("sent_at IS NULL").select(*_CHANGE, "key")
+        new_times = rows.where("sent_at IS NOT NULL").select("key", "sent_at")
+        changes, times = new_changes, new_times
+        if batch.number > 0:
+            earlier = self._matches.scan().selectExpr(*_CHANGE, _ITEM_KEY)
+            changes = changes.union(self._near(earlier, "changed_at", new_times, "sent_at"))
+            times = times.union(self._near(self._sent.scan(), "sent_at", new_changes, "changed_at"))
+        following = as_of_join(changes, times, ["key"], "changed_at", "sent_at", ahead=True)
+        in_time = F.col("sent_at") - F.col("changed_at") <= F.lit(self._within)
+        published_at = F.when(in_time, F.col("sent_at")).alias("published_at")
+        self._matches.save(following.select(*_CHANGE, published_at), batch.label)
+        self._sent.save(new_times, batch.label)
+
+    def _near(self, past: DataFrame, past_time: str, new: DataFrame, new_time: str) -> DataFrame:
+        """The rows of the past whose product has a new row in the same period or next to it."""
+        period = period_number(new_time, self._within)
+        touched = new.select("key", F.explode(F.sequence(period - 1, period + 1)).alias("period"))
+        placed = past.withColumn("period", period_number(past_time, self._within))
+        near = summary_join(placed, touched.distinct(), ["key", "period"], "left_semi")
+        return materialize(near.select(*past.columns))
 
 
 def _earliest_match(matches: DataFrame) -> DataFrame:

@@ -85,7 +85,8 @@ def text_lines(lines: list[dict]) -> dict[int, list[dict]]:
 def feed_records(lines: list[dict]) -> list[dict]:
     """Each record's line with its ``fields`` and its typed ``item``, in feed order."""
     records = [line for file in text_lines(lines).values() for line in file[1:]]
-    return [{**r, "fields": (fields := split_line(r["line"])), "item": typed(fields)} for r in records]
+    split = [{**record, "fields": split_line(record["line"])} for record in records]
+    return [{**record, "item": typed(record["fields"])} for record in split]
 
 
 def written_document(item: dict) -> dict:

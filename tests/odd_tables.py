@@ -25,16 +25,18 @@ IDS = [None, "", " ", "101 ", "0101", "A", "a", "é", "\U0001f600", "～", "-5",
 IDS += [str(n) for n in range(1, 40)]
 SKUS = [None, "", " ", "hub", "HUB", " hub", "hubs", "hu", "Éa", "éa", "\U0001f600a", "a", "b", "A"]
 SKUS += [f"sku-{n}" for n in range(25)]
-TEXTS = [None, None, "", " ", " padded ", "a, b", 'say "hi"', "back\\slash\\", "user_id", "#1", "\t"]
+TEXTS = [None, None, "", " ", " padded ", "a, b", 'say "hi"', "back\\slash\\"]
+TEXTS += ["user_id", "#1", "\t"]
 TEXTS += ["two\nlines", "cr\rlf\r\n", "né \U0001f600", " x ", "null", '"', "﻿mark"]
-NUMBERS = [None, 0.0, -0.0, -1.5, 0.8, 2.0, 4.0, 8.0, 12.5, 1e7, 1e-5, math.nan, math.inf, -math.inf]
+NUMBERS = [None, 0.0, -0.0, -1.5, 0.8, 2.0, 4.0, 8.0, 12.5, 1e7, 1e-5]
+NUMBERS += [math.nan, math.inf, -math.inf]
 DATES = [None, "", " ", "2024-03-19", "2024-03-20", " 2024-03-21 10:00", "2024-02-30", "2024-3-2"]
 DATES += ["soon", "2024-03-201", "0000-01-01"]
 CATEGORIES = ["Garden", "Garden > Patio", "garden>Patio > ", " > Toys", "A > B > A", ">", "Kitchen"]
 IMAGES = ["https://A.example/1.jpg", "HTTP://b.example?x", "http://", "ftp://c.example/2", "3.jpg"]
 OPTIONS = ["S", "s", "M", " L ", "Écru"]
-CELLS = ["", " ", '""', '" "', "plain", " pad\t", '"a, b"', ' " in " ', '"q\\"q"', '"b\\\\"', 'in"ch']
-CELLS += ["a\\b", '"a\\b"', "né \U0001f600", " x ", "#x", "user_id", "﻿x"]
+CELLS = ["", " ", '""', '" "', "plain", " pad\t", '"a, b"', ' " in " ', '"q\\"q"', '"b\\\\"']
+CELLS += ['in"ch', "a\\b", '"a\\b"', "né \U0001f600", " x ", "#x", "user_id", "﻿x"]
 NUMBER_CELLS = ["", "0", "1", "1", "+2", "-0", "007", '"1"', " 1 "]
 BAD_NUMBER_CELLS = ["n/a", "1.0", ".8", "0.8", "7.", "1e2", "2147483648", "-", ".", "0x10", '"1,5"']
 LABELS = [name.replace("_id", "ID") for name in FIELDS]
@@ -77,8 +79,8 @@ class _Draw(Random):
         by_type = {str: TEXTS, int: [None, 0, 0, 1, 1, 1, 2, -1], float: NUMBERS}
         item = {name: self.choice(by_type[kind]) for name, kind in FIELDS.items()}
         if self.random() < 0.6:
-            measures = ("weightInLbs", "lengthInInch", "widthInInch", "heightInInch", "RegularPrice")
-            item.update({name: self.randrange(1, 60) / 2 for name in measures})
+            usable = ("weightInLbs", "lengthInInch", "widthInInch", "heightInInch", "RegularPrice")
+            item.update({name: self.randrange(1, 60) / 2 for name in usable})
         return item | {
             "_id": self.id(),
             "type": self.choice([None, "", "simple", "variable", "variable", "variation"]),

@@ -59,7 +59,7 @@ def test_dangling_references_get_the_closest_sku(spark, data):
         lists = {n: models.entries(item[n]) for n in ("GroupedProducts", "Upsells", "CrossSells")}
         for field, words in {"Parent": [item["Parent"]], **lists}.items():
             for word in set(words) - skus - {None, ""}:
-                expected.append({"_id": item_id, "field": field, "reference": word, **closest(word)})
+                expected.append(dict(_id=item_id, field=field, reference=word, **closest(word)))
     assert_same_rows(quality.repair_dangling_references(spark, data.path), expected)
 
 
@@ -88,7 +88,8 @@ def test_substitutes_are_the_nearest_available_items(spark, data):
     expected = []
     for item_id in (key for key, item in items.items() if item["InStock"] == 0):
         reached = models.distances(upsells, item_id).items()
-        hops, nearest = min(((n, key) for key, n in reached if key in available), default=(None, None))
+        choices = [(n, key) for key, n in reached if key in available]
+        hops, nearest = min(choices, default=(None, None))
         expected.append({"_id": item_id, "substitute_id": nearest, "hops": hops})
     assert_same_rows(links.find_in_stock_substitutes(spark, data.path), expected)
 
@@ -143,7 +144,8 @@ def test_weights_are_predicted_by_least_squares(spark, data):
     expected = []
     for item in measured:
         imputed, predicted = not usable(item["weightInLbs"]), math.exp(fit @ terms(item))
-        weights = {"predicted_lbs": predicted, "shipping_lbs": predicted if imputed else item["weightInLbs"]}
+        shipping = predicted if imputed else item["weightInLbs"]
+        weights = {"predicted_lbs": predicted, "shipping_lbs": shipping}
         expected.append({"_id": item["_id"], "imputed": imputed, **weights})
     assert_same_rows(packages.impute_shipping_weight(spark, data.path), expected)
 
@@ -186,10 +188,17 @@ def test_size_classes_explain_most_of_the_spread(spark, data_root, scale):
 @pytest.mark.parametrize("sizes", [1, 8, 9, 12])
 def test_there_are_fewer_classes_only_for_fewer_sizes(spark, sizes):
     sides = [f"pow(10, id % {sizes}) AS {side}" for side in SIDES]
-    rows = spark.range(50).selectExpr("string(id) AS _id", "id AS row_id", "1D AS weightInLbs", *sides)
+    rows = spark.range(50).selectExpr("string(id) _id", "id row_id", "1D weightInLbs", *sides)
     assert packages.size_classes(rows).select("size_class").distinct().count() == min(sizes, 8)
 
 
+def test_far_outliers_do_not_cost_size_classes(spark):
+    length = "CASE id WHEN 0 THEN 1e300 WHEN 1 THEN 1e9 ELSE 1 + id / 1000 END AS lengthInInch"
+    others = (f"1D AS {name}" for name in ("weightInLbs", "widthInInch", "heightInInch"))
+    rows = spark.range(40).selectExpr("string(id) AS _id", "id AS row_id", length, *others)
+    assert packages.size_classes(rows).select("size_class").distinct().count() == 8
+
+
 def test_every_product_gets_a_role_and_a_department_seen_in_training(spark, data):
     expected = []
     for key, item in items_of(data).items():

@@ -60,7 +60,8 @@ def test_exports_bind_columns_by_header(spark, data):
         labels = [models.label_key(label) for label in header]
         for number, record in enumerate(records, 1):
             cells = dict(reversed(list(zip(labels, record + [""] * len(labels)))))
-            texts = [cells.get(models.label_key(n), "").replace("\x01", "\r") or None for n in NAMES]
+            found = [cells.get(models.label_key(name), "") for name in NAMES]
+            texts = [cell.replace("\x01", "\r") or None for cell in found]
             place = {"export_id": export["export_id"], "record_no": number}
             expected.append(place | models.typed(texts))
     assert_same_rows(landing.import_exports_by_header(spark, data.path), expected)
@@ -105,7 +106,9 @@ def test_audit_of_deliveries(spark, data):
             "misshapen": sum(len(record["fields"]) != 51 for record in records[file_id]),
             "missing_ids": ids.count(None),
             "distinct_ids": len(set(ids) - {None}),
-            "name_reused": any(f["file_name"] == file_name and f["file_id"] < file_id for f in files),
+            "name_reused": any(
+                    f["file_name"] == file_name and f["file_id"] < file_id for f in files
+                ),
         }
 
     assert_same_rows(deliveries.audit_feed_files(spark, data.path), [audit(**f) for f in files])
@@ -116,7 +119,7 @@ def test_fingerprints_of_files_longer_than_a_block(spark, monkeypatch, as_if_lar
     contents = {1: "habcdefg", 2: "H abc defg", 3: "hdefabcg", 4: "habcdefgg"}
     rows = [(file, n, line) for file, text in contents.items() for n, line in enumerate(text)]
     lines = spark.createDataFrame(rows, "file_id long, line_no long, line string")
-    found = {row.file_id: row.fingerprint for row in deliveries.content_fingerprints(lines).collect()}
+    found = dict(deliveries.content_fingerprints(lines).select("file_id", "fingerprint").collect())
     assert found[1] == found[2]
     assert len({found[1], found[3], found[4]}) == 3
 

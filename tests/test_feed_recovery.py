@@ -96,6 +96,7 @@ def test_reverting_restores_the_last_record_from_outside_repeated_files(spark, d
 
 def test_only_items_that_a_bad_file_still_spoils_are_restored(spark):
     old = ["header", "1,old", "2,old", "3,old", ",old"]
-    lines = lines_of(spark, old, ["header", "1,new", "2,new", ",new"], [*old, "4,"], ["h", "2,last"])
+    new = ["header", "1,new", "2,new", ",new"]
+    lines = lines_of(spark, old, new, [*old, "4,only here"], ["header", "2,last"])
     restored = recovery.records_to_restore(record_lines(lines), spark.sql("SELECT 2L AS file_id"))
     assert restored.select("overwritten_by", "file_id", "line").collect() == [(2, 1, "1,new")]

@@ -19,6 +19,7 @@ from shelfstream.functions.text import entries, utf8
 from shelfstream.sources.csv_files import export_csv, read_csv
 from tests import models
 
+UTF8_EDGES = b"a\x80\xa0\xbf\xc2\xe0\xed\xf0\xf4\xff"
 # Every example is a whole batch of rows, so a few Spark jobs cover thousands of cases.
 in_batches = settings(max_examples=10, deadline=None, database=None, derandomize=True)
 
@@ -63,18 +64,20 @@ def test_any_text_survives_an_export(spark, tmp_path_factory, texts):
 @given(rows=batches_of(st.tuples(st.none() | st.text(max_size=6), st.floats(allow_nan=False))))
 def test_decoding_undoes_encoding(spark, rows):
     df = spark.createDataFrame(rows, "text string, number double")
-    assert [row[0] for row in df.select(parse_object(encode(F.struct("*")), df.schema)).collect()] == rows
+    decoded = df.select(parse_object(encode(F.struct("*")), df.schema))
+    assert [row[0] for row in decoded.collect()] == rows
 
 
 @in_batches
-@given(values=batches_of(st.lists(st.sampled_from(b"a\x80\xa0\xbf\xc2\xe0\xed\xf0\xf4\xff")).map(bytes)))
+@given(values=batches_of(st.lists(st.sampled_from(UTF8_EDGES)).map(bytes)))
 def test_invalid_bytes_are_replaced_as_the_unicode_standard_advises(spark, values):
     decoded = spark.createDataFrame(zip(values), "value binary").select(utf8("value"))
     assert [row[0] for row in decoded.collect()] == [models.decoded(value) for value in values]
 
 
 def test_keys_that_are_no_utf8_are_accepted_decoded(spark):
-    messages = spark.createDataFrame([(b"\xff", b"\xe2_id"), (b"a", b"_i\x80d")], "key binary, value binary")
+    rows = [(b"\xff", b"\xe2_id"), (b"a", b"_i\x80d")]
+    messages = spark.createDataFrame(rows, "key binary, value binary")
     assert accepted(messages).collect() == [("�", "�_id")]
 
 
@@ -86,8 +89,9 @@ def test_the_declared_schemas():
 
 def test_a_record_becomes_exactly_this_message(spark):
     line = (
-        '45, variable ,mug-1,"Mug, 12\\"",1,0,visible,Short,Long é,2024-03-01,2024-03-09,taxable,low,'
-        "1,17,0,0,.8,10,n/a,3e0,1,Thanks,9.5,12,Kitchen > Cups,gift,bulky,a.jpg,2,30,mugs,a,b,c,d,Buy,"
+        '45, variable ,mug-1,"Mug, 12\\"",1,0,visible,Short,Long é,2024-03-01,2024-03-09,'
+        "taxable,low,1,17,0,0,.8,10,n/a,3e0,1,Thanks,9.5,12,Kitchen > Cups,gift,bulky,a.jpg,"
+        "2,30,mugs,a,b,c,d,Buy,"
         '4,Color,"Blue, Red",1,0,,,,,1,Guide,g.pdf,Extra,x.pdf'
     )
     message = item_messages(typed_records(spark.createDataFrame([(line,)], "line string"))).first()
@@ -95,9 +99,11 @@ def test_a_record_becomes_exactly_this_message(spark):
         "45",
         '{"_id":"45","type":"variable","SKU":"mug-1","name":"Mug, 12\\"","isPublished":1,'
         '"IsFeatured":0,"VisibilityInCatalog":"visible","ShortDescription":"Short",'
-        '"Description":"Long é","DateSalePriceStarts":"2024-03-01","DateSalePriceEnds":"2024-03-09",'
+        '"Description":"Long é",'
+        '"DateSalePriceStarts":"2024-03-01","DateSalePriceEnds":"2024-03-09",'
         '"TaxStatus":"taxable","TaxClass":"low","InStock":1,"IsBackordersAllowed":0,'
-        '"IsSoldIndividually":0,"isCustomerReviewsAllowed":1,"PurchaseNote":"Thanks","SalePrice":9.5,'
+        '"IsSoldIndividually":0,"isCustomerReviewsAllowed":1,'
+        '"PurchaseNote":"Thanks","SalePrice":9.5,'
         '"RegularPrice":12.0,"Categories":"Kitchen > Cups","Tags":"gift","ShippingClass":"bulky",'
         '"Images":"a.jpg","DownloadLimit":2,"DownloadExpiryDays":"30","Parent":"mugs",'
         '"GroupedProducts":"a","wpcomIsMarkdown":1,"download1Name":"Guide","download1URL":"g.pdf",'
@@ -152,4 +158,5 @@ def test_csv_files_bind_by_position_and_tolerate_bad_lines(spark, tmp_path):
 def test_header_labels_can_be_insisted_on(spark, tmp_path):
     (tmp_path / "feed.csv").write_text("n,k,q,w\na,1,2,3\n")
     with pytest.raises(Exception, match="header does not conform"):
-        read_csv(spark, str(tmp_path), StructType.fromDDL(CSV_SCHEMA), enforceSchema=False).collect()
+        schema = StructType.fromDDL(CSV_SCHEMA)
+        read_csv(spark, str(tmp_path), schema, enforceSchema=False).collect()

@@ -22,7 +22,10 @@ from shelfstream.operators.spelling import closest_words
 from tests import models
 from tests.support import assert_same_rows, plan_of, rows_of, settings
 
-SHUFFLE_AS_PLANNED = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+SHUFFLE_AS_PLANNED = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 
 def largest_task_share(df) -> float:
@@ -42,7 +45,8 @@ def test_nesting_appends_structs_and_flattening_undoes_it(spark):
     assert nested.schema.simpleString() == (
         "struct<e:string,outer:struct<inner:struct<c.d:double,b:int>>,single:struct<a:int>>"
     )
-    assert to_messages(nested, "e").first().value == '{"e":"x","outer":{"inner":{}},"single":{"a":1}}'
+    message = to_messages(nested, "e").first()
+    assert message.value == '{"e":"x","outer":{"inner":{}},"single":{"a":1}}'
     assert flatten(nested).first().asDict() == flat.first().asDict()
 
 
@@ -52,7 +56,8 @@ def test_presence_flags_take_empty_text_and_nan_for_values(spark):
 
 
 def test_messages_round_trip_under_a_key_cast_to_text(spark):
-    rows = spark.createDataFrame([(1 << 40, "a", [1, None])], "id long, value string, list array<int>")
+    schema = "id long, value string, list array<int>"
+    rows = spark.createDataFrame([(1 << 40, "a", [1, None])], schema)
     sent = to_messages(rows, "id").selectExpr("binary(key) AS key", "binary(value) AS value")
     assert parse_payload(decode(sent), rows.schema).first() == (str(1 << 40), *rows.first())
 
@@ -100,6 +105,15 @@ def test_a_scan_shares_a_hot_key_among_tasks(spark, lopsided):
         assert largest_task_share(running(lopsided, ["k"], ["id"], place=row_number())) < 0.25
 
 
+def test_many_hot_keys_are_sliced_among_cold_ones(spark, as_if_large):
+    df = spark.range(2000).selectExpr("IF(id % 5 = 0, id, id % 12) AS k", "id")
+    with settings(spark, {"spark.sql.shuffle.partitions": "64"}):
+        assert len(skew.sample_hot_keys(df, "struct(k AS key_hash)")) == 12
+        numbered = rows_of(running(df, ["k"], ["id"], place=row_number()))
+    plain = F.row_number().over(Window.partitionBy("k").orderBy("id"))
+    assert_same_rows(df.withColumn("place", plain), numbered)
+
+
 def test_even_keys_are_not_sliced_or_salted(spark):
     even = spark.range(100_000).selectExpr("id % 5000 AS k", "id")
     assert "_slice" not in plan_of(Timeline(even, ["k"], ["id"]).scan(even, place=row_number()))
@@ -135,7 +149,9 @@ def test_only_sides_that_measure_small_are_broadcast(spark):
             assert ("Broadcast" in plan_of(joined)) == expected
 
 
-@pytest.mark.parametrize("ahead, expected", [(False, [None, "b", "b", "c"]), (True, [*"aac", None])])
+@pytest.mark.parametrize(
+    "ahead, expected", [(False, [None, "b", "b", "c"]), (True, ["a", "a", "c", None])]
+)
 def test_as_of_join_includes_equal_times_and_matches_no_null(spark, ahead, expected):
     asked = [("k", 4), ("k", 5), ("k", 6), ("k", 10), ("k", None), (None, 5), ("other", 5)]
     known = [("k", 5, "b"), ("k", 5, "a"), ("k", 9, "c"), (None, 5, "x"), ("k", None, "y")]
@@ -223,7 +239,8 @@ def test_shortest_paths(edges):
 def test_nearest_goals(spark, edges):
     neighbors, goals, expected = neighbors_of(EDGES), {3, 4, 5, 170, 310, 311, 424, 425}, []
     for node in neighbors.keys() - goals:
-        found = [(n, goal) for goal, n in models.distances(neighbors, node).items() if goal in goals]
+        reached = models.distances(neighbors, node)
+        found = [(hops, goal) for goal, hops in reached.items() if goal in goals]
         if found:
             expected.append({"node": node, "goal": min(found)[1], "hops": min(found)[0]})
     nearest = graph.nearest_goals(edges, spark.createDataFrame(zip(goals), "node long"))

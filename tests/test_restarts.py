@@ -21,7 +21,7 @@ from shelfstream.sources.document_table import DocumentTable
 from shelfstream.sources.files import Folder
 from shelfstream.sources.journal import Journal
 from shelfstream.streaming.holds import VariationGate
-from shelfstream.streaming.progress import start_offsets
+from shelfstream.streaming.progress import resume_points
 from tests import models
 from tests.support import DataFolder, assert_same_rows, rows_of
 
@@ -69,8 +69,9 @@ def arriving(source: DataFolder, target: Path, orders: dict[str, list[str]]):
             if order:
                 table = table.sort_by([(column, "ascending") for column in order])
             size = len(table) // WAVES + 1
-            (target / f"{name}.parquet").mkdir(exist_ok=True)
-            pq.write_table(table.slice(wave * size, size), target / f"{name}.parquet/{wave}.parquet")
+            files = target / f"{name}.parquet"
+            files.mkdir(exist_ok=True)
+            pq.write_table(table.slice(wave * size, size), files / f"{wave}.parquet")
         yield folder
 
 
@@ -121,7 +122,11 @@ def test_waves_restarts_and_failures_change_nothing(spark, odd, tmp_path, monkey
 
 @pytest.mark.parametrize(
     "job",
-    [loading.load_item_topic, loading.load_resume_from_checkpoint, loading.rebuild_table_from_topic],
+    [
+        loading.load_item_topic,
+        loading.load_resume_from_checkpoint,
+        loading.rebuild_table_from_topic,
+    ],
     ids=lambda job: job.__name__,
 )
 def test_a_cap_on_batches_changes_nothing(spark, odd, tmp_path, job):
@@ -166,7 +171,8 @@ def test_a_resumed_load_records_its_new_progress(spark, shop, tmp_path):
     loading.load_resume_from_checkpoint(spark, shop.path, max_messages=1000, output=str(tmp_path))
     partitions = models.grouped(models.item_topic(shop.rows("topic_messages")), "partition_no")
     ends = {n: max(m["offset_no"] for m in messages) + 1 for n, messages in partitions.items()}
-    assert start_offsets(Journal(spark, f"{tmp_path}/progress").read(), "itemDetail") == ends
+    points = resume_points(Journal(spark, f"{tmp_path}/progress").read())
+    assert dict(points.select("partition_no", "resume_at").collect()) == ends
 
 
 def test_no_variation_is_let_through_before_its_parent(spark, odd, tmp_path):
@@ -178,7 +184,9 @@ def test_no_variation_is_let_through_before_its_parent(spark, odd, tmp_path):
 
 
 def test_a_withdrawn_price_leaves_no_trace_in_the_mean(spark, tmp_path):
-    schema = "row_id long, _id string, RegularPrice double, type string, isPublished int, InStock int"
+    schema = (
+        "row_id long, _id string, RegularPrice double, type string, isPublished int, InStock int"
+    )
     waves = [[(1, "a", 0.1), (2, "b", 1e308), (3, "c", 5e-324)], [(4, "b", 0.3), (5, "c", None)]]
     for wave in waves:
         rows = spark.createDataFrame([(*row, "simple", 1, 1) for row in wave], schema)

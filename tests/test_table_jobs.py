@@ -84,16 +84,19 @@ def holds(typed, original) -> bool:
 
 def test_migration_keeps_every_member_of_every_document(spark, data):
     table = data.sql(equivalent_sql()["insert_documents"]).to_pylist()
-    typed = {row.pop("key"): row for row in rows_of(writes.migrate_to_inferred_schema(spark, data.path))}
+    migrated = writes.migrate_to_inferred_schema(spark, data.path)
+    typed = {row.pop("key"): row for row in rows_of(migrated)}
     assert len(typed) == len(table)
     for row in table:
         document = models.json_object(row["value"])
-        assert holds(typed[row["key"]], {"_unparsed": row["value"]} if document is None else document)
+        members = {"_unparsed": row["value"]} if document is None else document
+        assert holds(typed[row["key"]], members)
 
 
 def test_inferred_types_and_names(spark):
     values = [
-        '{"n": 1, "x": 1, "mixed": 1, "Key": "k", "list": [{"a b": 1.5}], "none": null, "empty": {}}',
+        '{"n": 1, "x": 1, "mixed": 1, "Key": "k", "list": [{"a b": 1.5}],'
+        ' "none": null, "empty": {}}',
         '{"n": 2, "x": 2.5, "mixed": "one", "N": true}',
     ]
     typed = to_typed_table(spark.createDataFrame(zip("ab", values), "key string, value string"))
@@ -118,7 +121,7 @@ def test_members_beyond_the_column_limit_are_kept_as_json(spark):
     assert_same_rows(
         typed,
         [
-            {"key": str(n), "common": n, "_other_members": f'{{"rare{n}":[{n}]}}', "_unparsed": None}
+            dict(key=str(n), common=n, _other_members=f'{{"rare{n}":[{n}]}}', _unparsed=None)
             for n in range(3)
         ],
     )

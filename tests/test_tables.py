@@ -96,11 +96,12 @@ def test_many_saves_are_folded_without_counting_any_twice(spark, counters, monke
         assert len(counters.journal.live()) <= 4
     counters.save(ones, "batch-0")
     assert dict(counters.scan().collect()) == {"a": 11, None: 11}
-    assert dict(counters.lookup(ones.where("k IS NULL"), without="batch-10").collect()) == {None: 10}
+    before_the_last = counters.lookup(ones.where("k IS NULL"), without="batch-10")
+    assert dict(before_the_last.collect()) == {None: 10}
 
 
 @pytest.mark.parametrize("large", [False, True])
-def test_few_changes_spare_the_rest_of_a_large_table_the_shuffle(spark, counters, monkeypatch, large):
+def test_few_changes_spare_a_large_table_the_shuffle(spark, counters, monkeypatch, large):
     monkeypatch.setattr(keyed_table, "LARGE_COMMIT_BYTES", 0 if large else 1 << 30)
     counters.save(spark.sql("SELECT explode(array('a', 'b', NULL)) AS k, 1L AS n"))
     counters.save(spark.sql("SELECT explode(array('b', 'c', NULL)) AS k, 2L AS n"))
