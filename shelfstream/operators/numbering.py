@@ -1,4 +1,4 @@
-"""Number the rows of a micro-batch in the order in which they stand in its files."""
+"""Number rows in the order in which they stand in their files."""
 
 from __future__ import annotations
 
@@ -8,44 +8,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfstream.operators.ordered import Scan, Timeline, previous
+from shelfstream.operators.skew import broadcast_if_small
 from shelfstream.workspace import materialize_measured
 
-# A split is joined back by its file name and offset, a few hundred bytes at most.
-_MAX_BROADCAST_SPLITS = 500_000
-
 
 def number_rows(
     rows: DataFrame, file: Sequence[str], split: str, skip_header: bool = False
 ) -> DataFrame:
-    """Add ``sequence_no``, which counts from 0 without gaps, and leave the rows where they are.
+    """Add ``sequence_no``, which counts from 0 without gaps, to rows that come straight from files.
 
     The columns in ``file`` name and order the files, and ``split`` orders the pieces that one
     file is read in. ``skip_header`` drops the first row of every file.
 
-    One pass counts the rows of each split and a second adds to each row the rows before its
-    split. Both passes must see the same rows in the same tasks, which holds for rows read
-    from files.
+    Nothing is sorted: a row's number is its place in its split plus the rows of all splits before.
+    The files are read only once, so one that changes meanwhile cannot shift the numbers.
     """
-    placed = rows.withColumn("_row", F.monotonically_increasing_id())
     place = [*file, split]
-    splits, measured = materialize_measured(
-        placed.groupBy(*place).agg(F.min("_row").alias("_first"), F.count("*").alias("_size"))
+    placed, measured = materialize_measured(
+        rows.withColumn("_row", F.monotonically_increasing_id()),
+        splits=F.approx_count_distinct(F.xxhash64(*place)),
     )
-    timeline = Timeline(splits, [], place, measured["rows"])
+    splits = placed.groupBy(*place).agg(F.expr("min(_row) AS _first"), F.expr("count(*) AS _size"))
+    timeline = Timeline(splits, [], place, measured["splits"])
     if skip_header:
-        splits = timeline.scan(splits, _previous=previous(*file))
-        header = (~F.col("_previous").eqNullSafe(F.struct(*file))).cast("int")
-        splits = splits.select(
-            *place,
-            (F.col("_first") + header).alias("_first"),
-            (F.col("_size") - header).alias("_size"),
+        opens_file = ~F.col("_previous").eqNullSafe(F.struct(*file))
+        splits = (
+            timeline.scan(splits, _previous=previous(*file))
+            .withColumn("_header", opens_file.cast("int"))
+            .withColumns({"_first": F.expr("_first + _header"), "_size": F.expr("_size - _header")})
         )
     starts = timeline.scan(splits, _before=Scan(F.col("_size"), F.sum))
-    if measured["rows"] <= _MAX_BROADCAST_SPLITS:
-        starts = F.broadcast(starts)
     return (
-        placed.join(starts, place)
+        placed.join(broadcast_if_small(starts), place)
         .where("_row >= _first")
-        .withColumn("sequence_no", F.expr("coalesce(_before, 0) + _row - _first"))
-        .drop("_row", "_first", "_size", "_before")
+        .select(*rows.columns, F.expr("coalesce(_before, 0) + _row - _first AS sequence_no"))
     )

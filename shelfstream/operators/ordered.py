@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from shelfstream.functions.text import quoted
-from shelfstream.operators.skew import PICKS_PER_SLICE, key_hash_sql, sample_hot_keys
+from shelfstream.operators.skew import PICK_FORMAT, PICKS_PER_SLICE, key_hash_sql, sample_hot_keys
 
 
 @dataclass(frozen=True)
@@ -71,7 +71,7 @@ class Timeline:
     """The order of each key's rows, and where the hot keys of ``df`` are to be cut.
 
     ``order`` is ascending with nulls first and should tell the rows of a key apart. Without
-    ``keys`` all rows form one sequence. ``size`` is an upper bound on the rows, if one is known.
+    ``keys`` all rows form one sequence. ``size`` is the number of rows, if it is roughly known.
     """
 
     def __init__(
@@ -104,7 +104,8 @@ class Timeline:
         """
         rows = df.selectExpr("*", f"{self._position} AS _position", "0 AS _slice")
         cut_type = ArrayType(rows.schema["_position"].dataType)
-        rows = rows.withColumn("_cuts", F.from_json(F.lit(json.dumps(self._cuts)), cut_type))
+        cuts = F.from_json(F.lit(json.dumps(self._cuts)), cut_type, PICK_FORMAT)
+        rows = rows.withColumn("_cuts", cuts)
         for bit in reversed(range(len(self._cuts).bit_length())):
             step = 1 << bit
             passed = f"get(_cuts, _slice + {step - 1}) <= _position"

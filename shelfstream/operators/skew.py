@@ -21,6 +21,12 @@ SLICE_ROWS_SETTING = "spark.shelfstream.sliceRows"
 BROADCAST_BYTES_SETTING = "spark.shelfstream.broadcastBytes"
 
 PICKS_PER_SLICE = 4
+# Picks travel as JSON, which by default would cut their times to milliseconds.
+PICK_FORMAT = {
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+}
+
 _MIN_SLICE_ROWS = 8192
 _MIN_PICKS, _MAX_PICKS = 1024, 65536
 _DEFAULT_BROADCAST_BYTES = 64 << 20
@@ -67,7 +73,7 @@ def sample_hot_keys(df: DataFrame, pick_sql: str, size: int | None = None) -> di
         .selectExpr(f"{pick_sql} AS pick", "rand(2) AS draw")
         .orderBy("draw")
         .limit(limit)
-        .selectExpr("to_json(sort_array(collect_list(pick)))")
+        .select(F.to_json(F.expr("sort_array(collect_list(pick))"), PICK_FORMAT))
     )
     by_key = defaultdict(list)
     for pick in json.loads(sample.first()[0]):

@@ -29,9 +29,10 @@ def ingest_catalog_end_to_end(
 
     Returns one row per item id with the published fields of its last record, flat.
     """
-    feed = FeedReplay(read_table(spark, data_dir, "feed_lines"))
+    output = output or new_workspace(spark, "ingest")
+    feed = FeedReplay(read_table(spark, data_dir, "feed_lines"), f"{output}/feed")
     feed.deliver()
-    settings = _settings(feed, output or new_workspace(spark, "ingest"), AVAILABLE_NOW)
+    settings = _settings(feed, output, AVAILABLE_NOW)
     table = DocumentTable.create(spark, settings.table)
     with tuned_for_small_files(spark):
         for job in ("pro", "con"):
@@ -58,7 +59,7 @@ def measure_live_freshness(
     deliveries = _in_waves(read_table(spark, data_dir, "feed_files"), waves)
     lines = read_table(spark, data_dir, "feed_lines")
     # A watched folder ignores a name that it has seen, so each delivery gets a name of its own.
-    feed = FeedReplay(lines, deliveries.drop("file_name"))
+    feed = FeedReplay(lines, f"{output}/feed", deliveries.drop("file_name"))
     settings = _settings(feed, output, trigger, progress=f"{output}/progress")
     DocumentTable.create(spark, settings.table)
 

@@ -33,7 +33,7 @@ def publish_item_feed(spark: SparkSession, data_dir: str, output: str | None = N
     Returns the topic: each record's id as ``key`` and its nested JSON document as ``value``.
     """
     output = output or new_workspace(spark, "publish")
-    feed = FeedReplay(read_table(spark, data_dir, "feed_lines"))
+    feed = FeedReplay(read_table(spark, data_dir, "feed_lines"), f"{output}/feed")
     feed.deliver()
     topic = FolderTopic(spark, f"{output}/topic", ITEM_TOPIC)
     _publish_waiting_files(spark, feed, topic, output)
@@ -53,7 +53,7 @@ def publish_resume_after_stop(
     """
     output = output or new_workspace(spark, "publish")
     deliveries = read_table(spark, data_dir, "feed_files")
-    feed = FeedReplay(read_table(spark, data_dir, "feed_lines"), deliveries)
+    feed = FeedReplay(read_table(spark, data_dir, "feed_lines"), f"{output}/feed", deliveries)
     topic = FolderTopic(spark, f"{output}/topic", ITEM_TOPIC)
     early = F.col("landed_at") < moment(stopped_at)
 

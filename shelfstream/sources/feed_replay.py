@@ -23,7 +23,7 @@ from shelfstream.functions.csv_text import is_blank
 from shelfstream.operators.latest import latest
 from shelfstream.operators.skew import lookup_join, measure_for_broadcast
 from shelfstream.sources.files import Folder
-from shelfstream.workspace import materialize, new_workspace
+from shelfstream.workspace import materialize
 
 LINES_PER_PART = 50_000
 
@@ -31,7 +31,7 @@ Batches = Iterable[pa.RecordBatch]
 
 
 class FeedReplay:
-    """A new, empty folder into which the deliveries of an archive can be played.
+    """A ``folder``, new or empty, into which the deliveries of an archive can be played.
 
     ``deliveries`` lists the files to play by ``file_id``; by default it is all of them. Files with
     the same ``file_name`` share their name in the folder. Without that column every file gets a
@@ -44,12 +44,15 @@ class FeedReplay:
     def __init__(
         self,
         lines: DataFrame,
+        folder: str,
         deliveries: DataFrame | None = None,
         lines_per_part: int = LINES_PER_PART,
     ):
-        folder = Folder(lines.sparkSession, new_workspace(lines.sparkSession, "feed"))
-        folder.create()
-        self.folder = folder.path
+        target = Folder(lines.sparkSession, folder)
+        if target.names():
+            raise FileExistsError(f"A replay could overwrite the files in {target.path}.")
+        target.create()
+        self.folder = target.path
         self._lines = lines
         files = _plan_files(lines, deliveries, lines_per_part)
         self._files, self._few_files = measure_for_broadcast(files)

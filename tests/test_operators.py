@@ -105,6 +105,12 @@ def test_a_scan_shares_a_hot_key_among_tasks(spark, lopsided):
         assert largest_task_share(running(lopsided, ["k"], ["id"], place=row_number())) < 0.25
 
 
+def test_a_hot_key_is_shared_even_if_all_its_rows_have_one_time(spark, lopsided):
+    timed = lopsided.withColumn("at", F.expr("TIMESTAMP_NTZ '2024-03-01 08:00:00.123456'"))
+    with settings(spark, SHUFFLE_AS_PLANNED):
+        assert largest_task_share(running(timed, ["k"], ["at", "id"], place=row_number())) < 0.25
+
+
 def test_many_hot_keys_are_sliced_among_cold_ones(spark, as_if_large):
     df = spark.range(2000).selectExpr("IF(id % 5 = 0, id, id % 12) AS k", "id")
     with settings(spark, {"spark.sql.shuffle.partitions": "64"}):

@@ -8,6 +8,8 @@ from datetime import datetime
 from decimal import Decimal
 from operator import itemgetter
 
+import pytest
+
 from shelfstream.plans.ingest import end_to_end, loading, publishing
 from shelfstream.sources.topics import FolderTopic
 from tests import models
@@ -20,6 +22,12 @@ def test_every_record_is_published_as_its_document(spark, data):
     assert_same_rows(with_members(publishing.publish_item_feed(spark, data.path)), expected)
 
 
+def test_an_archive_is_not_played_twice_into_one_output(spark, odd, tmp_path):
+    publishing.publish_item_feed(spark, odd.path, output=str(tmp_path))
+    with pytest.raises(FileExistsError):
+        publishing.publish_item_feed(spark, odd.path, output=str(tmp_path))
+
+
 def test_a_restart_publishes_only_new_file_names(spark, data):
     lines = models.grouped(data.rows("feed_lines"), "file_id")
     files = sorted(data.rows("feed_files"), key=itemgetter("file_id"))
