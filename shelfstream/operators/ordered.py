@@ -86,10 +86,15 @@ class Timeline:
             pick for picks in hot.values() for pick in picks[PICKS_PER_SLICE::PICKS_PER_SLICE]
         ]
 
+    @property
+    def is_sliced(self) -> bool:
+        """Whether any key is hot. A scan then reads its input twice."""
+        return bool(self._cuts)
+
     def scan(self, df: DataFrame, **scans: Scan) -> DataFrame:
         """Add one column per scan to ``df``: the sampled rows, or rows derived from them."""
         values = {name: scan.value for name, scan in scans.items()}
-        if not self._cuts:
+        if not self.is_sliced:
             return _windowed(df.withColumns(values), scans, self.keys, self.order)
         rows = self._with_slice(df).withColumns({**values, "_place": F.lit(0)})
         seeded = rows.unionByName(self._seeds(rows, scans), allowMissingColumns=True)

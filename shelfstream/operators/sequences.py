@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfstream.operators.ordered import Scan, Timeline, following, previous, row_number, running
+from shelfstream.workspace import materialize
 
 
 def as_of_join(
@@ -64,9 +65,10 @@ def runs(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -
     )
     before = F.col("_before")
     starts = numbered.where(before.isNull() | ~before[value].eqNullSafe(F.col(value)))
-    linked = timeline.scan(
-        starts.drop("_before"), _next=following(order[0], "_remaining"), run_no=row_number()
-    )
+    starts = starts.drop("_before")
+    if timeline.is_sliced:
+        starts = materialize(starts)
+    linked = timeline.scan(starts, _next=following(order[0], "_remaining"), run_no=row_number())
     return linked.select(
         *df.columns,
         "run_no",

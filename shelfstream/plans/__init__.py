@@ -9,10 +9,34 @@ Where SQL can state a job's result, a DuckDB query of the same name lies beside
 
 from __future__ import annotations
 
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
 from pathlib import Path
 
+from pyspark.sql import DataFrame
+
+_AREAS = ("ingest", "feed", "topic", "table", "catalog")
+
+
+def jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job, under its name."""
+    found = {}
+    for area in _AREAS:
+        package = importlib.import_module(f"{__name__}.{area}")
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            members = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
+            found.update({name: job for name, job in members if _is_job(job, module.name)})
+    return found
+
 
 def equivalent_sql() -> dict[str, str]:
     """The DuckDB query for each job that has one, under the job's name."""
     files = sorted(Path(__file__).parent.glob("*/*.sql"))
     return {file.stem: file.read_text(encoding="utf-8") for file in files}
+
+
+def _is_job(function: Callable, module: str) -> bool:
+    public = function.__module__ == module and not function.__name__.startswith("_")
+    return public and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shelfstream.operators.latest import earliest
 from shelfstream.sources.keyed_table import KeyedTable, match_keys
 from shelfstream.streaming.batches import Batch, state_path
+from shelfstream.workspace import materialize
 
 
 def first_arrivals_only(
@@ -26,9 +27,9 @@ def first_arrivals_only(
         path = state_path(checkpoint, "seen")
         seen = KeyedTable(ids.sparkSession, path, keys, lambda rows: rows.distinct(), ids.schema)
         known = seen.lookup(ids, without=batch.label)
-        fresh = match_keys(earliest(batch.rows, keys, order), known, "left_anti")
+        fresh = materialize(match_keys(earliest(batch.rows, keys, order), known, "left_anti"))
         handle(batch._replace(rows=fresh))
-        seen.save(ids, batch.label)
+        seen.save(fresh.select(*keys), batch.label)
 
     return handle_first
 

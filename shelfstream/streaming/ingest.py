@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -12,7 +13,7 @@ from shelfstream.sources.document_table import DocumentTable
 from shelfstream.sources.journal import Journal
 from shelfstream.sources.topics import FolderTopic, KafkaTopic, Subscription, Topic, segment_size
 from shelfstream.streaming.batches import BACK_TO_BACK
-from shelfstream.streaming.load import start_loader
+from shelfstream.streaming.load import start_loader, start_strict_loader
 from shelfstream.streaming.publish import PUBLISH_TRIGGER, start_feed_publisher
 
 PAYLOADS = {"raw": None, "parsed": DOCUMENT_SCHEMA}
@@ -27,6 +28,7 @@ class IngestSettings:
         topic: The topic's name.
         topic_folder: The folder that holds the topic, unless ``kafka_servers`` is set.
         kafka_servers: Bootstrap servers of the brokers that hold the topic.
+        kafka_options: Further options for Spark's Kafka connector, such as those for security.
         table: The document table that the load job writes.
         checkpoints: A folder in which each job keeps a checkpoint of its own.
         publish_trigger: How often the publish job looks for files, or ``available-now``.
@@ -38,14 +40,18 @@ class IngestSettings:
         max_messages: The most messages in a load batch. A folder topic is written to suit it.
         create_table: Let the load job create a missing table instead of failing.
         payload: Whether a table created that way stores documents ``raw`` or ``parsed``.
+        deletes: Let a message without a value remove its key from the table.
         rejects: Where the load job puts item messages without a key.
         progress: Where the load job records the offsets that each batch reached.
+        dead_letters: Load only real item documents and put all other messages here. This cannot
+            be combined with ``deletes``, ``rejects`` or ``progress``.
     """
 
     feed_folder: str | None = None
     topic: str = ITEM_TOPIC
     topic_folder: str | None = None
     kafka_servers: str | None = None
+    kafka_options: Mapping[str, str] = field(default_factory=dict)
     table: str | None = None
     checkpoints: str
     publish_trigger: str = PUBLISH_TRIGGER
@@ -57,19 +63,23 @@ class IngestSettings:
     max_messages: int | None = 1000
     create_table: bool = False
     payload: str = "raw"
+    deletes: bool = False
     rejects: str | None = None
     progress: str | None = None
+    dead_letters: str | None = None
 
     def __post_init__(self) -> None:
         if (self.topic_folder is None) == (self.kafka_servers is None):
             raise ValueError("Set either topic_folder or kafka_servers.")
         if self.payload not in PAYLOADS:
             raise ValueError(f"The payload is one of {list(PAYLOADS)}, not {self.payload!r}.")
+        if self.dead_letters and (self.deletes or self.rejects or self.progress):
+            raise ValueError("dead_letters cannot be combined with deletes, rejects or progress.")
 
     def open_topic(self, spark: SparkSession) -> Topic:
         """The topic between the two jobs."""
         if self.kafka_servers is not None:
-            return KafkaTopic(spark, self.kafka_servers, self.topic)
+            return KafkaTopic(spark, self.kafka_servers, self.topic, options=self.kafka_options)
         return FolderTopic(spark, self.topic_folder, self.topic, segment_size(self.max_messages))
 
 
@@ -101,11 +111,19 @@ def _start_loading(spark: SparkSession, settings: IngestSettings) -> StreamingQu
         raise ValueError("The load job needs a table.")
     if settings.create_table and not DocumentTable.exists(spark, settings.table):
         DocumentTable.create(spark, settings.table, parsed_as=PAYLOADS[settings.payload])
+    topic, table = settings.open_topic(spark), DocumentTable(spark, settings.table)
+    subscription = Subscription(f"{settings.checkpoints}/load", settings.max_messages)
+    if settings.dead_letters is not None:
+        dead_letters = Journal(spark, settings.dead_letters)
+        return start_strict_loader(
+            topic, table, subscription, dead_letters, trigger=settings.load_trigger
+        )
     return start_loader(
-        settings.open_topic(spark),
-        DocumentTable(spark, settings.table),
-        Subscription(f"{settings.checkpoints}/load", settings.max_messages),
+        topic,
+        table,
+        subscription,
         trigger=settings.load_trigger,
+        deletes=settings.deletes,
         rejects=_journal(spark, settings.rejects),
         progress=_journal(spark, settings.progress),
     )

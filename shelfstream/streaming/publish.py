@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfstream.catalog.documents import item_messages
 from shelfstream.catalog.records import checked_records, typed_records
+from shelfstream.catalog.schema import KEPT_FIELDS
 from shelfstream.operators.messages import to_messages
 from shelfstream.operators.numbering import number_rows
 from shelfstream.sources.csv_files import watch_lines
@@ -90,4 +91,4 @@ def start_first_arrival_publisher(
         topic.publish(item_messages(items, keep=["offset_no"]), batch.label)
 
     handle = first_arrivals_only(send, ["_id"], ["row_id"], checkpoint)
-    return start_batches(item_rows, handle, checkpoint, trigger)
+    return start_batches(item_rows.selectExpr("row_id", *KEPT_FIELDS), handle, checkpoint, trigger)

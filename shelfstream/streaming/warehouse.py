@@ -16,7 +16,7 @@ from shelfstream.sources.journal import Journal
 from shelfstream.sources.keyed_table import KeyedTable
 from shelfstream.streaming.batches import BACK_TO_BACK, Batch, start_batches, state_path
 from shelfstream.streaming.first_arrivals import first_arrivals_only
-from shelfstream.workspace import materialize, materialize_measured
+from shelfstream.workspace import materialize
 
 _ITEM_KEY = "string(PRODUCTID) AS key"
 _UPDATE = ["update_id", "PRODUCTID", "depot", "quantity", "unit_cost"]
@@ -42,8 +42,8 @@ def start_update_enrichment(
     catalog = materialize(items.withColumn("found", F.lit(True)))
 
     def enrich(batch: Batch) -> None:
-        keyed, measured = materialize_measured(batch.rows.selectExpr("*", _ITEM_KEY))
-        enriched = lookup_join(keyed, catalog, ["key"], "left", measured["rows"]).selectExpr(
+        keyed = batch.rows.selectExpr("*", _ITEM_KEY)
+        enriched = lookup_join(keyed, catalog, ["key"], "left").selectExpr(
             *_UPDATE, "coalesce(found, false) AS found", *_FROM_CATALOG
         )
         output.append(enriched, batch.label)

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import importlib
-import pkgutil
-
 import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -14,17 +11,10 @@ from tests.support import assert_same_rows
 SQL = plans.equivalent_sql()
 
 
-def job_named(name: str):
-    found = pkgutil.walk_packages(plans.__path__, f"{plans.__name__}.")
-    modules = [importlib.import_module(module.name) for module in found]
-    (job,) = {getattr(module, name) for module in modules if hasattr(module, name)}
-    return job
-
-
 @pytest.mark.parametrize("name", SQL)
 def test_job_matches_its_sql(spark, data, name):
     expected = data.sql(SQL[name])
-    result = job_named(name)(spark, data.path)
+    result = plans.jobs()[name](spark, data.path)
     types = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
     assert result.schema.simpleString() == types.simpleString()
     assert_same_rows(result, expected.to_pylist())
