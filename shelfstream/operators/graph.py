@@ -108,7 +108,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
             )
         )
         merges.append((merged, size))
-        halfway = _relabel(edges, merged, "source", Salt(edges, ["source"], size))
+        # Relabeling makes many of a hub's edges equal, and a salt cannot part equal rows.
+        halfway = _relabel(edges, merged, "source", Salt(edges, ["source"], size)).distinct()
         contracted = _relabel(halfway, merged, "target", Salt(edges, ["target"], size))
         edges, measured = materialize_measured(_both_ways(contracted))
         if not measured["rows"]:

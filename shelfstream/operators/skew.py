@@ -8,6 +8,7 @@ how work is divided and never what the result is.
 from __future__ import annotations
 
 import json
+import re
 from collections import defaultdict
 from collections.abc import Sequence
 
@@ -31,6 +32,7 @@ _MIN_SLICE_ROWS = 8192
 _MIN_PICKS, _MAX_PICKS = 1024, 65536
 _DEFAULT_BROADCAST_BYTES = 64 << 20
 _ROW_OVERHEAD_BYTES = 32
+_UNHASHABLE = re.compile(r"\bmap<|\bvariant\b")
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -95,12 +97,23 @@ class Salt:
             by_parts[1 << (len(picks) // PICKS_PER_SLICE).bit_length()].append(f"{key}L")
         cases = [f"WHEN {key_hash} IN ({', '.join(hot)}) THEN {n}" for n, hot in by_parts.items()]
         self._parts = f"CASE {' '.join(cases)} ELSE 1 END"
+        while name in df.columns:
+            name += "_"
         self.columns = [name] if cases else []
         """What to join on besides the keys: the salt column, or nothing if no key is hot."""
 
     def split(self, df: DataFrame) -> DataFrame:
-        """Deal the rows to parts by their content, so that a retried task deals them alike."""
-        return self._add(df, f"int(pmod(xxhash64(*), {self._parts}))")
+        """Deal the rows to parts by their content, so that a retried task deals them alike.
+
+        Equal rows therefore stay together; where many are expected, make them distinct first.
+        """
+        if not self.columns:
+            return df
+        content = ", ".join(
+            f"string({quoted(name)})" if _UNHASHABLE.search(data_type) else quoted(name)
+            for name, data_type in df.dtypes
+        )
+        return self._add(df, f"int(pmod(xxhash64({content}), {self._parts}))")
 
     def copy(self, df: DataFrame) -> DataFrame:
         """Repeat each row once for every part of its key."""

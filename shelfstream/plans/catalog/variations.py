@@ -99,7 +99,7 @@ def missing_variations(item_rows: DataFrame) -> DataFrame:
         for slot, field in _OPTIONS.items()
     ]
     covers, _ = materialize_measured(
-        lookup_join(variations, sku_owners(offers), ["SKU"], size=measured["rows"])
+        lookup_join(variations.distinct(), sku_owners(offers), ["SKU"], size=measured["rows"])
         .selectExpr("_id", *supplied)
         .distinct()
     )
