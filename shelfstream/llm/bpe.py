@@ -41,6 +41,9 @@ class Vocabulary:
         for rank, token in enumerate(self.tokens[_BYTES:], _BYTES):
             self._halves[rank] = self._last_merge(token, rank)
             self._merged[self._halves[rank]] = rank
+        # The same merges as arrays, in the order of their ranks.
+        self._lefts, self._rights = np.array(list(self._merged), np.int64).reshape(-1, 2).T.copy()
+        self._merges = pd.Index(self._lefts * len(self.tokens) + self._rights)
 
         endings = {**{token: rank for rank, token in enumerate(self.tokens)}, b"": -1}
         for token in self.tokens:
@@ -70,6 +73,26 @@ class Vocabulary:
                 too_late, right = right + 1, self._halves[right][0]
         return False
 
+    def which_stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """:meth:`stay_apart` for many pairs at once; each distinct one is worked out once."""
+        size = len(self.tokens)
+        codes, pairs = pd.factorize(left.astype(np.int64) * size + right)
+        left, right = np.divmod(pairs, size)
+        apart, undecided = np.zeros(len(pairs), bool), np.arange(len(pairs))
+        too_late = np.full(len(pairs), size)
+        while len(undecided):
+            merge = self._merges.get_indexer(left * size + right)
+            unmerged = (merge < 0) | (merge + _BYTES >= too_late)
+            only_bytes = np.maximum(left, right) < _BYTES
+            apart[undecided[unmerged & only_bytes]] = True
+            go_on = np.flatnonzero(unmerged & ~only_bytes)
+            undecided, left, right = undecided[go_on], left[go_on], right[go_on]
+            undo_left, undone = left > right, np.maximum(left, right) - _BYTES
+            too_late = np.where(undo_left, left, right + 1)
+            left = np.where(undo_left, self._rights[undone], left)
+            right = np.where(undo_left, right, self._lefts[undone])
+        return apart[codes]
+
     def prepend(self, first_bytes: np.ndarray, endings: np.ndarray) -> np.ndarray:
         """Lengthen endings of tokens by a byte. -1 is the empty one; a whole token has its id."""
         return self._endings.get_indexer(endings * _BYTES + first_bytes)
@@ -153,19 +176,13 @@ class PrefixTree:
             ending, rest = self._vocabulary.prepend(self._byte[rest], ending), self._parent[rest]
             valid = ending < len(self._vocabulary.tokens)
             follows = np.flatnonzero(valid & (rest > 0))
-            valid[follows] = self._stay_apart(self._last_token[rest[follows]], ending[follows])
+            previous = self._last_token[rest[follows]]
+            valid[follows] = self._vocabulary.which_stay_apart(previous, ending[follows])
             found, before = prefixes[valid], rest[valid]
             self._last_token[found], self._before_token[found] = ending[valid], before
             self._n_tokens[found] = self._n_tokens[before] + 1
             prefixes, rest, ending = prefixes[~valid], rest[~valid], ending[~valid]
 
-    def _stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        size = len(self._vocabulary.tokens)
-        codes, pairs = pd.factorize(right * size + left)
-        rights, lefts = np.divmod(pairs, size)
-        verdicts = map(self._vocabulary.stay_apart, lefts.tolist(), rights.tolist())
-        return np.fromiter(verdicts, bool, len(pairs))[codes]
-
 
 def encode_texts(vocabulary: Vocabulary, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """The ids of UTF-8 texts, laid end to end, and the offsets of their borders."""
