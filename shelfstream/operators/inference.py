@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterable
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     DataType,
     DecimalType,
     DoubleType,
+    MapType,
     NullType,
     StringType,
     StructField,
@@ -20,71 +23,128 @@ from pyspark.sql.types import (
 )
 
 from shelfstream.functions.json_text import as_object
-from shelfstream.functions.text import quoted, text_array
 from shelfstream.operators.reshape import once
+from shelfstream.workspace import Iterations, materialize
 
-_OWN_COLUMNS = ["key", "_other_members", "_unparsed"]
-_MEMBERS = "CAST(document AS map<string,variant>)"
-_MAX_TYPE_LENGTH = 10_000
+MAX_COLUMNS = 10_000
+MAX_STRUCT_FIELDS = 500
+
+_OWN_COLUMNS = ["key", "_unparsed"]
 # A double holds every decimal number of this many digits.
 _DOUBLE_DIGITS = 15
 
+_Path = tuple[str | None, ...]
+"""The member names that lead to a value; None stands for any element of an array or map."""
 
-def infer_schema(documents: DataFrame, max_columns: int = 1000) -> StructType:
-    """A schema for the JSON objects in ``value``, from all of them; frequent members come first.
-
-    A member that occurs with types that have nothing in common becomes text. Only the
-    ``max_columns`` most frequent members are included, and none with a huge type of its own, such
-    as an object that uses ids as member names.
-    """
-    members = (
-        _parsed(documents)
-        .selectExpr(f"explode({_MEMBERS}) AS (name, member)")
-        .groupBy("name")
-        .agg(F.count("*").alias("documents"), F.schema_of_variant_agg("member").alias("type"))
-        .where(F.length("type") + F.length("name") <= _MAX_TYPE_LENGTH)
-        .orderBy(F.desc("documents"), "name")
-        .head(max_columns)
-    )
-    fields = ", ".join(f"{quoted(member.name)}: {member.type}" for member in members)
-    # Variant types are spelled like SQL types, but for this one word outside quoted names.
-    as_sql = re.sub(r"(`[^`]*`)|\bOBJECT<", lambda match: match[1] or "STRUCT< ", fields)
-    inferred = DataType.fromDDL(f"STRUCT< {as_sql}>")
-    return StructType([StructField(field.name, _storable(field.dataType)) for field in inferred])
 
+def infer_schema(
+    documents: DataFrame, max_columns: int = MAX_COLUMNS, max_struct_fields: int = MAX_STRUCT_FIELDS
+) -> StructType:
+    """A schema that covers every JSON object in ``value``; frequent members come first.
 
-def to_typed_table(documents: DataFrame, max_columns: int = 1000) -> DataFrame:
-    """Convert ``key`` and ``value`` rows to ``key`` and one typed column per inferred member.
+    A member that occurs with types that have nothing in common becomes text. A nested object that
+    is used with more than ``max_struct_fields`` names, such as ids, becomes a typed map. Nothing is
+    left out: if that still takes more than ``max_columns`` columns at all depths, it is an error.
 
-    Names are made safe for tables, and those that differ only in case get a number. Members that
-    have no column stay in ``_other_members`` as JSON, and a value that is no JSON object stays in
-    ``_unparsed``.
+    Each depth is summed up by aggregations, so the names of a map are never gathered in one place.
     """
-    schema = infer_schema(documents, max_columns)
-    names = text_array(schema.fieldNames())
-    others = F.map_filter(F.expr(_MEMBERS), lambda name, _: ~F.array_contains(names, name))
-    leftovers = [
-        F.nullif(F.to_json(others), F.lit("{}")).alias("_other_members"),
-        F.expr("IF(document IS NULL, value, NULL) AS _unparsed"),
-    ]
+    values = _parsed(documents).selectExpr("array() AS path", "document AS value")
+    found: dict[_Path, Row] = {}
+    loop = Iterations()
+    while True:
+        with loop.next():
+            level = materialize(_opened(values))
+            summary = materialize(_summary(level, max_struct_fields))
+        rows = summary.orderBy(F.desc("uses"), "path").head(max_columns + 1)
+        found |= {tuple(row.path): row for row in rows}
+        if len(found) - 1 > max_columns:
+            raise ValueError(f"The documents need more than max_columns = {max_columns} columns.")
+        if all(row.kind == "leaf" for row in rows):
+            break
+        # At most max_columns rows, as was just checked.
+        kinds = F.broadcast(summary.where("kind != 'leaf'").select("path", "kind"))
+        values = (
+            level.join(kinds, "path")
+            .selectExpr("path", "kind", "inline(coalesce(members, elements))")
+            .selectExpr("concat(path, array(IF(kind = 'struct', key, NULL))) AS path", "value")
+        )
+    inner = defaultdict(list)
+    for path in filter(None, found):
+        inner[path[:-1]].append(path)
+    return _type_at((), found, inner) if inner else StructType()
+
+
+def to_typed_table(
+    documents: DataFrame, max_columns: int = MAX_COLUMNS, max_struct_fields: int = MAX_STRUCT_FIELDS
+) -> DataFrame:
+    """Convert ``key`` and ``value`` rows to ``key`` and one column per member of the inferred schema.
+
+    Names are made safe for tables, and those that differ only in case get a number. A value that
+    is no JSON object stays in ``_unparsed``.
+    """
+    schema = infer_schema(documents, max_columns, max_struct_fields)
+    unparsed = F.expr("IF(document IS NULL, value, NULL) AS _unparsed")
     if not schema.fields:
-        return _parsed(documents).select("key", *leftovers)
+        return _parsed(documents).select("key", unparsed)
     typed = F.col("document").cast(schema).cast(_safely_named(schema, _OWN_COLUMNS))
-    converted = _parsed(documents).select("key", typed.alias("typed"), *leftovers)
-    return converted.select("key", "typed.*", *_OWN_COLUMNS[1:])
+    converted = _parsed(documents).select("key", typed.alias("typed"), unparsed)
+    return converted.select("key", "typed.*", "_unparsed")
 
 
 def _parsed(documents: DataFrame) -> DataFrame:
     return documents.select("*", once(as_object(F.col("value"))).alias("document"))
 
 
-def _storable(data_type: DataType) -> DataType:
-    """The type with text wherever values disagree, are always null or are always empty."""
-    if isinstance(data_type, StructType) and data_type.fields:
-        return StructType([StructField(f.name, _storable(f.dataType)) for f in data_type])
-    if isinstance(data_type, ArrayType):
-        return ArrayType(_storable(data_type.elementType))
-    if isinstance(data_type, (StructType, VariantType, NullType)):
+def _opened(values: DataFrame) -> DataFrame:
+    """Each value as the ``members`` of an object, the ``elements`` of an array, or a ``scalar``."""
+    unnamed = "element -> struct(string(NULL) AS key, element AS value)"
+    return values.selectExpr(
+        "CAST(path AS array<string>)",
+        "map_entries(try_cast(value AS map<string,variant>)) AS members",
+        f"transform(try_cast(value AS array<variant>), {unnamed}) AS elements",
+        "IF(members IS NULL AND elements IS NULL, value, NULL) AS scalar",
+    )
+
+
+def _summary(level: DataFrame, max_struct_fields: int) -> DataFrame:
+    """Per ``path``: its ``uses``, its ``kind``, and the ``type`` that it would have as a leaf."""
+    names = level.selectExpr("path", "explode(members.key)").distinct().groupBy("path").count()
+    kind = f"""CASE
+        WHEN scalars != 'VOID' OR (objects > 0) = (arrays > 0) THEN 'leaf'
+        WHEN arrays > 0 THEN 'array'
+        WHEN count IS NULL THEN 'leaf'
+        WHEN count > {max_struct_fields} AND size(path) > 0 THEN 'map'
+        ELSE 'struct'
+    END AS kind"""
+    return (
+        level.groupBy("path")
+        .agg(
+            F.expr("count(*) AS uses"),
+            F.expr("count(members) AS objects"),
+            F.expr("count(elements) AS arrays"),
+            F.expr("schema_of_variant_agg(scalar) AS scalars"),
+        )
+        .join(names, "path", "left")
+        .selectExpr("path", "uses", kind, "IF(objects + arrays = 0, scalars, 'STRING') AS type")
+    )
+
+
+def _type_at(path: _Path, found: dict[_Path, Row], inner: dict[_Path, list[_Path]]) -> DataType:
+    """The type of a path, with text wherever values disagree, are always null or always empty."""
+    parts = {part[-1]: _type_at(part, found, inner) for part in inner.get(path, ())}
+    if found[path].kind == "struct":
+        return StructType([StructField(name, data_type) for name, data_type in parts.items()])
+    if found[path].kind == "array":
+        return ArrayType(parts.get(None, StringType()))
+    if found[path].kind == "map":
+        return MapType(StringType(), parts[None])
+    return _scalar_type(found[path].type)
+
+
+@cache
+def _scalar_type(name: str) -> DataType:
+    data_type = DataType.fromDDL(name)
+    if isinstance(data_type, (VariantType, NullType)):
         return StringType()
     if isinstance(data_type, DecimalType) and data_type.precision <= _DOUBLE_DIGITS:
         return DoubleType()
@@ -95,6 +155,8 @@ def _safely_named(data_type: DataType, reserved: Iterable[str] = ()) -> DataType
     """The type with field names that are plain words and differ in more than case."""
     if isinstance(data_type, ArrayType):
         return ArrayType(_safely_named(data_type.elementType))
+    if isinstance(data_type, MapType):
+        return MapType(data_type.keyType, _safely_named(data_type.valueType))
     if not isinstance(data_type, StructType):
         return data_type
     taken, fields = set(reserved), []

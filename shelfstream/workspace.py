@@ -2,7 +2,7 @@
 
 Everything is written below ``spark.checkpoint.dir``, so losing an executor loses no data. A job's
 result is read lazily from there, so clearing the folder is left to its retention policy. Only
-streams, which would fill it without end, remove the steps of each batch themselves.
+streams and loops, which would fill it without end, remove the steps that they are done with.
 """
 
 from __future__ import annotations
@@ -10,8 +10,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from typing import Any
 
@@ -22,7 +22,7 @@ from shelfstream.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_own_steps: ContextVar[list[Folder] | None] = ContextVar("own_steps", default=None)
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -56,8 +56,8 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     path = new_workspace(df.sparkSession, "step")
     table = write_table(df, path)
-    if (steps := _own_steps.get()) is not None:
-        steps.append(Folder(df.sparkSession, path))
+    if (cleanup := _cleanup.get()) is not None:
+        cleanup.callback(Folder(df.sparkSession, path).remove)
     return table
 
 
@@ -69,17 +69,43 @@ def materialize_measured(df: DataFrame, **metrics: Column) -> tuple[DataFrame, d
     return table, observation.get
 
 
+def keep_at_hand(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for several uses, as cheaply as its lifetime allows.
+
+    Inside :func:`temporary_steps` the executors cache it until the end, and recompute lost blocks.
+    Elsewhere nothing would ever release a cache, so it is materialized.
+    """
+    cleanup = _cleanup.get()
+    return materialize(df) if cleanup is None else cleanup.enter_context(cached(df))
+
+
 @contextmanager
-def temporary_steps() -> Iterator[None]:
-    """On leaving, remove the steps that this thread materialized inside, and nothing else."""
-    steps: list[Folder] = []
-    token = _own_steps.set(steps)
-    try:
-        yield
-    finally:
-        _own_steps.reset(token)
-        for step in steps:
-            step.remove()
+def temporary_steps() -> Iterator[ExitStack]:
+    """On leaving, remove the steps that this thread materialized inside, and nothing else.
+
+    To remove them later instead, take them over with ``pop_all()`` on what is yielded.
+    """
+    with ExitStack() as cleanup:
+        token = _cleanup.set(cleanup)
+        try:
+            yield cleanup
+        finally:
+            _cleanup.reset(token)
+
+
+class Iterations:
+    """For a loop in which each iteration reads only what the one before it materialized."""
+
+    def __init__(self) -> None:
+        self._last_steps = ExitStack()
+
+    @contextmanager
+    def next(self) -> Iterator[None]:
+        """Run an iteration, and then remove the steps of the one before."""
+        with temporary_steps() as steps:
+            yield
+            self._last_steps.close()
+            self._last_steps = steps.pop_all()
 
 
 @contextmanager
@@ -90,3 +116,16 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         yield df
     finally:
         df.unpersist()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, wanted: Mapping[str, str]) -> Iterator[None]:
+    """For a while, apply those of the ``wanted`` settings that the session leaves open."""
+    changed = [name for name in wanted if spark.conf.get(name, None) is None]
+    for name in changed:
+        spark.conf.set(name, wanted[name])
+    try:
+        yield
+    finally:
+        for name in changed:
+            spark.conf.unset(name)
