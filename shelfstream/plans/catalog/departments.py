@@ -13,15 +13,15 @@ from pyspark.sql import functions as F
 
 from shelfstream.catalog.items import current_items
 from shelfstream.sources.datasets import read_table
-from shelfstream.workspace import materialize_measured, new_workspace, write_table
+from shelfstream.workspace import materialize, new_workspace, write_table
 
 logger = logging.getLogger(__name__)
 
 _TEXT_FIELDS = ["name", "ShortDescription", "Description"]
 
 # Every task gets a copy of the model, which has one weight per department and word bucket.
-_MAX_WEIGHTS = 1 << 24
-_MIN_BUCKETS, _MAX_BUCKETS = 1 << 6, 1 << 15
+WORD_BUCKETS = 1 << 15
+MAX_DEPARTMENTS = 1024
 
 # Most buckets stay empty, so heavier smoothing would drown the words of small departments.
 _SMOOTHING = 0.01
@@ -51,27 +51,28 @@ def labeled_texts(item_rows: DataFrame) -> DataFrame:
     )
 
 
-def predicted_departments(item_rows: DataFrame) -> DataFrame:
+def predicted_departments(
+    item_rows: DataFrame, max_departments: int = MAX_DEPARTMENTS
+) -> DataFrame:
     """Each item's ``predicted`` department and ``confidence``; null if nothing can be learned.
 
-    The model is naive Bayes over hashed words, trained in one pass.
+    The model is naive Bayes over words hashed to ``WORD_BUCKETS`` features, whatever the data's
+    size, and is trained in one pass. It takes 256 KiB per department, so more than
+    ``max_departments`` are an error.
     """
-    items, measured = materialize_measured(
-        labeled_texts(item_rows),
-        departments=F.expr("approx_count_distinct(IF(role = 'train', department, NULL))"),
-    )
+    items = materialize(labeled_texts(item_rows))
+    training = items.where("role = 'train'")
+    departments = training.select("department").distinct().count()
     known = ["_id", "role", "department"]
-    if not measured["departments"]:
+    if not departments:
         return items.selectExpr(*known, "string(NULL) AS predicted", "double(NULL) AS confidence")
-    buckets = min(_MAX_WEIGHTS // measured["departments"], _MAX_BUCKETS)
-    if buckets < _MIN_BUCKETS:
-        raise ValueError(f"About {measured['departments']} departments are too many to learn.")
+    if departments > max_departments:
+        raise ValueError(f"{departments} departments exceed max_departments = {max_departments}.")
 
-    training = items.where("role = 'train'")
     labels = StringIndexer(inputCol="department", outputCol="label").fit(training)
     model = Pipeline(
         stages=[
-            HashingTF(inputCol="words", outputCol="features", numFeatures=buckets),
+            HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS),
             NaiveBayes(smoothing=_SMOOTHING),
             IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels),
         ]
@@ -87,14 +88,17 @@ def holdout_accuracy(predictions: DataFrame) -> DataFrame:
 
 
 def predict_item_department(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    max_departments: int = MAX_DEPARTMENTS,
 ) -> DataFrame:
     """Propose a department for every product and write the proposals to a table.
 
     The accuracy on the holdout is logged and written beside them.
     """
     output = output or new_workspace(spark, "departments")
-    proposals = predicted_departments(read_table(spark, data_dir, "item_rows"))
+    proposals = predicted_departments(read_table(spark, data_dir, "item_rows"), max_departments)
     predictions = write_table(proposals, f"{output}/predictions")
     items, accuracy = write_table(holdout_accuracy(predictions), f"{output}/accuracy").first()
     logger.info("Department accuracy on %d holdout items: %s", items, accuracy)
