@@ -12,8 +12,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfstream.operators.skew import Salt, grid_join, lookup_join, tasks_for
-from shelfstream.workspace import cached, materialize, materialize_measured
+from shelfstream.operators.skew import Salt, grid_join, lookup_join, summary_join, tasks_for
+from shelfstream.workspace import Iterations, cached, materialize, materialize_measured
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -21,25 +21,27 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 
     The longest paths known are extended by *strides*. While paths stay sparse, all known paths
     serve as strides and the reach doubles, so a long chain takes few steps. Around hubs that
-    would multiply the work, and the strides stay short.
+    would multiply the work, and the strides stay short. Each step writes only its new paths.
     """
     direct = edges.where("source != target").withColumn("depth", F.lit(1))
-    paths, measured = materialize_measured(direct)
-    edge_count = open_ends = measured["rows"]
-    strides, stride, reach = paths, 1, 1
+    newest, measured = materialize_measured(direct)
+    edge_count = path_count = open_ends = measured["rows"]
+    paths, strides, stride, reach = newest, newest, 1, 1
     while open_ends:
-        if measured["rows"] <= reach * edge_count:
+        if path_count <= reach * edge_count:
             strides, stride = paths, reach
-        ends = paths.where(f"depth = {reach}").selectExpr("source", "target AS via")
+        ends = newest.where(f"depth = {reach}").selectExpr("source", "target AS via")
         onward = strides.selectExpr("source AS via", "target", f"depth + {reach} AS depth")
-        longer = grid_join(ends, onward, ["via"], measured["rows"]).where("source != target")
+        longer = grid_join(ends, onward, ["via"], path_count).where("source != target")
+        known = summary_join(paths, ends.select("source").distinct(), ["source"], "left_semi")
         reach += stride
-        paths, measured = materialize_measured(
-            paths.unionByName(longer.drop("via"))
-            .groupBy("source", "target")
-            .agg(F.expr("min(depth) AS depth")),
+        newest, measured = materialize_measured(
+            longer.groupBy("source", "target")
+            .agg(F.expr("min(depth) AS depth"))
+            .join(known, ["source", "target"], "left_anti"),
             open_ends=F.expr(f"count_if(depth = {reach})"),
         )
+        paths, path_count = paths.unionByName(newest), path_count + measured["rows"]
         open_ends = measured["open_ends"]
     return paths
 
@@ -61,18 +63,18 @@ def nearest_goals(edges: DataFrame, goals: DataFrame) -> DataFrame:
         "struct(node AS target, 0L AS length) AS only_exit",
     )
     offered = "IF(best IS NULL, NULL, struct(length + best.hops AS hops, best.goal))"
+    loop = Iterations()
     while True:
-        routes, measured = materialize_measured(
-            lookup_join(routes, nodes, ["target"], "left", measured["rows"]).selectExpr(
-                "source",
-                "coalesce(only_exit.target, target) AS target",
-                # Only a route that goes round a circle without a way out can outgrow the graph.
-                f"least(length + coalesce(only_exit.length, 0), {size}L) AS length",
-                f"least(found, {offered}) AS found",
-                f"NOT found <=> least(found, {offered}) AS improved",
-            ),
-            improved=F.expr("count_if(improved)"),
+        advanced = lookup_join(routes, nodes, ["target"], "left", measured["rows"]).selectExpr(
+            "source",
+            "coalesce(only_exit.target, target) AS target",
+            # Only a route that goes round a circle without a way out can outgrow the graph.
+            f"least(length + coalesce(only_exit.length, 0), {size}L) AS length",
+            f"least(found, {offered}) AS found",
+            f"NOT found <=> least(found, {offered}) AS improved",
         )
+        with loop.next():
+            routes, measured = materialize_measured(advanced, improved=F.expr("count_if(improved)"))
         nodes = (
             routes.groupBy("source")
             .agg(
@@ -142,16 +144,18 @@ def page_rank(
     arrived = edges.selectExpr("target AS source", "0D AS inflow", "0L AS in_links").limit(0)
     # Edges that are kept in the join's own order are neither shuffled nor sorted again.
     tasks = tasks_for(edges.sparkSession, measured["rows"])
+    loop = Iterations()
     with cached(shares.repartition(tasks, *on).sortWithinPartitions(*on)) as shares:
         for _ in range(iterations):
             share = f"({floor!r}D + {damping!r}D * coalesce(inflow, 0)) / out_links"
-            arrived, measured = materialize_measured(
-                shares.join(salt.copy(arrived), on, "left")
-                .groupBy("target")
-                .agg(F.expr(f"sum({share}) AS inflow"), F.expr("count(*) AS in_links"))
-                .withColumnRenamed("target", "source"),
-                passed=F.expr("coalesce(sum(inflow), 0)"),
-            )
+            with loop.next():
+                arrived, measured = materialize_measured(
+                    shares.join(salt.copy(arrived), on, "left")
+                    .groupBy("target")
+                    .agg(F.expr(f"sum({share}) AS inflow"), F.expr("count(*) AS in_links"))
+                    .withColumnRenamed("target", "source"),
+                    passed=F.expr("coalesce(sum(inflow), 0)"),
+                )
             floor = (1 - damping * measured["passed"]) / node_count
 
     return (

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfstream.operators.skew import broadcast_if_small, shuffle_partitions
+from shelfstream.operators.ordered import row_number, running
+from shelfstream.operators.skew import broadcast_if_small, lookup_join, shuffle_partitions
+from shelfstream.workspace import materialize
 
-# A pattern is a word with one letter left out: the ``blank`` where it stood, and the ``rest``.
-_WHOLE_WORD = -1
+# A pattern is a word with one letter left out: the ``blank`` where it stood, and the rest.
+_WHOLE_WORD = "-1"
 _WITHOUT_LETTER = "concat(substr(text, 1, blank), substr(text, blank + 2))"
 
 
@@ -19,40 +21,51 @@ def closest_words(unknown: DataFrame, known: DataFrame) -> DataFrame:
     The fewest edits win, then the smallest match.
 
     An unknown word asks for every pattern that a word one edit away would have. Each pattern that
-    is asked for keeps only its smallest known word, so the join never multiplies rows.
+    is asked for keeps only its smallest known word, so the join never multiplies rows. Patterns
+    travel as hashes and words as numbers, so what is shuffled is linear in a word's length.
     """
-    wrong_letter = f"struct(blank, {_WITHOUT_LETTER} AS rest)"
-    missing_letter = "struct(blank, text AS rest)"
-    surplus_letter = f"struct({_WHOLE_WORD} AS blank, {_WITHOUT_LETTER} AS rest)"
-    asked = _with_blanks(unknown, last="length(text)").selectExpr(
-        "word", f"inline(array({wrong_letter}, {missing_letter}, {surplus_letter}))"
+    both = unknown.selectExpr("word", "false AS known").union(known.selectExpr("word", "true"))
+    roles = F.expr("bool_or(known) AS known"), F.expr("bool_or(NOT known) AS asks")
+    words = materialize(both.dropna().groupBy("word").agg(*roles))
+    ranked = materialize(running(words, [], ["word"], rank=row_number()))
+
+    wrong_letter = _pattern("blank", _WITHOUT_LETTER)
+    missing_letter = _pattern("blank", "text")
+    surplus_letter = _pattern(_WHOLE_WORD, _WITHOUT_LETTER)
+    asked = materialize(
+        _with_blanks(ranked.where("asks"), "length(text)").selectExpr(
+            "rank", f"explode(array({wrong_letter}, {missing_letter}, {surplus_letter})) AS pattern"
+        )
     )
-    wanted = broadcast_if_small(asked.selectExpr("xxhash64(blank, rest) AS hash").distinct())
     best = (
-        _with_blanks(known, last="length(text) - 1")
-        .selectExpr("word", "blank", f"{_WITHOUT_LETTER} AS rest")
-        .withColumn("hash", F.xxhash64("blank", "rest"))
-        .join(wanted, "hash", "left_semi")
-        .groupBy("blank", "rest")
-        .agg(F.min("word").alias("match"))
+        _with_blanks(ranked.where("known"), "length(text) - 1")
+        .selectExpr("rank", f"{wrong_letter} AS pattern")
+        .join(broadcast_if_small(asked.select("pattern").distinct()), "pattern", "left_semi")
+        .groupBy("pattern")
+        .agg(F.min("rank").alias("match_rank"))
     )
-    edits = "int(lower(word) != lower(match)) AS edits"
+    pairs = materialize(asked.join(best, "pattern").select("rank", "match_rank").distinct())
+    matches = ranked.selectExpr("word AS match", "rank AS match_rank")
     return (
-        asked.join(broadcast_if_small(best), ["blank", "rest"])
+        lookup_join(pairs, matches, ["match_rank"])
+        .join(ranked, "rank")
+        .selectExpr("word", "match", "levenshtein(lower(word), lower(match), 1) AS edits")
+        .where("edits >= 0")
         .groupBy("word")
-        .agg(F.expr(f"min(struct({edits}, match)) AS closest"))
+        .agg(F.expr("min(struct(edits, match)) AS closest"))
         .select("word", "closest.match", "closest.edits")
     )
 
 
+def _pattern(blank: str, rest: str) -> str:
+    return f"xxhash64({blank}, {rest})"
+
+
 def _with_blanks(words: DataFrame, last: str) -> DataFrame:
-    """Each distinct word, as lower-cased ``text``, whole and with every blank up to ``last``."""
+    """Each word, as lower-cased ``text``, whole and with every blank up to ``last``."""
     # A fixed number of tasks, because few words grow into many rows.
-    tasks = shuffle_partitions(words.sparkSession)
     return (
-        words.select("word")
-        .distinct()
-        .repartition(tasks, F.xxhash64("word"))
-        .selectExpr("word", "lower(word) AS text")
+        words.repartition(shuffle_partitions(words.sparkSession), "rank")
+        .selectExpr("rank", "lower(word) AS text")
         .selectExpr("*", f"explode(sequence({_WHOLE_WORD}, {last})) AS blank")
     )

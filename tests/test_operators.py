@@ -19,6 +19,7 @@ from shelfstream.operators.ordered import Scan, Timeline, following, previous, r
 from shelfstream.operators.reshape import flatten, nest, presence_flags
 from shelfstream.operators.sequences import as_of_join, runs
 from shelfstream.operators.spelling import closest_words
+from shelfstream.plans.catalog.variations import missing_variations
 from tests import models
 from tests.support import assert_same_rows, plan_of, rows_of, settings
 
@@ -259,3 +260,40 @@ def test_connected_components(edges):
     assert sorted(sorted(row["node"] for row in rows) for rows in found.values()) == sorted(
         map(sorted, {frozenset(models.distances(neighbors, node)) for node in neighbors})
     )
+
+
+def test_long_words_are_matched_whole(spark):
+    word = "".join(Random(0).choices("abc", k=3000))
+    texts = ([word[:1500] + word[1501:], word[:-2]], [word])
+    frames = (spark.createDataFrame(zip(words), "word string") for words in texts)
+    assert closest_words(*frames).collect() == [(texts[0][0], word, 1)]
+
+
+@pytest.fixture
+def most_equal_rows_salted(monkeypatch) -> list[int]:
+    """For each salted join from now on, how many equal rows it would keep in one part."""
+    found, split = [], skew.Salt.split
+
+    def measured_split(salt, df):
+        found.append(df.groupBy(*df.columns).count().agg(F.max("count")).first()[0] or 0)
+        return split(salt, df)
+
+    monkeypatch.setattr(skew.Salt, "split", measured_split)
+    return found
+
+
+def test_a_hub_leaves_no_equal_edges_for_one_task(spark, most_equal_rows_salted):
+    hub = spark.range(1, 300).selectExpr("0L AS source", "id AS target")
+    assert graph.connected_components(hub).select("component").distinct().count() == 1
+    assert max(most_equal_rows_salted) == 1
+
+
+def test_equal_variations_of_one_parent_are_reduced_before_the_join(spark, most_equal_rows_salted):
+    items = spark.range(300).selectExpr(
+        *["id AS row_id", "string(id) AS _id", "string(id) AS SKU", "string(NULL) attribute2Values"],
+        "IF(id = 0, 'variable', 'variation') AS type",
+        "IF(id = 0, NULL, '0') AS Parent",
+        "IF(id = 0, 'red, blue', 'red') AS attribute1Values",
+    )
+    assert missing_variations(items).collect() == [("0", "blue", "")]
+    assert max(most_equal_rows_salted) == 1
