@@ -27,6 +27,16 @@ def as_object(text: Column) -> Column:
     return F.when(opens_object, F.try_parse_json(text))
 
 
+def members(text: Column) -> Column:
+    """The members of a valid JSON object, as a map of variants; null for any other text."""
+    return as_object(text).cast("map<string,variant>")
+
+
+def as_string(member: Column) -> Column:
+    """A variant's text if it is a JSON string, else null."""
+    return F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
+
+
 def skim(text: Column, names: Sequence[str] = ()) -> Column:
     """Read through a text, for :func:`found_object` and :func:`string_member` to look at.
 
@@ -43,8 +53,7 @@ def found_object(skimmed: Column) -> Column:
 
 def string_member(skimmed: Column, name: str) -> Column:
     """A member of a skimmed text if that was a valid object and the member is a JSON string."""
-    is_string = F.schema_of_variant(skimmed[name]) == "STRING"
-    return F.when(skimmed[_FAULT.name].isNull() & is_string, skimmed[name].cast("string"))
+    return F.when(skimmed[_FAULT.name].isNull(), as_string(skimmed[name]))
 
 
 def is_object(text: Column) -> Column:

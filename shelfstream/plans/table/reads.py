@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shelfstream.catalog.documents import parse_items
 from shelfstream.catalog.schema import ATTRIBUTES
-from shelfstream.functions.json_text import found_object, skim, string_member
+from shelfstream.functions.json_text import as_string, members
 from shelfstream.functions.text import entries, folded
 from shelfstream.operators.reshape import once
 from shelfstream.operators.skew import Salt, summary_join
@@ -16,20 +16,25 @@ from shelfstream.sources.datasets import read_table, stream_table
 from shelfstream.sources.journal import Journal
 from shelfstream.streaming.batches import AVAILABLE_NOW
 from shelfstream.streaming.warehouse import start_update_enrichment
-from shelfstream.workspace import new_workspace
+from shelfstream.workspace import materialize, new_workspace
 
 
 def with_shapes(documents: DataFrame) -> DataFrame:
     """Add ``is_object``, the inner ``doc_id``, the ``shape`` and how many have the ``same_shape``.
 
-    A shape is an object's sorted member names. All other values count as one shape.
+    A shape is an object's sorted member names. All other values count as one shape. Each value is
+    parsed once; the shapes are then counted from two narrow columns of the result.
     """
-    skimmed = F.col("skimmed")
-    names = "array_join(sort_array(array_distinct(json_object_keys(value))), ',')"
-    described = (
-        documents.select("key", "value", once(skim(F.col("value"), ["_id"])).alias("skimmed"))
-        .withColumns({"is_object": found_object(skimmed), "doc_id": string_member(skimmed, "_id")})
-        .selectExpr("* EXCEPT (skimmed)", f"IF(is_object, {names}, '') AS members")
+    parsed = F.col("parsed")
+    names = F.array_join(F.sort_array(F.map_keys(parsed)), ",")
+    described = materialize(
+        documents.select("key", "value", once(members(F.col("value"))).alias("parsed")).select(
+            "key",
+            "value",
+            parsed.isNotNull().alias("is_object"),
+            as_string(parsed["_id"]).alias("doc_id"),
+            F.coalesce(names, F.lit("")).alias("members"),
+        )
     )
     shape = ["is_object", "members"]
     counts = described.groupBy(*shape).agg(F.count("*").alias("same_shape"))

@@ -8,7 +8,7 @@ from shelfstream.catalog.documents import item_messages
 from shelfstream.catalog.records import checked_records, record_lines, typed_records
 from shelfstream.plans.catalog import quality, storefront
 from shelfstream.plans.ingest import publishing
-from shelfstream.plans.table import checks
+from shelfstream.plans.table import checks, reads
 from shelfstream.plans.topic import estimates, inspection
 from shelfstream.sources.datasets import read_table
 from tests.support import plan_of, settings
@@ -55,5 +55,9 @@ def test_the_topic_filter_reaches_the_files(spark, shop):
     assert "ReadSchema: struct<topic:string,key:binary>" in plan
 
 
+def test_a_scan_parses_nothing_after_its_one_pass(spark, shop):
+    assert "json" not in plan_of(reads.scan_document_table(spark, shop.path)).lower()
+
+
 def test_reconciling_joins_nothing(spark, shop):
     assert "Join" not in plan_of(checks.reconcile_table_with_topic(spark, shop.path))
