@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfstream.operators.ordered import Scan, Timeline, previous
-from shelfstream.operators.skew import broadcast_if_small
-from shelfstream.workspace import materialize_measured
+from shelfstream.operators.skew import measure_for_broadcast
+from shelfstream.workspace import keep_at_hand
 
 
 def number_rows(
@@ -21,15 +21,15 @@ def number_rows(
     file is read in. ``skip_header`` drops the first row of every file.
 
     Nothing is sorted: a row's number is its place in its split plus the rows of all splits before.
-    The files are read only once, so one that changes meanwhile cannot shift the numbers.
+    The rows are kept at hand between counting and numbering, so a file that changes meanwhile does
+    not shift the numbers. Should a lost executor force it to be read again, they still stay unique.
     """
     place = [*file, split]
-    placed, measured = materialize_measured(
-        rows.withColumn("_row", F.monotonically_increasing_id()),
-        splits=F.approx_count_distinct(F.xxhash64(*place)),
+    placed = keep_at_hand(rows.withColumn("_row", F.monotonically_increasing_id()))
+    splits, few = measure_for_broadcast(
+        placed.groupBy(*place).agg(F.expr("min(_row) AS _first"), F.expr("count(*) AS _size"))
     )
-    splits = placed.groupBy(*place).agg(F.expr("min(_row) AS _first"), F.expr("count(*) AS _size"))
-    timeline = Timeline(splits, [], place, measured["splits"])
+    timeline = Timeline(splits, [], place, size=0 if few else None)
     if skip_header:
         opens_file = ~F.col("_previous").eqNullSafe(F.struct(*file))
         splits = (
@@ -39,7 +39,7 @@ def number_rows(
         )
     starts = timeline.scan(splits, _before=Scan(F.col("_size"), F.sum))
     return (
-        placed.join(broadcast_if_small(starts), place)
-        .where("_row >= _first")
+        placed.join(F.broadcast(starts) if few else starts, place)
+        .where("_row >= _first AND _row < _first + _size")
         .select(*rows.columns, F.expr("coalesce(_before, 0) + _row - _first AS sequence_no"))
     )

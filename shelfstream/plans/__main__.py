@@ -12,7 +12,13 @@ from pyspark.sql import SparkSession
 from shelfstream.plans import jobs
 
 # How to read an option, by the type that the job declares for it.
-_READERS = {"str": str, "int": int, "date": date.fromisoformat, "datetime": datetime.fromisoformat}
+_READERS = {
+    "str": {"type": str},
+    "int": {"type": int},
+    "bool": {"action": argparse.BooleanOptionalAction},
+    "date": {"type": date.fromisoformat},
+    "datetime": {"type": datetime.fromisoformat},
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -40,9 +46,9 @@ def _parser() -> argparse.ArgumentParser:
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
-                type=_READERS[parameter.annotation.removesuffix(" | None")],
                 default=parameter.default,
                 help="default: %(default)s",
+                **_READERS[parameter.annotation.removesuffix(" | None")],
             )
     return parser
 

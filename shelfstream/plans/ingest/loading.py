@@ -13,16 +13,16 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstream.catalog.schema import DOCUMENT_SCHEMA, ITEM_TOPIC
-from shelfstream.operators.messages import decode
-from shelfstream.plans.inputs import item_topic, stored_table
+from shelfstream.catalog.schema import DOCUMENT_SCHEMA
+from shelfstream.functions.text import utf8
+from shelfstream.plans.inputs import item_resume_points, item_topic, stored_table
 from shelfstream.sources.datasets import read_table
 from shelfstream.sources.document_table import DocumentTable
 from shelfstream.sources.journal import Journal
 from shelfstream.sources.topics import Subscription
-from shelfstream.streaming.batches import AVAILABLE_NOW, Batch, start_batches
+from shelfstream.streaming.batches import AVAILABLE_NOW, Batch
 from shelfstream.streaming.load import start_loader, start_strict_loader
-from shelfstream.streaming.progress import resume_points
+from shelfstream.streaming.subscriber import start_subscriber
 from shelfstream.workspace import new_workspace
 
 
@@ -59,8 +59,7 @@ def load_resume_from_checkpoint(
     """
     output = output or new_workspace(spark, "load")
     table = stored_table(spark, data_dir, f"{output}/table")
-    progress = read_table(spark, data_dir, "load_checkpoints")
-    start = resume_points(progress.where(F.col("topic") == ITEM_TOPIC))
+    start = item_resume_points(spark, data_dir)
     new_progress = Journal(spark, f"{output}/progress")
     _load_backlog(spark, data_dir, table, output, max_messages, start, progress=new_progress)
     return table.scan().selectExpr("key", "value", "partition_no", "sequence_no AS offset_no")
@@ -86,12 +85,20 @@ def capture_table_changes(
 ) -> DataFrame:
     """Load the topic, deletes included, and return what that changed in ``stored_documents``.
 
-    Caches and search indexes can apply these rows instead of reading the whole table again.
+    Caches and search indexes can apply these rows instead of reading the whole table again. Each
+    run reports what has changed since the last report, and appends that to ``changes`` in
+    ``output`` with the table's ``version``.
     """
     output = output or new_workspace(spark, "load")
     table = stored_table(spark, data_dir, f"{output}/table")
     _load_backlog(spark, data_dir, table, output, max_messages, deletes=True)
-    return table.changes_since(version=0)
+    changes, version = Journal(spark, f"{output}/changes"), table.version()
+    reported = max((int(report.label) for report in changes.commits()), default=0)
+    news = table.changes_since(reported)
+    if version == reported:
+        return news
+    report = changes.append(news.withColumn("version", F.lit(version)), str(version))
+    return changes.read([report]).drop("version")
 
 
 def rebuild_table_from_topic(
@@ -147,10 +154,11 @@ def drain_topic_in_capped_batches(
     drained = Journal(spark, f"{output}/drained", schema)
 
     def handle(batch: Batch) -> None:
-        drained.append(batch.rows.withColumn("batch_no", F.expr(f"{batch.number}L")), batch.label)
+        taken = {"key": utf8("key"), "batch_no": F.expr(f"{batch.number}L")}
+        drained.append(batch.rows.withColumns(taken), batch.label)
 
-    keys = decode(topic.subscribe(subscription)).select("partition_no", "offset_no", "key")
-    start_batches(keys, handle, subscription.checkpoint, AVAILABLE_NOW).awaitTermination()
+    columns = ("partition_no", "offset_no", "key")
+    start_subscriber(topic, subscription, handle, AVAILABLE_NOW, columns).awaitTermination()
     return drained.read()
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstream.catalog.documents import ITEM_MARK, item_messages, parse_items
@@ -20,6 +20,7 @@ from shelfstream.sources.feed_replay import FeedReplay
 from shelfstream.sources.topics import FolderTopic
 from shelfstream.streaming.batches import AVAILABLE_NOW
 from shelfstream.streaming.publish import (
+    start_distinct_feed_publisher,
     start_feed_publisher,
     start_first_arrival_publisher,
     start_row_publisher,
@@ -65,6 +66,39 @@ def publish_resume_after_stop(
     return _as_text(topic.read(), f"IF(offset_no < {restarted_from}, 1, 2) AS run_no")
 
 
+def deduplicate_watched_feed(
+    spark: SparkSession,
+    data_dir: str,
+    stopped_at: datetime = datetime(2024, 3, 16),
+    output: str | None = None,
+) -> DataFrame:
+    """Publish one record per item id from a watched folder, with a restart at ``stopped_at``.
+
+    Files that ``feed_files`` does not list arrive after the stop. Returns the topic, with the
+    ``run_no`` that published each message and an empty ``key`` for the one record without an id.
+    """
+    output = output or new_workspace(spark, "publish")
+    lines = read_table(spark, data_dir, "feed_lines")
+    times = read_table(spark, data_dir, "feed_files").select("file_id", "landed_at")
+    deliveries = lines.select("file_id").distinct().join(times, "file_id", "left")
+    feed = FeedReplay(lines, f"{output}/feed", deliveries)
+    topic = FolderTopic(spark, f"{output}/topic", ITEM_TOPIC)
+
+    def run(files: Column) -> int:
+        feed.deliver(files)
+        with tuned_for_small_files(spark):
+            start_distinct_feed_publisher(
+                spark, feed.folder, topic, f"{output}/checkpoint", AVAILABLE_NOW
+            ).awaitTermination()
+        return topic.end_offset()
+
+    early = F.coalesce(F.col("landed_at") < moment(stopped_at), F.lit(False))
+    restarted_from = run(early)
+    run(~early)
+    messages = _as_text(topic.read(), f"IF(offset_no < {restarted_from}, 1, 2) AS run_no")
+    return messages.selectExpr("coalesce(key, '') AS key", "run_no", "value")
+
+
 def publish_product_updates(
     spark: SparkSession, data_dir: str, key: str = "PRODUCTID", output: str | None = None
 ) -> DataFrame:
@@ -120,7 +154,7 @@ def publish_changed_items(
     output = output or new_workspace(spark, "publish")
     documents = read_table(spark, data_dir, "stored_documents")
     changes = materialize(changed_items(read_table(spark, data_dir, "item_rows"), documents))
-    FolderTopic(spark, f"{output}/topic", ITEM_TOPIC).publish(changes)
+    FolderTopic(spark, f"{output}/topic", ITEM_TOPIC).publish_news(changes)
     return changes
 
 

@@ -9,6 +9,7 @@ from shelfstream.catalog.schema import ITEM_TOPIC
 from shelfstream.sources.datasets import read_table, table_path
 from shelfstream.sources.document_table import DocumentTable
 from shelfstream.sources.topics import ArchivedTopic
+from shelfstream.streaming.progress import resume_points
 
 
 def item_topic(spark: SparkSession, data_dir: str) -> ArchivedTopic:
@@ -21,6 +22,12 @@ def item_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return item_topic(spark, data_dir).stream()
 
 
+def item_resume_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the load job of ``load_checkpoints`` stopped in each partition of the item topic."""
+    progress = read_table(spark, data_dir, "load_checkpoints")
+    return resume_points(progress.where(progress["topic"] == ITEM_TOPIC))
+
+
 def accepted_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decoded messages of the item topic that the load job stores."""
     return accepted(item_topic(spark, data_dir).read())

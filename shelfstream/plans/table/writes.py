@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfstream.catalog.documents import item_documents, item_messages
 from shelfstream.catalog.records import record_lines, typed_records, with_id
-from shelfstream.operators.inference import to_typed_table
+from shelfstream.operators.inference import MAX_COLUMNS, MAX_STRUCT_FIELDS, to_typed_table
 from shelfstream.operators.latest import latest
-from shelfstream.plans.inputs import accepted_messages, stored_table
+from shelfstream.plans.inputs import item_topic, stored_table
 from shelfstream.sources.datasets import read_table, stream_table
 from shelfstream.sources.document_table import DocumentTable
 from shelfstream.sources.journal import Journal
+from shelfstream.sources.topics import Subscription
 from shelfstream.streaming.batches import AVAILABLE_NOW
-from shelfstream.streaming.load import start_document_sink, store_messages
+from shelfstream.streaming.load import start_document_sink, start_inserter, start_loader
 from shelfstream.workspace import materialize, new_workspace, write_table
 
 
@@ -48,7 +49,8 @@ def stream_updates_to_table(
 ) -> DataFrame:
     """Keep the last of each product's ``product_updates`` as a document; return the table.
 
-    Updates arrive in ``update_id`` order. Those without a product are rejected.
+    The highest ``update_id`` wins, however late or often rows come. Those without a product are
+    rejected.
     """
     output = output or new_workspace(spark, "updates")
     table = DocumentTable.open_or_create(spark, f"{output}/table")
@@ -57,7 +59,7 @@ def stream_updates_to_table(
         table,
         f"{output}/checkpoint",
         id_column="PRODUCTID",
-        order=("update_id",),
+        version_column="update_id",
         rejects=Journal(spark, f"{output}/rejects"),
         trigger=AVAILABLE_NOW,
     ).awaitTermination()
@@ -70,7 +72,7 @@ def backfill(table: DocumentTable, lines: DataFrame, rejects: Journal) -> None:
     Only the records that win are typed and encoded.
     """
     records = with_id(record_lines(lines))
-    rejects.append(records.where("_id IS NULL").drop("_id"))
+    rejects.append_new(records.where("_id IS NULL").drop("_id"))
     last = latest(records.where("_id IS NOT NULL"), ["_id"], ["file_id", "line_no"])
     table.add_missing(item_messages(typed_records(last.select("line"))))
 
@@ -91,26 +93,32 @@ def compact_document_table(
     """Fold the stored documents, the item messages and the inserts into one snapshot.
 
     Returns the snapshot: each surviving document, its ``origin`` and time, and how many versions
-    it ``superseded``.
+    it ``superseded``. Both inputs are followed by checkpoints, so no version is counted twice.
     """
     output = output or new_workspace(spark, "compact")
     table = stored_table(spark, data_dir, f"{output}/table")
-    store_messages(accepted_messages(spark, data_dir), table)
-    table.insert(read_table(spark, data_dir, "document_inserts"))
+    topic, subscription = item_topic(spark, data_dir), Subscription(f"{output}/load", None)
+    start_loader(topic, table, subscription, trigger=AVAILABLE_NOW).awaitTermination()
+    inserts = stream_table(spark, data_dir, "document_inserts")
+    start_inserter(inserts, table, f"{output}/insert", trigger=AVAILABLE_NOW).awaitTermination()
     table.compact()
     snapshot = table.scan()
     return snapshot.selectExpr("key", "value", "origin", "written_at", "writes - 1 AS superseded")
 
 
 def migrate_to_inferred_schema(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    max_columns: int = MAX_COLUMNS,
+    max_struct_fields: int = MAX_STRUCT_FIELDS,
 ) -> DataFrame:
     """Rewrite the stored and inserted documents as a typed table that covers all their shapes.
 
-    Returns one row per key; see :func:`to_typed_table` for the columns.
+    Returns one row per key; see :func:`to_typed_table` for the columns and both limits.
     """
     output = output or new_workspace(spark, "migrate")
     table = stored_table(spark, data_dir, f"{output}/table")
     table.insert(read_table(spark, data_dir, "document_inserts"))
     documents = materialize(table.scan().select("key", "value"))
-    return write_table(to_typed_table(documents), f"{output}/typed")
+    return write_table(to_typed_table(documents, max_columns, max_struct_fields), f"{output}/typed")

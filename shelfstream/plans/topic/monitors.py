@@ -11,8 +11,9 @@ from shelfstream.sources.journal import Journal
 from shelfstream.sources.topics import FolderTopic
 from shelfstream.streaming.batches import AVAILABLE_NOW
 from shelfstream.streaming.bursts import BurstDetector
-from shelfstream.streaming.changes import start_price_alerts, start_resend_filter
+from shelfstream.streaming.changes import OUT_OF_ORDER_SCHEMA, price_alerts, resend_filter
 from shelfstream.streaming.lateness import start_late_message_flags
+from shelfstream.streaming.log_order import InLogOrder
 from shelfstream.streaming.traffic import TrafficMonitor
 from shelfstream.streaming.warehouse import UpdateMatcher
 from shelfstream.workspace import new_workspace
@@ -28,22 +29,34 @@ def monitor_topic_traffic(
 
 
 def drop_resent_messages(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, more_to_come: bool = False
 ) -> DataFrame:
-    """Copy the item topic to a second topic without publisher retries, and return the copy."""
+    """Copy the item topic to a second topic without publisher retries, and return the copy.
+
+    With ``more_to_come``, the messages ahead of the slowest partition wait for a later run. One
+    that comes too late all the same is copied unchecked and listed in ``out_of_order``.
+    """
     output = output or new_workspace(spark, "resends")
     cleaned = FolderTopic(spark, f"{output}/topic", "itemDetailOnce")
-    messages = item_stream(spark, data_dir)
-    start_resend_filter(messages, cleaned, f"{output}/checkpoint", AVAILABLE_NOW).awaitTermination()
+    late = Journal(spark, f"{output}/out_of_order", OUT_OF_ORDER_SCHEMA)
+    job = resend_filter(item_stream(spark, data_dir), cleaned, late, f"{output}/checkpoint")
+    _work_off(job, more_to_come)
     return decode(cleaned.read()).select("partition_no", "offset_no", "sent_at", "key", "value")
 
 
-def alert_price_jumps(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The item messages that at least double or halve their item's regular price."""
+def alert_price_jumps(
+    spark: SparkSession, data_dir: str, output: str | None = None, more_to_come: bool = False
+) -> DataFrame:
+    """The item messages that at least double or halve their item's regular price.
+
+    With ``more_to_come``, the messages ahead of the slowest partition wait for a later run. One
+    that comes too late all the same raises no alert and is listed in ``out_of_order``.
+    """
     output = output or new_workspace(spark, "alerts")
     alerts = Journal(spark, f"{output}/alerts")
-    messages = item_stream(spark, data_dir)
-    start_price_alerts(messages, alerts, f"{output}/checkpoint", AVAILABLE_NOW).awaitTermination()
+    late = Journal(spark, f"{output}/out_of_order", OUT_OF_ORDER_SCHEMA)
+    job = price_alerts(item_stream(spark, data_dir), alerts, late, f"{output}/checkpoint")
+    _work_off(job, more_to_come)
     return alerts.read()
 
 
@@ -74,3 +87,10 @@ def match_updates_to_messages(
     updates = stream_table(spark, data_dir, "product_updates")
     matcher.start(updates, item_stream(spark, data_dir), AVAILABLE_NOW).awaitTermination()
     return matcher.results()
+
+
+def _work_off(job: InLogOrder, more_to_come: bool) -> None:
+    if more_to_come:
+        job.start(AVAILABLE_NOW).awaitTermination()
+    else:
+        job.finish()

@@ -29,25 +29,31 @@ def deciding_messages(messages: DataFrame) -> DataFrame:
 
 
 def compact_item_topic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Copy the item topic without its superseded messages, keeping offsets; return the copy."""
+    """Copy the item topic without its superseded messages, keeping offsets; return the copy.
+
+    A later run adds the messages that have come to decide since, and returns all that do now.
+    """
     compacted = FolderTopic(spark, output or new_workspace(spark, "compacted"), ITEM_TOPIC)
-    compacted.publish(deciding_messages(item_topic(spark, data_dir).read()), "compacted")
-    return decode(compacted.read()).select("partition_no", "offset_no", "sent_at", "key", "value")
+    deciding = deciding_messages(item_topic(spark, data_dir).read())
+    earlier = compacted.read()
+    compacted.publish(deciding.join(earlier, LOG_ORDER, "left_anti"))
+    copy = compacted.read() if earlier.isEmpty() else deciding_messages(compacted.read())
+    return decode(copy).select("partition_no", "offset_no", "sent_at", "key", "value")
 
 
 def misfiled_documents(messages: DataFrame) -> DataFrame:
     """The items whose last document was sent under no key or under a key that is not its ``_id``.
 
     Each comes with the right ``key`` and the ``sent_key``. A misfiled document that a later one
-    has replaced is left out, because sending it again would bring back old values.
+    has replaced, or whose item was deleted later, is left out: sending it would undo that.
     """
-    documents = with_verdict(messages).where("item_id IS NOT NULL")
+    documents = with_verdict(messages).where("item_id IS NOT NULL OR verdict = 'null_value'")
     # Documents under the right key only have to outrank others, so their text is not shuffled.
     candidates = decode(documents).selectExpr(
         "partition_no",
         "offset_no",
         "key AS sent_key",
-        "item_id AS key",
+        "coalesce(item_id, key) AS key",
         "IF(verdict = 'loaded', NULL, value) AS value",
     )
     return latest(candidates, ["key"], LOG_ORDER).where("value IS NOT NULL")
@@ -59,7 +65,7 @@ def rekey_misfiled_messages(
     """Publish misfiled item documents to a repair topic under their own id, and return them."""
     repairs = materialize(misfiled_documents(item_topic(spark, data_dir).read()))
     topic = FolderTopic(spark, output or new_workspace(spark, "repairs"), "itemRepairs")
-    topic.publish(repairs.select("key", "value"))
+    topic.publish_news(repairs.select("key", "value"))
     return repairs
 
 

@@ -2,19 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import re
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfstream.functions.csv_text import FEED_DIALECT, SPREADSHEET_DIALECT, is_blank
 from shelfstream.sources.datasets import REMEMBER_EVERY_FILE
+from shelfstream.sources.files import Folder
+from shelfstream.workspace import default_settings
 
 # A fixed line end keeps the reader and writer from normalizing line breaks inside quotes.
 _LOSSLESS = {**SPREADSHEET_DIALECT, "header": "true", "lineSep": "\n"}
 
+# No quote, and a separator made of code points that Unicode bars from text.
+_UNSPLIT = {
+    "sep": "\ufdd0\ufdd1",
+    "quote": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType, **options: object) -> DataFrame:
     """The records of the CSV files in a folder, bound to ``schema`` by position.
@@ -33,26 +43,38 @@ def watch_csv(spark: SparkSession, folder: str, schema: StructType, **options: o
     return reader.schema(schema).csv(folder)
 
 
+def watch_records(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of each new file's records as one ``line`` each, without blank lines and headers."""
+    return watch_csv(spark, folder, StructType().add("line", "string"), **_UNSPLIT)
+
+
 def watch_lines(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """A stream of the non-blank lines of each new file, for jobs that need a record's place.
 
-    Columns: ``line``, the file's name as ``source``, its ``landed_at``, and ``split_start``, the
-    byte offset of the piece of the file that the line was read from.
+    Columns: ``line``, the file's ``path`` and ``landed_at``, and ``split_start``, the byte offset
+    of the piece of the file that the line was read from.
     """
     reader = spark.readStream.options(**REMEMBER_EVERY_FILE)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)
     lines = reader.text(folder).selectExpr(
         "value AS line",
-        "_metadata.file_name AS source",
+        "_metadata.file_path AS path",
         "_metadata.file_modification_time AS landed_at",
         "_metadata.file_block_start AS split_start",
     )
     return lines.where(~is_blank(F.col("line")))
 
 
-@contextmanager
-def tuned_for_small_files(spark: SparkSession) -> Iterator[None]:
+def path_below(spark: SparkSession, folder: str, path: Column) -> Column:
+    """A file's ``path`` from :func:`watch_lines`, as the names that lead to it from ``folder``."""
+    fixed_part = re.split(r"/[^/]*[*?{\[]", Folder(spark, folder).path)[0]
+    depth = len(re.findall("[^/]+", fixed_part))
+    below = F.regexp_replace(path, f"^([^/]+/+){{{depth}}}", "")
+    return F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))
+
+
+def tuned_for_small_files(spark: SparkSession) -> AbstractContextManager[None]:
     """Suit the session to a feed of many small files for a while; explicit settings are kept.
 
     By default Spark starts one task per file only to look up its size, and then reads no more
@@ -65,14 +87,7 @@ def tuned_for_small_files(spark: SparkSession) -> Iterator[None]:
         "spark.sql.files.openCostInBytes": "128k",
         "spark.sql.files.maxPartitionBytes": "32m",
     }
-    changed = [name for name in wanted if spark.conf.get(name, None) is None]
-    for name in changed:
-        spark.conf.set(name, wanted[name])
-    try:
-        yield
-    finally:
-        for name in changed:
-            spark.conf.unset(name)
+    return default_settings(spark, wanted)
 
 
 def export_csv(df: DataFrame, folder: str, rows_per_file: int = 500_000) -> DataFrame:

@@ -1,9 +1,9 @@
 """The keyed table of JSON documents that the load job and direct writers share.
 
-Every row records where it came from. Among writes of one *origin* the highest ``sequence_no``
-wins, then the highest ``partition_no``, so neither batch boundaries nor replays change the table.
-Between origins the later ``written_at`` wins. A write replaces the whole document, and a write
-without a value deletes it.
+Every write has an *origin*. Within one origin the highest ``sequence_no`` wins, then the highest
+``partition_no``; between origins, the later ``written_at``. A key's row keeps the best write of each
+origin, and the winner among those is picked on reading. So neither batch boundaries, replays nor
+compaction change the table. A write replaces the whole document, and one without a value deletes it.
 """
 
 from __future__ import annotations
@@ -21,9 +21,12 @@ from shelfstream.operators.messages import to_messages
 from shelfstream.operators.reshape import once
 from shelfstream.sources.journal import Journal
 from shelfstream.sources.keyed_table import KeyedTable
+from shelfstream.workspace import keep_at_hand, temporary_steps
 
 # Where a document can come from. Of two with the same time, or none, the one named later wins.
-ORIGINS = ("backfill", "base", "topic", "save", "insert")
+ORIGINS = ("backfill", "base", "topic", "versioned", "save", "insert")
+# These have no time, so they lose to any later origin for good.
+_STARTING_POINTS = ORIGINS[:2]
 
 _VERSION_TYPES = {"sequence_no": "bigint", "partition_no": "bigint", "written_at": "timestamp_ntz"}
 
@@ -35,13 +38,13 @@ class DocumentTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
-        self._rows = KeyedTable(spark, path, ["key"], _surviving_versions)
+        self._rows = KeyedTable(spark, path, ["key"], _best_of_each_origin)
         journal = self._rows.journal
         commits = journal.live()
         if not commits:
             raise FileNotFoundError(f"There is no document table at {path}.")
         journal.schema = schema or journal.read(commits[-1:]).schema
-        value_type = journal.schema["value"].dataType
+        value_type = journal.schema["base"].dataType["value"].dataType
         self._parsed_as = value_type if isinstance(value_type, StructType) else None
         self.path = path
 
@@ -94,7 +97,7 @@ class DocumentTable:
         Columns: ``key``, ``value``, the winning write's ``origin``, ``sequence_no``,
         ``partition_no`` and ``written_at``, and ``writes``, the number of writes to the key.
         """
-        return self._rows.scan(version=version).where("value IS NOT NULL")
+        return _winners(self._rows.scan(version=version)).where("value IS NOT NULL")
 
     def changes_since(self, version: int) -> DataFrame:
         """Each ``key`` whose document is not what it was, with ``old_value`` and ``new_value``.
@@ -103,8 +106,9 @@ class DocumentTable:
         ``version`` are compared.
         """
         written = self._rows.keys_since(version)
-        before = self._rows.lookup(written, version=version).selectExpr("key", "value AS old_value")
-        now = self._rows.lookup(written).selectExpr("key", "value AS new_value")
+        then = _winners(self._rows.lookup(written, version=version))
+        before = then.selectExpr("key", "value AS old_value")
+        now = _winners(self._rows.lookup(written)).selectExpr("key", "value AS new_value")
         change = """CASE
             WHEN old_value IS NULL THEN 'added'
             WHEN new_value IS NULL THEN 'deleted'
@@ -119,7 +123,7 @@ class DocumentTable:
     def lookup(self, ids: Sequence[str] | DataFrame) -> DataFrame:
         """The documents with the given ids: a short list, or a DataFrame with a ``key`` column."""
         if isinstance(ids, DataFrame):
-            return self._rows.lookup(ids).where("value IS NOT NULL")
+            return _winners(self._rows.lookup(ids)).where("value IS NOT NULL")
         return self.scan().where(F.col("key").isin(list(ids)))
 
     def upsert(self, documents: DataFrame, origin: str, label: str | None = None) -> None:
@@ -144,14 +148,34 @@ class DocumentTable:
         them. The columns in ``omit`` stay out of the document. Rows without an id go to
         ``rejects``.
         """
-        if rejects is not None:
-            rejects.append(rows.where(F.col(id_column).isNull()), label)
+        _reject(rows.where(F.col(id_column).isNull()), rejects, label)
         last = latest(rows, [id_column], order) if order else rows
         documents = to_messages(last.drop(*omit), id_column)
         version = {"sequence_no": F.lit(self.version() + 1), "written_at": moment(utc_now())}
         self.upsert(documents.withColumns(version), "save", label)
 
-    def insert(self, submissions: DataFrame, rejects: Journal | None = None) -> None:
+    def save_versions(
+        self,
+        rows: DataFrame,
+        id_column: str,
+        version_column: str,
+        rejects: Journal | None = None,
+        label: str | None = None,
+    ) -> None:
+        """Like :meth:`save`, but the highest integer in ``version_column`` wins, across all calls.
+
+        Rows may therefore come late, or again, without changing anything.
+        """
+        _reject(rows.where(F.col(id_column).isNull()), rejects, label)
+        last = latest(rows, [id_column], [version_column])
+        numbered = last.withColumn("_sequence_no", F.col(version_column))
+        documents = to_messages(numbered, id_column, keep=["_sequence_no"])
+        version = {"sequence_no": F.col("_sequence_no"), "written_at": moment(utc_now())}
+        self.upsert(documents.withColumns(version), "versioned", label)
+
+    def insert(
+        self, submissions: DataFrame, rejects: Journal | None = None, label: str | None = None
+    ) -> None:
         """Store JSON objects of any shape under the ids that they were submitted with.
 
         ``submissions`` has ``insert_id``, ``doc_id``, ``body`` and ``inserted_at``. Those without
@@ -161,15 +185,16 @@ class DocumentTable:
             ~is_object(F.col("body")), "not_object"
         )
         checked = submissions.select("*", once(reason).alias("reason"))
-        if rejects is not None:
-            rejects.append(checked.where("reason IS NOT NULL"))
-        valid = checked.where("reason IS NULL").selectExpr(
-            "doc_id AS key",
-            "body AS value",
-            "insert_id AS sequence_no",
-            "inserted_at AS written_at",
-        )
-        self.upsert(valid, "insert")
+        with temporary_steps():
+            checked = checked if rejects is None else keep_at_hand(checked)
+            _reject(checked.where("reason IS NOT NULL"), rejects, label)
+            valid = checked.where("reason IS NULL").selectExpr(
+                "doc_id AS key",
+                "body AS value",
+                "insert_id AS sequence_no",
+                "inserted_at AS written_at",
+            )
+            self.upsert(valid, "insert", label)
 
     def add_missing(self, documents: DataFrame) -> None:
         """Add the documents whose key the table has never held; nothing stored is changed."""
@@ -195,37 +220,68 @@ def save_documents(
     return table
 
 
+def _reject(rows: DataFrame, rejects: Journal | None, label: str | None) -> None:
+    """Record rejected rows once: by the batch's label or, lacking one, by their content."""
+    if rejects is not None and label is not None:
+        rejects.append(rows, label)
+    elif rejects is not None:
+        rejects.append_new(rows)
+
+
 def _versions(documents: DataFrame, origin: str, parsed_as: StructType | None) -> DataFrame:
-    """Documents in the table's own columns."""
+    """Documents in the table's own columns: ``key``, a write or null per origin, and ``writes``."""
     if origin not in ORIGINS:
         raise ValueError(f"The origin must be one of {ORIGINS}, not {origin!r}.")
-    version = [
-        f"CAST({name if name in documents.columns else 'NULL'} AS {data_type}) AS {name}"
+    given = () if origin in _STARTING_POINTS else documents.columns
+    version = ", ".join(
+        f"CAST({name if name in given else 'NULL'} AS {data_type}) AS {name}"
         for name, data_type in _VERSION_TYPES.items()
-    ]
+    )
     rows = documents.where("key IS NOT NULL").selectExpr(
-        "key", "value", f"'{origin}' AS origin", *version, "1L AS writes"
+        "key", f"struct(value, {version}) AS write", "1L AS writes"
+    )
+    if parsed_as is not None:
+        text = F.col("write.value")
+        parsed = F.coalesce(parse_object(text, parsed_as), F.from_json(F.lit("{}"), parsed_as))
+        # Only the versions that will be stored are parsed.
+        rows = (
+            rows.groupBy("key")
+            .agg(F.expr(_best("write")), F.expr("sum(writes) AS writes"))
+            .withColumn("write", F.col("write").withField("value", F.when(text.isNotNull(), parsed)))
+        )
+    by_origin = [f"IF({name == origin}, write, NULL) AS `{name}`" for name in ORIGINS]
+    return rows.selectExpr("key", *by_origin, "writes")
+
+
+def _best(origin: str) -> str:
+    """SQL for the write with the highest position; of its repeats, the one written first."""
+    write = f"`{origin}`"
+    age = f"TIMESTAMP_NTZ '1970-01-01' - {write}.written_at"
+    position = f"struct({write}.sequence_no, {write}.partition_no, {age})"
+    return f"max_by({write}, IF({write} IS NULL, NULL, {position})) AS {write}"
+
+
+def _best_of_each_origin(rows: DataFrame) -> DataFrame:
+    """One row per key, without the starting points that can never win again."""
+    merged = rows.groupBy("key").agg(
+        *(F.expr(_best(name)) for name in ORIGINS), F.expr("sum(writes) AS writes")
     )
-    if parsed_as is None:
-        return rows
-    text = F.col("value")
-    parsed = F.coalesce(parse_object(text, parsed_as), F.from_json(F.lit("{}"), parsed_as))
-    # Only the versions that will be stored are parsed.
-    return _surviving_versions(rows).withColumn("value", F.when(text.isNotNull(), parsed))
-
-
-def _surviving_versions(rows: DataFrame) -> DataFrame:
-    """Per key, the last version of each origin, and of those the one written latest."""
-    version = "struct(sequence_no, partition_no, written_at, origin, value)"
-    candidates = [f"max(IF(origin = '{name}', {version}, NULL)) AS `{name}`" for name in ORIGINS]
-    ranked = [
-        f"IF(`{name}` IS NULL, NULL, struct(`{name}`.written_at, {rank} AS rank, `{name}` AS row))"
+    writes = [f"`{name}`" for name in ORIGINS]
+    for rank, name in enumerate(_STARTING_POINTS):
+        writes[rank] = f"IF(coalesce({', '.join(writes[rank + 1 :])}) IS NULL, {name}, NULL) AS {name}"
+    return merged.selectExpr("key", *writes, "writes")
+
+
+def _winners(rows: DataFrame) -> DataFrame:
+    """Of each key's writes, the one written latest."""
+    ranked = ", ".join(
+        f"IF(`{name}` IS NULL, NULL, struct(`{name}`.written_at, {rank}, '{name}' AS origin))"
         for rank, name in enumerate(ORIGINS)
-    ]
-    stored = ["value", "origin", *_VERSION_TYPES]
+    )
+    by_origin = " ".join(f"WHEN '{name}' THEN `{name}`" for name in ORIGINS)
+    version = [f"write.{name}" for name in _VERSION_TYPES]
     return (
-        rows.groupBy("key")
-        .agg(*map(F.expr, candidates), F.sum("writes").alias("writes"))
-        .selectExpr("key", f"greatest({', '.join(ranked)}).row AS row", "writes")
-        .selectExpr("key", *(f"row.{name}" for name in stored), "writes")
+        rows.selectExpr("*", f"greatest({ranked}).origin AS origin")
+        .select("key", once(F.expr(f"CASE origin {by_origin} END")).alias("write"), "origin", "writes")
+        .selectExpr("key", "write.value", "origin", *version, "writes")
     )

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import SparkSession
 
 
@@ -49,13 +47,5 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(self._child(name), target):
             raise OSError(f"Could not rename {name} to {new_name} in {self.path}.")
 
-    def stamp_in_name_order(self) -> None:
-        """Make modification times rise with the names; a file stream reads oldest first."""
-        stamp = now = int(time.time() * 1000)
-        for stamp, name in enumerate(self.names(), now):
-            self._fs.setTimes(self._child(name), stamp, -1)
-        # The stamps can run ahead of the clock, and the next folder must look newer.
-        time.sleep(max(stamp / 1000 - time.time(), 0))
-
     def _child(self, name: str):
         return self._location.suffix(f"/{name}")

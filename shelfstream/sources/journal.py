@@ -63,30 +63,49 @@ class Journal:
         self,
         df: DataFrame,
         label: str | None = None,
-        rows_per_file: int | None = None,
         mark: Column | None = None,
-    ) -> None:
-        """Add the rows, unless a write with this label has been committed.
+        partition_by: Sequence[str] = (),
+        after: Sequence[Commit] | None = None,
+    ) -> Commit:
+        """Add the rows, unless a write with this label has been committed; return its commit.
 
-        With ``rows_per_file`` no file holds more rows than that, and a stream receives the files
-        in the order of ``df``. ``mark`` is an integer aggregate of the rows to keep in the
-        commit's name, where it outlives the files.
+        ``mark`` is an integer aggregate of the rows to keep in the commit's name, where it
+        outlives the files. ``after`` is the result of :meth:`commits`, if the caller has it.
         """
         label = label or uuid.uuid4().hex
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"A label holds only letters, digits, '_' and '-', not {label!r}.")
-        if not self.has(label):
-            number = self.version() + 1
-            self._commit(df, number, number, label, rows_per_file, mark)
-
-    def supersede(self, commits: Sequence[Commit], df: DataFrame) -> None:
+        commits = self.commits() if after is None else after
+        if done := next((commit for commit in commits if commit.label == label), None):
+            return done
+        number = max((commit.last for commit in commits), default=-1) + 1
+        return self._commit(df, number, number, label, mark, partition_by)
+
+    def append_new(self, df: DataFrame) -> None:
+        """Add the rows that the journal lacks, for jobs that go over their whole input again."""
+        commits = self.commits()
+        self.append(df.exceptAll(self.read(commits)) if commits else df, after=commits)
+
+    def supersede(
+        self,
+        commits: Sequence[Commit],
+        df: DataFrame,
+        mark: Column | None = None,
+        partition_by: Sequence[str] = (),
+    ) -> None:
         """Commit ``df`` as a stand-in for several consecutive commits, which stay on disk."""
-        self._commit(df, commits[0].first, commits[-1].last, "snapshot")
+        self._commit(df, commits[0].first, commits[-1].last, "snapshot", mark, partition_by)
 
-    def live(self, version: int | None = None) -> list[Commit]:
-        """The commits that no other stands in for, oldest first: now, or at an earlier version."""
+    def live(
+        self, version: int | None = None, among: Sequence[Commit] | None = None
+    ) -> list[Commit]:
+        """The commits that no other stands in for, oldest first: now, or at an earlier version.
+
+        ``among`` is the result of :meth:`commits`, if the caller has it.
+        """
         live: list[Commit] = []
-        for commit in sorted(self.commits(), key=lambda commit: (commit.first, -commit.last)):
+        commits = self.commits() if among is None else among
+        for commit in sorted(commits, key=lambda commit: (commit.first, -commit.last)):
             if version is not None and commit.last > version:
                 continue
             if not live or commit.last > live[-1].last or commit[:2] == live[-1][:2]:
@@ -95,12 +114,20 @@ class Journal:
             raise LookupError(f"{self.folder.path} does not hold all writes up to {version}.")
         return live
 
+    def path_of(self, commit: Commit) -> str:
+        """The folder that holds a commit's files."""
+        return f"{self.folder.path}/{commit.name}"
+
     def read(self, commits: Sequence[Commit] | None = None) -> DataFrame:
         """The rows of the given commits, by default of all that are live now."""
         commits = self.live() if commits is None else commits
-        if commits:
+        return self.read_folders([self.path_of(commit) for commit in commits])
+
+    def read_folders(self, paths: Sequence[str]) -> DataFrame:
+        """The rows at or below some of the journal's folders, without any partition column."""
+        if paths:
             reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-            return reader.parquet(*(f"{self.folder.path}/{commit.name}" for commit in commits))
+            return reader.parquet(*paths, recursiveFileLookup=True)
         if self.schema is None:
             raise FileNotFoundError(f"Nothing has been written to {self.folder.path}.")
         no_row = F.lit(None).cast(self.schema).alias("row")
@@ -118,16 +145,15 @@ class Journal:
         first: int,
         last: int,
         label: str,
-        rows_per_file: int | None = None,
-        mark: Column | None = None,
-    ) -> None:
+        mark: Column | None,
+        partition_by: Sequence[str],
+    ) -> Commit:
         staged = f"_staged-{uuid.uuid4().hex}"
-        path = f"{self.folder.path}/{staged}"
         observation = Observation()
         marks = [] if mark is None else [mark.alias("mark")]
         observed = df.observe(observation, F.expr("count(*) AS rows"), *marks)
-        observed.write.option("maxRecordsPerFile", rows_per_file or 0).parquet(path)
-        if rows_per_file:
-            Folder(self.spark, path).stamp_in_name_order()
-        self.schema = self.schema or df.schema
-        self.folder.rename(staged, Commit(first, last, label, **observation.get).name)
+        observed.write.parquet(f"{self.folder.path}/{staged}", partitionBy=list(partition_by) or None)
+        self.schema = self.schema or df.drop(*partition_by).schema
+        commit = Commit(first, last, label, **observation.get)
+        self.folder.rename(staged, commit.name)
+        return commit

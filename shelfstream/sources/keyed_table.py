@@ -41,24 +41,21 @@ class KeyedTable:
 
     def save(self, df: DataFrame, label: str | None = None) -> None:
         """Merge rows into the table, unless a save with this label has been committed."""
-        if self.journal.has(label):
+        commits = self.journal.commits()
+        if any(commit.label == label for commit in commits):
             return
         # Folding comes first, so that the newest save can still be left out when it is redone.
-        self._fold_recent()
-        self.journal.append(self._merge(df), label)
+        self._fold_recent(self.journal.live(among=commits))
+        merged, layout = self._laid_out(self._merge(df), df.count)
+        self.journal.append(merged, label, after=commits, **layout)
 
-    def scan(self, without: str | None = None, version: int | None = None) -> DataFrame:
-        """One row per key, now or at an earlier ``version`` of the journal.
+    def scan(self, version: int | None = None) -> DataFrame:
+        """One row per key, now or at an earlier ``version`` of the journal."""
+        return self._merged(self.journal.live(version))
 
-        A redone batch passes its label as ``without`` to see the table as it first found it.
-        """
-        return self._merged(self._commits(without, version))
-
-    def lookup(
-        self, wanted: DataFrame, without: str | None = None, version: int | None = None
-    ) -> DataFrame:
+    def lookup(self, wanted: DataFrame, version: int | None = None) -> DataFrame:
         """Like :meth:`scan` for the keys that occur in ``wanted``; other rows are not merged."""
-        commits = self._commits(without, version)
+        commits = self.journal.live(version)
         rows = self.journal.read(commits)
         if not commits:
             return rows
@@ -77,10 +74,11 @@ class KeyedTable:
     def superseded_paths(self) -> list[str]:
         """Folders that new reads no longer use, for a retention job to remove."""
         unused = sorted(set(self.journal.commits()) - set(self.journal.live()))
-        return [f"{self.journal.folder.path}/{commit.name}" for commit in unused]
+        return [self.journal.path_of(commit) for commit in unused]
 
-    def _commits(self, without: str | None, version: int | None) -> list[Commit]:
-        return [commit for commit in self.journal.live(version) if commit.label != without]
+    def _laid_out(self, rows: DataFrame, at_most: Callable[[], int]) -> tuple[DataFrame, dict]:
+        """Rows as they are to be written, and the journal's options for that."""
+        return rows, {}
 
     def _merged(self, commits: Sequence[Commit]) -> DataFrame:
         """Merge commits. If few keys changed since a large one, the rest skip the shuffle."""
@@ -98,9 +96,8 @@ class KeyedTable:
                 return untouched.unionByName(self._merge(touched.unionByName(changes)))
         return self._merge(self.journal.read(commits))
 
-    def _fold_recent(self) -> None:
+    def _fold_recent(self, older: list[Commit]) -> None:
         """Bound the number of live commits, rewriting a large one only when it is outgrown."""
-        older = self.journal.live()
         if len(older) < MAX_LIVE_COMMITS:
             return
         recent = [older.pop() for _ in range(max(2, MAX_LIVE_COMMITS // 2))]
@@ -110,7 +107,9 @@ class KeyedTable:
 
     def _fold(self, commits: Sequence[Commit]) -> None:
         if commits and commits[0].last < commits[-1].last:
-            self.journal.supersede(commits, self._merged(commits))
+            size = sum(commit.rows for commit in commits)
+            merged, layout = self._laid_out(self._merged(commits), lambda: size)
+            self.journal.supersede(commits, merged, **layout)
 
 
 def match_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:

@@ -7,17 +7,18 @@ from __future__ import annotations
 
 import json
 from collections.abc import Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfstream.functions.clock import moment, utc_now
-from shelfstream.operators.skew import broadcast_if_small, shuffle_partitions
+from shelfstream.operators.latest import latest
+from shelfstream.operators.skew import broadcast_if_small
 from shelfstream.sources.datasets import stream_parquet
 from shelfstream.sources.journal import Journal
-from shelfstream.workspace import materialize
+from shelfstream.workspace import cached
 
 MESSAGE_SCHEMA = (
     "topic string, partition_no bigint, offset_no bigint, sent_at timestamp_ntz,"
@@ -29,9 +30,9 @@ LOG_ORDER = ["offset_no", "partition_no"]
 """The order of a key's messages, also when the key occurs in several partitions."""
 
 _KAFKA_EARLIEST = -2
-_MAX_SEGMENT_MESSAGES = 250_000
 # The lower 33 bits of this id count the rows of a task.
 _ROW_IN_TASK = f"monotonically_increasing_id() % {1 << 33}L"
+_VALUE_DIGEST = "coalesce(sha2(value, 256), '') AS _digest"
 
 
 @dataclass(frozen=True)
@@ -55,6 +56,9 @@ class Subscription:
 class ReadableTopic(Protocol):
     """What a subscriber needs of a topic."""
 
+    caps_batches: bool
+    """Whether its stream keeps to a subscription's cap. A stream of files cannot count messages."""
+
     def read(self) -> DataFrame:
         """Every message up to the current end of each partition. Moves no checkpoint."""
 
@@ -83,6 +87,8 @@ class KafkaTopic:
     partitions: int | None = None
     options: Mapping[str, str] = field(default_factory=dict)
 
+    caps_batches = True
+
     def read(self) -> DataFrame:
         reader = self.spark.read.format("kafka").options(**self.reader_options())
         return from_kafka_columns(reader.load())
@@ -100,11 +106,11 @@ class KafkaTopic:
         if "sequence_no" not in messages.columns:
             self._send(messages)
             return
-        messages = materialize(messages.select("key", "value", "sequence_no"))
-        last = messages.groupBy("key").agg(F.max("sequence_no").alias("sequence_no"))
-        last = broadcast_if_small(last.drop("key"))
-        self._send(messages.join(last, "sequence_no", "left_anti"))
-        self._send(messages.join(last, "sequence_no", "left_semi"))
+        with cached(messages.select("key", "value", "sequence_no")) as messages:
+            last = messages.groupBy("key").agg(F.max("sequence_no").alias("sequence_no"))
+            last = broadcast_if_small(last.drop("key"))
+            self._send(messages.join(last, "sequence_no", "left_anti"))
+            self._send(messages.join(last, "sequence_no", "left_semi"))
 
     def reader_options(self, subscription: Subscription | None = None) -> dict[str, str]:
         """The connector options for a subscription, or for a bounded read without one."""
@@ -140,31 +146,22 @@ def from_kafka_columns(records: DataFrame) -> DataFrame:
 
 
 class FolderTopic:
-    """A topic in a Parquet folder, for deployments without a broker. Publishing is exactly once.
+    """A topic in a Parquet folder, for deployments without a broker.
 
-    A file stream limits a batch by files, so a topic that is to be read under a cap must be
-    written in *segments*: files in offset order with at most ``segment_messages`` messages. That
-    costs a sort per batch; without segments, publishing does not shuffle the messages at all.
+    Publishing is exactly once, and it neither sorts nor shuffles the messages.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, name: str, segment_messages: int | None = None
-    ):
+    caps_batches = False
+
+    def __init__(self, spark: SparkSession, path: str, name: str):
         self.name = name
-        self.segment_messages = segment_messages
         self._journal = Journal(spark, path, f"{MESSAGE_SCHEMA}, source string")
 
     def read(self) -> DataFrame:
         return self._journal.read()
 
     def subscribe(self, subscription: Subscription) -> DataFrame:
-        options = {"ignoreMissingFiles": True}
-        cap = subscription.max_messages
-        if cap is not None:
-            if self.segment_messages is None or self.segment_messages > cap:
-                raise ValueError(f"A cap of {cap} needs segments of at most that size.")
-            options["maxFilesPerTrigger"] = cap // self.segment_messages
-        return _from_offsets(self._journal.stream(**options), subscription.start)
+        return _from_offsets(self._journal.stream(ignoreMissingFiles=True), subscription.start)
 
     def publish(self, messages: DataFrame, label: str | None = None) -> None:
         """Append a batch of messages.
@@ -173,14 +170,19 @@ class FolderTopic:
         they came from) they have. Otherwise they follow all earlier batches: by their
         ``sequence_no`` in partition 0 or, lacking that too, in one partition per task.
         """
-        if self._journal.has(label):
-            return
-        stored = self._with_metadata(messages)
-        if self.segment_messages is not None:
-            # Sorting reads its input three times, and new offsets must be given out only once.
-            settled = stored if "offset_no" in messages.columns else materialize(stored)
-            stored = self._in_segment_order(settled)
-        self._journal.append(stored, label, self.segment_messages, F.expr("max(offset_no) + 1"))
+        self._journal.append(self._with_metadata(messages), label, F.expr("max(offset_no) + 1"))
+
+    def publish_news(self, messages: DataFrame) -> None:
+        """Append the messages, one per key, whose value is not already their key's last.
+
+        A job that works out its messages afresh can thus be run again without sending them twice.
+        """
+        if self._journal.commits():
+            sent = self.read().selectExpr("string(key) AS key", *LOG_ORDER, _VALUE_DIGEST)
+            last = latest(sent, ["key"], LOG_ORDER)
+            marked = messages.selectExpr("*", _VALUE_DIGEST)
+            messages = marked.join(last, ["key", "_digest"], "left_anti").drop("_digest")
+        self.publish(messages)
 
     def end_offset(self) -> int:
         """The offset after the highest one published, even if those messages have expired."""
@@ -206,17 +208,6 @@ class FolderTopic:
             "CAST(source AS string)",
         )
 
-    def _in_segment_order(self, messages: DataFrame) -> DataFrame:
-        """Sort into tasks of four or more segments each, so that few segments are partly empty."""
-        wanted = messages.count() // (4 * self.segment_messages)
-        tasks = min(max(wanted, 1), shuffle_partitions(messages.sparkSession))
-        return messages.repartitionByRange(tasks, *LOG_ORDER).sortWithinPartitions(*LOG_ORDER)
-
-
-def segment_size(max_messages: int | None) -> int | None:
-    """A segment size that fills batches well under this cap and lets several tasks read one."""
-    return None if max_messages is None else min(max(max_messages // 4, 1), _MAX_SEGMENT_MESSAGES)
-
 
 @dataclass
 class ArchivedTopic:
@@ -226,22 +217,17 @@ class ArchivedTopic:
     path: str
     name: str
 
+    caps_batches = False
+
     def read(self) -> DataFrame:
         return self._own(self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.path))
 
-    def stream(self) -> DataFrame:
-        """All messages as a stream whose batches take whatever is waiting."""
-        messages = stream_parquet(self.spark, self.path, MESSAGE_SCHEMA, ignoreMissingFiles=True)
-        return self._own(messages)
+    def stream(self, **options: object) -> DataFrame:
+        """All messages as a stream. Unlike a subscription, it fails if a file is lost."""
+        return self._own(stream_parquet(self.spark, self.path, MESSAGE_SCHEMA, **options))
 
     def subscribe(self, subscription: Subscription) -> DataFrame:
-        """Under a cap, the archive is first copied into segments beside the checkpoint, once."""
-        if subscription.max_messages is None:
-            return _from_offsets(self.stream(), subscription.start)
-        size = segment_size(subscription.max_messages)
-        copy = FolderTopic(self.spark, f"{subscription.checkpoint}/segments", self.name, size)
-        copy.publish(_from_offsets(self.read(), subscription.start), "archive")
-        return copy.subscribe(replace(subscription, start=None)).select(*MESSAGE_COLUMNS)
+        return _from_offsets(self.stream(ignoreMissingFiles=True), subscription.start)
 
     def _own(self, messages: DataFrame) -> DataFrame:
         return messages.where(F.col("topic") == self.name).select(*MESSAGE_COLUMNS)

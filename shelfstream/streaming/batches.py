@@ -8,7 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfstream.workspace import temporary_steps
+from shelfstream.sources.files import Folder
+from shelfstream.workspace import default_settings, materialize, temporary_steps
 
 BACK_TO_BACK = "0 seconds"
 """Trigger: start each batch as soon as the one before has ended, until the job is stopped."""
@@ -16,6 +17,13 @@ BACK_TO_BACK = "0 seconds"
 AVAILABLE_NOW = "available-now"
 """Trigger: work off what is waiting, then stop."""
 
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class Batch(NamedTuple):
     """One micro-batch. Its ``label`` is unique to it and the same when it is redone."""
@@ -50,10 +58,31 @@ def start_batches(
     return writer.trigger(**when).foreachBatch(labelled).start()
 
 
-def state_path(checkpoint: str, name: str) -> str:
-    """Where a job keeps a state table: inside its checkpoint, so that both are reset together.
+def start_stateful_batches(
+    stream: DataFrame,
+    handle: Callable[[Batch], None],
+    checkpoint: str,
+    trigger: str,
+    output_mode: str = "append",
+) -> StreamingQuery:
+    """Like :func:`start_batches`, for a stream that uses Spark's state store.
 
-    Spark's state store hands all rows of a key to one task. Jobs whose keys can be hot keep their
-    state in a keyed table instead and process each batch with operators that split hot keys.
+    Unless the session names a store, it is RocksDB, in which a batch costs only the keys that it
+    touches. ``handle`` must read each batch once, or skip it because its label is known.
     """
+    spark = stream.sparkSession
+    may_be_redone = "offsets" in Folder(spark, checkpoint).names()
+
+    def handle_evaluated(batch: Batch) -> None:
+        # Spark commits a batch's state only if the batch is read, which a redone one might not be.
+        nonlocal may_be_redone
+        handle(batch._replace(rows=materialize(batch.rows)) if may_be_redone else batch)
+        may_be_redone = False
+
+    with default_settings(spark, _STATE_STORE):
+        return start_batches(stream, handle_evaluated, checkpoint, trigger, output_mode)
+
+
+def state_path(checkpoint: str, name: str) -> str:
+    """Where a job keeps a table of its own: inside its checkpoint, so both are reset together."""
     return f"{checkpoint}/tables/{name}"

@@ -1,7 +1,9 @@
 """Jobs that compare each message with the one before it under the same key.
 
-A key's messages go by offset, then partition. As long as no batch brings a message from before
-one that the key has already had, batch boundaries and restarts do not change the output.
+A key's messages go by offset, then partition, and are held back until their turn has come, so
+batch boundaries, restarts and lagging partitions do not change the output. A message can still
+come too late, from a partition that nobody knew of. If its key has moved past it, it is compared
+with nothing and its position is appended to ``out_of_order``.
 """
 
 from __future__ import annotations
@@ -12,29 +14,27 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from shelfstream.catalog.documents import accepted, parse_items
 from shelfstream.functions.numbers import positive
 from shelfstream.functions.text import digest
 from shelfstream.operators.latest import latest
 from shelfstream.operators.ordered import previous, running
-from shelfstream.operators.skew import broadcast_if_small
+from shelfstream.operators.skew import broadcast_if_small, lookup_join
 from shelfstream.sources.journal import Journal
-from shelfstream.sources.keyed_table import KeyedTable
 from shelfstream.sources.topics import LOG_ORDER, Topic
-from shelfstream.streaming.batches import BACK_TO_BACK, Batch, start_batches, state_path
-from shelfstream.workspace import cached
+from shelfstream.streaming.batches import Batch, state_path
+from shelfstream.streaming.history import History
+from shelfstream.streaming.log_order import InLogOrder
+from shelfstream.workspace import keep_at_hand, materialize
 
+OUT_OF_ORDER_SCHEMA = "partition_no bigint, offset_no bigint, key binary"
 
-def start_price_alerts(
-    messages: DataFrame,
-    alerts: Journal,
-    checkpoint: str,
-    trigger: str = BACK_TO_BACK,
-    factor: float = 2.0,
-) -> StreamingQuery:
-    """Append an alert whenever an item's regular price rises or falls by ``factor`` or more.
+
+def price_alerts(
+    messages: DataFrame, alerts: Journal, out_of_order: Journal, checkpoint: str, factor: float = 2.0
+) -> InLogOrder:
+    """A job that alerts whenever an item's regular price rises or falls by ``factor`` or more.
 
     Messages without a positive, finite price are passed over and reset nothing.
     """
@@ -50,19 +50,19 @@ def start_price_alerts(
         parsed = parse_items(accepted(batch.rows), ["RegularPrice"])
         price = positive("RegularPrice").alias("price")
         prices = parsed.select("key", *LOG_ORDER, "sent_at", price)
-        _compare(prices.where("price IS NOT NULL"), alert, checkpoint, batch.label)
+        _compare(prices.where("price IS NOT NULL"), alert, out_of_order, checkpoint, batch.label)
 
-    return start_batches(messages, handle, checkpoint, trigger)
+    return InLogOrder(messages, handle, checkpoint)
 
 
-def start_resend_filter(
+def resend_filter(
     messages: DataFrame,
     output: Topic,
+    out_of_order: Journal,
     checkpoint: str,
-    trigger: str = BACK_TO_BACK,
     within: timedelta = timedelta(minutes=10),
-) -> StreamingQuery:
-    """Copy a topic to ``output`` without the copies that publisher retries leave.
+) -> InLogOrder:
+    """A job that copies a topic to ``output`` without the copies that publisher retries leave.
 
     A resend has the key and the value of the message before it and was sent ``within`` that
     one's time. Values are compared by digest, so they are not sorted along with their keys.
@@ -77,20 +77,31 @@ def start_resend_filter(
 
         keyed = batch.rows.where("key IS NOT NULL")
         marks = keyed.select("key", *LOG_ORDER, "sent_at", digest("value").alias("digest"))
-        _compare(marks, forward, checkpoint, batch.label)
+        _compare(marks, forward, out_of_order, checkpoint, batch.label)
 
-    return start_batches(messages, handle, checkpoint, trigger)
+    return InLogOrder(messages, handle, checkpoint)
 
 
 def _compare(
-    rows: DataFrame, emit: Callable[[DataFrame], None], checkpoint: str, label: str
+    rows: DataFrame,
+    emit: Callable[[DataFrame], None],
+    out_of_order: Journal,
+    checkpoint: str,
+    label: str,
 ) -> None:
     """Emit the rows with their key's previous row as ``before``; then remember each key's last."""
     keep_last = partial(latest, keys=["key"], order=LOG_ORDER)
     path = state_path(checkpoint, "last_message")
-    last = KeyedTable(rows.sparkSession, path, ["key"], keep_last, rows.schema)
-    with cached(rows):
-        remembered = last.lookup(rows, without=label)
-        history = rows.withColumn("is_new", F.lit(True)).unionByName(remembered, True)
-        emit(running(history, ["key"], LOG_ORDER, before=previous(*rows.columns)).where("is_new"))
-        last.save(rows, label)
+    last = History(rows.sparkSession, path, ["key"], keep_last, rows.schema)
+    rows = keep_at_hand(rows)
+    sequence = rows.withColumn("is_new", F.lit(True))
+    if last.journal.commits():
+        remembered = materialize(last.recall(rows, label))
+        reached = remembered.select("key", F.struct(*LOG_ORDER).alias("reached"))
+        placed = lookup_join(sequence, reached, ["key"], "left")
+        behind = F.coalesce(F.struct(*LOG_ORDER) <= F.col("reached"), F.lit(False))
+        late = placed.where(behind).selectExpr("partition_no", "offset_no", "binary(key) AS key")
+        out_of_order.append(late, label)
+        sequence = placed.where(~behind).drop("reached").unionByName(remembered, True)
+    emit(running(sequence, ["key"], LOG_ORDER, before=previous(*rows.columns)).where("is_new"))
+    last.save(rows, label)

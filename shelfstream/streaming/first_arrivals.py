@@ -7,26 +7,47 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfstream.functions.text import quoted
 from shelfstream.operators.latest import earliest
-from shelfstream.sources.keyed_table import KeyedTable, match_keys
+from shelfstream.sources.keyed_table import match_keys
 from shelfstream.streaming.batches import Batch, state_path
+from shelfstream.streaming.history import History
 from shelfstream.workspace import materialize
 
 
+def first_rows(stream: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Each key's first row, as a stream for output mode ``update``; all null keys count as one.
+
+    The earliest batch wins, and within it the lowest ``order``. This is an aggregation in Spark's
+    state store, so a hot key is reduced before the shuffle. Spark emits the keys that a batch
+    touched, and of those a key is new if all of its rows carry the same batch time.
+    """
+    rest = ", ".join(quoted(name) for name in stream.columns if name not in keys)
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*keys)
+        .agg(
+            F.expr(f"min_by(struct({rest}), {quoted(order)}) AS _row"),
+            F.expr("min(_batch_time) = max(_batch_time) AS _is_new"),
+        )
+        .where("_is_new")
+        .select(*keys, "_row.*")
+    )
+
+
 def first_arrivals_only(
     handle: Callable[[Batch], None], keys: Sequence[str], order: Sequence[str], checkpoint: str
 ) -> Callable[[Batch], None]:
     """Wrap a batch handler so that it sees each key once, ever; all null keys count as one.
 
-    The earliest batch wins, and within it the first row by ``order``. Copies are reduced before
-    the shuffle, so a key may be repeated any number of times.
+    This is :func:`first_rows` for an ``order`` that is only known once the batch is at hand.
     """
 
     def handle_first(batch: Batch) -> None:
         ids = batch.rows.select(*keys)
         path = state_path(checkpoint, "seen")
-        seen = KeyedTable(ids.sparkSession, path, keys, lambda rows: rows.distinct(), ids.schema)
-        known = seen.lookup(ids, without=batch.label)
+        seen = History(ids.sparkSession, path, keys, lambda rows: rows.distinct(), ids.schema)
+        known = seen.recall(ids, batch.label)
         fresh = materialize(match_keys(earliest(batch.rows, keys, order), known, "left_anti"))
         handle(batch._replace(rows=fresh))
         seen.save(fresh.select(*keys), batch.label)

@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfstream.operators.latest import latest
 from shelfstream.operators.skew import lookup_join
 from shelfstream.sources.journal import Journal
-from shelfstream.sources.keyed_table import KeyedTable
 from shelfstream.streaming.batches import BACK_TO_BACK, Batch, start_batches, state_path
+from shelfstream.streaming.history import History
 from shelfstream.workspace import cached
 
 _VARIATION = ["row_id", "_id", "Parent"]
 _SCHEMA = "row_id bigint, _id string, Parent string, parent_row_id bigint, status string"
+_WAITING = "row_id bigint, _id string, Parent string, waits bigint"
+_ENTERS_OR_LEAVES = "IF(waited, -1L, 1L) AS waits"
 _STATUS = """CASE
     WHEN parent_row_id IS NULL THEN 'held'
     WHEN parent_row_id <= row_id THEN 'passed'
@@ -34,34 +33,38 @@ class VariationGate:
     def __init__(self, spark: SparkSession, path: str):
         self._checkpoint = f"{path}/checkpoint"
         self.output = Journal(spark, f"{path}/output", _SCHEMA)
-        self._parents = KeyedTable(
-            spark, state_path(self._checkpoint, "parents"), ["Parent"], _first_rows
-        )
-        settled_last = partial(latest, keys=["row_id"], order=["parent_row_id"])
-        self._waiting = KeyedTable(
-            spark, state_path(self._checkpoint, "waiting"), ["row_id"], settled_last, _SCHEMA
-        )
+        parents, waiting = (state_path(self._checkpoint, name) for name in ("parents", "waiting"))
+        self._parents = History(spark, parents, ["Parent"], _first_rows)
+        self._waiting = History(spark, waiting, _VARIATION, _still_waiting, _WAITING, by=["Parent"])
 
     def start(self, item_rows: DataFrame, trigger: str = BACK_TO_BACK) -> StreamingQuery:
         """Append the variations of a stream to ``output`` as their parents become known."""
         rows = item_rows.select(*_VARIATION, "SKU")
         return start_batches(rows, self._handle, self._checkpoint, trigger)
 
-    def held(self, without: str | None = None) -> DataFrame:
+    def held(self) -> DataFrame:
         """The rows that are still waiting for their parent."""
-        return self._waiting.scan(without).where("status = 'held'")
+        waiting = self._waiting.scan()
+        return waiting.selectExpr(*_VARIATION, "bigint(NULL) AS parent_row_id", "'held' AS status")
 
     def _handle(self, batch: Batch) -> None:
         skus = batch.rows.where("SKU IS NOT NULL")
-        self._parents.save(skus.selectExpr("SKU AS Parent", "row_id AS parent_row_id"), batch.label)
+        parents = skus.selectExpr("SKU AS Parent", "row_id AS parent_row_id")
+        self._parents.save(parents, batch.label)
 
         arrived = batch.rows.where("Parent IS NOT NULL").selectExpr(*_VARIATION, "false AS waited")
-        candidates = arrived.union(self.held(batch.label).selectExpr(*_VARIATION, "true"))
-        matched = lookup_join(candidates, self._parents.lookup(candidates), ["Parent"], "left")
+        awaited = self._waiting.recall(parents, batch.label)
+        candidates = arrived.union(awaited.selectExpr(*_VARIATION, "true"))
+        matched = lookup_join(candidates, self._parents.recall(candidates), ["Parent"], "left")
         with cached(matched.selectExpr(*_VARIATION, "parent_row_id", _STATUS, "waited")) as judged:
             self.output.append(judged.where("status != 'held'").drop("waited"), batch.label)
-            starts_or_ends_waiting = judged.where("waited != (status = 'held')")
-            self._waiting.save(starts_or_ends_waiting.drop("waited"), batch.label)
+            moves = judged.where("waited != (status = 'held')")
+            self._waiting.save(moves.selectExpr(*_VARIATION, _ENTERS_OR_LEAVES), batch.label)
+
+
+def _still_waiting(moves: DataFrame) -> DataFrame:
+    """A row's release cancels its entry, so that neither is kept."""
+    return moves.groupBy(*_VARIATION).agg(F.sum("waits").alias("waits")).where("waits != 0")
 
 
 def _first_rows(parents: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfstream.catalog.schema import DOCUMENT_SCHEMA, ITEM_TOPIC
 from shelfstream.sources.document_table import DocumentTable
 from shelfstream.sources.journal import Journal
-from shelfstream.sources.topics import FolderTopic, KafkaTopic, Subscription, Topic, segment_size
+from shelfstream.sources.topics import FolderTopic, KafkaTopic, Subscription, Topic
 from shelfstream.streaming.batches import BACK_TO_BACK
 from shelfstream.streaming.load import start_loader, start_strict_loader
 from shelfstream.streaming.publish import PUBLISH_TRIGGER, start_feed_publisher
@@ -37,7 +37,7 @@ class IngestSettings:
         first_arrivals: Publish only the first record of each item id.
         quarantine: Where faulty feed lines go. Without it they are published as they are read.
         load_trigger: How often the load job looks for messages, or ``available-now``.
-        max_messages: The most messages in a load batch. A folder topic is written to suit it.
+        max_messages: The most messages in a load batch.
         create_table: Let the load job create a missing table instead of failing.
         payload: Whether a table created that way stores documents ``raw`` or ``parsed``.
         deletes: Let a message without a value remove its key from the table.
@@ -80,7 +80,7 @@ class IngestSettings:
         """The topic between the two jobs."""
         if self.kafka_servers is not None:
             return KafkaTopic(spark, self.kafka_servers, self.topic, options=self.kafka_options)
-        return FolderTopic(spark, self.topic_folder, self.topic, segment_size(self.max_messages))
+        return FolderTopic(spark, self.topic_folder, self.topic)
 
 
 def start_job(spark: SparkSession, job: str | None, settings: IngestSettings) -> StreamingQuery:

@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfstream.functions.text import utf8
 from shelfstream.operators.ordered import Scan, Timeline
 from shelfstream.sources.journal import Journal
-from shelfstream.sources.keyed_table import KeyedTable
 from shelfstream.streaming.batches import BACK_TO_BACK, Batch, start_batches, state_path
+from shelfstream.streaming.history import History
 
 _PARTITION = ["partition_no"]
 _KEY_IN_PARTITION = ["partition_no", "key"]
@@ -38,7 +38,7 @@ def start_late_message_flags(
         # Remembered times have no offset, which sorts them before the batch's messages.
         history = batch.rows
         for clock in clocks:
-            history = history.unionByName(clock.lookup(batch.rows, without=batch.label), True)
+            history = history.unionByName(clock.recall(batch.rows, batch.label), True)
         by_key = Timeline(history, _KEY_IN_PARTITION, ["offset_no"])
         by_partition = Timeline(history, _PARTITION, ["offset_no"])
         marked = by_partition.scan(history, high_mark=latest_before)
@@ -63,7 +63,7 @@ def start_late_message_flags(
     return start_batches(narrow, handle, checkpoint, trigger)
 
 
-def _clock(messages: DataFrame, keys: list[str], checkpoint: str) -> KeyedTable:
+def _clock(messages: DataFrame, keys: list[str], checkpoint: str) -> History:
     """The state table of the latest ``sent_at`` per ``keys``."""
 
     def latest_time(rows: DataFrame) -> DataFrame:
@@ -71,4 +71,4 @@ def _clock(messages: DataFrame, keys: list[str], checkpoint: str) -> KeyedTable:
 
     path = state_path(checkpoint, f"clock_by_{keys[-1]}")
     schema = messages.select(*keys, "sent_at").schema
-    return KeyedTable(messages.sparkSession, path, keys, latest_time, schema)
+    return History(messages.sparkSession, path, keys, latest_time, schema)

@@ -12,6 +12,7 @@ from shelfstream.functions.numbers import positive
 from shelfstream.operators.latest import latest
 from shelfstream.sources.keyed_table import KeyedTable
 from shelfstream.streaming.batches import BACK_TO_BACK, Batch, start_batches, state_path
+from shelfstream.streaming.history import History
 from shelfstream.workspace import cached
 
 _GROUP = ["type", "exponent"]
@@ -45,10 +46,10 @@ class LiveCounts:
         )
         newest = partial(latest, keys=["_id"], order=["row_id"])
         path = state_path(self._checkpoint, "items")
-        items = KeyedTable(facts.sparkSession, path, ["_id"], newest, facts.schema)
+        items = History(facts.sparkSession, path, ["_id"], newest, facts.schema)
 
         def handle(batch: Batch) -> None:
-            with cached(items.lookup(batch.rows, without=batch.label)) as before:
+            with cached(items.recall(batch.rows, batch.label)) as before:
                 now = newest(batch.rows.unionByName(before))
                 change = _contribution(now, 1).unionByName(_contribution(before, -1))
                 self._totals.save(change, batch.label)

@@ -16,9 +16,10 @@ from shelfstream.operators.messages import decode
 from shelfstream.operators.reshape import once
 from shelfstream.sources.document_table import DocumentTable
 from shelfstream.sources.journal import Journal
-from shelfstream.sources.topics import MESSAGE_COLUMNS, ReadableTopic, Subscription
+from shelfstream.sources.topics import ReadableTopic, Subscription
 from shelfstream.streaming.batches import BACK_TO_BACK, Batch, start_batches
 from shelfstream.streaming.progress import batch_progress
+from shelfstream.streaming.subscriber import start_subscriber
 from shelfstream.workspace import cached
 
 
@@ -54,8 +55,7 @@ def start_loader(
         if progress is not None:
             progress.append(batch_progress(batch.rows, batch.number), batch.label)
 
-    messages = topic.subscribe(subscription).select(*MESSAGE_COLUMNS)
-    return start_batches(messages, handle, subscription.checkpoint, trigger)
+    return start_subscriber(topic, subscription, handle, trigger)
 
 
 def start_strict_loader(
@@ -79,8 +79,7 @@ def start_strict_loader(
             if verdicts is not None:
                 verdicts.append(judged.withColumn("key", utf8("key")).drop("value"), batch.label)
 
-    messages = topic.subscribe(subscription).select(*MESSAGE_COLUMNS)
-    return start_batches(messages, handle, subscription.checkpoint, trigger)
+    return start_subscriber(topic, subscription, handle, trigger)
 
 
 def start_document_sink(
@@ -89,18 +88,41 @@ def start_document_sink(
     checkpoint: str,
     *,
     id_column: str = "_id",
-    order: tuple[str, ...] = (),
+    version_column: str | None = None,
     rejects: Journal | None = None,
     trigger: str = BACK_TO_BACK,
 ) -> StreamingQuery:
-    """Save each row of any stream as a document under its id; later batches replace earlier."""
+    """Save each row of any stream as a document under its id.
+
+    Of an id's rows, that with the highest integer in ``version_column`` stays, whenever it comes.
+    Without such a column, later batches replace earlier ones.
+    """
 
     def handle(batch: Batch) -> None:
-        table.save(batch.rows, id_column, order, rejects, batch.label)
+        if version_column is None:
+            table.save(batch.rows, id_column, rejects=rejects, label=batch.label)
+        else:
+            table.save_versions(batch.rows, id_column, version_column, rejects, batch.label)
 
     return start_batches(rows, handle, checkpoint, trigger)
 
 
+def start_inserter(
+    submissions: DataFrame,
+    table: DocumentTable,
+    checkpoint: str,
+    *,
+    rejects: Journal | None = None,
+    trigger: str = BACK_TO_BACK,
+) -> StreamingQuery:
+    """Apply a stream of submitted documents to the table, each exactly once."""
+
+    def handle(batch: Batch) -> None:
+        table.insert(batch.rows, rejects, batch.label)
+
+    return start_batches(submissions, handle, checkpoint, trigger)
+
+
 def store_messages(messages: DataFrame, table: DocumentTable, label: str | None = None) -> None:
     """Write a batch of messages to the table, each versioned by its position in the topic."""
     versions = {"offset_no": "sequence_no", "sent_at": "written_at"}

@@ -3,22 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfstream.catalog.documents import item_messages
-from shelfstream.catalog.records import checked_records, typed_records
+from shelfstream.catalog.records import checked_records, typed_records, with_id
 from shelfstream.catalog.schema import KEPT_FIELDS
 from shelfstream.operators.messages import to_messages
 from shelfstream.operators.numbering import number_rows
-from shelfstream.sources.csv_files import watch_lines
+from shelfstream.sources.csv_files import path_below, watch_lines, watch_records
 from shelfstream.sources.journal import Journal
 from shelfstream.sources.topics import Topic
-from shelfstream.streaming.batches import BACK_TO_BACK, Batch, start_batches
-from shelfstream.streaming.first_arrivals import first_arrivals_only
+from shelfstream.streaming.batches import BACK_TO_BACK, Batch, start_batches, start_stateful_batches
+from shelfstream.streaming.first_arrivals import first_arrivals_only, first_rows
 
 PUBLISH_TRIGGER = "30 seconds"
 
-_FILE_ORDERS = {"arrival": ["landed_at", "source"], "name": ["source"]}
+_FILE_ORDERS = {"arrival": ["landed_at", "path"], "name": ["path"]}
 
 
 def start_feed_publisher(
@@ -35,7 +36,7 @@ def start_feed_publisher(
 ) -> StreamingQuery:
     """Watch ``folder`` and publish every record of each new CSV file as an item document.
 
-    A file is read once, by its name; rewriting it publishes nothing. Records keep their order,
+    A file is read once, by its path; rewriting it publishes nothing. Records keep their order,
     and the files of a batch go by ``arrival`` or by ``name``. ``max_files`` limits a batch.
 
     ``first_arrivals`` publishes only the first record of each id, which also discards updates.
@@ -47,6 +48,8 @@ def start_feed_publisher(
     if file_order == "name" and max_files is not None:
         raise ValueError("Limited batches take files by arrival, so they cannot go by name.")
 
+    source = path_below(spark, folder, F.col("path"))
+
     def send(batch: Batch) -> None:
         topic.publish(batch.rows, batch.label)
 
@@ -55,6 +58,7 @@ def start_feed_publisher(
 
     def handle(batch: Batch) -> None:
         lines = number_rows(batch.rows, _FILE_ORDERS[file_order], "split_start", skip_header=True)
+        lines = lines.withColumn("source", source)
         if quarantine is None:
             records = typed_records(lines)
         else:
@@ -67,6 +71,23 @@ def start_feed_publisher(
     return start_batches(watch_lines(spark, folder, max_files), handle, checkpoint, trigger)
 
 
+def start_distinct_feed_publisher(
+    spark: SparkSession, folder: str, topic: Topic, checkpoint: str, trigger: str = PUBLISH_TRIGGER
+) -> StreamingQuery:
+    """Watch ``folder`` and publish one record of each item id, ever; null ids count as one.
+
+    It is any record from the first batch that has the id. Since records need no numbers for that,
+    this is one streaming plan from the files to the topic, and only the survivors are typed.
+    """
+
+    def send(batch: Batch) -> None:
+        topic.publish(batch.rows, batch.label)
+
+    records = with_id(watch_records(spark, folder)).withColumn("draw", F.xxhash64("line"))
+    messages = item_messages(typed_records(first_rows(records, ["_id"], "draw").select("line")))
+    return start_stateful_batches(messages, send, checkpoint, trigger, "update")
+
+
 def start_row_publisher(
     rows: DataFrame, key: str, topic: Topic, checkpoint: str, trigger: str = BACK_TO_BACK
 ) -> StreamingQuery:
@@ -90,5 +111,5 @@ def start_first_arrival_publisher(
         items = batch.rows.withColumnRenamed("row_id", "offset_no")
         topic.publish(item_messages(items, keep=["offset_no"]), batch.label)
 
-    handle = first_arrivals_only(send, ["_id"], ["row_id"], checkpoint)
-    return start_batches(item_rows.selectExpr("row_id", *KEPT_FIELDS), handle, checkpoint, trigger)
+    firsts = first_rows(item_rows.selectExpr("row_id", *KEPT_FIELDS), ["_id"], "row_id")
+    return start_stateful_batches(firsts, send, checkpoint, trigger, "update")

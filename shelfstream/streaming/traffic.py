@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfstream.catalog.documents import ITEM_MARK
 from shelfstream.operators.latest import latest
 from shelfstream.sources.keyed_table import KeyedTable
-from shelfstream.streaming.batches import BACK_TO_BACK, Batch, start_batches
+from shelfstream.streaming.batches import BACK_TO_BACK, Batch, start_stateful_batches
 
 _HOUR = ["topic", "hour_start"]
 _TOTALS = {
@@ -51,11 +51,10 @@ class TrafficMonitor:
         """Count a stream of messages; each batch upserts the hours that it changed."""
 
         def handle(batch: Batch) -> None:
-            # Spark commits its state only if the batch is evaluated, so a redone batch is saved
-            # again instead of skipped. That is harmless: the rows are totals, not increments.
-            self._totals.save(batch.rows)
+            self._totals.save(batch.rows, batch.label)
 
-        return start_batches(hourly_traffic(messages), handle, self._checkpoint, trigger, "update")
+        totals = hourly_traffic(messages)
+        return start_stateful_batches(totals, handle, self._checkpoint, trigger, "update")
 
     def totals(self) -> DataFrame:
         """The totals as of the last finished batch."""

@@ -11,19 +11,27 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfstream.catalog.documents import accepted, parse_items
 from shelfstream.functions.clock import period_number
 from shelfstream.operators.sequences import as_of_join
-from shelfstream.operators.skew import lookup_join, summary_join
+from shelfstream.operators.skew import lookup_join
 from shelfstream.sources.journal import Journal
-from shelfstream.sources.keyed_table import KeyedTable
-from shelfstream.streaming.batches import BACK_TO_BACK, Batch, start_batches, state_path
-from shelfstream.streaming.first_arrivals import first_arrivals_only
-from shelfstream.workspace import materialize
+from shelfstream.streaming.batches import (
+    BACK_TO_BACK,
+    Batch,
+    start_batches,
+    start_stateful_batches,
+    state_path,
+)
+from shelfstream.streaming.first_arrivals import drop_repeats
+from shelfstream.streaming.history import History
+from shelfstream.workspace import materialize, new_workspace
 
 _ITEM_KEY = "string(PRODUCTID) AS key"
 _UPDATE = ["update_id", "PRODUCTID", "depot", "quantity", "unit_cost"]
 _FROM_CATALOG = ["SKU", "name", "RegularPrice"]
 _CHANGE = ["update_id", "PRODUCTID", "changed_at"]
+_PLACE = ["key", "period"]
 _MATCH_SCHEMA = (
-    "update_id bigint, PRODUCTID bigint, changed_at timestamp_ntz, published_at timestamp_ntz"
+    "update_id bigint, PRODUCTID bigint, changed_at timestamp_ntz, key string, period bigint,"
+    " published_at timestamp_ntz"
 )
 
 
@@ -36,20 +44,23 @@ def start_update_enrichment(
 ) -> StreamingQuery:
     """Append each update once, with its item's SKU, name and price if ``documents`` has it.
 
-    The documents (``key`` and ``value``) are parsed once, when the job starts.
+    The documents (``key`` and ``value``) are parsed once, when the job starts, and each batch
+    reads only the buckets of its own products. Spark's state store remembers the update ids.
     """
+    spark = documents.sparkSession
     items = parse_items(documents.select("key", "value"), _FROM_CATALOG)
-    catalog = materialize(items.withColumn("found", F.lit(True)))
+    catalog = History(spark, new_workspace(spark, "catalog"), ["key"], lambda unique: unique)
+    catalog.save(items.withColumn("found", F.lit(True)))
 
     def enrich(batch: Batch) -> None:
-        keyed = batch.rows.selectExpr("*", _ITEM_KEY)
-        enriched = lookup_join(keyed, catalog, ["key"], "left").selectExpr(
+        keyed = materialize(batch.rows.selectExpr("*", _ITEM_KEY))
+        enriched = lookup_join(keyed, catalog.buckets_of(keyed), ["key"], "left").selectExpr(
             *_UPDATE, "coalesce(found, false) AS found", *_FROM_CATALOG
         )
         output.append(enriched, batch.label)
 
-    handle = first_arrivals_only(enrich, ["update_id"], ["update_id"], checkpoint)
-    return start_batches(updates.select(*_UPDATE), handle, checkpoint, trigger)
+    once_each = drop_repeats(updates.select(*_UPDATE), ["update_id"])
+    return start_stateful_batches(once_each, enrich, checkpoint, trigger)
 
 
 class UpdateMatcher:
@@ -63,15 +74,16 @@ class UpdateMatcher:
     def __init__(self, spark: SparkSession, path: str, within: timedelta = timedelta(hours=1)):
         self._checkpoint = f"{path}/checkpoint"
         self._within = within
-        self._matches = KeyedTable(
-            spark, f"{path}/matches", _CHANGE, _earliest_match, _MATCH_SCHEMA
+        self._matches = History(
+            spark, f"{path}/matches", _CHANGE, _earliest_match, _MATCH_SCHEMA, by=_PLACE
         )
-        self._sent = KeyedTable(
+        self._sent = History(
             spark,
             state_path(self._checkpoint, "sent"),
             ["key", "sent_at"],
             lambda times: times.distinct(),
-            "key string, sent_at timestamp_ntz",
+            "key string, period bigint, sent_at timestamp_ntz",
+            by=_PLACE,
         )
 
     def start(
@@ -92,31 +104,29 @@ class UpdateMatcher:
             WHEN published_at IS NULL THEN 'missed'
             ELSE 'published'
         END AS status"""
-        return self._matches.scan().selectExpr("*", status)
+        return self._matches.scan().selectExpr(*_CHANGE, "published_at", status)
 
     def _handle(self, batch: Batch) -> None:
-        rows = materialize(batch.rows.distinct())
-        new_changes = rows.where("sent_at IS NULL").select(*_CHANGE, "key")
-        new_times = rows.where("sent_at IS NOT NULL").select("key", "sent_at")
-        changes, times = new_changes, new_times
-        if batch.number > 0:
-            earlier = self._matches.scan().selectExpr(*_CHANGE, _ITEM_KEY)
-            changes = changes.union(self._near(earlier, "changed_at", new_times, "sent_at"))
-            times = times.union(self._near(self._sent.scan(), "sent_at", new_changes, "changed_at"))
+        period = period_number("coalesce(sent_at, changed_at)", self._within)
+        rows = materialize(batch.rows.distinct().withColumn("period", period))
+        new_changes = rows.where("sent_at IS NULL").select(*_CHANGE, *_PLACE)
+        new_times = rows.where("sent_at IS NOT NULL").select(*_PLACE, "sent_at")
+        earlier = self._matches.recall(_with_neighbors(new_times)).drop("published_at")
+        changes = new_changes.unionByName(earlier)
+        times = new_times.unionByName(self._sent.recall(_with_neighbors(new_changes))).drop("period")
         following = as_of_join(changes, times, ["key"], "changed_at", "sent_at", ahead=True)
         in_time = F.col("sent_at") - F.col("changed_at") <= F.lit(self._within)
         published_at = F.when(in_time, F.col("sent_at")).alias("published_at")
-        self._matches.save(following.select(*_CHANGE, published_at), batch.label)
+        self._matches.save(following.select(*_CHANGE, *_PLACE, published_at), batch.label)
         self._sent.save(new_times, batch.label)
 
-    def _near(self, past: DataFrame, past_time: str, new: DataFrame, new_time: str) -> DataFrame:
-        """The rows of the past whose product has a new row in the same period or next to it."""
-        period = period_number(new_time, self._within)
-        touched = new.select("key", F.explode(F.sequence(period - 1, period + 1)).alias("period"))
-        placed = past.withColumn("period", period_number(past_time, self._within))
-        near = summary_join(placed, touched.distinct(), ["key", "period"], "left_semi")
-        return materialize(near.select(*past.columns))
+
+def _with_neighbors(rows: DataFrame) -> DataFrame:
+    """Each row's product, in the row's period and in the two beside it."""
+    return rows.dropna(subset="key").selectExpr(
+        "key", "explode(sequence(period - 1, period + 1)) AS period"
+    )
 
 
 def _earliest_match(matches: DataFrame) -> DataFrame:
-    return matches.groupBy(*_CHANGE).agg(F.min("published_at").alias("published_at"))
+    return matches.groupBy(*_CHANGE, *_PLACE).agg(F.min("published_at").alias("published_at"))

@@ -20,12 +20,16 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
+_JVM_FOR_SHORT_QUERIES = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
+        # Thousands of tiny queries never repay the optimizing compiler or a concurrent collector.
+        .config("spark.driver.extraJavaOptions", _JVM_FOR_SHORT_QUERIES)
         .config("spark.sql.shuffle.partitions", "8")
         # A zone whose clocks jump in March 2024 shows any dependence on the session's zone.
         .config("spark.sql.session.timeZone", "America/New_York")
@@ -44,6 +48,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

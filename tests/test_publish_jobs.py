@@ -11,6 +11,7 @@ from operator import itemgetter
 import pytest
 
 from shelfstream.plans.ingest import end_to_end, loading, publishing
+from shelfstream.plans.topic import migration
 from shelfstream.sources.topics import FolderTopic
 from tests import models
 from tests.models import KEPT
@@ -42,6 +43,44 @@ def test_a_restart_publishes_only_new_file_names(spark, data):
     assert_same_rows(with_members(publishing.publish_resume_after_stop(spark, data.path)), expected)
 
 
+def test_each_id_is_published_once_from_the_first_run_that_has_it(spark, data):
+    early = {f["file_id"] for f in data.rows("feed_files") if f["landed_at"] < datetime(2024, 3, 16)}
+    offered = {}
+    for file_id, lines in models.grouped(data.rows("feed_lines"), "file_id").items():
+        for message in (models.message(record["item"]) for record in models.feed_records(lines)):
+            by_run = offered.setdefault(message["key"] or "", {})
+            by_run.setdefault(1 if file_id in early else 2, []).append(message["value"])
+    topic = with_members(publishing.deduplicate_watched_feed(spark, data.path))
+    assert sorted(row["key"] for row in topic) == sorted(offered)
+    for row in topic:
+        assert row["run_no"] == min(offered[row["key"]])
+        assert row["value"] in offered[row["key"]][row["run_no"]]
+
+
+def test_a_moved_topic_keeps_keys_together_in_order_and_resumes_where_it_should(spark, data):
+    commits = sorted(data.rows("load_checkpoints"), key=itemgetter("batch_id"))
+    commits = [row for row in commits if row["topic"] == "itemDetail" and row["committed_at"]]
+    resume_at = {row["partition_no"]: row["next_offset"] for row in commits}
+    old = itemgetter("offset_no", "partition_no", "sent_at", "key", "value")
+    moved = sorted(rows_of(migration.repartition_item_topic(spark, data.path)), key=old)
+    assert list(map(old, moved)) == sorted(map(old, models.item_topic(data.rows("topic_messages"))))
+
+    last = {}
+    for row in moved:
+        before = last.get(row["key"]) if row["key"] is not None else None
+        unread = row["offset_no"] >= resume_at.get(row["partition_no"], -math.inf)
+        assert row["pending"] == (unread or bool(before and before["pending"]))
+        assert row["pending"] == (row["new_offset_no"] >= row["start_offset"])
+        if before:
+            assert row["new_partition_no"] == before["new_partition_no"]
+            assert row["new_offset_no"] > before["new_offset_no"]
+        last[row["key"]] = row
+    for number, rows in models.grouped(moved, "new_partition_no").items():
+        assert number in range(3) and len({row["start_offset"] for row in rows}) == 1
+        assert sorted(row["new_offset_no"] for row in rows) == list(range(len(rows)))
+        assert len(last) < 500 or len({row["key"] for row in rows}) >= len(last) / 4
+
+
 def test_rows_of_any_schema_are_published_whole(spark, data):
     def as_json(value):
         if isinstance(value, dict):

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-from itertools import count
+from contextlib import contextmanager, nullcontext
+from datetime import datetime
+from functools import partial
 from operator import itemgetter
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,19 +16,23 @@ from pyspark.errors import StreamingQueryException
 from shelfstream.plans import equivalent_sql
 from shelfstream.plans.catalog import changes, variations
 from shelfstream.plans.ingest import loading, publishing
-from shelfstream.plans.table import reads, writes
-from shelfstream.plans.topic import monitors
+from shelfstream.plans.table import reads, serving, writes
+from shelfstream.plans.topic import monitors, upkeep
 from shelfstream.sources import keyed_table
 from shelfstream.sources.document_table import DocumentTable
 from shelfstream.sources.files import Folder
 from shelfstream.sources.journal import Journal
+from shelfstream.sources.topics import MESSAGE_SCHEMA
 from shelfstream.streaming.holds import VariationGate
 from shelfstream.streaming.progress import resume_points
 from tests import models
 from tests.support import DataFolder, assert_same_rows, rows_of
+from tests.test_publish_jobs import assert_drained_under_cap
 
 SQL = equivalent_sql()
 WAVES = 3
+MAX_RESTARTS = 12
+NOON = datetime(2024, 3, 1, 12)
 
 # The orders in which tables arrive. Only jobs that rely on an order are given it.
 IN_LOG_ORDER = {"topic_messages": ["offset_no", "partition_no"]}
@@ -40,18 +46,17 @@ JOBS = {
     loading.load_resume_from_checkpoint: SHUFFLED_MESSAGES,
     loading.load_with_deletes: SHUFFLED_MESSAGES,
     loading.load_parsed_documents: SHUFFLED_MESSAGES,
-    loading.capture_table_changes: SHUFFLED_MESSAGES,
     loading.load_strict_with_dead_letters: SHUFFLED_MESSAGES,
     publishing.publish_first_arrivals: IN_ROW_ORDER,
     publishing.publish_product_updates: SHUFFLED_UPDATES,
     monitors.monitor_topic_traffic: SHUFFLED_MESSAGES,
-    monitors.drop_resent_messages: IN_LOG_ORDER,
-    monitors.alert_price_jumps: IN_LOG_ORDER,
     monitors.flag_late_messages: IN_LOG_ORDER,
     monitors.detect_update_bursts: SHUFFLED_MESSAGES,
     monitors.match_updates_to_messages: SHUFFLED_MESSAGES | SHUFFLED_UPDATES,
     reads.enrich_product_updates: SHUFFLED_UPDATES,
-    writes.stream_updates_to_table: {"product_updates": ["update_id"]},
+    writes.stream_updates_to_table: SHUFFLED_UPDATES,
+    writes.compact_document_table: SHUFFLED_MESSAGES | {"document_inserts": []},
+    serving.maintain_search_index: SHUFFLED_MESSAGES,
     changes.merge_partial_updates: SHUFFLED_ROWS,
     changes.maintain_live_catalog_counts: SHUFFLED_ROWS,
     variations.hold_variations_for_parent: IN_ROW_ORDER,
@@ -82,7 +87,8 @@ def failing_after_a_commit(monkeypatch):
 
     def rename_and_fail(folder: Folder, name: str, new_name: str) -> None:
         rename(folder, name, new_name)
-        if folder.path not in committed and not new_name.endswith("snapshot"):
+        is_output = "/shelfstream/" not in folder.path and "-snapshot" not in new_name
+        if is_output and folder.path not in committed:
             committed.add(folder.path)
             raise OSError("made-up failure")
 
@@ -93,12 +99,13 @@ def failing_after_a_commit(monkeypatch):
 
 def run_until_it_succeeds(run) -> int:
     """Restart a job after each made-up failure; return the number of failures."""
-    for failures in count():
+    for failures in range(MAX_RESTARTS):
         try:
             run()
             return failures
         except (OSError, StreamingQueryException) as error:
             assert "made-up failure" in str(error)
+    pytest.fail("The job makes no progress from one restart to the next.")
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
@@ -132,7 +139,112 @@ def test_waves_restarts_and_failures_change_nothing(spark, odd, tmp_path, monkey
 def test_a_cap_on_batches_changes_nothing(spark, odd, tmp_path, job):
     result = job(spark, odd.path, max_messages=40, output=str(tmp_path))
     assert_same_rows(result, odd.sql(SQL[job.__name__]).to_pylist())
-    assert len(list(tmp_path.glob("checkpoint/commits/[0-9]*"))) > 1
+    messages = len(models.item_topic(odd.rows("topic_messages")))
+    assert DocumentTable(spark, f"{tmp_path}/table").version() >= messages // 40 // 2 > 1
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        loading.drain_topic_in_capped_batches,
+        loading.load_item_topic,
+        loading.load_resume_from_checkpoint,
+        loading.load_with_deletes,
+        loading.load_parsed_documents,
+        loading.load_strict_with_dead_letters,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_a_capped_job_goes_on_after_restarts_and_failures(spark, odd, tmp_path, monkeypatch, job):
+    def run():
+        return job(spark, str(tmp_path / "data"), max_messages=45, output=str(tmp_path / "output"))
+
+    for wave, _ in enumerate(arriving(odd, tmp_path / "data", IN_LOG_ORDER)):
+        with failing_after_a_commit(monkeypatch) if wave == 1 else nullcontext():
+            run_until_it_succeeds(run)
+
+    name, result = job.__name__, rows_of(run())
+    if job is loading.drain_topic_in_capped_batches:
+        assert_drained_under_cap(result, models.item_topic(odd.rows("topic_messages")), 45)
+    else:
+        expected = odd.sql(SQL[name]).to_pylist() if name in SQL else rows_of(job(spark, odd.path))
+        assert_same_rows(result, expected)
+
+
+def test_each_run_reports_the_changes_since_the_run_before(spark, odd, tmp_path, monkeypatch):
+    def run():
+        return loading.capture_table_changes(spark, str(tmp_path / "data"), 60, str(tmp_path))
+
+    for wave, _ in enumerate(arriving(odd, tmp_path / "data", IN_LOG_ORDER)):
+        with failing_after_a_commit(monkeypatch) if wave == 1 else nullcontext():
+            run_until_it_succeeds(run)
+    assert run().collect() == []
+
+    cache = {row["key"]: row["value"] for row in odd.rows("stored_documents")}
+    changes = Journal(spark, f"{tmp_path}/changes").read().orderBy("version").collect()
+    for change in changes:
+        assert cache.pop(change.key, None) == change.old_value != change.new_value
+        cache |= {} if change.change == "deleted" else {change.key: change.new_value}
+    assert cache == {r["key"]: r["value"] for r in odd.sql(SQL["load_with_deletes"]).to_pylist()}
+    added, deleted = ({c.key for c in changes if c.change == kind} for kind in ("added", "deleted"))
+    assert added & deleted
+
+
+@pytest.mark.parametrize("job", [monitors.alert_price_jumps, monitors.drop_resent_messages])
+def test_lagging_partitions_and_failures_change_nothing(spark, odd, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(keyed_table, "MAX_LIVE_COMMITS", 2)
+    table, waves = odd.table("topic_messages").sort_by("offset_no"), [[], [], []]
+    item_messages = [row for row in table.to_pylist() if row["topic"] == "itemDetail"]
+    # Each partition's first and second cut; that with a single message would hold back all others.
+    for partition, (first, second) in {0: (100, 110), 1: (5, 80), 2: (30, 31)}.items():
+        own = [row for row in item_messages if row["partition_no"] == partition]
+        for wave, rows in zip(waves, (own[:first], own[first:second], own[second:])):
+            wave += rows
+
+    run = partial(job, spark, str(tmp_path), f"{tmp_path}/output")
+    (tmp_path / "topic_messages.parquet").mkdir()
+    for number, rows in enumerate(waves):
+        file = tmp_path / "topic_messages.parquet" / f"{number}.parquet"
+        pq.write_table(pa.Table.from_pylist(rows, table.schema), file)
+        with failing_after_a_commit(monkeypatch) if number == 1 else nullcontext():
+            run_until_it_succeeds(partial(run, more_to_come=True))
+    with failing_after_a_commit(monkeypatch):
+        assert run_until_it_succeeds(run) > 0
+
+    assert_same_rows(run(), DataFolder(tmp_path).sql(SQL[job.__name__]).to_pylist())
+    assert Journal(spark, f"{tmp_path}/output/out_of_order").read().collect() == []
+
+
+@pytest.mark.parametrize("job", [monitors.alert_price_jumps, monitors.drop_resent_messages])
+def test_a_message_from_behind_its_key_is_reported(spark, tmp_path, job):
+    for wave in ([(0, 1, 10), (0, 3, 10)], [(1, 2, 30)]):
+        rows = [
+            ("itemDetail", partition, offset, NOON, b"k", b'{"_id":"k","RegularPrice":%d}' % price)
+            for partition, offset, price in wave
+        ]
+        messages = spark.createDataFrame(rows, MESSAGE_SCHEMA).coalesce(1)
+        messages.write.mode("append").parquet(f"{tmp_path}/topic_messages.parquet")
+        job(spark, str(tmp_path), f"{tmp_path}/output")
+    assert Journal(spark, f"{tmp_path}/output/out_of_order").read().collect() == [(1, 2, b"k")]
+
+
+@pytest.mark.parametrize(
+    "job, written",
+    [
+        (writes.insert_documents, "rejects"),
+        (writes.save_item_rows, "rejects"),
+        (writes.backfill_table_from_feed, "rejects"),
+        (publishing.publish_changed_items, "topic"),
+        (upkeep.rekey_misfiled_messages, "."),
+        (upkeep.compact_item_topic, "."),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_a_second_run_writes_nothing_twice(spark, odd, tmp_path, job, written):
+    first, second = (rows_of(job(spark, odd.path, output=str(tmp_path))) for _ in range(2))
+    assert_same_rows(second, first)
+    once, again = Journal(spark, f"{tmp_path}/{written}").commits()
+    assert once.rows > again.rows == 0
 
 
 def test_dead_letters_are_neither_lost_nor_repeated(spark, odd, tmp_path, monkeypatch):

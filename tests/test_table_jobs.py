@@ -6,6 +6,8 @@ import json
 import re
 from decimal import Decimal
 
+import pytest
+
 from shelfstream.operators.inference import to_typed_table
 from shelfstream.operators.reshape import flatten
 from shelfstream.plans import equivalent_sql
@@ -43,13 +45,6 @@ def test_backfill_adds_only_what_the_table_lacks(spark, data, tmp_path):
     assert rejects.count() == sum(item["_id"] is None for item in items)
 
 
-def test_backfills_and_inserts_can_be_repeated(spark, odd, tmp_path):
-    for job in (writes.backfill_table_from_feed, writes.insert_documents):
-        output = f"{tmp_path}/{job.__name__}"
-        first = rows_of(job(spark, odd.path, output))
-        assert_same_rows(job(spark, odd.path, output), first)
-
-
 def test_invalid_inserts_are_rejected_with_their_reason(spark, odd, tmp_path):
     writes.insert_documents(spark, odd.path, str(tmp_path))
     expected = [
@@ -110,21 +105,20 @@ def test_inferred_types_and_names(spark):
         "empty": "string",
         "list": "array<struct<a_b:double>>",
         "none": "string",
-        "_other_members": "string",
         "_unparsed": "string",
     }
 
 
-def test_members_beyond_the_column_limit_are_kept_as_json(spark):
-    rows = [(str(n), json.dumps({"common": n, f"rare{n}": [n]})) for n in range(3)]
-    typed = to_typed_table(spark.createDataFrame(rows, "key string, value string"), max_columns=1)
-    assert_same_rows(
-        typed,
-        [
-            dict(key=str(n), common=n, _other_members=f'{{"rare{n}":[{n}]}}', _unparsed=None)
-            for n in range(3)
-        ],
-    )
+def test_any_number_of_members_comes_out_typed_or_is_an_error(spark):
+    rows = [(str(n), json.dumps({f"m{n}": n, "specs": {f"s{n}": [n]}})) for n in range(1200)]
+    documents = spark.createDataFrame(rows, "key string, value string").coalesce(1)
+    typed = to_typed_table(documents)
+    types = dict(typed.dtypes)
+    assert types["specs"] == "map<string,array<bigint>>"
+    assert {types[f"m{n}"] for n in range(1200)} == {"bigint"}
+    assert typed.where("key = '7'").select("m7", "m8", "specs").first() == (7, None, {"s7": [7]})
+    with pytest.raises(ValueError, match="max_columns"):
+        to_typed_table(documents, max_columns=1000)
 
 
 def test_saved_item_rows_become_nested_documents(spark, data, tmp_path):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import shutil
 from datetime import datetime
 from pathlib import Path
+from random import Random
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -13,12 +14,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfstream.sources import keyed_table
-from shelfstream.sources.document_table import DocumentTable, save_documents
+from shelfstream.sources.document_table import ORIGINS, DocumentTable, save_documents
 from shelfstream.sources.files import Folder
 from shelfstream.sources.journal import Journal
-from shelfstream.sources.keyed_table import KeyedTable
-from shelfstream.workspace import materialize, shared_folder, temporary_steps, write_table
-from tests.support import plan_of
+from shelfstream.streaming.history import BUCKET_ROWS_SETTING, History
+from shelfstream.workspace import (
+    Iterations,
+    materialize,
+    shared_folder,
+    temporary_steps,
+    write_table,
+)
+from tests.support import plan_of, settings
 
 VERSIONED = "key string, value string, sequence_no long, written_at timestamp_ntz"
 NOON, EVENING = datetime(2024, 3, 1, 12), datetime(2024, 3, 1, 18)
@@ -35,11 +42,11 @@ def table(spark, tmp_path) -> DocumentTable:
 
 
 @pytest.fixture
-def counters(spark, tmp_path) -> KeyedTable:
+def counters(spark, tmp_path) -> History:
     def add_up(rows):
         return rows.groupBy("k").agg(F.sum("n").alias("n"))
 
-    return KeyedTable(spark, str(tmp_path), ["k"], add_up, "k string, n long")
+    return History(spark, str(tmp_path), ["k"], add_up, "k string, n long")
 
 
 def session_like(master: str, checkpoint_dir: str | None):
@@ -64,10 +71,19 @@ def test_an_existing_folder_is_never_overwritten(spark, tmp_path):
     assert (tmp_path / "precious").read_text() == "keep"
 
 
-def test_only_the_steps_made_inside_a_scope_are_removed_with_it(spark, tmp_path):
-    def on_disk(df) -> bool:
-        return all(Path(urlparse(file).path).exists() for file in df.inputFiles())
+def on_disk(df) -> bool:
+    return all(Path(urlparse(file).path).exists() for file in df.inputFiles())
+
+
+def test_a_loop_keeps_only_its_last_iteration(spark):
+    steps, loop = [materialize(spark.range(3))], Iterations()
+    for _ in range(3):
+        with loop.next():
+            steps.append(materialize(steps[-1]))
+    assert [on_disk(step) for step in steps] == [True, False, False, True]
+
 
+def test_only_the_steps_made_inside_a_scope_are_removed_with_it(spark, tmp_path):
     before = materialize(spark.range(3))
     with temporary_steps():
         step = materialize(before)
@@ -96,7 +112,7 @@ def test_many_saves_are_folded_without_counting_any_twice(spark, counters, monke
         assert len(counters.journal.live()) <= 4
     counters.save(ones, "batch-0")
     assert dict(counters.scan().collect()) == {"a": 11, None: 11}
-    before_the_last = counters.lookup(ones.where("k IS NULL"), without="batch-10")
+    before_the_last = counters.recall(ones.where("k IS NULL"), before="batch-10")
     assert dict(before_the_last.collect()) == {None: 10}
 
 
@@ -136,6 +152,58 @@ def test_position_decides_within_an_origin_and_time_between_origins(spark, table
     assert contents(table)["a"] == "inserted"
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_batches_order_replays_and_folds_never_change_the_table(spark, table, monkeypatch, seed):
+    draw, origins = Random(seed), ORIGINS[2:]
+    monkeypatch.setattr(keyed_table, "MAX_LIVE_COMMITS", (2, 4, 16)[seed])
+    writes = {
+        origin: [
+            (f"{key}", draw.choice([None, *[f"{origin} {n}"] * 3]), n, NOON.replace(draw.randint(1, 4) + 2020))
+            for key in range(300)
+            for n in draw.sample(range(9), draw.randrange(4))
+        ]
+        for origin in origins
+    }
+    batches = [(origin, rows[half::2]) for origin, rows in writes.items() for half in (0, 1)]
+    batches.append(draw.choice(batches))
+    for origin, rows in draw.sample(batches, len(batches)):
+        table.upsert(spark.createDataFrame(rows, VERSIONED).coalesce(1), origin)
+        if draw.random() < 0.25:
+            table.compact()
+
+    candidates = [
+        (written_at, origins.index(origin), key, value)
+        for origin, rows in writes.items()
+        for key, value, _, written_at in {r[0]: r for r in sorted(rows, key=lambda r: r[2])}.values()
+    ]
+    winners = {key: value for *_, key, value in sorted(candidates, key=lambda row: row[:2])}
+    expected = {key: value for key, value in winners.items() if value is not None}
+    assert contents(table) == {"a": "old a", "b": "old b", **expected}
+
+
+def test_a_version_that_comes_late_or_again_changes_nothing(spark, table):
+    def deliver(version: int) -> None:
+        table.save_versions(spark.sql(f"SELECT 'a' AS code, {version} AS n"), "code", "n")
+
+    deliver(2)
+    deliver(1)
+    assert contents(table)["a"] == '{"code":"a","n":2}'
+    table.save(spark.sql("SELECT 'a' AS _id"))
+    deliver(2)
+    assert contents(table)["a"] == '{"_id":"a"}'
+
+
+def test_a_history_reads_only_the_buckets_asked_for(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_LIVE_COMMITS", 2)
+    with settings(spark, {BUCKET_ROWS_SETTING: "100"}):
+        seen = History(spark, str(tmp_path), ["id"], lambda rows: rows.distinct())
+    for start, end in [(0, 700), (500, 1000), (1000, 1010)]:
+        seen.save(spark.range(start, end))
+    wanted = spark.range(5, 2000, 500)
+    assert sorted(row.id for row in seen.recall(wanted).collect()) == [5, 505, 1005]
+    assert seen.buckets_of(wanted).count() < 4 * 100 and seen.scan().count() == 1010
+
+
 def test_a_deleted_document_stays_deleted(spark, table):
     earlier = spark.createDataFrame([("a", "replayed", 1, NOON)], VERSIONED)
     table.upsert(spark.createDataFrame([("a", None, 2, NOON)], VERSIONED), "topic")
