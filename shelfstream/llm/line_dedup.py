@@ -39,7 +39,9 @@ def remove_repeated_lines(
     key, found = unused_name(docs, "document"), unused_name(docs, "spans")
     document = document_key(id_column, text_column)
     lines = F.split(or_empty(text_column), "\n")
-    windows = docs.select(document.alias("document"), F.inline(_windows(lines, window_lines)))
+    # In one step, the key would be worked out from the whole text again for every window.
+    hashed = docs.select(document.alias("document"), _windows(lines, window_lines).alias("windows"))
+    windows = hashed.select("document", F.inline_outer("windows")).where("last IS NOT NULL")
     covered = broadcast_if_small(_covered_spans(materialize(windows)).toDF(key, found))
 
     spans = F.coalesce(found, F.array().cast(_SPANS))
@@ -86,8 +88,8 @@ def _covered_spans(windows: DataFrame) -> DataFrame:
     )
     repeats = summary_join(windows, originals, _WINDOW_HASH).where(place != F.col("original"))
     # A set, so that it is bounded by the document's own lines however often its row is repeated.
-    gathered = repeats.groupBy("document").agg(F.collect_set(F.struct("first", "last")).alias("all"))
-    return gathered.select("document", bind(F.sort_array("all"), _merge).alias("spans"))
+    spans = F.sort_array(F.collect_set(F.struct("first", "last"))).alias("spans")
+    return repeats.groupBy("document").agg(spans).withColumn("spans", bind(F.col("spans"), _merge))
 
 
 def _merge(spans: Column) -> Column:

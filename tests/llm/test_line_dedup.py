@@ -48,6 +48,13 @@ def test_later_windows_go_and_their_lines_are_merged_into_spans(spark):
     ]
 
 
+def test_a_text_of_very_many_lines_is_cleaned_whole(spark):
+    lines = "array_join(transform(sequence(id, 99999), n -> lpad(n, 60, '-')), '\\n')"
+    docs = spark.range(2).selectExpr("id AS doc_id", f"concat({lines}, '\\n', id) AS text")
+    result = remove_repeated_lines(docs).where("doc_id = 1")
+    assert result.collect() == [(1, "1", [(0, 99_998)], 99_999)]
+
+
 def test_the_window_length_is_a_parameter(spark):
     assert cleaned(spark, "ab", "bca", window_lines=1) == [("ab", []), ("c", [(0, 0), (2, 2)])]
     with pytest.raises(ValueError):
