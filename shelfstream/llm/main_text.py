@@ -27,8 +27,8 @@ from shelfstream.llm.suffix_array import stream_counts
 from shelfstream.llm.tasks import share_library
 from shelfstream.operators.skew import summary_join
 
-# Where markup declares no article, it is the innermost container with this share of the text.
-_ARTICLE_SHARE = 0.7
+# A box with this share of the words and the title is the page itself, whatever it is called.
+_WRAPPER_SHARE = 0.7
 
 
 @dataclass(frozen=True)
@@ -113,7 +113,8 @@ class _Layout:
         self.page = page
         self._starts, self._ends, links = np.array(page.blocks, np.int64).reshape(-1, 3).T
         self.n_words = self._ends - self._starts
-        self._landmarks = self._inside(e for e in page.elements if e.role == "main" or e.tag == "h1")
+        self._titles = self._inside(element for element in page.elements if element.tag == "h1")
+        self._landmarks = self._titles | self._declared("main")
         furniture = self._declared("furniture")
         self.in_article = self._declared("article") & ~furniture
         in_main = self._declared("main") & ~furniture
@@ -138,16 +139,28 @@ class _Layout:
         left = unique & self._eligible
         if self.in_article.any():
             return left
-        words, blocks = _running_total(self.n_words * left), _running_total(left)
+        box = self._article_box(left)
+        if box is None:
+            return left
+        parts = (element for element in self.page.elements if _goes_with(box, element))
+        return left & (self._titles | self._inside(parts))
+
+    def _article_box(self, blocks: np.ndarray) -> Element | None:
+        """The container of several ``blocks`` that holds most of their words most directly.
+
+        A word counts half for each such container in between, and a title counts up to double.
+        """
+        before, nearness = _running_total(blocks), blocks.astype(float)
+        best, best_score = None, 0.0
         for box in self.page.elements:
-            holds_most = words[box.end] - words[box.first] >= _ARTICLE_SHARE * words[-1]
-            if box.role == "container" and holds_most and blocks[box.end] - blocks[box.first] > 1:
-                return left & self._inside(
-                    part
-                    for part in self.page.elements
-                    if part.tag == "h1" or (part.parent is box.parent and _goes_with(box, part))
-                )
-        return left
+            if box.role in ("container", "main") and before[box.end] - before[box.first] > 1:
+                inside = slice(box.first, box.end)
+                title = (nearness[inside] * self._titles[inside]).max()
+                score = (nearness[inside] * self.n_words[inside]).sum() * (1 + title)
+                nearness[inside] /= 2
+                if score > best_score:
+                    best, best_score = box, score
+        return best if best_score >= (nearness * self.n_words).sum() else None
 
     def _declared(self, role: str) -> np.ndarray:
         found = [element for element in self.page.elements if element.role == role]
@@ -158,7 +171,7 @@ class _Layout:
                 box
                 for box in found
                 if marks[box.end] == marks[box.first]
-                or words[box.end] - words[box.first] < _ARTICLE_SHARE * words[-1]
+                or words[box.end] - words[box.first] < _WRAPPER_SHARE * words[-1]
             ]
         return self._inside(found)
 
@@ -169,9 +182,13 @@ class _Layout:
         return blocks
 
 
-def _goes_with(box: Element, sibling: Element) -> bool:
-    """Beside the box with most of the text, its like and loose paragraphs continue the article."""
-    return sibling.token == box.token or sibling.role is None
+def _goes_with(box: Element, other: Element) -> bool:
+    """Loose paragraphs beside the article's box continue it, as do boxes with the same path."""
+    if other.parent is box.parent and other.role is None:
+        return True
+    while box is not other and box and other and box.token == other.token:
+        box, other = box.parent, other.parent
+    return box is other
 
 
 def _running_total(numbers: np.ndarray) -> np.ndarray:

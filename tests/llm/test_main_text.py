@@ -89,6 +89,15 @@ def test_unique_text_beside_the_main_container_goes():
     ]
 
 
+def test_unmarked_comments_go_and_an_article_in_several_boxes_stays():
+    def boxes(name: str, seeds: range) -> str:
+        return "".join(f"<div><div class={name}><p>{n}<p>{story(n)}</div></div>" for n in seeds)
+
+    article = f"<div class=a><h1>Title</h1><p>{story(1)}</p></div>"
+    assert texts_of(f"{article}<div>{boxes('b', range(2, 8))}</div>") == [f"Title {story(1)}"]
+    assert texts_of(boxes("a", range(2))) == [f"0 {story(0)} 1 {story(1)}"]
+
+
 @pytest.mark.parametrize(
     "page, expected",
     [
