@@ -61,8 +61,8 @@ def format_conversations(
         or_empty("role").alias("role"),
         or_empty("text").alias("text"),
     )
-    long_ones = rows.groupBy("conversation").agg(F.count("*").alias("n"), F.max("turn").alias("top"))
-    rows = summary_join(rows, long_ones.where(F.col("n") > part_turns), ["conversation"], "left")
+    sizes = rows.groupBy("conversation").agg(F.count("*").alias("n"), F.max("turn").alias("top"))
+    rows = summary_join(rows, sizes.where(F.col("n") > part_turns), ["conversation"], "left")
     part = F.when(F.col("n").isNotNull(), F.floor(F.coalesce("turn", "top", F.lit(0)) / part_turns))
     turn = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", "role", "text")
     gathered = rows.groupBy(F.col("conversation.conv_id").alias("conv_id"), part.alias("part")).agg(

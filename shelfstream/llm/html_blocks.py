@@ -11,7 +11,9 @@ from typing import NamedTuple
 
 # HTML's elements, by what they mean for the text.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_INVISIBLE = set("audio canvas iframe noscript object script style svg template title video".split())
+_INVISIBLE = set(
+    "audio canvas iframe noscript object script style svg template title video".split()
+)
 _CONTAINERS = set("article body center div html main section td".split())
 _BREAKING = _CONTAINERS | set(
     "address aside blockquote br caption dd details dialog dl dt fieldset figcaption figure footer"

@@ -87,7 +87,7 @@ def deduplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenize_documents(
     spark: SparkSession, data_dir: str, ranks_path: str | None = None
 ) -> DataFrame:
-    """Encode and decode each document; digests of the ids and of the bytes show both to be right."""
+    """Encode and decode each document, and return digests of the ids and of the bytes."""
     tokenizer = BpeTokenizer(spark, ranks_path)
     docs = read_corpus(spark, data_dir, "documents")
     return docs.select("doc_id", tokenizer.encode("text").alias("ids")).select(

@@ -42,7 +42,7 @@ class Placement(NamedTuple):
 
 
 def best_fit(lengths: Sequence[int], costs: Mapping[int, float]) -> list[Placement]:
-    """Place each of ``lengths``. Of equal pieces the earlier goes first, into the older sequence."""
+    """Place each of ``lengths``. Ties go to the earlier piece and to the older sequence."""
     by_token_cost = sorted(costs, key=lambda capacity: (costs[capacity] / capacity, -capacity))
     by_cost = sorted(costs, key=lambda capacity: (costs[capacity], capacity))
     loads: list[int] = []

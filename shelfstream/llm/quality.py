@@ -155,7 +155,8 @@ def plan_cascade(
 
     def trials(texts: pa.Array) -> pa.Array:
         tried = [[_trial(rule, text) for rule in rules] for text in values(texts)]
-        return pa.array(tried, pa.list_(pa.struct({"rejects": pa.bool_(), "seconds": pa.float64()})))
+        trial = pa.struct({"rejects": pa.bool_(), "seconds": pa.float64()})
+        return pa.array(tried, pa.list_(trial))
 
     share = min(sample_size / max(docs.count(), 1), 1.0)
     run = arrow_function(trials, "array<struct<rejects:boolean,seconds:double>>")
@@ -181,7 +182,8 @@ def order_rules(
     while waiting:
         caught = {n: sum(count for hit, count in outcomes.items() if hit[n]) for n in waiting}
         best = max(waiting, key=lambda n: (caught[n] / max(seconds[n], 1e-9), -seconds[n]))
-        steps.append(Step(rules[best], seconds[best], caught[best] / max(sum(outcomes.values()), 1)))
+        reaching = max(sum(outcomes.values()), 1)
+        steps.append(Step(rules[best], seconds[best], caught[best] / reaching))
         outcomes = {hit: count for hit, count in outcomes.items() if not hit[best]}
         waiting.remove(best)
     return steps

@@ -7,6 +7,7 @@ import os
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
@@ -83,7 +84,8 @@ class BpeTokenizer:
 
         def edit(ids: pa.Array, start: pa.Array, length: pa.Array, text: pa.Array) -> pa.Array:
             edits = zip(values(ids), values(start), values(length), values(text))
-            return pa.array((reencode_edit(shared.value, *one) for one in edits), pa.list_(pa.int32()))
+            edited = [np.array(reencode_edit(shared.value, *one), np.int32) for one in edits]
+            return pa.array(edited, pa.list_(pa.int32()))
 
         place = [F.coalesce(number, F.lit(0)) for number in (start, length)]
         text = F.make_valid_utf8(or_empty(inserted))

@@ -40,7 +40,9 @@ _RECORDS = pa.schema(
 _BATCH_BYTES, _HEADER_BYTES = 4 << 20, 1024
 _RENAMING_THREADS = 32
 
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _URI_MARKS = "%/:?#[]@!$&'()*+,;="
 
@@ -167,5 +169,8 @@ def _read_archives(
                         raise warc_format.ArchiveError(f"{path} at {record.offset}: {record.error}")
                     yield {"archive": path, **record._asdict()}
 
-    for some in bundles(rows(), lambda row: len(row["payload"] or b"") + _HEADER_BYTES, _BATCH_BYTES):
+    def size_of(row: dict) -> int:
+        return _HEADER_BYTES + len(row["payload"] or b"")
+
+    for some in bundles(rows(), size_of, _BATCH_BYTES):
         yield pa.RecordBatch.from_pylist(some, _RECORDS)

@@ -69,7 +69,8 @@ def archive_bytes(records: Sequence[bytes], level: int = 3, dictionary_bytes: in
     except zstandard.ZstdError:
         dictionary, leading = None, b""
     else:
-        packed = zstandard.ZstdCompressor(level, write_checksum=True).compress(dictionary.as_bytes())
+        plain = zstandard.ZstdCompressor(level, write_checksum=True)
+        packed = plain.compress(dictionary.as_bytes())
         leading = _DICTIONARY_MAGIC + len(packed).to_bytes(4, "little") + packed
     compressor = zstandard.ZstdCompressor(level, dict_data=dictionary, write_checksum=True)
     return b"".join([leading, *map(compressor.compress, records)])

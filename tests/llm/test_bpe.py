@@ -63,7 +63,12 @@ def test_an_edit_gives_the_ids_of_the_edited_text(text, start, length, inserted)
 
 def test_an_edit_encodes_only_the_words_beside_it(monkeypatch):
     appended, append = [], PrefixTable.append
-    monkeypatch.setattr(PrefixTable, "append", lambda t, more: appended.append(more) or append(t, more))
+
+    def noted_append(table: PrefixTable, more: bytes) -> None:
+        appended.append(more)
+        append(table, more)
+
+    monkeypatch.setattr(PrefixTable, "append", noted_append)
     reencode_edit(vocabulary(), token_ids("some words " * 1000), 5002, 1, "x")
     assert 0 < len(b"".join(appended)) < 20
 
@@ -78,7 +83,8 @@ def test_every_document_is_encoded_and_decoded_whole(spark, corpus):
             "decoded_sha256": hashlib.sha256((row["text"] or "").encode()).hexdigest(),
         }
 
-    assert_same_rows(tokenize_documents(spark, corpus.path), map(expected, corpus.rows("documents")))
+    found = tokenize_documents(spark, corpus.path)
+    assert_same_rows(found, map(expected, corpus.rows("documents")))
 
 
 def test_columns_can_be_edited_and_appended_to(spark):
@@ -86,8 +92,8 @@ def test_columns_can_be_edited_and_appended_to(spark):
     rows = [("hello wor", 0, 1, "ld"), (None, None, None, "a"), ("a b", -4, 99, None)]
     table = spark.createDataFrame(rows, "text string, start int, length int, ids string")
     encoded = table.withColumn("encoded", tokenizer.encode("text"))
-    edits = [tokenizer.edit("encoded", "start", "length", "ids"), tokenizer.append("encoded", "ids")]
-    assert encoded.select(*edits).collect() == [
+    edited = tokenizer.edit("encoded", "start", "length", "ids")
+    assert encoded.select(edited, tokenizer.append("encoded", "ids")).collect() == [
         (token_ids("ldello wor"), token_ids("hello world")),
         (token_ids("a"), token_ids("a")),
         ([], token_ids("a b")),

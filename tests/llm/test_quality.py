@@ -95,7 +95,10 @@ def test_cost_and_selectivity_are_measured_on_a_sample(spark):
 
 
 def test_no_rule_runs_after_a_rejection(spark):
-    rules = [Rule("empty", lambda doc: not doc.n_words), Rule("few", lambda doc: 1 / doc.n_words == 1)]
+    rules = [
+        Rule("empty", lambda doc: not doc.n_words),
+        Rule("few", lambda doc: 1 / doc.n_words == 1),
+    ]
     docs = spark.createDataFrame(zip([None, "a", "a b"]), "text string")
     judged = judge_quality(docs, [Step(rule, 0, 0) for rule in rules])
     assert judged.collect() == [(None, "empty", False), ("a", "few", False), ("a b", None, True)]

@@ -92,7 +92,8 @@ def test_exactly_one_row_of_each_group_stays_with_all_its_columns(spark, odd_fol
 
     groups = brute_force.components((brute_force.simhash(row["text"]) for row in rows), 2)
     assert len(set(groups.values())) < len(groups)
-    assert sorted(groups[brute_force.simhash(row.text)] for row in kept) == sorted({*groups.values()})
+    represented = [groups[brute_force.simhash(row.text)] for row in kept]
+    assert sorted(represented) == sorted(set(groups.values()))
     assert {row.doc_id for row in kept} == {row["component_id"] for row in expected_groups(rows)}
     assert all(row[name] == row.doc_id for row in kept for name in clashing)
 

@@ -47,10 +47,10 @@ def test_payloads_and_urls_come_back_from_many_archives(spark, odd_folder, tmp_p
 
     records = read_warc(spark, str(tmp_path)).collect()
     stored = {record.headers["warc-record-id"]: record.payload for record in records}
-    found = [
-        (unquote(h["warc-target-uri"]), stored[h.get("warc-refers-to", h["warc-record-id"])].decode())
-        for h in (record.headers for record in records)
-    ]
+    found = []
+    for headers in (record.headers for record in records):
+        response = headers.get("warc-refers-to", headers["warc-record-id"])
+        found.append((unquote(headers["warc-target-uri"]), stored[response].decode()))
     rows = odd_folder.rows("pages")
     assert sorted(found) == sorted((row["url"] or "about:blank", row["html"] or "") for row in rows)
     revisits = [record for record in records if record.headers["warc-type"] == "revisit"]
@@ -70,7 +70,7 @@ def test_any_zstandard_reader_can_read_an_archive_with_its_dictionary():
 
 
 @pytest.mark.parametrize("with_dictionary", [True, False])
-def test_foreign_archives_may_lack_compression_of_the_dictionary_sizes_and_checksums(with_dictionary):
+def test_foreign_archives_with_a_plain_dictionary_or_none_and_no_sizes(with_dictionary):
     dictionary = zstandard.train_dictionary(2048, RECORDS, k=64, d=8) if with_dictionary else None
     compressor = zstandard.ZstdCompressor(dict_data=dictionary, write_content_size=False)
     data = b"\x57\x2a\x4d\x18\x02\0\0\0hi".join(map(compressor.compress, RECORDS))
@@ -89,7 +89,8 @@ def test_any_payloads_round_trip(payloads):
 
 def test_folded_headers_any_case_and_base32_digests_are_accepted():
     digest = base64.b32encode(hashlib.sha1(b"payload").digest()).decode()
-    text = record_bytes({**HEADERS, "warc-block-DIGEST": f"sha1:{digest}", "Note": "a\r\n\tb"}, b"payload")
+    unusual = {"warc-block-DIGEST": f"sha1:{digest}", "Note": "a\r\n\tb"}
+    text = record_bytes(HEADERS | unusual, b"payload")
     (record,) = read(zstandard.compress(text.replace(b"WARC/1.1", b"WARC/1.0")))
     assert (record.error, record.headers["note"]) == (None, "a b")
 
