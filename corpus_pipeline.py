@@ -85,5 +85,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _set_aside(docs: DataFrame) -> DataFrame:
-    """Id and text, with the whole row in a struct, where no operator's result can replace a column."""
+    """Id and text, and the whole row as a struct, in which no result can replace a column."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
