@@ -77,7 +77,7 @@ def infer_schema(
 def to_typed_table(
     documents: DataFrame, max_columns: int = MAX_COLUMNS, max_struct_fields: int = MAX_STRUCT_FIELDS
 ) -> DataFrame:
-    """Convert ``key`` and ``value`` rows to ``key`` and one column per member of the inferred schema.
+    """Convert ``key`` and ``value`` rows to ``key`` and one typed column per member.
 
     Names are made safe for tables, and those that differ only in case get a number. A value that
     is no JSON object stays in ``_unparsed``.

@@ -126,7 +126,9 @@ def load_strict_with_dead_letters(
     Returns every message's ``verdict``, and whether the plain load job would have taken its value.
     """
     output = output or new_workspace(spark, "load")
-    verdicts = Journal(spark, f"{output}/verdicts")
+    position = "partition_no bigint, offset_no bigint"
+    schema = f"{position}, key string, verdict string, passes_substring boolean"
+    verdicts = Journal(spark, f"{output}/verdicts", schema)
     start_strict_loader(
         item_topic(spark, data_dir),
         DocumentTable.open_or_create(spark, f"{output}/table"),
@@ -135,7 +137,7 @@ def load_strict_with_dead_letters(
         verdicts=verdicts,
         trigger=AVAILABLE_NOW,
     ).awaitTermination()
-    return verdicts.read().select("partition_no", "offset_no", "key", "verdict", "passes_substring")
+    return verdicts.read()
 
 
 def drain_topic_in_capped_batches(

@@ -31,7 +31,8 @@ def with_pending(messages: DataFrame, resume_points: DataFrame) -> DataFrame:
         .agg(F.min(position).alias("first_unread"))
     )
     pending = F.coalesce(position >= F.col("first_unread"), "unread").alias("pending")
-    return summary_join(marked, first_unread, ["text_key"], "left").select(*messages.columns, pending)
+    compared = summary_join(marked, first_unread, ["text_key"], "left")
+    return compared.select(*messages.columns, pending)
 
 
 def with_new_positions(messages: DataFrame, partitions: int) -> DataFrame:

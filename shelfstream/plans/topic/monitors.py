@@ -93,4 +93,4 @@ def _work_off(job: InLogOrder, more_to_come: bool) -> None:
     if more_to_come:
         job.start(AVAILABLE_NOW).awaitTermination()
     else:
-        job.finish()
+        job.finish(uncapped=True)

@@ -1,9 +1,10 @@
 """The keyed table of JSON documents that the load job and direct writers share.
 
 Every write has an *origin*. Within one origin the highest ``sequence_no`` wins, then the highest
-``partition_no``; between origins, the later ``written_at``. A key's row keeps the best write of each
-origin, and the winner among those is picked on reading. So neither batch boundaries, replays nor
-compaction change the table. A write replaces the whole document, and one without a value deletes it.
+``partition_no``; between origins, the later ``written_at``. A key's row keeps the best write of
+each origin, and the winner among those is picked on reading. So neither batch boundaries, replays
+nor compaction change the table. A write replaces the whole document, and one without a value
+deletes it.
 """
 
 from __future__ import annotations
@@ -243,11 +244,12 @@ def _versions(documents: DataFrame, origin: str, parsed_as: StructType | None) -
     if parsed_as is not None:
         text = F.col("write.value")
         parsed = F.coalesce(parse_object(text, parsed_as), F.from_json(F.lit("{}"), parsed_as))
+        value = F.when(text.isNotNull(), parsed)
         # Only the versions that will be stored are parsed.
         rows = (
             rows.groupBy("key")
             .agg(F.expr(_best("write")), F.expr("sum(writes) AS writes"))
-            .withColumn("write", F.col("write").withField("value", F.when(text.isNotNull(), parsed)))
+            .withColumn("write", F.col("write").withField("value", value))
         )
     by_origin = [f"IF({name == origin}, write, NULL) AS `{name}`" for name in ORIGINS]
     return rows.selectExpr("key", *by_origin, "writes")
@@ -268,7 +270,8 @@ def _best_of_each_origin(rows: DataFrame) -> DataFrame:
     )
     writes = [f"`{name}`" for name in ORIGINS]
     for rank, name in enumerate(_STARTING_POINTS):
-        writes[rank] = f"IF(coalesce({', '.join(writes[rank + 1 :])}) IS NULL, {name}, NULL) AS {name}"
+        later = ", ".join(writes[rank + 1 :])
+        writes[rank] = f"IF(coalesce({later}) IS NULL, {name}, NULL) AS {name}"
     return merged.selectExpr("key", *writes, "writes")
 
 
@@ -279,9 +282,10 @@ def _winners(rows: DataFrame) -> DataFrame:
         for rank, name in enumerate(ORIGINS)
     )
     by_origin = " ".join(f"WHEN '{name}' THEN `{name}`" for name in ORIGINS)
+    write = once(F.expr(f"CASE origin {by_origin} END")).alias("write")
     version = [f"write.{name}" for name in _VERSION_TYPES]
     return (
         rows.selectExpr("*", f"greatest({ranked}).origin AS origin")
-        .select("key", once(F.expr(f"CASE origin {by_origin} END")).alias("write"), "origin", "writes")
+        .select("key", write, "origin", "writes")
         .selectExpr("key", "write.value", "origin", *version, "writes")
     )

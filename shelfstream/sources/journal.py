@@ -83,8 +83,11 @@ class Journal:
 
     def append_new(self, df: DataFrame) -> None:
         """Add the rows that the journal lacks, for jobs that go over their whole input again."""
-        commits = self.commits()
-        self.append(df.exceptAll(self.read(commits)) if commits else df, after=commits)
+        if commits := self.commits():
+            digest = "sha2(to_json(struct(*)), 256) AS _digest"
+            known = self.read(commits).selectExpr(digest).distinct()
+            df = df.selectExpr("*", digest).join(known, "_digest", "left_anti").drop("_digest")
+        self.append(df, after=commits)
 
     def supersede(
         self,
@@ -152,7 +155,7 @@ class Journal:
         observation = Observation()
         marks = [] if mark is None else [mark.alias("mark")]
         observed = df.observe(observation, F.expr("count(*) AS rows"), *marks)
-        observed.write.parquet(f"{self.folder.path}/{staged}", partitionBy=list(partition_by) or None)
+        observed.write.partitionBy(*partition_by).parquet(f"{self.folder.path}/{staged}")
         self.schema = self.schema or df.drop(*partition_by).schema
         commit = Commit(first, last, label, **observation.get)
         self.folder.rename(staged, commit.name)

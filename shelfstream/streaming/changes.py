@@ -32,7 +32,11 @@ OUT_OF_ORDER_SCHEMA = "partition_no bigint, offset_no bigint, key binary"
 
 
 def price_alerts(
-    messages: DataFrame, alerts: Journal, out_of_order: Journal, checkpoint: str, factor: float = 2.0
+    messages: DataFrame,
+    alerts: Journal,
+    out_of_order: Journal,
+    checkpoint: str,
+    factor: float = 2.0,
 ) -> InLogOrder:
     """A job that alerts whenever an item's regular price rises or falls by ``factor`` or more.
 

@@ -14,6 +14,7 @@ from shelfstream.workspace import cached
 
 _VARIATION = ["row_id", "_id", "Parent"]
 _SCHEMA = "row_id bigint, _id string, Parent string, parent_row_id bigint, status string"
+_PARENTS = "Parent string, parent_row_id bigint"
 _WAITING = "row_id bigint, _id string, Parent string, waits bigint"
 _ENTERS_OR_LEAVES = "IF(waited, -1L, 1L) AS waits"
 _STATUS = """CASE
@@ -34,7 +35,7 @@ class VariationGate:
         self._checkpoint = f"{path}/checkpoint"
         self.output = Journal(spark, f"{path}/output", _SCHEMA)
         parents, waiting = (state_path(self._checkpoint, name) for name in ("parents", "waiting"))
-        self._parents = History(spark, parents, ["Parent"], _first_rows)
+        self._parents = History(spark, parents, ["Parent"], _first_rows, _PARENTS)
         self._waiting = History(spark, waiting, _VARIATION, _still_waiting, _WAITING, by=["Parent"])
 
     def start(self, item_rows: DataFrame, trigger: str = BACK_TO_BACK) -> StreamingQuery:

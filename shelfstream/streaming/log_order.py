@@ -7,11 +7,13 @@ partition seen so far has reached its offset.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfstream.sources.files import Folder
 from shelfstream.sources.journal import Commit, Journal
 from shelfstream.streaming.batches import (
     AVAILABLE_NOW,
@@ -47,9 +49,14 @@ class InLogOrder:
         """Follow the stream. Held messages outlast a restart, and :meth:`finish` releases them."""
         return self._start(trigger, everything=False)
 
-    def finish(self) -> None:
-        """Work off all that is waiting or held, because no partition has more to come."""
-        self._start(AVAILABLE_NOW, everything=True).awaitTermination()
+    def finish(self, uncapped: bool = False) -> None:
+        """Work off all that is waiting or held, because no partition has more to come.
+
+        An ``uncapped`` stream takes all that is waiting at once. If that is the job's very first
+        batch, nothing need be held, which saves writing it.
+        """
+        is_new = not Folder(self._messages.sparkSession, self._checkpoint).names()
+        self._start(AVAILABLE_NOW, everything=uncapped and is_new).awaitTermination()
         if (steps := self._reached.commits()) and self._held_above(steps[-1].mark):
             self._flush(f"{_FLUSH}{steps[-1].label}")
 
@@ -57,9 +64,8 @@ class InLogOrder:
         # Spark redoes only its own batches, so a flush that may have been cut short is redone here.
         if (steps := self._reached.commits()) and steps[-1].label.startswith(_FLUSH):
             self._flush(steps[-1].label)
-        return start_batches(
-            self._messages, lambda batch: self._release(batch, everything), self._checkpoint, trigger
-        )
+        release = partial(self._release, everything=everything)
+        return start_batches(self._messages, release, self._checkpoint, trigger)
 
     def _flush(self, label: str) -> None:
         with temporary_steps():

@@ -15,6 +15,7 @@ from shelfstream.streaming.batches import BACK_TO_BACK, Batch, start_batches
 from shelfstream.streaming.history import History
 from shelfstream.workspace import keep_at_hand, temporary_steps
 
+_TERM = r"[\p{L}\p{M}\p{N}]+"
 _DESCRIPTIONS = ["ShortDescription", "Description"]
 _POSTINGS = "term string, key string, occurrences bigint, in_name bigint"
 _DOCUMENTS = (
@@ -27,7 +28,7 @@ _newest = partial(latest, keys=["key"], order=LOG_ORDER)
 
 def terms(text: Column | str) -> Column:
     """The runs of letters, marks and numbers in the lower-cased text; null has none."""
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_TERM), 0)
 
 
 class SearchIndex:
@@ -94,11 +95,12 @@ class SearchIndex:
 
 def _counts(documents: DataFrame, sign: int) -> DataFrame:
     """What each occurrence of a term adds to the postings, or with ``sign`` -1 takes back."""
-    return documents.selectExpr(
-        "key",
-        "size(name_terms) AS name_size",
-        "posexplode(concat(name_terms, other_terms)) AS (place, term)",
-    ).selectExpr("term", "key", f"{sign}L AS occurrences", f"IF(place < name_size, {sign}L, 0) AS in_name")
+    in_name = f"IF(place < name_size, {sign}L, 0) AS in_name"
+    return (
+        documents.withColumn("name_size", F.size("name_terms"))
+        .selectExpr("*", "posexplode(concat(name_terms, other_terms)) AS (place, term)")
+        .selectExpr("term", "key", f"{sign}L AS occurrences", in_name)
+    )
 
 
 def _add_up(counts: DataFrame) -> DataFrame:

@@ -113,7 +113,8 @@ class UpdateMatcher:
         new_times = rows.where("sent_at IS NOT NULL").select(*_PLACE, "sent_at")
         earlier = self._matches.recall(_with_neighbors(new_times)).drop("published_at")
         changes = new_changes.unionByName(earlier)
-        times = new_times.unionByName(self._sent.recall(_with_neighbors(new_changes))).drop("period")
+        earlier_times = self._sent.recall(_with_neighbors(new_changes))
+        times = new_times.unionByName(earlier_times).drop("period")
         following = as_of_join(changes, times, ["key"], "changed_at", "sent_at", ahead=True)
         in_time = F.col("sent_at") - F.col("changed_at") <= F.lit(self._within)
         published_at = F.when(in_time, F.col("sent_at")).alias("published_at")

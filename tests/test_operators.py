@@ -290,7 +290,8 @@ def test_a_hub_leaves_no_equal_edges_for_one_task(spark, most_equal_rows_salted)
 
 def test_equal_variations_of_one_parent_are_reduced_before_the_join(spark, most_equal_rows_salted):
     items = spark.range(300).selectExpr(
-        *["id AS row_id", "string(id) AS _id", "string(id) AS SKU", "string(NULL) attribute2Values"],
+        *["id AS row_id", "string(id) AS _id", "string(id) AS SKU"],
+        "string(NULL) AS attribute2Values",
         "IF(id = 0, 'variable', 'variation') AS type",
         "IF(id = 0, NULL, '0') AS Parent",
         "IF(id = 0, 'red, blue', 'red') AS attribute1Values",

@@ -44,7 +44,8 @@ def test_a_restart_publishes_only_new_file_names(spark, data):
 
 
 def test_each_id_is_published_once_from_the_first_run_that_has_it(spark, data):
-    early = {f["file_id"] for f in data.rows("feed_files") if f["landed_at"] < datetime(2024, 3, 16)}
+    files = data.rows("feed_files")
+    early = {file["file_id"] for file in files if file["landed_at"] < datetime(2024, 3, 16)}
     offered = {}
     for file_id, lines in models.grouped(data.rows("feed_lines"), "file_id").items():
         for message in (models.message(record["item"]) for record in models.feed_records(lines)):

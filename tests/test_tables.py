@@ -156,9 +156,10 @@ def test_position_decides_within_an_origin_and_time_between_origins(spark, table
 def test_batches_order_replays_and_folds_never_change_the_table(spark, table, monkeypatch, seed):
     draw, origins = Random(seed), ORIGINS[2:]
     monkeypatch.setattr(keyed_table, "MAX_LIVE_COMMITS", (2, 4, 16)[seed])
+    times = [NOON.replace(hour=hour) for hour in range(4)]
     writes = {
         origin: [
-            (f"{key}", draw.choice([None, *[f"{origin} {n}"] * 3]), n, NOON.replace(draw.randint(1, 4) + 2020))
+            (str(key), draw.choice([None, *[f"{origin} {n}"] * 3]), n, draw.choice(times))
             for key in range(300)
             for n in draw.sample(range(9), draw.randrange(4))
         ]
@@ -171,11 +172,10 @@ def test_batches_order_replays_and_folds_never_change_the_table(spark, table, mo
         if draw.random() < 0.25:
             table.compact()
 
-    candidates = [
-        (written_at, origins.index(origin), key, value)
-        for origin, rows in writes.items()
-        for key, value, _, written_at in {r[0]: r for r in sorted(rows, key=lambda r: r[2])}.values()
-    ]
+    candidates = []
+    for rank, origin in enumerate(origins):
+        highest = {row[0]: row for row in sorted(writes[origin], key=lambda row: row[2])}
+        candidates += [(time, rank, key, value) for key, value, _, time in highest.values()]
     winners = {key: value for *_, key, value in sorted(candidates, key=lambda row: row[:2])}
     expected = {key: value for key, value in winners.items() if value is not None}
     assert contents(table) == {"a": "old a", "b": "old b", **expected}

@@ -176,9 +176,12 @@ _CATALOG = {
         ],
     ),
     "roll_up_category_tree": Example(
-        items("_id Categories RegularPrice", ("1", "A>B, A > > C", 2), ("2", "A,a", 4), ("3", ">", 8)),
+        items("_id Categories RegularPrice", ("1", "A>B,A> >C", 2), ("2", "A,a", 4), ("3", ">", 8)),
         "path depth parent_path item_count mean_price",
-        [("A", 1, None, 2, 3), ("a", 1, None, 1, 4), ("A > B", 2, "A", 1, 2), ("A > C", 2, "A", 1, 2)],
+        [
+            *[("A", 1, None, 2, 3), ("a", 1, None, 1, 4)],
+            *[("A > B", 2, "A", 1, 2), ("A > C", 2, "A", 1, 2)],
+        ],
     ),
     "validate_catalog_rules": Example(
         items(
@@ -228,10 +231,14 @@ _TABLE = {
     "load_with_deletes": Example(
         _WRITES_AND_DELETES,
         "key value origin",
-        [("same", X, "replaced"), ("back", Y, "replaced"), ("still", "4", "stored"), ("new", Z, "added")],
+        [
+            *[("same", X, "replaced"), ("back", Y, "replaced")],
+            *[("still", "4", "stored"), ("new", Z, "added")],
+        ],
     ),
     "serve_lookups_after_load": Example(
-        _WRITES_AND_DELETES | requests((1, "gone", 0), *[(2, "new", -9)] * 2, (3, "New", 0), (4, None, 0)),
+        _WRITES_AND_DELETES
+        | requests((1, "gone", 0), *[(2, "new", -9)] * 2, (3, "New", 0), (4, None, 0)),
         "request_id found value",
         [(1, True, "1"), (2, True, Z), (3, False, None), (4, False, None)],
     ),
@@ -297,9 +304,9 @@ _TABLE = {
     ),
     "enrich_product_updates": Example(
         stored(("7", doc(SKU="s", RegularPrice="9")), ("8", "{"), ("09", doc(SKU="s")))
-        | table("product_updates", "update_id PRODUCTID", (1, 7), (1, 7), (2, 8), (3, 9), (4, None)),
+        | table("product_updates", "update_id PRODUCTID", *[(1, 7)] * 2, (2, 8), (3, 9), (4, None)),
         "update_id found SKU RegularPrice",
-        [(1, True, "s", None), (2, True, None, None), (3, False, None, None), (4, False, None, None)],
+        [(1, True, "s", None), (2, True, None, None), *((n, False, None, None) for n in (3, 4))],
     ),
     "explain_lookup_misses": Example(
         stored(("7a", "{}"))
@@ -327,8 +334,9 @@ _TABLE = {
         | table(
             "product_updates",
             "update_id PRODUCTID depot changed_at quantity is_active",
-            *[(1, 1, "n", at(1), -2, True), (2, 1, "n", at(0), 9, True), (3, 1, "s", at(0), 9, False)],
-            *[(4, 2, "n", at(0), 3, None), (5, 2, "n", at(1), None, True), (6, 3, "n", at(0), 1, True)],
+            *[(1, 1, "n", at(1), -2, True), (2, 1, "n", at(0), 9, True)],
+            *[(3, 1, "s", at(0), 9, False), (4, 2, "n", at(0), 3, None)],
+            *[(5, 2, "n", at(1), None, True), (6, 3, "n", at(0), 1, True)],
         ),
         "key mismatch on_hand depots",
         [("1", "oversold", 0, 2), ("2", "hidden", 3, 1)],
@@ -343,7 +351,7 @@ _TABLE = {
         ],
     ),
     "scan_document_table": Example(
-        stored(("1", '{"_id":"x","B":null}'), ("2", ' {"\\u0042":1,"_id":2}'), ("3", "{}"), ("4", "[]")),
+        stored(*zip("1234", ['{"_id":"x","B":null}', ' {"\\u0042":1,"_id":2}', "{}", "[]"])),
         "key is_object doc_id shape same_shape",
         [
             *[("1", True, "x", "B,_id", 2), ("2", True, None, "B,_id", 2)],
@@ -364,12 +372,12 @@ _TOPIC = {
         [(1, X, 2, at(0), at(2)), (2, Y, 1, at(2), at(2)), (3, X, 1, at(2), None)],
     ),
     "compact_item_topic": Example(
-        sent((0, "a", X), (0, "a", None), (0, "a", None), (0, "a", Y), (0, "a", "junk"), (0, None, X)),
+        sent(*((0, "a", value) for value in [X, None, None, Y, "junk"]), (0, None, X)),
         "offset_no key value",
         [(3, "a", None), (4, "a", Y)],
     ),
     "detect_update_bursts": Example(
-        sent((0, "a", X), (60, "a", X), (30, "a", Y), (90.001, "a", X), (91, "a", X), (92, "a", None)),
+        sent(*((minute, "a", X) for minute in [0, 60, 90.001, 91]), (30, "a", Y), (92, "a", None)),
         "key started_at ended_at messages distinct_values",
         [("a", at(0), at(60), 3, 2)],
     ),
@@ -382,7 +390,7 @@ _TOPIC = {
         [(1,), (4,), (5,), (7,), (8,), (9,)],
     ),
     "find_stale_overwrites": Example(
-        sent((1, "a", X), (0, "a", Y), (1, "same", X), (0, "same", X), (0, "tie", X), (0, "tie", Y)),
+        sent((1, "a", X), (0, "a", Y), (1, "b", X), (0, "b", X), (0, "tie", X), (0, "tie", Y)),
         "key stored_offset_no newest_offset_no",
         [("a", 2, 1)],
     ),
