@@ -62,10 +62,10 @@ class _CappedBatches:
     def __init__(
         self, spark: SparkSession, subscription: Subscription, handle: Callable[[Batch], None]
     ):
-        self._spark, self._handle = spark, handle
-        self._checkpoint, self._cap = subscription.checkpoint, subscription.max_messages
+        self._spark, self._handle, self._cap = spark, handle, subscription.max_messages
+        self._backlogs = Journal(spark, state_path(subscription.checkpoint, "backlogs"))
         # The folder's only entry is named after the progress, so one rename records a batch.
-        self._record = Folder(spark, state_path(self._checkpoint, "progress"))
+        self._record = Folder(spark, state_path(subscription.checkpoint, "progress"))
         if not self._record.names():
             Folder(spark, f"{self._record.path}/{_Progress(0, 0, 0).name}").create()
         self._progress = _Progress(*map(int, self._record.names()[0].split("-")))
@@ -73,35 +73,34 @@ class _CappedBatches:
     def __call__(self, arrived: Batch) -> None:
         if arrived.number < self._progress.micro_batch:
             return
-        backlog = Journal(self._spark, state_path(self._checkpoint, f"backlog-{arrived.number}"))
-        written_here = False
-        if unfinished := backlog.commits():
-            self._work_off(arrived, backlog, unfinished[0])
+        own = f"{arrived.label}-cap"
+        written = None
+        if unfinished := [left for left in self._backlogs.commits() if left.label.startswith(own)]:
+            self._work_off(arrived, unfinished[0], cap=int(unfinished[0].label.removeprefix(own)))
         elif (size := arrived.rows.count()) > self._cap:
-            self._work_off(arrived, backlog, self._write_backlog(backlog, arrived.rows))
-            written_here = True
+            written = self._write_backlog(arrived.rows, f"{own}{self._cap}")
+            self._work_off(arrived, written, self._cap)
         elif size and not self._progress.parts_done:
             self._deliver(arrived, arrived.rows)
         self._advance(_Progress(arrived.number + 1, 0, self._progress.batches_done))
-        if written_here:
-            backlog.folder.remove()
+        if written:
+            Folder(self._spark, self._backlogs.path_of(written)).remove()
 
-    def _write_backlog(self, backlog: Journal, messages: DataFrame) -> Commit:
-        """The commit's label is the cap, which holds for it even if a restart brings another."""
+    def _write_backlog(self, messages: DataFrame, label: str) -> Commit:
+        """The label ends in the cap, which holds for the backlog even if a restart changes it."""
         parts = (
             running(messages, [], LOG_ORDER, _number=row_number())
             .selectExpr(*messages.columns, f"(_number - 1) DIV {self._cap} AS _part")
             .selectExpr("*", f"_part DIV {_parts_per_folder(self._cap)} AS folder")
             .sortWithinPartitions("folder", "_part")
         )
-        return backlog.append(parts, str(self._cap), partition_by=["folder"])
+        return self._backlogs.append(parts, label, partition_by=["folder"])
 
-    def _work_off(self, arrived: Batch, backlog: Journal, commit: Commit) -> None:
-        cap = int(commit.label)
+    def _work_off(self, arrived: Batch, backlog: Commit, cap: int) -> None:
         reader = self._spark.read.schema(f"{arrived.rows.schema.toDDL()}, _part bigint")
-        waiting = range(self._progress.parts_done, math.ceil(commit.rows / cap))
+        waiting = range(self._progress.parts_done, math.ceil(backlog.rows / cap))
         for folder, parts in groupby(waiting, lambda part: part // _parts_per_folder(cap)):
-            messages = reader.parquet(f"{backlog.path_of(commit)}/folder={folder}")
+            messages = reader.parquet(f"{self._backlogs.path_of(backlog)}/folder={folder}")
             for part in parts:
                 rows = messages.where(f"_part = {part}").drop("_part")
                 self._deliver(arrived, rows.coalesce(tasks_for(self._spark, cap)))
