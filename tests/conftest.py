@@ -20,6 +20,8 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
+DATA_FOLDERS = ["shop", "odd", "odd, as if large", "empty"]
+
 _JVM_FOR_SHORT_QUERIES = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
@@ -76,7 +78,7 @@ def as_if_large(spark):
         yield
 
 
-@pytest.fixture(params=["shop", "odd", "odd, as if large", "empty"])
+@pytest.fixture(params=DATA_FOLDERS)
 def data(request) -> DataFolder:
     """Each data folder in turn."""
     name, _, large = request.param.partition(",")

@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 import math
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -57,6 +58,17 @@ def settings(spark: SparkSession, values: Mapping[str, str]):
                 spark.conf.set(name, value)
 
 
+def side_by_side(request, run: Callable[[str], object]) -> dict[str, Future]:
+    """Call ``run`` for each ``name`` that a selected test of the module has, several at a time.
+
+    Tiny jobs mostly wait, so this is much faster than one by one. ``result()`` raises any error.
+    """
+    own = [item for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(6) as pool:
+        names = dict.fromkeys(item.callspec.params["name"] for item in own)
+        return {name: pool.submit(run, name) for name in names}
+
+
 def rows_of(df: DataFrame) -> list[dict]:
     return [row.asDict(recursive=True) for row in df.collect()]
 

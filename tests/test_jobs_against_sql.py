@@ -6,15 +6,30 @@ import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from shelfstream import plans
-from tests.support import assert_same_rows
+from tests.conftest import AS_IF_LARGE, DATA_FOLDERS
+from tests.support import assert_same_rows, rows_of, settings, side_by_side
 
 SQL = plans.equivalent_sql()
+JOBS = plans.jobs()
+
+
+@pytest.fixture(scope="module", params=DATA_FOLDERS)
+def outcomes(request, spark) -> dict:
+    """For each data folder in turn, each job's schema and rows beside the result of its SQL."""
+    folder, _, large = request.param.partition(",")
+    data = request.getfixturevalue(folder)
+
+    def run(name: str) -> tuple:
+        result = JOBS[name](spark, data.path)
+        return result.schema, rows_of(result), data.sql(SQL[name])
+
+    with settings(spark, AS_IF_LARGE if large else {}):
+        return side_by_side(request, run)
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_job_matches_its_sql(spark, data, name):
-    expected = data.sql(SQL[name])
-    result = plans.jobs()[name](spark, data.path)
+def test_job_matches_its_sql(outcomes, name):
+    schema, rows, expected = outcomes[name].result()
     types = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
-    assert result.schema.simpleString() == types.simpleString()
-    assert_same_rows(result, expected.to_pylist())
+    assert schema.simpleString() == types.simpleString()
+    assert_same_rows(rows, expected.to_pylist())

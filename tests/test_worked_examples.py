@@ -9,7 +9,7 @@ import pytest
 
 from shelfstream import plans
 from shelfstream.sources.datasets import TABLE_SCHEMAS
-from tests.support import DataFolder, rows_of
+from tests.support import DataFolder, rows_of, side_by_side
 from tests.worked_examples import EXAMPLES
 
 SQL = plans.equivalent_sql()
@@ -26,21 +26,24 @@ def assert_as_worked_out(name: str, rows: list[dict]) -> None:
     assert Counter(as_tuples(found)) == Counter(as_tuples(EXAMPLES[name].expected))
 
 
-@pytest.fixture
-def folder(empty, tmp_path, name) -> DataFolder:
-    given = EXAMPLES[name].tables
-    tables = {
-        table: pa.Table.from_pylist(given.get(table, []), empty.table(table).schema)
-        for table in TABLE_SCHEMAS
-    }
-    return DataFolder.of(tmp_path, tables)
+@pytest.fixture(scope="module")
+def outcomes(request, spark, empty, tmp_path_factory) -> dict:
+    """For each example, the rows of the job and those of its SQL."""
+    root, jobs = tmp_path_factory.mktemp("examples"), plans.jobs()
+    schemas = {table: empty.table(table).schema for table in TABLE_SCHEMAS}
 
+    def run(name: str) -> tuple:
+        (root / name).mkdir()
+        given = EXAMPLES[name].tables
+        tables = {table: pa.Table.from_pylist(given[table], schemas[table]) for table in given}
+        folder = DataFolder.of(root / name, tables)
+        return rows_of(jobs[name](spark, folder.path)), folder.sql(SQL[name]).to_pylist()
 
-@pytest.mark.parametrize("name", SQL)
-def test_the_sql(folder, name):
-    assert_as_worked_out(name, folder.sql(SQL[name]).to_pylist())
+    return side_by_side(request, run)
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_the_job(spark, folder, name):
-    assert_as_worked_out(name, rows_of(plans.jobs()[name](spark, folder.path)))
+def test_a_job_and_its_sql_give_the_worked_out_rows(outcomes, name):
+    of_the_job, of_the_sql = outcomes[name].result()
+    assert_as_worked_out(name, of_the_job)
+    assert_as_worked_out(name, of_the_sql)
