@@ -231,3 +231,8 @@ def test_holdout_departments_do_not_reach_the_model(spark, shop):
         for df in (rows, relabeled)
     )
     assert_same_rows(after, rows_of(before))
+
+
+def test_too_many_departments_are_an_error_and_not_a_smaller_model(spark, shop):
+    with pytest.raises(ValueError, match="max_departments"):
+        departments.predict_item_department(spark, shop.path, max_departments=1)

@@ -14,6 +14,7 @@ from shelfstream.plans import equivalent_sql
 from shelfstream.plans.ingest import loading
 from shelfstream.plans.table import reads, writes
 from shelfstream.sources.journal import Journal
+from shelfstream.streaming.search_index import SearchIndex
 from tests import models
 from tests.support import assert_same_rows, rows_of, with_members
 
@@ -146,3 +147,12 @@ def test_parsed_documents_hold_the_fields_of_each_keys_last_message(spark, data)
     assert len(parsed.columns) == 42 and parsed.columns[-2:] == ["dimension", "options"]
     expected = [{"key": key, **models.parsed_item(value)} for key, value in last.items()]
     assert_same_rows(flatten(parsed).select("key", *models.NAMES), expected)
+
+
+def test_a_search_finds_the_documents_with_all_of_its_terms(spark, tmp_path):
+    names = {"1": "Oak table, oak legs", "2": "oak chair", "3": "Table"}
+    documents = [(key, json.dumps({"name": name})) for key, name in names.items()]
+    index = SearchIndex(spark, str(tmp_path))
+    index.fill(spark.createDataFrame(documents, "key string, value string").coalesce(1))
+    assert index.search("table OAK oak").collect() == [("1", 3)]
+    assert index.search("?").collect() == []
