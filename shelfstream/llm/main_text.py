@@ -29,6 +29,7 @@ from shelfstream.operators.skew import summary_join
 
 # A box with this share of the words and the title is the page itself, whatever it is called.
 _WRAPPER_SHARE = 0.7
+_MAX_NOTICE_WORDS = 60
 
 
 @dataclass(frozen=True)
@@ -57,8 +58,8 @@ def extract_main_text(
 
     A null or empty html gives an empty text, and a page of any length is read whole. Pages without
     a host, also with a null URL, count as one host. Copies of a page count once and all keep their
-    text; so does a page that has nothing but what most others say too. A host's only page is
-    judged by its markup. Repeated rows all stay, and other columns are left out.
+    text, as does a declared article that is mostly what the host's other pages say. A host's only
+    page is judged by its markup. Repeated rows all stay, and other columns are left out.
     """
     share_library(pages.sparkSession)
     rows = pages.select("page_id", "url", url_host("url").alias("host"), utf8("html").alias("html"))
@@ -100,8 +101,8 @@ def main_texts(sources: Sequence[bytes], rule: TemplateRule) -> list[tuple[str,
             layout.covered_blocks(sharing >= enough),
         )
         kept = layout.main_blocks(~template)
-        if not kept.any() and layout.in_article.any():
-            kept = layout.main_blocks(layout.in_article)
+        if layout.is_near_copy(kept):
+            kept = layout.in_article
         results[html] = layout.text(kept), int(layout.n_words[template & ~kept].sum())
     return [results[html] for html in sources]
 
@@ -145,10 +146,16 @@ class _Layout:
         parts = (element for element in self.page.elements if _goes_with(box, element))
         return left & (self._titles | self._inside(parts))
 
+    def is_near_copy(self, kept: np.ndarray) -> bool:
+        """Whether so much of a declared article is repeated that it cannot be just notices."""
+        unique, repeated = self.n_words[kept].sum(), self.n_words[self.in_article & ~kept].sum()
+        return repeated > (max(unique, _MAX_NOTICE_WORDS) if unique else 0)
+
     def _article_box(self, blocks: np.ndarray) -> Element | None:
         """The container of several ``blocks`` that holds most of their words most directly.
 
         A word counts half for each such container in between, and a title counts up to double.
+        None means that the page as a whole, counted in the same way, does better than any.
         """
         before, nearness = _running_total(blocks), blocks.astype(float)
         best, best_score = None, 0.0

@@ -72,8 +72,9 @@ def test_a_notice_inside_every_article_goes():
 
 
 def test_a_host_of_near_copies_keeps_its_articles():
-    stories = [f"{story(1)} {n}" for n in range(6)]
-    assert texts_of(*(f"<article>{text}</article>" for text in stories)) == stories
+    for shared, joint in [(story(1), " "), (story(1, 100), "<p>")]:
+        pages = [f"<article>{shared}{joint}{n}</article>" for n in range(6)]
+        assert texts_of(*pages) == [f"{shared} {n}" for n in range(6)]
 
 
 def test_unique_text_beside_the_main_container_goes():
