@@ -79,9 +79,11 @@ def drop_near_duplicates(
     prints = _fingerprint_table(docs, shingle_words, id_column, text_column)
     key = unused_name(docs, "document")
     leaders = _group_leaders(prints, max_distance).where("first = leader")
-    # Repeated rows are reduced before the shuffle, which the join then shares.
+    # Repeated rows are reduced before the shuffle. The join shares that shuffle only if both keys
+    # have the very same type, down to which fields may be null.
+    document = document_key(id_column, text_column).cast(leaders.schema["leader"].dataType)
     return (
-        docs.withColumn(key, document_key(id_column, text_column))
+        docs.withColumn(key, document)
         .dropDuplicates([key])
         .join(leaders.select(F.col("leader").alias(key)), key, "left_semi")
         .drop(key)

@@ -14,7 +14,7 @@ from shelfstream.llm.jobs import group_near_duplicates
 from shelfstream.llm.simhash import drop_near_duplicates, simhash
 from shelfstream.llm.tables import read_corpus
 from tests.llm import brute_force
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows, plan_of, settings
 
 
 def clustered_fingerprints(seed: int, count: int) -> list[int]:
@@ -98,6 +98,14 @@ def test_exactly_one_row_of_each_group_stays_with_all_its_columns(spark, odd_fol
     assert all(row[name] == row.doc_id for row in kept for name in clashing)
 
 
+def test_texts_are_shuffled_once(spark, odd_folder):
+    docs = read_corpus(spark, odd_folder.path, "documents")
+    kept = drop_near_duplicates(docs.where("doc_id = 0"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        above_the_texts = plan_of(kept).split("FileScan")[0]
+    assert above_the_texts.count("Exchange") == 1
+
+
 def test_a_distance_without_a_guaranteed_byte_is_refused(spark):
     with pytest.raises(ValueError, match="0 to 7"):
         byte_index.spanning_links(spark.range(1).toDF("fingerprint"), 8)
