@@ -91,29 +91,29 @@ def nearest_goals(edges: DataFrame, goals: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` on an edge between two nodes, with one node of its ``component`` as a label.
 
-    Direction is ignored. Every node merges into the neighbor, or itself, that hashes lowest, and
-    the graph is contracted until no edge is left. A fresh hash in each step shrinks any graph by
-    a constant factor on average (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020).
+    Direction is ignored. Every node merges into the neighbor, or itself, that comes first, and the
+    graph is contracted until no edge is left. Going by the nodes' own order collapses a star or a
+    dense group at once, but not a chain. Every third step therefore goes by a fresh hash, which
+    shrinks any graph by a constant factor on average (Bögeholz, Brand and Todor, "In-database
+    connected component analysis", 2020). The tasks of a step shrink with the graph.
     """
     edges, measured = materialize_measured(_both_ways(edges))
     merges = []
     for step in count():
         size = measured["rows"]
-        lowest = ", ".join(
-            f"struct(xxhash64({end}, {step}) AS draw, {end} AS node)"
-            for end in ("source", "target")
-        )
+        tasks = tasks_for(edges.sparkSession, size)
+        edges = edges.coalesce(tasks)
+        first = f"least({_ranked('source', step)}, {_ranked('target', step)})"
         merged = materialize(
-            edges.groupBy(F.expr("source AS node")).agg(
-                F.expr(f"min(least({lowest})).node AS component")
-            )
+            edges.groupBy(F.expr("source AS node"))
+            .agg(F.expr(f"min({first}).node AS component"))
+            .coalesce(tasks)
         )
         merges.append((merged, size))
         # Relabeling makes many of a hub's edges equal, and a salt cannot part equal rows.
         halfway = _relabel(edges, merged, "source", Salt(edges, ["source"], size)).distinct()
         contracted = _relabel(halfway, merged, "target", Salt(edges, ["target"], size))
-        edges, measured = materialize_measured(_both_ways(contracted))
+        edges, measured = materialize_measured(_both_ways(contracted).coalesce(tasks))
         if not measured["rows"]:
             break
     labels, _ = merges.pop()
@@ -171,6 +171,11 @@ def page_rank(
     )
 
 
+def _ranked(node: str, step: int) -> str:
+    draw = f"xxhash64({node}, {step})" if step % 3 == 2 else "0"
+    return f"struct({draw} AS draw, {node} AS node)"
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     flipped = "struct(target AS source, source AS target)"
     proper = edges.where("source != target")
