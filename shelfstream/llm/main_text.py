@@ -48,13 +48,17 @@ class TemplateRule:
 
 
 def extract_main_text(
-    pages: DataFrame, rule: TemplateRule = TemplateRule(), group_bytes: int = 4 << 20
+    pages: DataFrame,
+    rule: TemplateRule = TemplateRule(),
+    group_bytes: int = 4 << 20,
+    group_pages: int = 400,
 ) -> DataFrame:
     """``page_id``, ``url``, the main ``text`` and ``n_template_words`` of each row with ``html``.
 
     Character references are decoded, white space becomes single spaces, and blocks are joined by
     a space in page order. A block goes or stays whole. ``n_template_words`` counts the words that
-    went as template. A host is divided into groups of about ``group_bytes`` of HTML.
+    went as template. A host is divided into groups of about ``group_bytes`` of HTML or
+    ``group_pages`` pages, whichever is less.
 
     A null or empty html gives an empty text, and a page of any length is read whole. Pages without
     a host, also with a null URL, count as one host. Copies of a page count once and all keep their
@@ -63,8 +67,8 @@ def extract_main_text(
     """
     share_library(pages.sparkSession)
     rows = pages.select("page_id", "url", url_host("url").alias("host"), utf8("html").alias("html"))
-    groups = F.ceil(F.sum(F.octet_length("html") + 256) / group_bytes).alias("groups")
-    large_hosts = rows.groupBy("host").agg(groups).where("groups > 1")
+    load = F.greatest(F.sum(F.octet_length("html")) / group_bytes, F.count("*") / group_pages)
+    large_hosts = rows.groupBy("host").agg(F.ceil(load).alias("groups")).where("groups > 1")
     group = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("groups", F.lit(1)))
     rows = summary_join(rows, large_hosts, ["host"], "left").withColumn("group", group)
 
