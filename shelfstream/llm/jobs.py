@@ -15,7 +15,7 @@ from shelfstream.llm.simhash import near_duplicate_groups
 from shelfstream.llm.tables import read_corpus
 from shelfstream.llm.tokenizer import BpeTokenizer, ids_digest
 from shelfstream.llm.warc import PAGE_ID_HEADER, header, read_warc, write_warc
-from shelfstream.operators.skew import lookup_join
+from shelfstream.operators.skew import lookup_join, spread
 from shelfstream.workspace import materialize, new_workspace
 
 ARCHIVED_PAGES_SQL = Path(__file__).with_name("archived_pages.sql").read_text("utf-8")
@@ -75,7 +75,7 @@ def report_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_documents(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
     """The place of every document's BPE tokens in sequences of 512 to 8,192 tokens."""
     tokens = BpeTokenizer(spark, ranks_path).count("text")
-    return pack_sequences(read_corpus(spark, data_dir, "documents"), tokens)
+    return pack_sequences(spread(read_corpus(spark, data_dir, "documents")), tokens)
 
 
 def deduplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +89,7 @@ def tokenize_documents(
 ) -> DataFrame:
     """Encode and decode each document, and return digests of the ids and of the bytes."""
     tokenizer = BpeTokenizer(spark, ranks_path)
-    docs = read_corpus(spark, data_dir, "documents")
+    docs = spread(read_corpus(spark, data_dir, "documents"))
     return docs.select("doc_id", tokenizer.encode("text").alias("ids")).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
