@@ -71,7 +71,7 @@ class DocumentTable:
             raise FileExistsError(f"There is already a document table at {path}.")
         if documents is None:
             documents = spark.sql("SELECT '' AS key, '' AS value WHERE false")
-        rows = _versions(documents, "base", parsed_as)
+        rows = _versions(documents, "base", parsed_as, unique=True)
         Journal(spark, path).append(rows, "base")
         return cls(spark, path, rows.schema)
 
@@ -132,7 +132,7 @@ class DocumentTable:
 
         Rows with a null key are never stored. A ``label`` that was written before is skipped.
         """
-        self._rows.save(_versions(documents, origin, self._parsed_as), label)
+        self._rows.save(_versions(documents, origin, self._parsed_as), label, merged=True)
 
     def save(
         self,
@@ -229,8 +229,10 @@ def _reject(rows: DataFrame, rejects: Journal | None, label: str | None) -> None
         rejects.append_new(rows)
 
 
-def _versions(documents: DataFrame, origin: str, parsed_as: StructType | None) -> DataFrame:
-    """Documents in the table's own columns: ``key``, a write or null per origin, and ``writes``."""
+def _versions(
+    documents: DataFrame, origin: str, parsed_as: StructType | None, unique: bool = False
+) -> DataFrame:
+    """One row per ``key`` in the table's columns: a write or null per origin, and ``writes``."""
     if origin not in ORIGINS:
         raise ValueError(f"The origin must be one of {ORIGINS}, not {origin!r}.")
     given = () if origin in _STARTING_POINTS else documents.columns
@@ -241,16 +243,13 @@ def _versions(documents: DataFrame, origin: str, parsed_as: StructType | None) -
     rows = documents.where("key IS NOT NULL").selectExpr(
         "key", f"struct(value, {version}) AS write", "1L AS writes"
     )
+    if not unique:
+        rows = rows.groupBy("key").agg(F.expr(_best("write")), F.expr("sum(writes) AS writes"))
     if parsed_as is not None:
         text = F.col("write.value")
         parsed = F.coalesce(parse_object(text, parsed_as), F.from_json(F.lit("{}"), parsed_as))
         value = F.when(text.isNotNull(), parsed)
-        # Only the versions that will be stored are parsed.
-        rows = (
-            rows.groupBy("key")
-            .agg(F.expr(_best("write")), F.expr("sum(writes) AS writes"))
-            .withColumn("write", F.col("write").withField("value", value))
-        )
+        rows = rows.withColumn("write", F.col("write").withField("value", value))
     by_origin = [f"IF({name == origin}, write, NULL) AS `{name}`" for name in ORIGINS]
     return rows.selectExpr("key", *by_origin, "writes")
 

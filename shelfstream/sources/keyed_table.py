@@ -39,15 +39,18 @@ class KeyedTable:
         self.keys = list(keys)
         self._merge = merge
 
-    def save(self, df: DataFrame, label: str | None = None) -> None:
-        """Merge rows into the table, unless a save with this label has been committed."""
+    def save(self, df: DataFrame, label: str | None = None, merged: bool = False) -> None:
+        """Merge rows into the table, unless a save with this label has been committed.
+
+        ``merged`` says that ``df`` has only one row per key already.
+        """
         commits = self.journal.commits()
         if any(commit.label == label for commit in commits):
             return
         # Folding comes first, so that the newest save can still be left out when it is redone.
         self._fold_recent(self.journal.live(among=commits))
-        merged, layout = self._laid_out(self._merge(df), df.count)
-        self.journal.append(merged, label, after=commits, **layout)
+        rows, layout = self._laid_out(df if merged else self._merge(df), df.count)
+        self.journal.append(rows, label, after=commits, **layout)
 
     def scan(self, version: int | None = None) -> DataFrame:
         """One row per key, now or at an earlier ``version`` of the journal."""
