@@ -72,12 +72,18 @@ class Timeline:
 
     ``order`` is ascending with nulls first and should tell the rows of a key apart. Without
     ``keys`` all rows form one sequence. ``size`` is the number of rows, if it is roughly known.
+    ``ties`` continues the order with columns that are too large to be sampled, such as texts.
     """
 
     def __init__(
-        self, df: DataFrame, keys: Sequence[str], order: Sequence[str], size: int | None = None
+        self,
+        df: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        size: int | None = None,
+        ties: Sequence[str] = (),
     ):
-        self.keys, self.order = list(keys), list(order)
+        self.keys, self.order = list(keys), [*order, *ties]
         key_hash = key_hash_sql(df, keys)
         self._position = f"struct({key_hash} AS key_hash, {', '.join(map(quoted, order))})"
         hot = sample_hot_keys(df, self._position, size)

@@ -121,6 +121,14 @@ def test_many_hot_keys_are_sliced_among_cold_ones(spark, as_if_large):
     assert_same_rows(df.withColumn("place", plain), numbered)
 
 
+def test_ties_are_ordered_by_columns_that_are_not_sampled(spark, as_if_large):
+    df = spark.range(300).selectExpr("id % 40 AS at", "md5(string(id)) AS text")
+    timeline = Timeline(df, [], ["at"], ties=["text"])
+    assert timeline.is_sliced
+    plain = df.withColumn("place", F.row_number().over(Window.orderBy("at", "text")))
+    assert_same_rows(timeline.scan(df, place=row_number()), rows_of(plain))
+
+
 def test_even_keys_are_not_sliced_or_salted(spark):
     even = spark.range(100_000).selectExpr("id % 5000 AS k", "id")
     assert "_slice" not in plan_of(Timeline(even, ["k"], ["id"]).scan(even, place=row_number()))
