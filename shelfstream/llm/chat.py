@@ -18,11 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfstream.llm.expressions import bind, or_empty
+from shelfstream.operators.ordered import Scan, Timeline
 from shelfstream.operators.skew import summary_join
+from shelfstream.workspace import materialize, materialize_measured
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
 _LINE_BREAK_IN_ROLE = "<|nl|>"
 
+_TURN_ORDER = ["unnumbered", "turn", "role", "text"]
+_OPENING_CHARS = 64
 _BLOCKS = "array<struct<role:string,texts:array<string>>>"
 _SPANS = "array<struct<start:int,length:int>>"
 
@@ -46,8 +50,8 @@ def format_conversations(
     (from 0) and ``length`` in code points of each text of the ``learned_roles``.
 
     ``part`` is null for a whole conversation. One of more than ``part_turns`` rows is never
-    gathered in one task: it comes as several parts, each a range of that many turn numbers, whose
-    texts can be joined in the order of ``part``.
+    gathered in one task: it comes as parts of at most that many rows, whose texts can be joined in
+    the order of ``part``. That also holds if its turn numbers are all equal or missing.
 
     Turns are ordered by ``turn``, null last, then by role and text. Repeated rows all stay. A null
     role or text is empty, and rows without a ``conv_id`` form one conversation. Texts of any
@@ -57,16 +61,17 @@ def format_conversations(
         raise ValueError("A part needs at least one turn.")
     rows = turns.select(
         F.struct("conv_id").alias("conversation"),
+        F.col("turn").isNull().alias("unnumbered"),
         "turn",
         or_empty("role").alias("role"),
         or_empty("text").alias("text"),
     )
-    sizes = rows.groupBy("conversation").agg(F.count("*").alias("n"), F.max("turn").alias("top"))
-    rows = summary_join(rows, sizes.where(F.col("n") > part_turns), ["conversation"], "left")
-    part = F.when(F.col("n").isNotNull(), F.floor(F.coalesce("turn", "top", F.lit(0)) / part_turns))
-    turn = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", "role", "text")
-    gathered = rows.groupBy(F.col("conversation.conv_id").alias("conv_id"), part.alias("part")).agg(
-        F.sort_array(F.collect_list(turn)).alias("turns")
+    in_order = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER, "copies")))
+    repeated = F.transform(in_order, lambda turn: F.array_repeat(turn, turn["copies"]))
+    gathered = (
+        _in_parts(rows, part_turns)
+        .groupBy(F.col("conversation.conv_id").alias("conv_id"), "part")
+        .agg(F.flatten(repeated).alias("turns"))
     )
     blocks = F.aggregate("turns", F.array().cast(_BLOCKS), _merge_turn)
     rendered = bind(blocks, lambda blocks: _render(blocks, learned_roles))
@@ -95,6 +100,46 @@ def learned_texts(formatted: Column | str, loss_spans: Column | str) -> Column:
     )
 
 
+def _in_parts(rows: DataFrame, part_turns: int) -> DataFrame:
+    """The turns with their ``part`` and the number of ``copies`` that each row stands for.
+
+    Ranges of turn numbers divide a long conversation without a shuffle. Only one that is
+    *crowded*, with missing numbers or too many rows in a range, has its turns counted off.
+    """
+    turn_range = F.floor(F.col("turn") / part_turns)
+    crowded = F.bool_or(F.col("range").isNull() | (F.col("count") > part_turns))
+    long, measured = materialize_measured(
+        rows.groupBy("conversation", turn_range.alias("range"))
+        .count()
+        .groupBy("conversation")
+        .agg(F.sum("count").alias("n_turns"), crowded.alias("crowded"))
+        .where(F.col("n_turns") > part_turns),
+        crowded=F.count_if("crowded"),
+    )
+    rows = rows.withColumns({"part": F.lit(None).cast("long"), "copies": F.lit(1)})
+    if not measured["rows"]:
+        return rows
+    marked = summary_join(rows, long, ["conversation"], "left")
+    by_range = marked.withColumn("part", F.when(~F.col("crowded"), turn_range))
+    if not measured["crowded"]:
+        return by_range
+    by_count = _counted_off(marked.where("crowded"), part_turns)
+    return by_range.where("crowded IS NOT TRUE").unionByName(by_count, allowMissingColumns=True)
+
+
+def _counted_off(rows: DataFrame, part_turns: int) -> DataFrame:
+    """Deal turns to parts by their place in the conversation; equal rows travel as one."""
+    distinct = materialize(rows.groupBy("conversation", *_TURN_ORDER).count())
+    # Tasks divide a conversation by the texts' openings, and each orders by the whole texts.
+    distinct = distinct.withColumn("opening", F.left("text", F.lit(_OPENING_CHARS)))
+    timeline = Timeline(distinct, ["conversation"], [*_TURN_ORDER[:-1], "opening"], ties=["text"])
+    counted = timeline.scan(distinct, end=Scan(F.col("count"), F.sum, inclusive=True))
+    start, end, part_start = F.expr("`end` - `count`"), F.col("end"), F.col("part") * part_turns
+    parts = F.sequence(F.floor(start / part_turns), F.floor((end - 1) / part_turns))
+    copies = F.least(end, part_start + part_turns) - F.greatest(start, part_start)
+    return counted.withColumn("part", F.explode(parts)).withColumn("copies", copies.cast("int"))
+
+
 def _merge_turn(blocks: Column, turn: Column) -> Column:
     """Add a turn to the last block if that has its role, and open a new block otherwise."""
     last = F.get(blocks, F.size(blocks) - 1)

@@ -48,6 +48,22 @@ def test_only_a_long_conversation_comes_in_parts_of_bounded_size(spark, odd_fold
         format_conversations(turns, part_turns=0)
 
 
+@pytest.mark.parametrize("turn", ["NULL", "7", "nullif(id % 3, 0)"])
+def test_parts_stay_bounded_when_turn_numbers_are_missing_or_equal(spark, as_if_large, turn):
+    turns = spark.range(260).selectExpr(
+        "IF(id < 250, nullif(id % 2, 0), 9) AS conv_id",
+        f"bigint({turn}) AS turn",
+        "IF(id % 5 = 0, 'user', 'assistant') AS role",
+        "IF(id < 120, 'again', concat(repeat('long ', int(id % 30)), id)) AS text",
+    )
+    parts = format_conversations(turns, part_turns=20).orderBy("part")
+    found = {}
+    for conv_id, part in parts.select("conv_id", parse_turns("formatted")).collect():
+        assert len(part) <= 20
+        found.setdefault(conv_id, []).extend(part)
+    assert found == brute_force.turns_by_conversation(turns.collect())
+
+
 def test_escaping_is_reversible_and_leaves_ordinary_text_alone(spark):
     texts = ["".join(letters) for size in range(7) for letters in product("<\\|a", repeat=size)]
     table = spark.createDataFrame(zip(texts), "text string")
