@@ -20,6 +20,7 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 
+from shelfstream.llm.key_index import KeyIndex
 from shelfstream.llm.pieces import piece_borders, sure_cuts_around
 
 _BYTES = 256
@@ -43,13 +44,15 @@ class Vocabulary:
             self._merged[self._halves[rank]] = rank
         # The same merges as arrays, in the order of their ranks.
         self._lefts, self._rights = np.array(list(self._merged), np.int64).reshape(-1, 2).T.copy()
-        self._merges = pd.Index(self._lefts * len(self.tokens) + self._rights)
+        self._merges = KeyIndex(self._lefts * len(self.tokens) + self._rights)
 
         endings = {**{token: rank for rank, token in enumerate(self.tokens)}, b"": -1}
         for token in self.tokens:
             for start in range(1, len(token)):
                 endings.setdefault(token[start:], len(endings) - 1)
-        self._endings = pd.Index([endings[text[1:]] * _BYTES + text[0] for text in endings if text])
+        self._endings = KeyIndex([endings[text[1:]] * _BYTES + text[0] for text in endings if text])
+        self.sizes = np.array([len(token) for token in self.tokens])
+        self.next_shorter = np.array([self._next_shorter(token) for token in self.tokens])
 
     @classmethod
     def read(cls, path: str) -> Vocabulary:
@@ -81,7 +84,7 @@ class Vocabulary:
         apart, undecided = np.zeros(len(pairs), bool), np.arange(len(pairs))
         too_late = np.full(len(pairs), size)
         while len(undecided):
-            merge = self._merges.get_indexer(left * size + right)
+            merge = self._merges.find(left * size + right)
             unmerged = (merge < 0) | (merge + _BYTES >= too_late)
             only_bytes = np.maximum(left, right) < _BYTES
             apart[undecided[unmerged & only_bytes]] = True
@@ -93,9 +96,24 @@ class Vocabulary:
             right = np.where(undo_left, right, self._lefts[undone])
         return apart[codes]
 
-    def prepend(self, first_bytes: np.ndarray, endings: np.ndarray) -> np.ndarray:
-        """Lengthen endings of tokens by a byte. -1 is the empty one; a whole token has its id."""
-        return self._endings.get_indexer(endings * _BYTES + first_bytes)
+    def longest_tokens(self, octets: np.ndarray, ends: np.ndarray, at_most: int) -> np.ndarray:
+        """The longest token of ``at_most`` bytes that stands just before each of ``ends``."""
+        longest, searching = np.empty(len(ends), np.int64), np.arange(len(ends))
+        # Endings of tokens are numbered too: -1 is the empty one, and a whole token has its id.
+        endings = np.full(len(ends), -1)
+        for size in range(1, at_most + 1):
+            endings = self._endings.find(endings * _BYTES + octets[ends[searching] - size])
+            searching, endings = searching[endings >= 0], endings[endings >= 0]
+            if not len(searching):
+                break
+            whole = np.flatnonzero(endings < len(self.tokens))
+            longest[searching[whole]] = endings[whole]
+        return longest
+
+    def _next_shorter(self, token: bytes) -> int:
+        """The longest other token that this one ends in; -1 for a single byte."""
+        endings = (token[start:] for start in range(1, len(token)))
+        return next((self.ids[ending] for ending in endings if ending in self.ids), -1)
 
     def _last_merge(self, token: bytes, rank: int) -> tuple[int, int]:
         for cut in range(1, len(token)):
@@ -141,51 +159,78 @@ class PrefixTable:
 
 
 class PrefixTree:
-    """The last token of every distinct prefix of some pieces of ``data``. Prefix 0 is empty."""
+    """The last token of every distinct prefix of the pieces seen so far. Prefix 0 is empty.
 
-    def __init__(self, vocabulary: Vocabulary, data: bytes, starts: np.ndarray, sizes: np.ndarray):
-        self._vocabulary = vocabulary
-        table = np.zeros((5, sizes.sum() + 1), np.int32)
-        self._parent, self._byte, self._last_token, self._before_token, self._n_tokens = table
-        self._prefix_of_piece = prefix = np.zeros(len(starts), np.int64)
-        octets, growing, known = np.frombuffer(data, np.uint8), np.arange(len(starts)), 1
-        for depth in range(sizes.max(initial=0)):
-            growing = growing[sizes[growing] > depth]
-            codes, steps = pd.factorize(prefix[growing] * _BYTES + octets[starts[growing] + depth])
-            prefix[growing], new = known + codes, np.arange(known, known + len(steps))
-            self._parent[new], self._byte[new] = np.divmod(steps, _BYTES)
-            self._find_last_tokens(new)
-            known += len(steps)
-
-    def token_counts(self) -> np.ndarray:
-        """The number of tokens of each piece."""
-        return self._n_tokens[self._prefix_of_piece]
-
-    def write_ids(self, ids: np.ndarray, ends: np.ndarray) -> None:
-        """Write each piece's encoding into ``ids``, backwards from its entry of ``ends``."""
-        prefix = self._prefix_of_piece
-        while len(unfinished := np.flatnonzero(prefix)):
-            prefix, ends = prefix[unfinished], ends[unfinished] - 1
-            ids[ends] = self._last_token[prefix]
-            prefix = self._before_token[prefix]
-
-    def _find_last_tokens(self, prefixes: np.ndarray) -> None:
-        """Try ever longer endings of each prefix until one can follow the rest."""
-        rest, ending = prefixes, np.full(len(prefixes), -1)
+    Once it holds over ``max_prefixes``, it starts afresh, which bounds memory and changes no id.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, max_prefixes: int = 800_000):
+        self._vocabulary, self._max_prefixes = vocabulary, max_prefixes
+        self._start_afresh()
+
+    def add(self, data: bytes, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Take in short pieces of ``data``. Returns their prefix numbers, valid until the next."""
+        if len(self._prefixes) > self._max_prefixes:
+            self._start_afresh()
+        self._reserve(sizes.sum())
+        octets, prefix_before = np.frombuffer(data, np.uint8), np.zeros(len(data), np.int32)
+        by_size = np.argsort(sizes.astype(np.uint8), kind="stable")
+        starts, prefixes = starts[by_size], np.zeros(len(starts), np.int64)
+        for depth, finished in enumerate(np.cumsum(np.bincount(sizes))[:-1]):
+            growing, at = prefixes[finished:], starts[finished:] + depth
+            prefix_before[at] = growing
+            growing[:], new = self._prefixes.add(growing * _BYTES + octets.take(at))
+            longest = self._vocabulary.longest_tokens(octets, at[new] + 1, depth + 1)
+            self._find_last_tokens(growing[new], longest, at[new] + 1, prefix_before)
+        prefixes[by_size] = prefixes.copy()
+        return prefixes
+
+    def token_counts(self, prefixes: np.ndarray) -> np.ndarray:
+        """The number of tokens of each prefix."""
+        return self._n_tokens[prefixes]
+
+    def write_ids(self, prefixes: np.ndarray, ids: np.ndarray, ends: np.ndarray) -> None:
+        """Write each prefix's encoding into ``ids``, backwards from its entry of ``ends``."""
+        while len(unfinished := np.flatnonzero(prefixes)):
+            prefixes, ends = prefixes[unfinished], ends[unfinished] - 1
+            ids[ends] = self._last_token[prefixes]
+            prefixes = self._before_token[prefixes]
+
+    def _start_afresh(self) -> None:
+        # A prefix is known by the prefix before it and its last byte; the empty one has neither.
+        self._prefixes, self._table = KeyIndex([-1]), np.zeros((3, 1), np.int32)
+
+    def _reserve(self, more: int) -> None:
+        known = len(self._prefixes)
+        if known + more > self._table.shape[1]:
+            filled, self._table = self._table[:, :known], np.zeros((3, 2 * known + more), np.int32)
+            self._table[:, :known] = filled
+        self._last_token, self._before_token, self._n_tokens = self._table
+
+    def _find_last_tokens(
+        self, prefixes: np.ndarray, tokens: np.ndarray, ends: np.ndarray, prefix_before: np.ndarray
+    ) -> None:
+        """Try ever shorter ``tokens`` at the end of each prefix until one can follow the rest."""
+        vocabulary = self._vocabulary
         while len(prefixes):
-            ending, rest = self._vocabulary.prepend(self._byte[rest], ending), self._parent[rest]
-            valid = ending < len(self._vocabulary.tokens)
-            follows = np.flatnonzero(valid & (rest > 0))
+            rest = prefix_before[ends - vocabulary.sizes[tokens]]
+            valid, follows = rest == 0, np.flatnonzero(rest)
             previous = self._last_token[rest[follows]]
-            valid[follows] = self._vocabulary.which_stay_apart(previous, ending[follows])
+            valid[follows] = vocabulary.which_stay_apart(previous, tokens[follows])
             found, before = prefixes[valid], rest[valid]
-            self._last_token[found], self._before_token[found] = ending[valid], before
+            self._last_token[found], self._before_token[found] = tokens[valid], before
             self._n_tokens[found] = self._n_tokens[before] + 1
-            prefixes, rest, ending = prefixes[~valid], rest[~valid], ending[~valid]
+            prefixes, ends = prefixes[~valid], ends[~valid]
+            tokens = vocabulary.next_shorter[tokens[~valid]]
 
 
-def encode_texts(vocabulary: Vocabulary, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of UTF-8 texts, laid end to end, and the offsets of their borders."""
+def encode_texts(
+    vocabulary: Vocabulary, texts: Sequence[bytes], tree: PrefixTree | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of UTF-8 texts, laid end to end, and the offsets of their borders.
+
+    Passing the same ``tree`` to several calls saves computing their common prefixes again.
+    """
     data, text_borders = b"".join(texts), np.cumsum([0, *map(len, texts)])
     borders = piece_borders(data, text_borders)
     sizes = np.diff(borders)
@@ -193,13 +238,14 @@ def encode_texts(vocabulary: Vocabulary, texts: Sequence[bytes]) -> tuple[np.nda
     for piece in np.flatnonzero(sizes > _LONGEST_IN_TREE).tolist():
         table.change_to(data[borders[piece] : borders[piece + 1]])
         long_pieces[piece], sizes[piece] = table.ids(), 0
-    tree = PrefixTree(vocabulary, data, borders[:-1], sizes)
+    tree = tree or PrefixTree(vocabulary)
+    prefixes = tree.add(data, borders[:-1], sizes)
 
-    counts = tree.token_counts()
+    counts = tree.token_counts(prefixes)
     counts[list(long_pieces)] = [len(found) for found in long_pieces.values()]
     id_borders = np.concatenate([[0], np.cumsum(counts)])
     ids = np.empty(id_borders[-1], np.int32)
-    tree.write_ids(ids, id_borders[1:])
+    tree.write_ids(prefixes, ids, id_borders[1:])
     for piece, found in long_pieces.items():
         ids[id_borders[piece] : id_borders[piece + 1]] = found
     return ids, id_borders[np.searchsorted(borders, text_borders)]

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstream.llm.bpe import Vocabulary, encode_texts, reencode_edit
+from shelfstream.llm.bpe import PrefixTree, Vocabulary, encode_texts, reencode_edit
 from shelfstream.llm.expressions import or_empty, utf8
 from shelfstream.llm.tasks import arrow_function, slices, values
 
@@ -46,9 +46,7 @@ class BpeTokenizer:
         shared = self._shared
 
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for texts in batches:
-                for stretch in slices(texts):
-                    yield _encode(shared.value, stretch)
+            yield from _encode(shared.value, batches)
 
         return arrow_function(encode, "array<int>")(_valid_utf8(text))
 
@@ -56,9 +54,9 @@ class BpeTokenizer:
         """The number of tokens of a text. Cheaper than :meth:`encode`, as no ids leave Python."""
         shared = self._shared
 
-        def count(texts: pa.Array) -> pa.Array:
-            counts = [_encode(shared.value, stretch).value_lengths() for stretch in slices(texts)]
-            return pa.concat_arrays(counts).cast(pa.int64())
+        def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for id_lists in _encode(shared.value, batches):
+                yield id_lists.value_lengths().cast(pa.int64())
 
         return arrow_function(count, "long")(_valid_utf8(text))
 
@@ -116,9 +114,13 @@ def _or_none(ids: Column | str) -> Column:
     return F.coalesce(ids, F.array().cast("array<int>"))
 
 
-def _encode(vocabulary: Vocabulary, texts: pa.Array) -> pa.ListArray:
-    ids, borders = encode_texts(vocabulary, texts.to_pylist())
-    return pa.ListArray.from_arrays(borders, ids)
+def _encode(vocabulary: Vocabulary, batches: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
+    """The ids of a task's texts, a stretch at a time. All of them share one tree of prefixes."""
+    tree = PrefixTree(vocabulary)
+    for texts in batches:
+        for stretch in slices(texts):
+            ids, borders = encode_texts(vocabulary, stretch.to_pylist(), tree)
+            yield pa.ListArray.from_arrays(borders, ids)
 
 
 def _decode(tokens: pa.Array, id_lists: pa.ListArray) -> pa.Array:

@@ -13,8 +13,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from shelfstream.llm.bpe import PrefixTable, Vocabulary, encode_texts, reencode_edit
+from shelfstream.llm.bpe import PrefixTable, PrefixTree, Vocabulary, encode_texts, reencode_edit
 from shelfstream.llm.jobs import tokenize_documents
+from shelfstream.llm.key_index import KeyIndex
 from shelfstream.llm.pieces import SPLIT_PATTERN, piece_borders
 from shelfstream.llm.tokenizer import DEFAULT_RANKS, BpeTokenizer, ranks_file
 from tests.llm.brute_force import merging_encoder, token_ids, vocabulary
@@ -42,6 +43,26 @@ def test_ids_are_those_of_merging(ranks, texts):
     assert found == [merging_encoder(ranks).encode_ordinary(text) for text in texts]
 
 
+@settings(deadline=None)
+@given(ANY_TEXTS, st.sampled_from([0, 20, 10_000]))
+def test_what_a_tree_remembers_or_forgets_changes_no_id(texts, max_prefixes):
+    tree = PrefixTree(vocabulary(), max_prefixes)
+    for text in texts * 2:
+        assert encode_texts(vocabulary(), [text.encode()], tree)[0].tolist() == token_ids(text)
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(st.integers(-9, 99) | st.integers(-(2**63), 2**63 - 1)), max_size=6))
+def test_an_index_numbers_keys_as_a_dictionary_would(batches):
+    index, model = KeyIndex(), {}
+    for batch in batches:
+        keys, known = np.array(batch, np.int64), len(model)
+        assert index.find(keys).tolist() == [model.get(key, -1) for key in batch]
+        numbers, places = index.add(keys)
+        assert numbers.tolist() == [model.setdefault(key, len(model)) for key in batch]
+        assert keys[places].tolist() == list(model)[known:]
+
+
 @settings(deadline=None)
 @given(st.lists(st.text("aehnstü", max_size=8), max_size=5), st.text("aehnstü"))
 def test_a_table_encodes_every_prefix_through_appends_and_changes(parts, ending):
