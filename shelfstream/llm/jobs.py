@@ -13,7 +13,7 @@ from shelfstream.llm.packing import pack_sequences
 from shelfstream.llm.quality import MAX_REPEAT_PERCENT, MIN_WORDS, judge_quality
 from shelfstream.llm.simhash import near_duplicate_groups
 from shelfstream.llm.tables import read_corpus
-from shelfstream.llm.tokenizer import BpeTokenizer, ids_digest
+from shelfstream.llm.tokenizer import BpeTokenizer
 from shelfstream.llm.warc import PAGE_ID_HEADER, header, read_warc, write_warc
 from shelfstream.operators.skew import lookup_join, spread
 from shelfstream.workspace import materialize, new_workspace
@@ -90,9 +90,9 @@ def tokenize_documents(
     """Encode and decode each document, and return digests of the ids and of the bytes."""
     tokenizer = BpeTokenizer(spark, ranks_path)
     docs = spread(read_corpus(spark, data_dir, "documents"))
-    return docs.select("doc_id", tokenizer.encode("text").alias("ids")).select(
+    return docs.select("doc_id", tokenizer.round_trip("text").alias("tokens")).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        ids_digest("ids").alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        (F.octet_length("tokens.packed_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("tokens.packed_ids", 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )

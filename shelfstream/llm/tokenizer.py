@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -70,6 +70,21 @@ class BpeTokenizer:
 
         return arrow_function(decode, "binary")(_or_none(ids))
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A text's ``packed_ids``, as little-endian 32-bit integers, and their ``decoded`` bytes.
+
+        It takes one Python worker per task, where :meth:`decode` after :meth:`encode` takes two.
+        """
+        shared = self._shared
+
+        def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            tokens = pa.array(shared.value.tokens, pa.binary())
+            for id_lists in _encode(shared.value, batches):
+                results = [_packed(id_lists), _decode(tokens, id_lists)]
+                yield pa.StructArray.from_arrays(results, ["packed_ids", "decoded"])
+
+        return arrow_function(round_trip, "packed_ids binary, decoded binary")(_valid_utf8(text))
+
     def edit(
         self, ids: Column | str, start: Column | str, length: Column | str, inserted: Column | str
     ) -> Column:
@@ -94,18 +109,6 @@ class BpeTokenizer:
         return self.edit(ids, F.lit(2**62), F.lit(0), text)
 
 
-def ids_digest(ids: Column | str) -> Column:
-    """The SHA-256 of ids as little-endian 32-bit integers, in hex, to compare two encodings."""
-
-    def digest(id_lists: pa.Array) -> pa.Array:
-        flat = id_lists.values.to_numpy().astype("<i4", copy=False)
-        borders = id_lists.offsets.to_pylist()
-        rows = (flat[start:end] for start, end in zip(borders, borders[1:]))
-        return pa.array([hashlib.sha256(row).hexdigest() for row in rows], pa.string())
-
-    return arrow_function(digest, "string")(_or_none(ids))
-
-
 def _valid_utf8(text: Column | str) -> Column:
     return utf8(F.make_valid_utf8(text))
 
@@ -123,6 +126,11 @@ def _encode(vocabulary: Vocabulary, batches: Iterator[pa.Array]) -> Iterator[pa.
             yield pa.ListArray.from_arrays(borders, ids)
 
 
+def _packed(id_lists: pa.ListArray) -> pa.Array:
+    ids, borders = id_lists.values.to_numpy().astype("<u4"), id_lists.offsets.to_pylist()
+    return pa.array([ids[start:end].tobytes() for start, end in pairwise(borders)], pa.binary())
+
+
 def _decode(tokens: pa.Array, id_lists: pa.ListArray) -> pa.Array:
     ids, borders = id_lists.flatten(), id_lists.offsets.to_numpy()
     known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens))), ids, None)

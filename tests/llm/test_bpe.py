@@ -19,7 +19,7 @@ from shelfstream.llm.key_index import KeyIndex
 from shelfstream.llm.pieces import SPLIT_PATTERN, piece_borders
 from shelfstream.llm.tokenizer import DEFAULT_RANKS, BpeTokenizer, ranks_file
 from tests.llm.brute_force import merging_encoder, token_ids, vocabulary
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 
 PARTS = [*" '\n\tsldtmre1.é😀日\xa0\x1c\x85", "  ", "'ll", "'ve", "the", "ing", "a" * 30, "-" * 70]
 TEXTS = st.lists(st.sampled_from(PARTS), max_size=25).map("".join)
@@ -108,6 +108,14 @@ def test_every_document_is_encoded_and_decoded_whole(spark, corpus):
     assert_same_rows(found, map(expected, corpus.rows("documents")))
 
 
+def test_a_round_trip_gives_packed_ids_and_the_bytes_of_the_text(spark):
+    texts = spark.createDataFrame(zip([None, "", "a😀 b"]), "text string")
+    found = texts.select(BpeTokenizer(spark).round_trip("text").alias("it")).select("it.*")
+    packed = np.array(token_ids("a😀 b"), "<u4").tobytes()
+    assert found.collect() == [(b"", b""), (b"", b""), (packed, "a😀 b".encode())]
+    assert plan_of(found).count("ArrowEvalPython") == 1
+
+
 def test_columns_can_be_edited_and_appended_to(spark):
     tokenizer = BpeTokenizer(spark)
     rows = [("hello wor", 0, 1, "ld"), (None, None, None, "a"), ("a b", -4, 99, None)]
