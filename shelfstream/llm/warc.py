@@ -1,7 +1,7 @@
 """Read and write Zstandard-compressed WARC archives.
 
 Spark lists, reads and commits the files, so any of its file systems will do and a retried task
-leaves nothing behind. A task holds one archive at a time.
+leaves nothing behind. An archive is read as a stream of frames, so its size is no limit.
 """
 
 from __future__ import annotations
@@ -10,6 +10,8 @@ from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timezone
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -40,6 +42,17 @@ _RECORDS = pa.schema(
 _BATCH_BYTES, _HEADER_BYTES = 4 << 20, 1024
 _RENAMING_THREADS = 32
 
+# Spark's binary source loads a file whole, but its text source streams bytes as they are, cut at
+# any separator. Hadoop's passthrough codec keeps it from decompressing or splitting the file.
+_CUT_AT_FRAMES = {
+    "lineSep": warc_format.FRAME_MAGIC.decode("latin-1"),
+    "encoding": "ISO-8859-1",
+    "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+    "io.compress.passthrough.extension": ".zst",
+    # The same setting, as the shaded Hadoop client in Spark's own builds spells it.
+    "org.apache.hadoop.shaded.io.compress.passthrough.extension": ".zst",
+}
+
 _HTTP_HEAD = (
     "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
 )
@@ -50,7 +63,7 @@ _URI_MARKS = "%/:?#[]@!$&'()*+,;="
 def read_warc(
     spark: SparkSession, path: str, strict: bool = True, max_record_bytes: int = 1 << 30
 ) -> DataFrame:
-    """One row per record of the ``.warc.zst`` files at or below ``path``, of up to 2 GB each.
+    """One row per record of the ``.warc.zst`` files at or below ``path``, of any size.
 
     A row has the ``archive``, the ``offset`` and ``frame_bytes`` of its frame, the ``headers``
     under lower-case names, the ``http_head`` if the block is an HTTP message, and the ``payload``.
@@ -60,10 +73,12 @@ def read_warc(
     An empty file or folder has no records.
     """
     share_library(spark)
-    reader = spark.read.format("binaryFile")
-    files = reader.load(path, pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
+    reader = spark.read.options(**_CUT_AT_FRAMES)
+    pieces = reader.text(path, pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True).select(
+        "_metadata.file_path", "_metadata.file_size", F.col("value").cast("binary")
+    )
     read = partial(_read_archives, strict, max_record_bytes)
-    return files.select("path", "content").mapInArrow(read, from_arrow_schema(_RECORDS))
+    return pieces.mapInArrow(read, from_arrow_schema(_RECORDS))
 
 
 def write_warc(
@@ -162,15 +177,25 @@ def _read_archives(
     strict: bool, max_record_bytes: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     def rows() -> Iterator[dict]:
-        for batch in batches:
-            for path, data in zip(values(batch["path"]), values(batch["content"])):
-                for record in warc_format.read_archive(data, max_record_bytes):
-                    if strict and record.error:
-                        raise warc_format.ArchiveError(f"{path} at {record.offset}: {record.error}")
-                    yield {"archive": path, **record._asdict()}
+        pieces = (piece for batch in batches for piece in zip(*map(values, batch.columns)))
+        for (path, size), own in groupby(pieces, itemgetter(0, 1)):
+            chunks = _rejoined(map(itemgetter(2), own), size)
+            for record in warc_format.read_archive(chunks, max_record_bytes):
+                if strict and record.error:
+                    raise warc_format.ArchiveError(f"{path} at {record.offset}: {record.error}")
+                yield {"archive": path, **record._asdict()}
 
     def size_of(row: dict) -> int:
         return _HEADER_BYTES + len(row["payload"] or b"")
 
     for some in bundles(rows(), size_of, _BATCH_BYTES):
         yield pa.RecordBatch.from_pylist(some, _RECORDS)
+
+
+def _rejoined(pieces: Iterable[bytes], file_size: int) -> Iterator[bytes]:
+    """A file's bytes, with the separator put back after every piece that does not end the file."""
+    remaining = file_size
+    for piece in pieces:
+        chunk = (piece + warc_format.FRAME_MAGIC)[:remaining]
+        remaining -= len(chunk)
+        yield chunk

@@ -9,11 +9,14 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import zstandard
 
+FRAME_MAGIC = zstandard.FRAME_HEADER
+"""The four bytes that open every ordinary frame. They can also occur inside one."""
+
 EMPTY_FRAME = b"\x50\x2a\x4d\x18" + bytes(4)
 """A skippable frame without content."""
 
@@ -76,41 +79,79 @@ def archive_bytes(records: Sequence[bytes], level: int = 3, dictionary_bytes: in
     return b"".join([leading, *map(compressor.compress, records)])
 
 
-def read_archive(data: bytes, max_record_bytes: int) -> Iterator[Record]:
-    """Every record of an archive. After a fault, reading goes on where the next frame starts."""
-    decompressor, start = zstandard.ZstdDecompressor(), 0
-    while start < len(data):
+def read_archive(chunks: Iterable[bytes], max_record_bytes: int) -> Iterator[Record]:
+    """Every record of an archive that comes in ``chunks``, which may be cut anywhere.
+
+    One frame is held at a time. After a fault, reading goes on where the next frame starts.
+    """
+    decompressor, unread = zstandard.ZstdDecompressor(), _Unread(chunks)
+    while unread.has(1):
+        start = unread.offset
         try:
-            end = _frame_end(data, start)
-            if start == 0 and data.startswith(_DICTIONARY_MAGIC):
-                decompressor = _with_dictionary(data[_SKIPPABLE_HEADER_BYTES:end], max_record_bytes)
-            elif not _SKIPPABLE_MAGIC.match(data, start):
-                text = _decompress(decompressor, data[start:end], max_record_bytes)
-                yield Record(start, end - start, *_parse_record(text))
+            frame = unread.peek(0, _frame_length(unread, max_record_bytes))
+            if start == 0 and frame.startswith(_DICTIONARY_MAGIC):
+                decompressor = _with_dictionary(frame[_SKIPPABLE_HEADER_BYTES:], max_record_bytes)
+            elif not _SKIPPABLE_MAGIC.match(frame):
+                text = _decompress(decompressor, frame, max_record_bytes)
+                yield Record(start, len(frame), *_parse_record(text))
+            unread.skip(len(frame))
         except (ArchiveError, zstandard.ZstdError) as error:
             # The lengths in a faulty frame cannot be trusted, so the next one is searched for.
-            found = data.find(zstandard.FRAME_HEADER, start + 1)
-            end = found if found >= 0 else len(data)
-            yield Record(start, end - start, error=str(error))
-        start = end
-
-
-def _frame_end(data: bytes, start: int) -> int:
-    """Where the frame that begins at ``start`` ends, by the lengths of its blocks."""
-    if _SKIPPABLE_MAGIC.match(data, start):
-        content = start + _SKIPPABLE_HEADER_BYTES
-        end = content + int.from_bytes(data[content - 4 : content], "little")
-    elif data.startswith(zstandard.FRAME_HEADER, start):
-        head = data[start : start + _MAX_FRAME_HEADER_BYTES]
-        end, is_last = start + zstandard.frame_header_size(head), False
-        while not is_last and end <= len(data):
-            block = int.from_bytes(data[end : end + _BLOCK_HEADER_BYTES], "little")
+            unread.skip(1)
+            unread.skip_to(FRAME_MAGIC)
+            yield Record(start, unread.offset - start, error=str(error))
+
+
+class _Unread:
+    """The bytes of an archive from ``offset`` on, fetched only as far as they are looked at."""
+
+    def __init__(self, chunks: Iterable[bytes]):
+        self._chunks, self._held = iter(chunks), bytearray()
+        self.offset = 0
+
+    def has(self, size: int) -> bool:
+        """Whether so many bytes are left."""
+        while len(self._held) < size and (chunk := next(self._chunks, None)) is not None:
+            self._held += chunk
+        return len(self._held) >= size
+
+    def peek(self, start: int, size: int) -> bytes:
+        """The ``size`` bytes that lie ``start`` bytes ahead, or as many of them as there are."""
+        self.has(start + size)
+        return bytes(self._held[start : start + size])
+
+    def skip(self, size: int) -> None:
+        """Move past bytes that have been looked at."""
+        del self._held[:size]
+        self.offset += size
+
+    def skip_to(self, marker: bytes) -> None:
+        """Move to the next ``marker``, or else to the end."""
+        while marker not in self._held:
+            self.skip(max(len(self._held) - len(marker), 0))
+            if not self.has(len(self._held) + 1):
+                self.skip(len(self._held))
+                return
+        self.skip(self._held.index(marker))
+
+
+def _frame_length(unread: _Unread, limit: int) -> int:
+    """The length of the next frame, by the lengths of its blocks."""
+    head = unread.peek(0, _MAX_FRAME_HEADER_BYTES)
+    if _SKIPPABLE_MAGIC.match(head):
+        end = _SKIPPABLE_HEADER_BYTES + int.from_bytes(head[4:_SKIPPABLE_HEADER_BYTES], "little")
+    elif head.startswith(FRAME_MAGIC):
+        end, is_last = zstandard.frame_header_size(head), False
+        while not is_last and end <= limit and unread.has(end):
+            block = int.from_bytes(unread.peek(end, _BLOCK_HEADER_BYTES), "little")
             is_last, kind, size = block & 1, block >> 1 & 3, block >> 3
             end += _BLOCK_HEADER_BYTES + (1 if kind == _RUN_LENGTH_BLOCK else size)
         end += _CHECKSUM_BYTES * zstandard.get_frame_parameters(head).has_checksum
     else:
         raise ArchiveError("no Zstandard frame starts here")
-    if end > len(data):
+    if end > limit:
+        raise ArchiveError(f"the frame takes more than {limit} bytes")
+    if not unread.has(end):
         raise ArchiveError("the frame is cut off")
     return end
 

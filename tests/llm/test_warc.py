@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import tracemalloc
+from itertools import chain, repeat
+from random import Random
 from urllib.parse import unquote
 
 import pytest
@@ -15,9 +18,15 @@ from pyspark.sql import functions as F
 from shelfstream.llm.jobs import ARCHIVED_PAGES_SQL, archive_pages
 from shelfstream.llm.tables import read_corpus
 from shelfstream.llm.warc import read_warc, write_warc
-from shelfstream.llm.warc_format import EMPTY_FRAME, archive_bytes, read_archive, record_bytes
+from shelfstream.llm.warc_format import (
+    EMPTY_FRAME,
+    FRAME_MAGIC,
+    archive_bytes,
+    read_archive,
+    record_bytes,
+)
 from tests.llm.odd_corpus import prose
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, settings
 
 HEADERS = {
     "WARC-Type": "resource",
@@ -32,7 +41,7 @@ DICTIONARY_MAGIC = (0x184D2A5D).to_bytes(4, "little")
 
 
 def read(data: bytes, limit: int = 1 << 24) -> list:
-    return list(read_archive(data, limit))
+    return list(read_archive([data], limit))
 
 
 def test_archived_pages_match_their_sql(spark, corpus):
@@ -134,3 +143,52 @@ def test_a_fault_fails_the_job_unless_it_is_to_be_reported(spark, tmp_path):
         read_warc(spark, str(tmp_path)).collect()
     errors = [record.error for record in read_warc(spark, str(tmp_path), strict=False).collect()]
     assert errors == [None] * 59 + ["the frame is cut off"]
+
+
+@given(st.integers(1, 300), st.integers(0, 5000), st.binary(max_size=9))
+def test_it_does_not_matter_where_a_damaged_archive_is_cut_into_chunks(size, at, junk):
+    whole = b"".join(map(zstandard.compress, RECORDS[:8]))
+    data = whole[:at] + junk + whole[at:]
+    chunks = [data[start : start + size] for start in range(0, len(data), size)]
+    assert list(read_archive(chunks, 1 << 24)) == read(data)
+
+
+def test_memory_follows_the_frame_and_not_the_archive_its_junk_or_a_false_length():
+    frame = zstandard.compress(record_bytes(HEADERS, Random(0).randbytes(50_000)))
+    false_length, junk = EMPTY_FRAME[:4] + b"\xff" * 4, bytes(50_000)
+    chunks = chain(repeat(frame, 500), [false_length], repeat(junk, 500), repeat(frame, 500))
+    tracemalloc.start()
+    try:
+        faulty = [bool(record.error) for record in read_archive(chunks, 1 << 20)]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert faulty == [False] * 500 + [True] + [False] * 500
+    assert peak < 2 << 20
+
+
+def test_spark_streams_every_byte_of_a_file_in_order(spark, tmp_path):
+    # Noise is stored as it is, so the frame inside it shows in the archive.
+    noise = Random(0).randbytes(60_000)
+    nested = record_bytes(HEADERS, noise[:30_000] + zstandard.compress(GOOD) + noise[30_000:])
+    assert zstandard.compress(GOOD) in zstandard.compress(nested)
+    archives = {
+        "dictionary": archive_bytes(RECORDS) + EMPTY_FRAME,
+        "nested": zstandard.compress(nested) * 3,
+        "many": zstandard.compress(GOOD) * 50,
+        "ends-in-magic": zstandard.compress(GOOD) + FRAME_MAGIC * 2,
+        "ends-in-half": zstandard.compress(GOOD) + FRAME_MAGIC[:2],
+    }
+    for name, data in archives.items():
+        (tmp_path / f"{name}.warc.zst").write_bytes(data)
+    small = {
+        "spark.sql.files.maxPartitionBytes": "16k",
+        "spark.sql.files.openCostInBytes": "1",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    }
+    name = F.regexp_extract("archive", r"([^/]*)\.warc\.zst$", 1)
+    with settings(spark, small):
+        found = read_warc(spark, str(tmp_path), strict=False).withColumn("archive", name).collect()
+    for name, data in archives.items():
+        assert [row[1:] for row in found if row.archive == name] == read(data)
+    assert [row.error for row in found if row.archive == "nested"] == [None] * 3
