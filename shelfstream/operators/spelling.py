@@ -11,7 +11,14 @@ from shelfstream.workspace import materialize
 
 # A pattern is a word with one letter left out: the ``blank`` where it stood, and the rest.
 _WHOLE_WORD = "-1"
-_WITHOUT_LETTER = "concat(substr(text, 1, blank), substr(text, blank + 2))"
+# Confirms a pair of equal hashes. The blank says where the edit is, so no search is needed.
+_EDITS = """CASE
+    WHEN asked = offered THEN 0
+    WHEN left(asked, blank) = left(offered, blank) AND (
+        substr(asked, blank + 2) IN (substr(offered, blank + 1), substr(offered, blank + 2))
+        OR substr(asked, blank + 1) = substr(offered, blank + 2)
+    ) THEN 1
+END"""
 
 
 def closest_words(unknown: DataFrame, known: DataFrame) -> DataFrame:
@@ -22,35 +29,40 @@ def closest_words(unknown: DataFrame, known: DataFrame) -> DataFrame:
 
     An unknown word asks for every pattern that a word one edit away would have. Each pattern that
     is asked for keeps only its smallest known word, so the join never multiplies rows. Patterns
-    travel as hashes and words as numbers, so what is shuffled is linear in a word's length.
+    travel as hashes and words as numbers, so the work is about linear in a word's length.
     """
     both = unknown.selectExpr("word", "false AS known").union(known.selectExpr("word", "true"))
     roles = F.expr("bool_or(known) AS known"), F.expr("bool_or(NOT known) AS asks")
     words = materialize(both.dropna().groupBy("word").agg(*roles))
     ranked = materialize(running(words, [], ["word"], rank=row_number()))
 
-    wrong_letter = _pattern("blank", _WITHOUT_LETTER)
-    missing_letter = _pattern("blank", "text")
-    surplus_letter = _pattern(_WHOLE_WORD, _WITHOUT_LETTER)
+    wrong_letter = _pattern("blank", "rest")
+    missing_letter = _pattern("blank", "whole")
+    surplus_letter = _pattern(_WHOLE_WORD, "rest")
     asked = materialize(
-        _with_blanks(ranked.where("asks"), "length(text)").selectExpr(
-            "rank", f"explode(array({wrong_letter}, {missing_letter}, {surplus_letter})) AS pattern"
+        _with_blanks(ranked.where("asks")).selectExpr(
+            *["rank", "blank"],
+            f"explode(array({wrong_letter}, {missing_letter}, {surplus_letter})) AS pattern",
         )
     )
     best = (
-        _with_blanks(ranked.where("known"), "length(text) - 1")
+        _with_blanks(ranked.where("known"))
+        .where(f"blank = {_WHOLE_WORD} OR letter IS NOT NULL")
         .selectExpr("rank", f"{wrong_letter} AS pattern")
         .join(broadcast_if_small(asked.select("pattern").distinct()), "pattern", "left_semi")
         .groupBy("pattern")
         .agg(F.min("rank").alias("match_rank"))
     )
-    pairs = materialize(asked.join(best, "pattern").select("rank", "match_rank").distinct())
+    pairs = materialize(
+        asked.join(best, "pattern").groupBy("rank", "match_rank").agg(F.min("blank").alias("blank"))
+    )
     matches = ranked.selectExpr("word AS match", "rank AS match_rank")
     return (
         lookup_join(pairs, matches, ["match_rank"])
         .join(ranked, "rank")
-        .selectExpr("word", "match", "levenshtein(lower(word), lower(match), 1) AS edits")
-        .where("edits >= 0")
+        .selectExpr("*", "lower(word) AS asked", "lower(match) AS offered")
+        .selectExpr("word", "match", f"{_EDITS} AS edits")
+        .where("edits IS NOT NULL")
         .groupBy("word")
         .agg(F.expr("min(struct(edits, match)) AS closest"))
         .select("word", "closest.match", "closest.edits")
@@ -61,11 +73,29 @@ def _pattern(blank: str, rest: str) -> str:
     return f"xxhash64({blank}, {rest})"
 
 
-def _with_blanks(words: DataFrame, last: str) -> DataFrame:
-    """Each word, as lower-cased ``text``, whole and with every blank up to ``last``."""
+def _with_blanks(words: DataFrame) -> DataFrame:
+    """Each lower-cased word with every ``blank`` from before its first letter to after its last.
+
+    ``whole`` hashes the word, and ``rest`` the word without the ``letter`` at the blank. A hash is
+    the XOR of one hash per letter and place, so a running XOR gives all of them in one pass.
+    """
+    letters = "concat(array(NULL), array_remove(split(lower(word), ''), ''), array(NULL))"
+    word = "OVER (PARTITION BY rank)"
+    so_far = "OVER (PARTITION BY rank ORDER BY blank ROWS UNBOUNDED PRECEDING)"
+    before = f"bit_xor(in_place) {so_far} ^ in_place"
+    after = f"bit_xor(moved_up) {so_far} ^ bit_xor(moved_up) {word}"
     # A fixed number of tasks, because few words grow into many rows.
     return (
         words.repartition(shuffle_partitions(words.sparkSession), "rank")
-        .selectExpr("rank", "lower(word) AS text")
-        .selectExpr("*", f"explode(sequence({_WHOLE_WORD}, {last})) AS blank")
+        .selectExpr("rank", f"posexplode({letters}) AS (place, letter)")
+        .selectExpr(
+            *["rank", "letter", "place - 1 AS blank"],
+            "IF(letter IS NULL, 0L, xxhash64(place, letter)) AS in_place",
+            "IF(letter IS NULL, 0L, xxhash64(place - 1, letter)) AS moved_up",
+        )
+        .selectExpr(
+            *["rank", "letter", "blank"],
+            f"bit_xor(in_place) {word} AS whole",
+            f"IF(letter IS NULL, bit_xor(in_place) {word}, {before} ^ {after}) AS rest",
+        )
     )
