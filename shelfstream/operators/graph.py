@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from shelfstream.operators.skew import Salt, grid_join, lookup_join, summary_join, tasks_for
 from shelfstream.workspace import Iterations, cached, materialize, materialize_measured
 
+# A union of more steps than this is written as one table, which keeps plans short.
+_STEPS_PER_FOLD = 16
+_BEST_BY_ROUTE = "struct(length + best.hops AS hops, best.goal)"
+
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """Every ``source`` with each other ``target`` that it reaches, and the fewest steps, ``depth``.
@@ -49,43 +53,29 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 def nearest_goals(edges: DataFrame, goals: DataFrame) -> DataFrame:
     """For each ``node`` that is no goal but reaches one: the nearest ``goal`` and its ``hops``.
 
-    ``goals`` has the column ``node``. Ties go to the smallest goal. In each step every edge learns
-    the best goal known at its target. It also skips past a target that has only one way out, which
-    halves every chain, so a chain of any length takes few steps.
+    ``goals`` has distinct values of ``node``. Ties go to the smallest goal. Chains of nodes with
+    only one way out are first shortened to one route each, so their length costs few steps. The
+    goals then spread backwards along the other routes, and each step writes only its frontier.
     """
     edges, measured = materialize_measured(edges)
     size = measured["rows"]
     leaving = lookup_join(edges, goals.selectExpr("node AS source"), ["source"], "left_anti", size)
-    routes = leaving.selectExpr("source", "target", "1L AS length", "NULL AS found")
-    nodes = goals.selectExpr(
-        "node AS target",
-        "struct(0L AS hops, node AS goal) AS best",
-        "struct(node AS target, 0L AS length) AS only_exit",
+    exits = leaving.groupBy("source").agg(F.expr("min(target) AS target"), F.expr("count(*) AS n"))
+    only_exits = materialize(exits.where("n = 1").drop("n"))
+    chains = _chain_ends(only_exits, size)
+
+    forks = lookup_join(leaving, only_exits.select("source"), ["source"], "left_anti", size)
+    onward = chains.selectExpr("source AS target", "target AS last", "length")
+    routes = lookup_join(forks, onward, ["target"], "left", size).selectExpr(
+        "source", "coalesce(last, target) AS target", "1 + coalesce(length, 0) AS length"
+    )
+    reached = _spread_goals(routes, goals)
+    in_chains = lookup_join(chains, reached, ["target"], size=size)
+    return (
+        reached.where("best.hops > 0")
+        .union(in_chains.selectExpr("source", _BEST_BY_ROUTE))
+        .selectExpr("target AS node", "best.goal", "int(best.hops) AS hops")
     )
-    offered = "IF(best IS NULL, NULL, struct(length + best.hops AS hops, best.goal))"
-    loop = Iterations()
-    while True:
-        advanced = lookup_join(routes, nodes, ["target"], "left", measured["rows"]).selectExpr(
-            "source",
-            "coalesce(only_exit.target, target) AS target",
-            # Only a route that goes round a circle without a way out can outgrow the graph.
-            f"least(length + coalesce(only_exit.length, 0), {size}L) AS length",
-            f"least(found, {offered}) AS found",
-            f"NOT found <=> least(found, {offered}) AS improved",
-        )
-        with loop.next():
-            routes, measured = materialize_measured(advanced, improved=F.expr("count_if(improved)"))
-        nodes = (
-            routes.groupBy("source")
-            .agg(
-                F.expr("min(found) AS best"),
-                F.expr("IF(count(*) = 1, min(struct(target, length)), NULL) AS only_exit"),
-            )
-            .withColumnRenamed("source", "target")
-        )
-        if not measured["improved"]:
-            reaching = nodes.where("best IS NOT NULL")
-            return reaching.selectExpr("target AS node", "best.goal", "int(best.hops) AS hops")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -171,6 +161,56 @@ def page_rank(
     )
 
 
+def _chain_ends(only_exits: DataFrame, size: int) -> DataFrame:
+    """Each ``source`` with the ``target`` at which its chain of edges ends, and the ``length``.
+
+    Every step doubles the reach of the chains that are still open. A chain's tail is a chain too,
+    so once a step ends none, those that are left run into circles, and they are left out.
+    """
+    inner = only_exits.selectExpr("source AS target", "true AS goes_on")
+    step = lookup_join(only_exits, inner, ["target"], "left", size).selectExpr(
+        "source", "target", "1L AS length", "goes_on IS NULL AS ended"
+    )
+    ended = step.limit(0)
+    while True:
+        step, measured = materialize_measured(step, ended=F.expr("count_if(ended)"))
+        onward = ended.union(step).toDF("target", "further", "extra", "ended")
+        ended = ended.union(step.where("ended"))
+        if measured["ended"] in (0, measured["rows"]):
+            return ended.drop("ended")
+        still_open = step.where("NOT ended").drop("ended")
+        step = lookup_join(still_open, onward, ["target"], size=measured["rows"]).selectExpr(
+            "source", "further AS target", "length + extra AS length", "ended"
+        )
+
+
+def _spread_goals(routes: DataFrame, goals: DataFrame) -> DataFrame:
+    """Each goal and each node whose ``routes`` lead to one, as ``target``, with its ``best``.
+
+    The frontier holds the nodes whose best goal has just improved; only they make new offers.
+    """
+    routes, measured = materialize_measured(routes.distinct())
+    salt = Salt(routes, ["target"], measured["rows"])
+    routes, on = salt.split(routes), ["target", *salt.columns]
+    frontier = at_goals = goals.selectExpr(
+        "node AS target", "struct(0L AS hops, node AS goal) AS best"
+    )
+    known, best = frontier.limit(0), F.expr("min(best) AS best")
+    for step in count(1):
+        offered = routes.join(salt.copy(frontier), on).selectExpr("source", _BEST_BY_ROUTE)
+        offers, measured = materialize_measured(
+            offered.toDF("target", "best").groupBy("target").agg(best)
+        )
+        if not measured["rows"]:
+            break
+        beaten = known.toDF("target", "held").join(offers, "target").where("held <= best")
+        frontier = offers.join(beaten.select("target"), "target", "left_anti")
+        known = known.union(offers)
+        if step % _STEPS_PER_FOLD == 0:
+            known = materialize(known.groupBy("target").agg(best))
+    return known.groupBy("target").agg(best).union(at_goals)
+
+
 def _ranked(node: str, step: int) -> str:
     draw = f"xxhash64({node}, {step})" if step % 3 == 2 else "0"
     return f"struct({draw} AS draw, {node} AS node)"

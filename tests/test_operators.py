@@ -6,10 +6,12 @@ from collections import defaultdict
 from itertools import product
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from shelfstream import workspace
 from shelfstream.operators import graph, skew
 from shelfstream.operators.dominance import quadrant_counts
 from shelfstream.operators.latest import earliest, latest
@@ -262,6 +264,31 @@ def test_nearest_goals(spark, edges):
     assert_same_rows(nearest, expected)
 
 
+def test_a_nearer_goal_behind_more_forks_replaces_one_at_the_end_of_a_chain(spark, monkeypatch):
+    monkeypatch.setattr(graph, "_STEPS_PER_FOLD", 2)
+    chain = [(0, 10), *((n, n + 1) for n in range(10, 19))]
+    forks = [edge for n in range(-1, 3) for edge in ((n, n + 1), (n, 99))]
+    edges = spark.createDataFrame(chain + forks, "source long, target long")
+    nearest = graph.nearest_goals(edges, spark.createDataFrame([(3,), (19,)], "node long"))
+    expected = [*((n, 3, 3 - n) for n in range(-1, 3)), *((n, 19, 19 - n) for n in range(10, 19))]
+    assert sorted(nearest.collect()) == expected
+
+
+def test_a_hop_towards_the_goals_writes_only_its_frontier(spark, monkeypatch):
+    written, write = [], workspace.write_table
+
+    def counted_write(df, path):
+        table = write(df, path)
+        written.append(pq.read_table(path.removeprefix("file:")).num_rows)
+        return table
+
+    monkeypatch.setattr(workspace, "write_table", counted_write)
+    bystanders = [(n, n + step) for n in range(1000, 1500) for step in (1, 2)]
+    edges = spark.createDataFrame(LADDER[12:] + bystanders, "source long, target long")
+    assert graph.nearest_goals(edges, spark.createDataFrame([(424,)], "node long")).count() == 18
+    assert sum(written) < 3 * len(bystanders)
+
+
 def test_connected_components(edges):
     neighbors = neighbors_of(e for a, b in EDGES if a != b for e in ((a, b), (b, a)))
     found = models.grouped(rows_of(graph.connected_components(edges)), "component")
@@ -271,7 +298,7 @@ def test_connected_components(edges):
 
 
 def test_long_words_are_matched_whole(spark):
-    word = "".join(Random(0).choices("abc", k=3000))
+    word = "".join(Random(0).choices("abc😀", k=60_000))
     texts = ([word[:1500] + word[1501:], word[:-2]], [word])
     frames = (spark.createDataFrame(zip(words), "word string") for words in texts)
     assert closest_words(*frames).collect() == [(texts[0][0], word, 1)]
