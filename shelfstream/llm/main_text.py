@@ -2,8 +2,9 @@
 
 The token streams of a host's pages, tags and words alike, are concatenated under one suffix array.
 Long substrings that many distinct pages share are the host's template, and blocks that they cover
-are removed. Furniture that differs from page to page, such as adverts and reader comments, is not
-repeated, so the unique runs that remain are then checked against the page's own markup.
+are removed. The same goes for each section of the host, that is, for pages built of the same boxes.
+Furniture that differs from page to page, such as adverts and reader comments, is not repeated, so
+the unique runs that remain are then checked against the page's own markup.
 
 Pages are shuffled once. A large host is dealt by hash to several groups of bounded size. Each is
 an even draw from the host, and the thresholds are shares, so they mean the same at every size.
@@ -11,7 +12,9 @@ an even draw from the host, and the thresholds are shares, so they mean the same
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import re
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import compress
 
@@ -30,6 +33,7 @@ from shelfstream.operators.skew import summary_join
 # A box with this share of the words and the title is the page itself, whatever it is called.
 _WRAPPER_SHARE = 0.7
 _MAX_NOTICE_WORDS = 60
+_DIGITS = re.compile(r"\d+")
 
 
 @dataclass(frozen=True)
@@ -38,6 +42,7 @@ class TemplateRule:
 
     Enough is ``min_pages`` and a ``share`` of the group. Articles do quote each other, so inside
     one that the markup declares, it takes ``min_pages_in_article`` and ``share_in_article``.
+    Outside of one, ``min_pages_in_section`` and a ``share`` of the page's section are enough too.
     """
 
     min_tokens: int = 6
@@ -45,6 +50,7 @@ class TemplateRule:
     share: float = 0.5
     min_pages_in_article: int = 4
     share_in_article: float = 0.8
+    min_pages_in_section: int = 4
 
 
 def extract_main_text(
@@ -87,30 +93,53 @@ def main_texts(sources: Sequence[bytes], rule: TemplateRule) -> list[tuple[str,
     layouts = {html: _Layout(Page(html.decode("utf-8-sig", "replace"))) for html in set(sources)}
     # Copies, which differ at most in their furniture, share a stream and so count as one page.
     streams: dict[str, list[str]] = {}
-    starts = {}
+    starts, sections = {}, {}
     for html in sorted(layouts):
         stream = streams.setdefault(layouts[html].content, [])
         starts[html] = len(stream)
         stream += layouts[html].page.tokens
+        sections.setdefault(layouts[html].content, layouts[html].section())
     counts = dict(zip(streams, stream_counts(list(streams.values()), rule.min_tokens)))
+    section_templates = _section_templates(streams, sections, rule)
 
     enough = max(rule.min_pages, rule.share * len(streams))
     enough_in_article = max(rule.min_pages_in_article, rule.share_in_article * len(streams))
     results = {}
     for html, layout in layouts.items():
-        sharing = counts[layout.content][starts[html] :][: len(layout.page.tokens)]
+        own = slice(starts[html], starts[html] + len(layout.page.tokens))
+        sharing = counts[layout.content][own]
         template = np.where(
             layout.in_article,
             layout.covered_blocks(sharing >= enough_in_article),
             layout.covered_blocks(sharing >= enough),
         )
         kept = layout.main_blocks(~template)
-        if layout.is_near_copy(kept):
+        if layout.is_near_copy(layout.in_article, kept):
             kept = layout.in_article
+        elif layout.content in section_templates and not layout.in_article.any():
+            wider = template | layout.covered_blocks(section_templates[layout.content][own])
+            fewer = layout.main_blocks(~wider)
+            if not layout.is_near_copy(kept, fewer):
+                template, kept = wider, fewer
         results[html] = layout.text(kept), int(layout.n_words[template & ~kept].sum())
     return [results[html] for html in sources]
 
 
+def _section_templates(
+    streams: Mapping[str, list[str]], sections: Mapping[str, frozenset[str]], rule: TemplateRule
+) -> dict[str, np.ndarray]:
+    """For the streams of sections that are large enough: which tokens their section repeats."""
+    members, templates = defaultdict(list), {}
+    for content, section in sections.items():
+        members[section].append(content)
+    for contents in members.values():
+        if rule.min_pages_in_section <= len(contents) < len(streams):
+            enough = max(rule.min_pages_in_section, rule.share * len(contents))
+            counts = stream_counts([streams[content] for content in contents], rule.min_tokens)
+            templates |= {content: sharing >= enough for content, sharing in zip(contents, counts)}
+    return templates
+
+
 class _Layout:
     """What a page's own markup says about its blocks. Sets of blocks are boolean arrays."""
 
@@ -134,6 +163,11 @@ class _Layout:
         """The text of some blocks, in page order."""
         return " ".join(map(self.page.text, compress(self.page.blocks, blocks.tolist())))
 
+    def section(self) -> frozenset[str]:
+        """The kinds of boxes that the page is built of, without any numbers in their names."""
+        boxes = {box.token for box in self.page.elements if box.role in ("container", "main")}
+        return frozenset(_DIGITS.sub("", token) for token in boxes)
+
     def covered_blocks(self, covered_tokens: np.ndarray) -> np.ndarray:
         """The blocks that have more than half of their words covered."""
         before = _running_total(covered_tokens)
@@ -150,9 +184,9 @@ class _Layout:
         parts = (element for element in self.page.elements if _goes_with(box, element))
         return left & (self._titles | self._inside(parts))
 
-    def is_near_copy(self, kept: np.ndarray) -> bool:
-        """Whether so much of a declared article is repeated that it cannot be just notices."""
-        unique, repeated = self.n_words[kept].sum(), self.n_words[self.in_article & ~kept].sum()
+    def is_near_copy(self, article: np.ndarray, kept: np.ndarray) -> bool:
+        """Whether so much of an ``article`` is repeated that it cannot be just notices."""
+        unique, repeated = self.n_words[kept].sum(), self.n_words[article & ~kept].sum()
         return repeated > (max(unique, _MAX_NOTICE_WORDS) if unique else 0)
 
     def _article_box(self, blocks: np.ndarray) -> Element | None:

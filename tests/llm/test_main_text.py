@@ -66,6 +66,22 @@ def test_repeats_within_a_page_copies_and_quotations_are_no_template():
     assert texts_of(*map(unmarked_page, stories)) == expected
 
 
+def test_each_layout_of_a_host_loses_its_own_template():
+    def page(n: int) -> str:
+        section, blurb = ["news", "shop", "help"][n % 3], story(100 + n % 3, 12)
+        return f"<div class='{section} item-{n}'><p>{blurb}<p>{story(n)}<p>{FAREWELL}</div>"
+
+    assert texts_of(*map(page, range(18))) == [story(n) for n in range(18)]
+
+
+def test_near_copies_with_a_layout_of_their_own_keep_their_text():
+    others = [story(seed) for seed in range(10, 20)]
+    for shared, joint in [(story(1), " "), (story(1, 100), "<p>")]:
+        copies = [f"<div class=print><p>{shared}{joint}{n}</div>" for n in range(6)]
+        found = texts_of(*copies, *map(unmarked_page, others))
+        assert found == [*(f"{shared} {n}" for n in range(6)), *others]
+
+
 def test_a_notice_inside_every_article_goes():
     stories = [story(seed) for seed in range(5)]
     assert texts_of(*(f"<article><p>{text}<p>{FAREWELL}</article>" for text in stories)) == stories
