@@ -86,6 +86,22 @@ class Page(HTMLParser):
         while self._open:
             self._end_element()
 
+    @classmethod
+    def restore(cls, tokens: list[str], outline: list) -> Page:
+        """The page that had these ``tokens`` and this :meth:`outline`, without parsing it again."""
+        page, (blocks, elements, parents) = cls(""), outline
+        page.tokens, page.blocks = tokens, [Block(*block) for block in blocks]
+        page.elements = [Element(*fields, None, end) for *fields, end in elements]
+        for element, parent in zip(page.elements, parents):
+            element.parent = None if parent is None else page.elements[parent]
+        return page
+
+    def outline(self) -> list:
+        """The blocks and elements as flat lists of plain values."""
+        places = {id(element): place for place, element in enumerate(self.elements)}
+        elements = [(it.tag, it.token, it.role, it.first, it.end) for it in self.elements]
+        return [self.blocks, elements, [places.get(id(it.parent)) for it in self.elements]]
+
     def text(self, block: Block) -> str:
         """A block's words, joined by single spaces."""
         return " ".join(self.tokens[block.start : block.end])

@@ -6,41 +6,49 @@ are removed. The same goes for each section of the host, that is, for pages buil
 Furniture that differs from page to page, such as adverts and reader comments, is not repeated, so
 the unique runs that remain are then checked against the page's own markup.
 
-Pages are shuffled once. A large host is dealt by hash to several groups of bounded size. Each is
-an even draw from the host, and the thresholds are shares, so they mean the same at every size.
+A small host is shuffled to one task. The pages of a large one are parsed once into a table, their
+repeats are added up per host and section, and each page is judged by those totals. Both ways apply
+the same thresholds to the same counts, so a text does not depend on how its host is divided.
 """
 
 from __future__ import annotations
 
+import json
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import compress
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from xxhash import xxh3_128_hexdigest
 
 from shelfstream.llm.expressions import url_host, utf8
 from shelfstream.llm.html_blocks import Element, Page
+from shelfstream.llm.shared_runs import SCOPE, WHOLE_HOST, frequent_runs, in_both_scopes, run_hashes
 from shelfstream.llm.suffix_array import stream_counts
-from shelfstream.llm.tasks import share_library
-from shelfstream.operators.skew import summary_join
+from shelfstream.llm.tasks import share_library, slices
+from shelfstream.operators.skew import spread, summary_join
+from shelfstream.workspace import materialize, materialize_measured
 
 # A box with this share of the words and the title is the page itself, whatever it is called.
 _WRAPPER_SHARE = 0.7
 _MAX_NOTICE_WORDS = 60
 _DIGITS = re.compile(r"\d+")
+_PARSED = ["section", "content", "tokens", "outline"]
+
+_to_json = json.JSONEncoder(ensure_ascii=False, separators=(",", ":")).encode
 
 
 @dataclass(frozen=True)
 class TemplateRule:
     """When a substring is template: it has ``min_tokens`` and is on enough distinct pages.
 
-    Enough is ``min_pages`` and a ``share`` of the group. Articles do quote each other, so inside
+    Enough is ``min_pages`` and a ``share`` of the host. Articles do quote each other, so inside
     one that the markup declares, it takes ``min_pages_in_article`` and ``share_in_article``.
     Outside of one, ``min_pages_in_section`` and a ``share`` of the page's section are enough too.
     """
@@ -63,8 +71,8 @@ def extract_main_text(
 
     Character references are decoded, white space becomes single spaces, and blocks are joined by
     a space in page order. A block goes or stays whole. ``n_template_words`` counts the words that
-    went as template. A host is divided into groups of about ``group_bytes`` of HTML or
-    ``group_pages`` pages, whichever is less.
+    went as template. One suffix array holds about ``group_bytes`` or ``group_pages`` pages,
+    whichever is less. These two bound a task's memory and have no effect on the result.
 
     A null or empty html gives an empty text, and a page of any length is read whole. Pages without
     a host, also with a null URL, count as one host. Copies of a page count once and all keep their
@@ -74,72 +82,162 @@ def extract_main_text(
     share_library(pages.sparkSession)
     rows = pages.select("page_id", "url", url_host("url").alias("host"), utf8("html").alias("html"))
     load = F.greatest(F.sum(F.octet_length("html")) / group_bytes, F.count("*") / group_pages)
-    large_hosts = rows.groupBy("host").agg(F.ceil(load).alias("groups")).where("groups > 1")
-    group = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("groups", F.lit(1)))
-    rows = summary_join(rows, large_hosts, ["host"], "left").withColumn("group", group)
+    large_hosts, measured = materialize_measured(
+        rows.groupBy("host").agg(load.alias("groups")).where("groups > 1")
+    )
 
-    def extract(group: pa.Table) -> pa.Table:
-        texts, removed = zip(*main_texts(group["html"].to_pylist(), rule))
-        columns = [group["page_id"], group["url"], pa.array(texts), pa.array(removed)]
-        return pa.table(columns, ["page_id", "url", "text", "n_template_words"])
+    def extract(host: pa.Table) -> pa.Table:
+        return _with_texts(host, main_texts(host["html"].to_pylist(), rule))
 
     schema = StructType([rows.schema["page_id"], rows.schema["url"]])
     schema.add("text", "string").add("n_template_words", "long")
-    return rows.groupBy("host", "group").applyInArrow(extract, schema)
+    if not measured["rows"]:
+        return rows.groupBy("host").applyInArrow(extract, schema)
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chain.from_iterable(map(slices, batches)):
+            yield _with_texts(batch, [_judged_by_totals(row, rule) for row in batch.to_pylist()])
+
+    marked = summary_join(rows, large_hosts, ["host"], "left")
+    small = marked.where("groups IS NULL").groupBy("host").applyInArrow(extract, schema)
+    parsed = materialize(_parse(marked.where("groups IS NOT NULL")))
+    runs = frequent_runs(parsed, _scopes(parsed, rule), rule.min_tokens, group_bytes, group_pages)
+    return small.unionByName(_with_templates(parsed, runs).mapInArrow(judge, schema))
 
 
 def main_texts(sources: Sequence[bytes], rule: TemplateRule) -> list[tuple[str, int]]:
     """For each page of one host: its main text, and how many words went as template."""
-    layouts = {html: _Layout(Page(html.decode("utf-8-sig", "replace"))) for html in set(sources)}
-    # Copies, which differ at most in their furniture, share a stream and so count as one page.
-    streams: dict[str, list[str]] = {}
-    starts, sections = {}, {}
-    for html in sorted(layouts):
-        stream = streams.setdefault(layouts[html].content, [])
-        starts[html] = len(stream)
-        stream += layouts[html].page.tokens
-        sections.setdefault(layouts[html].content, layouts[html].section())
-    counts = dict(zip(streams, stream_counts(list(streams.values()), rule.min_tokens)))
-    section_templates = _section_templates(streams, sections, rule)
-
-    enough = max(rule.min_pages, rule.share * len(streams))
-    enough_in_article = max(rule.min_pages_in_article, rule.share_in_article * len(streams))
-    results = {}
-    for html, layout in layouts.items():
-        own = slice(starts[html], starts[html] + len(layout.page.tokens))
-        sharing = counts[layout.content][own]
-        template = np.where(
-            layout.in_article,
-            layout.covered_blocks(sharing >= enough_in_article),
-            layout.covered_blocks(sharing >= enough),
+    layouts = {html: _read(html) for html in set(sources)}
+    size = _distinct_pages(layouts)
+    section_templates = _section_templates(layouts, rule)
+    enough = max(rule.min_pages, rule.share * size)
+    enough_in_article = max(rule.min_pages_in_article, rule.share_in_article * size)
+    results = {
+        html: layouts[html].without_template(
+            sharing >= enough, sharing >= enough_in_article, section_templates.get(html)
         )
-        kept = layout.main_blocks(~template)
-        if layout.is_near_copy(layout.in_article, kept):
-            kept = layout.in_article
-        elif layout.content in section_templates and not layout.in_article.any():
-            wider = template | layout.covered_blocks(section_templates[layout.content][own])
-            fewer = layout.main_blocks(~wider)
-            if not layout.is_near_copy(kept, fewer):
-                template, kept = wider, fewer
-        results[html] = layout.text(kept), int(layout.n_words[template & ~kept].sum())
+        for html, sharing in _sharing(layouts, rule.min_tokens)
+    }
     return [results[html] for html in sources]
 
 
+def _read(html: bytes) -> _Layout:
+    return _Layout(Page(html.decode("utf-8-sig", "replace")))
+
+
+def _distinct_pages(layouts: Mapping[bytes, _Layout]) -> int:
+    """Copies, which differ at most in their furniture, count as one page."""
+    return len({layout.content for layout in layouts.values()})
+
+
+def _sharing(layouts: Mapping[bytes, _Layout], length: int) -> Iterator[tuple[bytes, np.ndarray]]:
+    """Each page with, for each token, the most distinct pages that have a run over it."""
+    streams, owners = zip(*[(layout.page.tokens, layout.content) for layout in layouts.values()])
+    for html, counts in zip(layouts, stream_counts(streams, length, owners)):
+        yield html, counts if len(counts) >= length else np.zeros_like(counts)
+
+
 def _section_templates(
-    streams: Mapping[str, list[str]], sections: Mapping[str, frozenset[str]], rule: TemplateRule
-) -> dict[str, np.ndarray]:
-    """For the streams of sections that are large enough: which tokens their section repeats."""
-    members, templates = defaultdict(list), {}
-    for content, section in sections.items():
-        members[section].append(content)
-    for contents in members.values():
-        if rule.min_pages_in_section <= len(contents) < len(streams):
-            enough = max(rule.min_pages_in_section, rule.share * len(contents))
-            counts = stream_counts([streams[content] for content in contents], rule.min_tokens)
-            templates |= {content: sharing >= enough for content, sharing in zip(contents, counts)}
+    layouts: Mapping[bytes, _Layout], rule: TemplateRule
+) -> dict[bytes, np.ndarray]:
+    """For the pages of sections that are large enough: which tokens their section repeats."""
+    sections, templates, host_size = defaultdict(dict), {}, _distinct_pages(layouts)
+    for html, layout in layouts.items():
+        sections[layout.section()][html] = layout
+    for members in sections.values():
+        if rule.min_pages_in_section <= (size := _distinct_pages(members)) < host_size:
+            enough = max(rule.min_pages_in_section, rule.share * size)
+            for html, sharing in _sharing(members, rule.min_tokens):
+                templates[html] = sharing >= enough
     return templates
 
 
+def _parse(rows: DataFrame) -> DataFrame:
+    """Hashes of each page's ``section`` and ``content``, and its ``tokens`` and ``outline``."""
+    kept = ["page_id", "url", "host"]
+
+    def describe(html: bytes) -> list[str]:
+        layout = _read(html)
+        keys = _to_json(sorted(layout.section())), layout.content
+        hashes = [xxh3_128_hexdigest(key.encode()) for key in keys]
+        return [*hashes, _to_json(layout.page.tokens), _to_json(layout.page.outline())]
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chain.from_iterable(map(slices, batches)):
+            columns = map(pa.array, zip(*map(describe, batch["html"].to_pylist())))
+            yield pa.record_batch([*batch.select(kept).columns, *columns], kept + _PARSED)
+
+    schema = StructType([rows.schema[name] for name in kept])
+    for name in _PARSED:
+        schema.add(name, "string")
+    return spread(rows.select(*kept, "html")).sortWithinPartitions("host").mapInArrow(parse, schema)
+
+
+def _scopes(parsed: DataFrame, rule: TemplateRule) -> DataFrame:
+    """The hosts and their sections that are large enough, with the pages that a template needs."""
+
+    def threshold(floor: int, share: float) -> Column:
+        return F.greatest(F.lit(floor), F.col("n_pages") * share)
+
+    sizes = materialize(
+        in_both_scopes(parsed)
+        .groupBy(*SCOPE)
+        .agg(F.count("*").alias("n_rows"), F.count_distinct("content").alias("n_pages"))
+    )
+    hosts = (
+        sizes.where(F.col("section") == WHOLE_HOST)
+        .withColumn("enough", threshold(rule.min_pages, rule.share))
+        .withColumn("in_article", threshold(rule.min_pages_in_article, rule.share_in_article))
+    )
+    sections = (
+        summary_join(sizes, hosts.selectExpr("host", "n_pages AS host_size"), ["host"])
+        .where(F.col("n_pages").between(rule.min_pages_in_section, F.col("host_size") - 1))
+        .withColumn("enough", threshold(rule.min_pages_in_section, rule.share))
+    )
+    scopes = hosts.unionByName(sections.drop("host_size"), allowMissingColumns=True)
+    return scopes.withColumn("needed", F.least("enough", "in_article"))
+
+
+def _with_templates(parsed: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each page with the sorted runs that are template on its host, in articles, in its section."""
+    templates = materialize(
+        runs.groupBy(*SCOPE).agg(
+            F.expr("sort_array(collect_list(IF(sharing >= enough, run, NULL))) AS runs"),
+            F.expr("sort_array(collect_list(IF(sharing >= in_article, run, NULL))) AS of_articles"),
+        )
+    )
+    whole = F.col("section") == WHOLE_HOST
+    hosts = templates.where(whole).selectExpr("host", "runs AS of_host", "of_articles")
+    sections = templates.where(~whole).selectExpr(*SCOPE, "runs AS of_section")
+    return summary_join(summary_join(parsed, hosts, ["host"], "left"), sections, SCOPE, "left")
+
+
+def _judged_by_totals(row: dict, rule: TemplateRule) -> tuple[str, int]:
+    """What :func:`main_texts` gives, for a row of :func:`_with_templates`."""
+    page = Page.restore(json.loads(row["tokens"]), json.loads(row["outline"]))
+    hashes = run_hashes(page.tokens, rule.min_tokens)
+
+    def covered(template: list[int] | None) -> np.ndarray:
+        tokens = np.zeros(len(page.tokens), bool)
+        if template:
+            runs = np.array(template, np.int64)
+            starts = np.flatnonzero(runs.take(runs.searchsorted(hashes), mode="clip") == hashes)
+            tokens[starts[:, None] + np.arange(rule.min_tokens)] = True
+        return tokens
+
+    of_host, of_articles = covered(row["of_host"]), covered(row["of_articles"])
+    of_section = covered(row["of_section"]) if row["of_section"] else None
+    return _Layout(page).without_template(of_host, of_articles, of_section)
+
+
+def _with_texts(
+    pages: pa.Table | pa.RecordBatch, results: Sequence[tuple[str, int]]
+) -> pa.Table | pa.RecordBatch:
+    texts, removed = map(pa.array, zip(*results))
+    with_text = pages.select(["page_id", "url"]).append_column("text", texts)
+    return with_text.append_column("n_template_words", removed)
+
+
 class _Layout:
     """What a page's own markup says about its blocks. Sets of blocks are boolean arrays."""
 
@@ -168,6 +266,23 @@ class _Layout:
         boxes = {box.token for box in self.page.elements if box.role in ("container", "main")}
         return frozenset(_DIGITS.sub("", token) for token in boxes)
 
+    def without_template(
+        self, of_host: np.ndarray, of_articles: np.ndarray, of_section: np.ndarray | None
+    ) -> tuple[str, int]:
+        """The main text and the number of words that went, given each template's tokens."""
+        template = np.where(
+            self.in_article, self.covered_blocks(of_articles), self.covered_blocks(of_host)
+        )
+        kept = self.main_blocks(~template)
+        if self.is_near_copy(self.in_article, kept):
+            kept = self.in_article
+        elif of_section is not None and not self.in_article.any():
+            wider = template | self.covered_blocks(of_section)
+            fewer = self.main_blocks(~wider)
+            if not self.is_near_copy(kept, fewer):
+                template, kept = wider, fewer
+        return self.text(kept), int(self.n_words[template & ~kept].sum())
+
     def covered_blocks(self, covered_tokens: np.ndarray) -> np.ndarray:
         """The blocks that have more than half of their words covered."""
         before = _running_total(covered_tokens)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Hashable, Sequence
 from itertools import chain
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 
 
 def suffix_array(tokens: np.ndarray) -> np.ndarray:
@@ -31,14 +31,45 @@ def suffix_array(tokens: np.ndarray) -> np.ndarray:
     return order
 
 
-def stream_counts(streams: Sequence[Sequence[str]], min_length: int) -> list[np.ndarray]:
+def stream_counts(
+    streams: Sequence[Sequence[str]], min_length: int, owners: Sequence[Hashable] | None = None
+) -> list[np.ndarray]:
     """For each token: the most streams that share a substring of ``min_length`` or more over it.
 
     A substring is in at least as many streams as any longer one around it, so it is enough to
-    count for each run of suffixes whose common prefix reaches ``min_length``.
+    count for each run of suffixes whose common prefix reaches ``min_length``. Streams with equal
+    ``owners`` count once.
     """
     sizes = np.array([len(stream) for stream in streams], np.int64)
-    codes, _ = pd.factorize(np.fromiter(chain.from_iterable(streams), object, sizes.sum()))
+    order, run, owners_of_run = _runs(streams, min_length, owners or range(len(streams)))
+    starting_here = np.empty(len(order), np.int64)
+    starting_here[order] = owners_of_run[run]
+    covering = starting_here.copy()
+    for back in range(1, min_length):
+        np.maximum(covering[back:], starting_here[:-back], out=covering[back:])
+    return [counts[:-1] for counts in np.split(covering, np.cumsum(sizes + 1))[:-1]]
+
+
+def run_counts(
+    streams: Sequence[Sequence[str]], length: int, owners: Sequence[Hashable]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per distinct substring of ``length``: its first stream, its start there, its owner count."""
+    sizes = np.array([len(stream) for stream in streams], np.int64)
+    order, run, owners_of_run = _runs(streams, length, owners)
+    first = np.minimum.reduceat(order, np.flatnonzero(np.diff(run, prepend=-1)))
+    holders = np.repeat(np.arange(len(streams)), sizes + 1)[first]
+    starts = first - (np.cumsum(sizes + 1) - sizes - 1)[holders]
+    whole = starts + length <= sizes[holders]
+    return holders[whole], starts[whole], owners_of_run[whole]
+
+
+def _runs(
+    streams: Sequence[Sequence[str]], min_length: int, owners: Sequence[Hashable]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The suffix array, the run that each of its entries is in, and each run's owner count."""
+    sizes = np.array([len(stream) for stream in streams], np.int64)
+    words = pa.array(list(chain.from_iterable(streams)), pa.large_string())
+    codes = words.dictionary_encode().indices.to_numpy()
     # Each stream ends in a token of its own, so that no common prefix runs on into the next.
     tokens = np.insert(codes, np.cumsum(sizes), -1 - np.arange(len(streams)))
     order = suffix_array(tokens)
@@ -48,14 +79,8 @@ def stream_counts(streams: Sequence[Sequence[str]], min_length: int) -> list[np.
         alike = alike[tokens[order[alike] + depth] == tokens[order[alike - 1] + depth]]
     opens_run = np.ones(len(tokens), bool)
     opens_run[alike] = False
-    run = np.cumsum(opens_run)
-    owner = np.repeat(np.arange(len(streams)), sizes + 1)[order]
+    run = np.cumsum(opens_run) - 1
+    numbers = {owner: number for number, owner in enumerate(owners)}
+    owner = np.repeat([numbers[owner] for owner in owners], sizes + 1)[order]
     visits = np.sort(run * len(streams) + owner)
-    owners_of_run = np.bincount(run[np.diff(visits, prepend=-1) > 0])
-
-    starting_here = np.empty(len(tokens), np.int64)
-    starting_here[order] = owners_of_run[run]
-    covering = starting_here.copy()
-    for back in range(1, min_length):
-        np.maximum(covering[back:], starting_here[:-back], out=covering[back:])
-    return [counts[:-1] for counts in np.split(covering, np.cumsum(sizes + 1))[:-1]]
+    return order, run, np.bincount(run[np.diff(visits, prepend=-1) > 0])

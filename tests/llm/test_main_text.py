@@ -165,3 +165,36 @@ def test_a_template_belongs_to_its_host_however_that_is_divided(spark, group_byt
     pages = spark.createDataFrame(rows, CORPUS_SCHEMAS["pages"]).withColumns(clashing)
     found = sorted(extract_main_text(pages, group_bytes=group_bytes).drop("url").collect())
     assert found == [*((n, story(n), 19) for n in range(300)), (300, GREETING, 0)]
+
+
+def extracted(spark, sources: list[str], **options) -> list[tuple[str, int]]:
+    rows = [(n, f"https://large.example/{n}", source) for n, source in enumerate(sources)]
+    found = extract_main_text(spark.createDataFrame(rows, CORPUS_SCHEMAS["pages"]), **options)
+    return [(row.text, row.n_template_words) for row in sorted(found.collect())]
+
+
+@pytest.mark.parametrize("size", [{}, {"group_pages": 10}, {"group_bytes": 1}], ids=str)
+def test_a_small_section_loses_its_template_at_any_group_size(spark, size):
+    def page(n: int) -> str:
+        in_section = f"<div class=shop><p>{story(1000, 12)}<p>{story(n)}</div>"
+        return unmarked_page(story(n), n) if n % 12 else in_section
+
+    found = extracted(spark, [page(n) for n in range(72)], **size)
+    assert found == [(story(n), 19 if n % 12 else 12) for n in range(72)]
+
+
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_copies_and_shares_at_a_threshold_count_alike_in_a_divided_host(spark, request, shuffled):
+    def page(n: int, copy: int = 0) -> str:
+        # Of 40 distinct pages: half, one less than half, four fifths and one less than that.
+        notices = "".join(f"<p>{story(100 + k, 8)}</p>" for k in (20, 19, 32, 31) if n < k)
+        box = "article" if n % 4 == 0 else f"div class={'abc'[(n + copy) % 3]}"
+        return f"<nav>{story(200 + copy, 8)}</nav><{box}><p>{story(n)}</p>{notices}"
+
+    if shuffled:
+        request.getfixturevalue("as_if_large")
+    sources = [*map(page, range(39)), "", *(page(1, copy % 50) for copy in range(90))]
+    expected = main_texts([source.encode() for source in sources], TemplateRule())
+    # The menu goes, with one notice inside an article and with three outside.
+    assert [removed for _, removed in expected[:2]] == [8 + 8, 8 + 24]
+    assert extracted(spark, sources, group_pages=7) == expected
