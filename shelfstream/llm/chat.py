@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfstream.llm.expressions import bind, or_empty
-from shelfstream.operators.ordered import Scan, Timeline
+from shelfstream.operators.ordered import Scan, Timeline, running
 from shelfstream.operators.skew import summary_join
 from shelfstream.workspace import materialize, materialize_measured
 
@@ -46,12 +46,14 @@ def format_conversations(
 ) -> DataFrame:
     """One training text per conversation, from rows of ``conv_id, turn, role, text``.
 
-    Returns ``conv_id``, ``part``, ``formatted``, ``n_blocks`` and ``loss_spans``: the ``start``
-    (from 0) and ``length`` in code points of each text of the ``learned_roles``.
+    Returns ``conv_id``, ``part``, ``formatted``, ``n_blocks``, ``loss_spans`` and ``open_role``.
+    A span is the ``start`` (from 0) and ``length`` in code points of a text of ``learned_roles``.
 
     ``part`` is null for a whole conversation. One of more than ``part_turns`` rows is never
-    gathered in one task: it comes as parts of at most that many rows, whose texts can be joined in
-    the order of ``part``. That also holds if its turn numbers are all equal or missing.
+    gathered in one task: it comes as parts of at most that many rows, whose texts, joined in the
+    order of ``part``, are the undivided text. That also holds if its turn numbers are all equal or
+    missing. A block may span parts: it counts in the one that opens it, and those that continue it
+    have its role as ``open_role``, which is null otherwise.
 
     Turns are ordered by ``turn``, null last, then by role and text. Repeated rows all stay. A null
     role or text is empty, and rows without a ``conv_id`` form one conversation. Texts of any
@@ -68,18 +70,24 @@ def format_conversations(
     )
     in_order = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER, "copies")))
     repeated = F.transform(in_order, lambda turn: F.array_repeat(turn, turn["copies"]))
-    gathered = (
-        _in_parts(rows, part_turns)
-        .groupBy(F.col("conversation.conv_id").alias("conv_id"), "part")
-        .agg(F.flatten(repeated).alias("turns"))
-    )
+    rows, divided = _in_parts(rows, part_turns)
+    gathered = rows.groupBy("conversation", "part").agg(F.flatten(repeated).alias("turns"))
+    if divided:
+        gathered = summary_join(gathered, _open_ends(rows), ["conversation", "part"], "left")
+    else:
+        gathered = gathered.selectExpr("*", "string(NULL) AS open_role", "false AS stays_open")
     blocks = F.aggregate("turns", F.array().cast(_BLOCKS), _merge_turn)
-    rendered = bind(blocks, lambda blocks: _render(blocks, learned_roles))
-    return gathered.withColumn("output", rendered).select("conv_id", "part", "output.*")
+    open_ends = F.col("open_role").isNotNull(), F.expr("stays_open IS TRUE")
+    rendered = bind(blocks, lambda blocks: _render(blocks, learned_roles, *open_ends))
+    columns = ["conversation.conv_id", "part", "output.*", "open_role"]
+    return gathered.withColumn("output", rendered).select(*columns)
+
 
+def parse_turns(formatted: Column | str, open_role: Column | str | None = None) -> Column:
+    """The ``role`` and ``text`` of every turn that went into a formatted text.
 
-def parse_turns(formatted: Column | str) -> Column:
-    """The ``role`` and ``text`` of every turn that went into a formatted text."""
+    A part that begins inside a block needs its ``open_role``, and is an error without it.
+    """
 
     def turns_of(block: Column) -> Column:
         head_and_body = F.split(F.substr(block, F.lit(len(START) + 1)), "\n", 2)
@@ -89,7 +97,11 @@ def parse_turns(formatted: Column | str) -> Column:
             role, lambda role: F.transform(texts, lambda text: _struct(role=role, text=text))
         )
 
-    blocks = F.filter(_split_at(formatted, END), lambda block: block != "")
+    unknown = F.raise_error("A part that begins inside a block needs its open_role.").cast("string")
+    heading = _heading(unknown if open_role is None else F.coalesce(open_role, unknown))
+    reopened = F.concat(heading, F.substr(formatted, F.lit(len(SEPARATOR) + 1)))
+    headed = F.coalesce(F.when(F.startswith(formatted, F.lit(SEPARATOR)), reopened), formatted)
+    blocks = F.filter(_split_at(headed, END), lambda block: block != "")
     return F.flatten(F.transform(blocks, turns_of))
 
 
@@ -100,8 +112,8 @@ def learned_texts(formatted: Column | str, loss_spans: Column | str) -> Column:
     )
 
 
-def _in_parts(rows: DataFrame, part_turns: int) -> DataFrame:
-    """The turns with their ``part`` and the number of ``copies`` that each row stands for.
+def _in_parts(rows: DataFrame, part_turns: int) -> tuple[DataFrame, bool]:
+    """The turns with their ``part`` and the ``copies`` that each stands for, and if any has a part.
 
     Ranges of turn numbers divide a long conversation without a shuffle. Only one that is
     *crowded*, with missing numbers or too many rows in a range, has its turns counted off.
@@ -118,13 +130,14 @@ def _in_parts(rows: DataFrame, part_turns: int) -> DataFrame:
     )
     rows = rows.withColumns({"part": F.lit(None).cast("long"), "copies": F.lit(1)})
     if not measured["rows"]:
-        return rows
+        return rows, False
     marked = summary_join(rows, long, ["conversation"], "left")
     by_range = marked.withColumn("part", F.when(~F.col("crowded"), turn_range))
     if not measured["crowded"]:
-        return by_range
+        return by_range, True
     by_count = _counted_off(marked.where("crowded"), part_turns)
-    return by_range.where("crowded IS NOT TRUE").unionByName(by_count, allowMissingColumns=True)
+    others = by_range.where("crowded IS NOT TRUE")
+    return others.unionByName(by_count, allowMissingColumns=True), True
 
 
 def _counted_off(rows: DataFrame, part_turns: int) -> DataFrame:
@@ -140,6 +153,27 @@ def _counted_off(rows: DataFrame, part_turns: int) -> DataFrame:
     return counted.withColumn("part", F.explode(parts)).withColumn("copies", copies.cast("int"))
 
 
+def _open_ends(rows: DataFrame) -> DataFrame:
+    """The parts that continue a block of ``open_role``, or whose last block ``stays_open``."""
+    place = F.struct(*_TURN_ORDER[:-1])
+    ends = materialize(
+        rows.where("part IS NOT NULL")
+        .groupBy("conversation", "part")
+        .agg(F.min(place)["role"].alias("first_role"), F.max(place)["role"].alias("last_role"))
+    )
+    before, after = Scan(F.col("last_role")), Scan(F.col("first_role"), ahead=True)
+    return (
+        running(ends, ["conversation"], ["part"], role_before=before, role_after=after)
+        .selectExpr(
+            "conversation",
+            "part",
+            "IF(role_before = first_role, first_role, NULL) AS open_role",
+            "role_after = last_role AS stays_open",
+        )
+        .where("open_role IS NOT NULL OR stays_open")
+    )
+
+
 def _merge_turn(blocks: Column, turn: Column) -> Column:
     """Add a turn to the last block if that has its role, and open a new block otherwise."""
     last = F.get(blocks, F.size(blocks) - 1)
@@ -151,16 +185,23 @@ def _merge_turn(blocks: Column, turn: Column) -> Column:
     ).otherwise(F.concat(blocks, F.array(_struct(role=turn["role"], texts=text))))
 
 
-def _render(blocks: Column, learned_roles: Sequence[str]) -> Column:
-    def framed_texts(block: Column) -> Column:
-        role = F.replace(escape(block["role"]), F.lit("\n"), F.lit(_LINE_BREAK_IN_ROLE))
-        heading = F.concat(F.lit(START), role, F.lit("\n"))
+def _heading(role: Column) -> Column:
+    in_one_line = F.replace(escape(role), F.lit("\n"), F.lit(_LINE_BREAK_IN_ROLE))
+    return F.concat(F.lit(START), in_one_line, F.lit("\n"))
+
+
+def _render(
+    blocks: Column, learned_roles: Sequence[str], begins_open: Column, stays_open: Column
+) -> Column:
+    def framed_texts(block: Column, place: Column) -> Column:
+        opening = F.when(begins_open & (place == 0), SEPARATOR).otherwise(_heading(block["role"]))
+        closing = F.when(stays_open & (place == F.size(blocks) - 1), "").otherwise(END)
         return F.transform(
             block["texts"],
             lambda text, n: _struct(
-                before=F.when(n == 0, heading).otherwise(SEPARATOR),
+                before=F.when(n == 0, opening).otherwise(SEPARATOR),
                 text=text,
-                after=F.when(n == F.size(block["texts"]) - 1, END).otherwise(""),
+                after=F.when(n == F.size(block["texts"]) - 1, closing).otherwise(""),
                 learned=block["role"].isin(list(learned_roles)),
             ),
         )
@@ -169,7 +210,7 @@ def _render(blocks: Column, learned_roles: Sequence[str]) -> Column:
         pieces = F.transform(framed, lambda it: F.concat(it["before"], it["text"], it["after"]))
         return _struct(
             formatted=F.array_join(pieces, ""),
-            n_blocks=F.size(blocks).cast("long"),
+            n_blocks=F.size(blocks) - begins_open.cast("long"),
             loss_spans=_loss_spans(framed),
         )
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from itertools import groupby, product
 
 import pytest
@@ -19,7 +20,7 @@ def test_the_template_merges_turns_and_masks_only_what_the_assistant_says(spark)
     clashing = dict.fromkeys(["conversation", "part", "n", "turns", "formatted"], F.lit(None))
     formatted = format_conversations(turns.withColumns(clashing))
     text = "<|im_start|>user\n😀<|im_end|>\n<|im_start|>assistant\na<|im_sep|><\\|b<|im_end|>\n"
-    assert formatted.collect() == [(7, None, text, 2, [(51, 1), (62, 4)])]
+    assert formatted.collect() == [(7, None, text, 2, [(51, 1), (62, 4)], None)]
     assert "Python" not in plan_of(formatted)
     assert format_conversations(turns, learned_roles=["user"]).first().loss_spans == [(17, 1)]
 
@@ -28,21 +29,23 @@ def test_every_turn_and_learned_text_can_be_read_back(spark, corpus):
     expected = brute_force.turns_by_conversation(corpus.rows("conversations"))
     parts = format_conversations(read_corpus(spark, corpus.path, "conversations")).select(
         *["conv_id", "part", "n_blocks"],
-        parse_turns("formatted").alias("turns"),
+        parse_turns("formatted", "open_role").alias("turns"),
         learned_texts("formatted", "loss_spans").alias("learned"),
     )
-    found = {}
+    found, n_blocks = {}, Counter()
     for part in parts.orderBy("part").collect():
-        found.setdefault(part.conv_id, []).extend(part.turns)
+        so_far = found.setdefault(part.conv_id, [])
+        so_far.extend(part.turns)
+        n_blocks[part.conv_id] += part.n_blocks
         assert part.learned == [text for role, text in part.turns if role == "assistant"]
-        assert part.n_blocks == len(list(groupby(role for role, _ in part.turns)))
+        assert n_blocks[part.conv_id] == len(list(groupby(role for role, _ in so_far)))
     assert found == expected
 
 
 def test_only_a_long_conversation_comes_in_parts_of_bounded_size(spark, odd_folder):
     turns = read_corpus(spark, odd_folder.path, "conversations")
     parts = format_conversations(turns, part_turns=100).where("part IS NOT NULL")
-    found = parts.select("conv_id", "part", F.size(parse_turns("formatted"))).collect()
+    found = parts.select("conv_id", "part", F.size(parse_turns("formatted", "open_role"))).collect()
     assert sorted(found) == [(5, part, 100) for part in range(11)]
     with pytest.raises(ValueError):
         format_conversations(turns, part_turns=0)
@@ -58,12 +61,38 @@ def test_parts_stay_bounded_when_turn_numbers_are_missing_or_equal(spark, as_if_
     )
     parts = format_conversations(turns, part_turns=20).orderBy("part")
     found = {}
-    for conv_id, part in parts.select("conv_id", parse_turns("formatted")).collect():
+    for conv_id, part in parts.select("conv_id", parse_turns("formatted", "open_role")).collect():
         assert len(part) <= 20
         found.setdefault(conv_id, []).extend(part)
     assert found == brute_force.turns_by_conversation(turns.collect())
 
 
+def test_joined_parts_equal_the_undivided_conversation(spark):
+    # Made-up turns whose numbers are consecutive, far apart, equal and missing.
+    turns = spark.range(120).selectExpr(
+        "nullif(id % 4, 0) AS conv_id",
+        "array(id DIV 4, id * 5000, 7L, NULL)[int(id % 4)] AS turn",
+        "CASE id DIV 20 % 3 WHEN 0 THEN 'assistant' WHEN 1 THEN 'a<|\\nb' END AS role",
+        "IF(id % 7 = 0, '', concat(id, '<|im_sep|><')) AS text",
+    )
+
+    def joined(part_turns: int) -> dict:
+        found = {}
+        for part in format_conversations(turns, part_turns=part_turns).orderBy("part").collect():
+            text, n_blocks, spans = found.get(part.conv_id, ("", 0, []))
+            spans += [(len(text) + start, length) for start, length in part.loss_spans]
+            found[part.conv_id] = text + part.formatted, n_blocks + part.n_blocks, spans
+        return found
+
+    assert joined(2) == joined(30)
+
+
+def test_a_part_inside_a_block_is_not_parsed_without_its_role(spark):
+    part = spark.createDataFrame([("<|im_sep|>more",)], "formatted string")
+    with pytest.raises(Exception, match="needs its open_role"):
+        part.select(parse_turns("formatted")).collect()
+
+
 def test_escaping_is_reversible_and_leaves_ordinary_text_alone(spark):
     texts = ["".join(letters) for size in range(7) for letters in product("<\\|a", repeat=size)]
     table = spark.createDataFrame(zip(texts), "text string")
