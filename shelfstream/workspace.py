@@ -42,20 +42,20 @@ def new_workspace(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/shelfstream/{name}-{uuid.uuid4().hex}"
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
+def write_table(df: DataFrame, path: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` as a new Parquet table and read it back. An existing path is an error."""
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``df`` once, as a *step* in the shared folder, and cut its lineage.
 
     Unlike ``DataFrame.checkpoint``, a written table tells the planner its true size and lets
     each reader prune columns.
     """
     path = new_workspace(df.sparkSession, "step")
-    table = write_table(df, path)
+    table = write_table(df, path, compression)
     if (cleanup := _cleanup.get()) is not None:
         cleanup.callback(Folder(df.sparkSession, path).remove)
     return table
@@ -69,11 +69,21 @@ def materialize_measured(df: DataFrame, **metrics: Column) -> tuple[DataFrame, d
     return table, observation.get
 
 
+def materialize_bulky(df: DataFrame) -> DataFrame:
+    """Compute rows that carry whole messages once for several uses, as a tightly packed step.
+
+    A cache would hold each input split unpacked, as one block many times the split's size. A step
+    is read in splits of bounded size again, and takes about as much disk as the input does.
+    """
+    return materialize(df, "zstd")
+
+
 def keep_at_hand(df: DataFrame) -> DataFrame:
     """Compute ``df`` once for several uses, as cheaply as its lifetime allows.
 
     Inside :func:`temporary_steps` the executors cache it until the end, and recompute lost blocks.
-    Elsewhere nothing would ever release a cache, so it is materialized.
+    Elsewhere nothing would ever release a cache, so it is materialized. For rows that carry whole
+    messages, use :func:`materialize_bulky`.
     """
     cleanup = _cleanup.get()
     return materialize(df) if cleanup is None else cleanup.enter_context(cached(df))
