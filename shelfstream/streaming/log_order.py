@@ -22,7 +22,7 @@ from shelfstream.streaming.batches import (
     start_batches,
     state_path,
 )
-from shelfstream.workspace import keep_at_hand, temporary_steps
+from shelfstream.workspace import materialize_bulky, temporary_steps
 
 _FLUSH = "flush-"
 _BEFORE_ALL = -(1 << 63)
@@ -72,7 +72,7 @@ class InLogOrder:
             self._release(Batch(self._held.read([]), -1, label), everything=True)
 
     def _release(self, batch: Batch, everything: bool) -> None:
-        rows = keep_at_hand(batch.rows)
+        rows = materialize_bulky(batch.rows)
         earlier = [step for step in self._reached.commits() if step.label != batch.label][-1:]
         released = earlier[0].mark if earlier else _BEFORE_ALL
         reached = (

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfstream import workspace
 from shelfstream.plans.ingest import loading
+from shelfstream.plans.topic import monitors
 from shelfstream.sources.document_table import DocumentTable
 from shelfstream.sources.journal import Journal
 from shelfstream.sources.topics import MESSAGE_SCHEMA
@@ -71,3 +72,9 @@ def test_the_strict_loader_holds_no_unpacked_split(spark, tmp_path, run_on_backl
     assert sorted((int(row.key), row.value.encode()) for row in stored) == [
         (key, values_of(key)[2]) for key in KEYS
     ]
+
+
+def test_price_alerts_hold_no_unpacked_split(run_on_backlog):
+    alerts = run_on_backlog(monitors.alert_price_jumps)
+
+    assert sorted(alerts) == [(0, 4 * key + 2, str(key), NOON, 10.0, 20.0) for key in KEYS]
