@@ -42,20 +42,20 @@ def new_workspace(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/shelfstream/{name}-{uuid.uuid4().hex}"
 
 
-def write_table(df: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+def write_table(df: DataFrame, path: str, **options: str) -> DataFrame:
     """Write ``df`` as a new Parquet table and read it back. An existing path is an error."""
-    df.write.parquet(path, compression=compression)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def materialize(df: DataFrame, compression: str | None = None) -> DataFrame:
+def materialize(df: DataFrame, **options: str) -> DataFrame:
     """Compute ``df`` once, as a *step* in the shared folder, and cut its lineage.
 
     Unlike ``DataFrame.checkpoint``, a written table tells the planner its true size and lets
-    each reader prune columns.
+    each reader prune columns. ``options`` are passed on to the Parquet writer.
     """
     path = new_workspace(df.sparkSession, "step")
-    table = write_table(df, path, compression)
+    table = write_table(df, path, **options)
     if (cleanup := _cleanup.get()) is not None:
         cleanup.callback(Folder(df.sparkSession, path).remove)
     return table
@@ -75,7 +75,7 @@ def materialize_bulky(df: DataFrame) -> DataFrame:
     A cache would hold each input split unpacked, as one block many times the split's size. A step
     is read in splits of bounded size again, and takes about as much disk as the input does.
     """
-    return materialize(df, "zstd")
+    return materialize(df, compression="zstd")
 
 
 def keep_at_hand(df: DataFrame) -> DataFrame:

@@ -78,3 +78,14 @@ def test_price_alerts_hold_no_unpacked_split(run_on_backlog):
     alerts = run_on_backlog(monitors.alert_price_jumps)
 
     assert sorted(alerts) == [(0, 4 * key + 2, str(key), NOON, 10.0, 20.0) for key in KEYS]
+
+
+def test_the_resend_filter_holds_no_unpacked_split(spark, tmp_path, run_on_backlog):
+    kept = run_on_backlog(monitors.drop_resent_messages)
+
+    expected = [(4 * key + place, values_of(key)[place]) for key in KEYS for place in (0, 2, 3)]
+    assert sorted((row.offset_no, row.value) for row in kept) == [
+        (offset, value.decode(errors="replace")) for offset, value in expected
+    ]
+    copied = Journal(spark, f"{tmp_path}/output/topic").read().collect()
+    assert sorted((row.offset_no, row.value) for row in copied) == expected
