maintain_search_index: compute each batch's postings once

Symptom: Every batch worked out its postings three times, to count them, to find hot terms and to write them, and the stored documents were shuffled by key four times.
Evidence: On 70,000 documents and 500,000 messages the job took 34 stages, 25 exchanges, 20 cache scans, 209 MB of shuffle and 719 CPU seconds a GB, and read 2,351,874 rows.
Fix: Reduce documents to one per key before they are cached, take the difference from a join with the earlier ones, and plan the files from term counts and a sample of keys, so that only the write computes all of it.
Effect: at 1 GB of input CPU 820 -> 733 s, shuffle 2.46 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 5.73 -> 4.59 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 386 -> 386 MB; at 6 GB of input CPU 2583 -> 1992 s, shuffle 16.02 -> 11.44 GB, spill 0.06 -> 0.00 GB, read 35.12 -> 28.20 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 885 -> 919 MB; with hot keys, at 1 GB of input CPU 696 -> 686 s, shuffle 2.46 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 5.77 -> 4.57 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 386 -> 386 MB.

@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from shelfstream.functions.text import quoted
 from shelfstream.workspace import materialize_measured
 
+Sampler = Callable[[float], DataFrame]
+"""Draws a given share of some rows at random, without computing the others."""
+
 SLICE_ROWS_SETTING = "spark.shelfstream.sliceRows"
 BROADCAST_BYTES_SETTING = "spark.shelfstream.broadcastBytes"
 
@@ -57,22 +60,25 @@ def key_hash_sql(df: DataFrame, keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(typed)})" if keys else "0L"
 
 
-def sample_hot_keys(df: DataFrame, pick_sql: str, size: int | None = None) -> dict[int, list[dict]]:
+def sample_hot_keys(
+    df: DataFrame, pick_sql: str, size: int | None = None, sampler: Sampler | None = None
+) -> dict[int, list[dict]]:
     """Sampled rows of each hot key, in order, under the key's hash.
 
     ``pick_sql`` is the struct to take from a row; its first field is ``key_hash``. Every
     ``PICKS_PER_SLICE`` picks stand for one slice of rows. A key is hot if it has two slices and
     one and a half times the rows of an average task. At most 65,536 picks are fetched, and none if
-    ``size`` says that ``df`` is small.
+    ``size`` says that ``df`` is small. Without a ``sampler``, all of ``df`` is computed for them.
     """
     spark = df.sparkSession
     rows = slice_rows(spark)
     if size is not None and size < 2 * rows:
         return {}
     limit = min(max(16 * shuffle_partitions(spark), _MIN_PICKS), _MAX_PICKS)
+    share = min(1.0, PICKS_PER_SLICE / rows)
+    drawn = df.sample(share, seed=1) if sampler is None else sampler(share)
     sample = (
-        df.sample(min(1.0, PICKS_PER_SLICE / rows), seed=1)
-        .selectExpr(f"{pick_sql} AS pick", "rand(2) AS draw")
+        drawn.selectExpr(f"{pick_sql} AS pick", "rand(2) AS draw")
         .orderBy("draw")
         .limit(limit)
         .select(F.to_json(F.expr("sort_array(collect_list(pick))"), PICK_FORMAT))
@@ -89,11 +95,17 @@ class Salt:
     """Splits the hot keys of one join side into parts and copies their partners to each part."""
 
     def __init__(
-        self, df: DataFrame, keys: Sequence[str], size: int | None = None, name: str = "_salt"
+        self,
+        df: DataFrame,
+        keys: Sequence[str],
+        size: int | None = None,
+        name: str = "_salt",
+        sampler: Sampler | None = None,
     ):
         key_hash = key_hash_sql(df, keys)
         by_parts = defaultdict(list)
-        for key, picks in sample_hot_keys(df, f"struct({key_hash} AS key_hash)", size).items():
+        pick_sql = f"struct({key_hash} AS key_hash)"
+        for key, picks in sample_hot_keys(df, pick_sql, size, sampler).items():
             by_parts[1 << (len(picks) // PICKS_PER_SLICE).bit_length()].append(f"{key}L")
         cases = [f"WHEN {key_hash} IN ({', '.join(hot)}) THEN {n}" for n, hot in by_parts.items()]
         self._parts = f"CASE {' '.join(cases)} ELSE 1 END"

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfstream.operators.skew import broadcast_if_small, measure_for_broadcast
+from shelfstream.operators.skew import Sampler, broadcast_if_small, measure_for_broadcast
 from shelfstream.sources.journal import Commit, Journal
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -39,17 +39,27 @@ class KeyedTable:
         self.keys = list(keys)
         self._merge = merge
 
-    def save(self, df: DataFrame, label: str | None = None, merged: bool = False) -> None:
+    def save(
+        self,
+        df: DataFrame,
+        label: str | None = None,
+        merged: bool = False,
+        size: int | None = None,
+        sampler: Sampler | None = None,
+    ) -> None:
         """Merge rows into the table, unless a save with this label has been committed.
 
-        ``merged`` says that ``df`` has only one row per key already.
+        ``merged`` says that ``df`` has only one row per key already. A table may count and sample
+        the rows to plan its files. To spare a costly ``df`` those passes, give ``size``, an upper
+        bound on its rows, and a ``sampler`` of the merged rows.
         """
         commits = self.journal.commits()
         if any(commit.label == label for commit in commits):
             return
         # Folding comes first, so that the newest save can still be left out when it is redone.
         self._fold_recent(self.journal.live(among=commits))
-        rows, layout = self._laid_out(df if merged else self._merge(df), df.count)
+        at_most = df.count if size is None else lambda: size
+        rows, layout = self._laid_out(df if merged else self._merge(df), at_most, sampler)
         self.journal.append(rows, label, after=commits, **layout)
 
     def scan(self, version: int | None = None) -> DataFrame:
@@ -79,7 +89,9 @@ class KeyedTable:
         unused = sorted(set(self.journal.commits()) - set(self.journal.live()))
         return [self.journal.path_of(commit) for commit in unused]
 
-    def _laid_out(self, rows: DataFrame, at_most: Callable[[], int]) -> tuple[DataFrame, dict]:
+    def _laid_out(
+        self, rows: DataFrame, at_most: Callable[[], int], sampler: Sampler | None = None
+    ) -> tuple[DataFrame, dict]:
         """Rows as they are to be written, and the journal's options for that."""
         return rows, {}
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfstream.operators.skew import Salt, broadcast_if_small
+from shelfstream.operators.skew import Salt, Sampler, broadcast_if_small
 from shelfstream.sources.files import Folder
 from shelfstream.sources.journal import Commit
 from shelfstream.sources.keyed_table import KeyedTable, Merge, match_keys
@@ -69,13 +69,15 @@ class History(KeyedTable):
                 paths += [f"{folder.path}/{name}" for name in folder.names() if name in names]
         return self.journal.read_folders(paths)
 
-    def _laid_out(self, rows: DataFrame, at_most: Callable[[], int]) -> tuple[DataFrame, dict]:
+    def _laid_out(
+        self, rows: DataFrame, at_most: Callable[[], int], sampler: Sampler | None = None
+    ) -> tuple[DataFrame, dict]:
         size = at_most()
         buckets = min(1 << (size // self._bucket_rows).bit_length(), _MAX_BUCKETS)
         if buckets == 1:
             return rows, {}
         rows = rows.withColumn("bucket", F.pmod(F.xxhash64(*self._by), buckets))
         # There is one row per key, so only other columns can be hot.
-        salt = Salt(rows, self._by, 0 if self._by == self.keys else size)
+        salt = Salt(rows, self._by, 0 if self._by == self.keys else size, sampler=sampler)
         rows = salt.split(rows).repartition("bucket", *salt.columns).drop(*salt.columns)
         return rows, {"mark": F.max(F.lit(buckets)), "partition_by": ["bucket"]}

@@ -35,8 +35,8 @@ class SearchIndex:
     """The terms in the name and descriptions of each key's newest document.
 
     A batch writes only the difference that it makes: the counts of the documents that now hold,
-    less those of the documents that held before. Terms that did not change cancel out, and so
-    does a message that comes late or again.
+    less those of the documents that held before. Terms that did not change cancel out, and a
+    message that comes late or again is not counted at all.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -49,14 +49,15 @@ class SearchIndex:
     def fill(self, documents: DataFrame) -> None:
         """Index the documents (``key``, ``value``) that precede all messages. Works only once."""
         unplaced = dict.fromkeys(LOG_ORDER, F.lit(None).cast("long"))
+        stored = documents.select("key", "value").withColumns(unplaced)
         with temporary_steps():
-            self._apply(documents.select("key", "value").withColumns(unplaced), "stored")
+            self._apply(_newest(_with_terms(stored)), "stored")
 
     def start(self, messages: DataFrame, trigger: str = BACK_TO_BACK) -> StreamingQuery:
         """Keep the index up to date with a stream of messages, which may come in any order."""
 
         def handle(batch: Batch) -> None:
-            self._apply(_newest(batch.rows), batch.label)
+            self._apply(_with_terms(_newest(batch.rows)), batch.label)
 
         documents = accepted(messages).select("key", "value", *LOG_ORDER)
         return start_batches(documents, handle, self._checkpoint, trigger)
@@ -77,29 +78,62 @@ class SearchIndex:
         )
 
     def _apply(self, documents: DataFrame, label: str) -> None:
+        """Index documents that have their terms already, and no key twice."""
         if self._documents.journal.has(label):
             return
-        arrived = keep_at_hand(
-            parse_items(documents, ["name", *_DESCRIPTIONS]).select(
-                "key",
-                *LOG_ORDER,
-                terms("name").alias("name_terms"),
-                F.concat(*map(terms, _DESCRIPTIONS)).alias("other_terms"),
-            )
-        )
+        arrived = keep_at_hand(documents)
         before = keep_at_hand(self._documents.recall(arrived, label))
-        now = _newest(arrived.unionByName(before))
-        self._postings.save(_counts(now, 1).union(_counts(before, -1)), label)
-        self._documents.save(arrived, label)
+        both = arrived.withColumn("new", F.lit(True)).unionByName(before, allowMissingColumns=True)
+        key_count, term_count = both.selectExpr(
+            "count_if(new)", "coalesce(sum(size(name_terms) + size(other_terms)), 0)"
+        ).first()
+
+        def sampler(share: float) -> DataFrame:
+            # A term has one posting per key, so a share of the keys gives that share of each term.
+            return _add_up(_counts(_changes(arrived.sample(share, seed=1), before)))
+
+        difference = _counts(_changes(arrived, before))
+        self._postings.save(difference, label, size=term_count, sampler=sampler)
+        self._documents.save(arrived, label, merged=True, size=key_count)
+
+
+def _with_terms(documents: DataFrame) -> DataFrame:
+    """Replace ``value`` by the terms of its name and those of its descriptions."""
+    return parse_items(documents, ["name", *_DESCRIPTIONS]).select(
+        "key",
+        *LOG_ORDER,
+        terms("name").alias("name_terms"),
+        F.concat(*map(terms, _DESCRIPTIONS)).alias("other_terms"),
+    )
+
+
+def _changes(arrived: DataFrame, before: DataFrame) -> DataFrame:
+    """The documents that change a key's terms, with ``sign`` 1, and those they replace, with -1."""
+
+    def of(side: str, *columns: str) -> Column:
+        return F.struct(*(f"{side}.{name}" for name in columns))
+
+    is_later = of("new", *LOG_ORDER) > of("old", *LOG_ORDER)
+    differs = of("new", "name_terms", "other_terms") != of("old", "name_terms", "other_terms")
+    signed = """stack(2,
+        1L, new.name_terms, new.other_terms,
+        -1L, old.name_terms, old.other_terms
+    ) AS (sign, name_terms, other_terms)"""
+    return (
+        arrived.alias("new")
+        .join(before.alias("old"), "key", "left")
+        .where(F.col("old.key").isNull() | (is_later & differs))
+        .selectExpr("key", signed)
+    )
 
 
-def _counts(documents: DataFrame, sign: int) -> DataFrame:
+def _counts(documents: DataFrame) -> DataFrame:
     """What each occurrence of a term adds to the postings, or with ``sign`` -1 takes back."""
-    in_name = f"IF(place < name_size, {sign}L, 0) AS in_name"
+    in_name = "IF(place < name_size, sign, 0) AS in_name"
     return (
         documents.withColumn("name_size", F.size("name_terms"))
         .selectExpr("*", "posexplode(concat(name_terms, other_terms)) AS (place, term)")
-        .selectExpr("term", "key", f"{sign}L AS occurrences", in_name)
+        .selectExpr("term", "key", "sign AS occurrences", in_name)
     )
 
 
